@@ -66,15 +66,16 @@ def _merge_mutual_neighbours(clusters: DataFrame) -> DataFrame:
     plain = clusters.select("id", "size", "variance", "mean")
     partners = pairs.join(plain.toDF("right_id", "right_size", "right_variance", "right_mean"), "right_id")
     survivors = plain.join(pairs.select(F.col("right_id").alias("id")), "id", "left_anti")
-    share = F.col("right_size") / (F.col("size") + F.col("right_size"))
+    size, share = F.col("size") + F.col("right_size"), F.col("share")
+    between = share * (1 - share) * squared_distance("mean", "right_mean")
     merged = {
-        "size": F.col("size") + F.col("right_size"),
-        "variance": (1 - share) * (F.col("variance") + share * squared_distance("mean", "right_mean"))
-        + share * F.col("right_variance"),
+        "size": size,
+        "variance": (1 - share) * F.col("variance") + share * F.col("right_variance") + between,
         "mean": F.zip_with("mean", "right_mean", lambda left, right: left + share * (right - left)),
     }
+    paired = survivors.join(partners, "id", "left").withColumn("share", F.col("right_size") / size)
     updated = (F.coalesce(value, name).alias(name) for name, value in merged.items())
-    return survivors.join(partners, "id", "left").select("id", *updated, "right_id", "height")
+    return paired.select("id", *updated, "right_id", "height")
 
 
 def _merge_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
