@@ -84,14 +84,15 @@ class SparseRows(NamedTuple):
     def row_count(self) -> int:
         return len(self.offsets) - 1
 
-    def tiles(self, height: int = 128) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Bands of rows as (columns in use, dense matrix over just those columns)."""
+    def tiles(self, height: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Bands of rows as (columns that are not zero, dense matrix over just those columns)."""
         for band in slices(self.row_count, height):
             bounds = self.offsets[band.start : band.stop + 1]
-            cells = slice(bounds[0], bounds[-1])
-            columns, places = np.unique(self.indices[cells], return_inverse=True)
+            rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            cells = np.flatnonzero(self.values[bounds[0] : bounds[-1]])
+            columns, places = np.unique(self.indices[bounds[0] + cells], return_inverse=True)
             tile = np.zeros((len(bounds) - 1, len(columns)))
-            tile[np.repeat(np.arange(len(tile)), np.diff(bounds)), places] = self.values[cells]
+            tile[rows[cells], places] = self.values[bounds[0] + cells]
             yield columns, tile
 
     def times(self, matrix: np.ndarray) -> np.ndarray:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from emberlab.functions.batches import from_matrix, per_batch, to_matrix
-from emberlab.functions.expressions import ColumnLike, column, let
+from emberlab.functions.expressions import ColumnLike, column
 
 SPARSE_VECTOR = "map<bigint,double>"
 
@@ -26,18 +28,9 @@ def squared_distance(left: ColumnLike, right: ColumnLike) -> Column:
     return array_sum(F.zip_with(left, right, lambda x, y: (x - y) * (x - y)))
 
 
-def norm(vector: ColumnLike) -> Column:
-    """The Euclidean length, without overflow for huge elements."""
-    return F.aggregate(vector, F.lit(0.0), lambda length, value: F.hypot(length, value))
-
-
 def unit_length(vector: ColumnLike) -> Column:
     """The vector scaled to length 1; a zero vector stays as it is."""
-
-    def scaled(values: Column) -> Column:
-        return let(_divisor(values), lambda length: F.transform(values, lambda value: value / length))
-
-    return let(vector, scaled)
+    return _with_length(vector, lambda length: F.transform(vector, lambda value: value / length), vector)
 
 
 def times_matrix(vector: ColumnLike, matrix: np.ndarray, origin: np.ndarray | float = 0.0) -> Column:
@@ -91,13 +84,10 @@ def sparse_or_empty(vector: ColumnLike) -> Column:
 
 
 def sparse_unit_length(vector: ColumnLike) -> Column:
-    def scaled(cells: Column) -> Column:
-        return let(
-            _divisor(F.map_values(cells)),
-            lambda length: F.transform_values(cells, lambda _, value: value / length),
-        )
+    def scaled(length: Column) -> Column:
+        return F.transform_values(vector, lambda _, value: value / length)
 
-    return let(vector, scaled)
+    return _with_length(F.map_values(vector), scaled, vector)
 
 
 def sparse_dot(short: ColumnLike, long: ColumnLike) -> Column:
@@ -109,5 +99,10 @@ def sparse_dot(short: ColumnLike, long: ColumnLike) -> Column:
     )
 
 
-def _divisor(values: Column) -> Column:
-    return let(norm(values), lambda length: F.when(length > 0, length).otherwise(1.0))
+def _with_length(values: ColumnLike, scaled: Callable[[Column], Column], if_zero: ColumnLike) -> Column:
+    """`scaled` of the Euclidean length of `values`, which is found without overflow."""
+
+    def finish(length: Column) -> Column:
+        return F.when(length > 0, scaled(length)).otherwise(column(if_zero))
+
+    return F.aggregate(values, F.lit(0.0), lambda length, value: F.hypot(length, value), finish)

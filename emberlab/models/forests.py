@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlab.functions.randomness import DEFAULT_SEED
-from emberlab.operators.partitioning import spread
+from emberlab.operators.partitioning import task_count
 from emberlab.storage import Workspace, checkpoint
 
 
@@ -33,12 +33,13 @@ class Forest:
 
     def fit(self, rows: DataFrame, key: Sequence[str]) -> FittedForest:
         """MLlib draws its samples by position, so the rows are first put in an order that `key` fixes."""
-        ordered = spread(rows, *key).sortWithinPartitions(*key)
+        count = rows.count()
+        if not count:
+            return FittedForest(None)
+        ordered = rows.repartition(task_count(rows.sparkSession, count, 10_000), *key).sortWithinPartitions(*key)
         examples = checkpoint(
             ordered.select(array_to_vector(F.col("features")).alias("_vector"), F.col("label").cast("double"))
         )
-        if examples.isEmpty():
-            return FittedForest(None)
         estimator = (RandomForestRegressor if self.impurity == "variance" else RandomForestClassifier)(
             featuresCol="_vector",
             numTrees=self.trees,

@@ -143,7 +143,7 @@ def measure_moments(
 
 
 def minimise_with_l1(
-    curvature: np.ndarray, slope: np.ndarray, penalties: np.ndarray, start: np.ndarray, max_steps: int = 5000
+    curvature: np.ndarray, slope: np.ndarray, penalties: np.ndarray, start: np.ndarray, max_steps: int = 3000
 ) -> np.ndarray:
     """Solve a stack of problems: minimise w'·curvature·w / 2 + slope·w + penalties·|w|.
 
@@ -157,7 +157,7 @@ def minimise_with_l1(
     for _ in range(max_steps):
         target = ahead - step * ((curvature @ ahead[:, :, None])[:, :, 0] + slope)
         previous, weights = weights, np.sign(target) * np.maximum(np.abs(target) - step * penalties, 0.0)
-        if np.all(np.abs(weights - ahead).max(axis=1) <= 1e-9 * np.abs(weights).max(axis=1)):
+        if np.all(np.abs(weights - ahead).max(axis=1) <= 1e-7 * np.abs(weights).max(axis=1)):
             break
         overshot = ((ahead - weights) * (weights - previous) / step).sum(axis=1, keepdims=True) > 0
         age = np.where(overshot, 0, age + 1)

@@ -6,7 +6,7 @@ broadcast, an iteration is one scan without a shuffle. A larger basis stays a ta
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,7 @@ from emberlab.functions.expressions import ColumnLike, once
 from emberlab.functions.randomness import DEFAULT_SEED, uniform_draws
 from emberlab.functions.vectors import times_matrix
 from emberlab.models.least_squares import Components, measure_moments
-from emberlab.models.training import TrainingRows
+from emberlab.models.training import Block, TrainingRows
 from emberlab.operators.partitioning import fits_broadcast
 from emberlab.storage import Workspace, materialize
 
@@ -73,28 +73,34 @@ def fit_svd(
     key: Sequence[str],
     width: int,
     dimensions: int,
-    tolerance: float = 1e-3,
+    tolerance: float = 2e-3,
     max_iterations: int = 12,
     seed: int = DEFAULT_SEED,
 ) -> Basis:
     """The leading right singular vectors of the uncentred matrix in the sparse column `vector`.
 
-    There are `dimensions` of them, or as many as the rank. Iteration ends when it adds less than the share
-    `tolerance` to the sum of squares that they capture.
+    There are `dimensions` of them, or as many as the rank. Iteration ends when another step would add about
+    the share `tolerance` to the sum of squares that they capture.
     """
-    direct = width <= max(_DIRECT_WIDTH, 2 * dimensions)
-    trial_count = width if direct else dimensions + max(10, dimensions // 2)
+    trial_count = dimensions + max(10, dimensions // 2)
     if not fits_broadcast(rows, 8 * width * trial_count):
-        return _fit_by_joins(rows, key, dimensions, min(width, 2 * dimensions), tolerance, max_iterations, seed)
-    with TrainingRows(rows, key, {"vector": "vector"}, seed, least_rows_per_task=1000) as training:
-        if not training.count or not width:
-            return Basis(0, np.zeros((width, 0)))
-        if direct:
-            directions = _leading(training.total_by_task(_gram, width)[0], dimensions).directions
+        return _fit_by_joins(rows, key, dimensions, min(width, trial_count), tolerance, max_iterations, seed)
+    # Every task returns a whole basis, so it should have several cells for each column.
+    cells_per_row = rows.agg(F.avg(F.size("vector"))).first()[0] or 1
+    with TrainingRows(rows, key, {"vector": "vector"}, seed, int(8 * width / cells_per_row) + 500) as training:
+        (weights,) = training.total(_column_weights, width) or [np.zeros(width)]
+        used = np.flatnonzero(weights)
+        if not len(used):
+            directions = np.zeros((0, 0))
+        elif len(used) <= max(_DIRECT_WIDTH, trial_count):
+            directions = _leading(training.total_by_task(_gram, used)[0], dimensions).directions
         else:
-            start = np.random.default_rng(seed).standard_normal((width, trial_count))
-            directions = _iterate(training, start, dimensions, tolerance, max_iterations)
-    return Basis(directions.shape[1], np.ascontiguousarray(directions))
+            start = np.random.default_rng(seed).standard_normal((len(used), trial_count))
+            start *= np.sqrt(weights[used, None])
+            directions = _iterate(training, used, start, dimensions, tolerance, max_iterations)
+    matrix = np.zeros((width, directions.shape[1]))
+    matrix[used] = directions
+    return Basis(directions.shape[1], matrix)
 
 
 def random_projection(vector: ColumnLike, dimensions: int, seed: int = DEFAULT_SEED) -> Column:
@@ -125,36 +131,52 @@ def _leading(gram: np.ndarray, count: int) -> Components:
     return Components(found.variances[:count], found.directions[:, :count])
 
 
-def _gram(blocks, width: int) -> list[np.ndarray]:
-    gram = np.zeros((width, width))
-    for columns, tile in (tile for block in blocks for tile in block["vector"].tiles(1024)):
+def _column_weights(block: Block, width: int) -> list[np.ndarray]:
+    return [np.bincount(block["vector"].indices, block["vector"].values ** 2, width)]
+
+
+def _tiles(blocks: Iterator[Block], used: np.ndarray, height: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Dense bands of rows, with their columns numbered by their place among the `used` ones."""
+    for block in blocks:
+        for columns, tile in block["vector"].tiles(height):
+            yield np.searchsorted(used, columns), tile
+
+
+def _gram(blocks: Iterator[Block], used: np.ndarray) -> list[np.ndarray]:
+    gram = np.zeros((len(used), len(used)))
+    for columns, tile in _tiles(blocks, used, 1024):
         gram[np.ix_(columns, columns)] += tile.T @ tile
     return [gram]
 
 
-def _gram_times(blocks, directions: np.ndarray) -> list[np.ndarray]:
+def _gram_times(blocks: Iterator[Block], sent: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    used, directions = sent
     product = np.zeros_like(directions)
-    for columns, tile in (tile for block in blocks for tile in block["vector"].tiles()):
+    for columns, tile in _tiles(blocks, used, 64):
         product[columns] += tile.T @ (tile @ directions[columns])
     return [product]
 
 
+def _orthonormal(spanning: np.ndarray) -> np.ndarray:
+    lengths = _leading(spanning.T @ spanning, spanning.shape[1])
+    return spanning @ (lengths.directions / np.sqrt(lengths.variances))
+
+
 def _iterate(
-    training: TrainingRows, spanning: np.ndarray, dimensions: int, tolerance: float, max_iterations: int
+    training: TrainingRows, used: np.ndarray, spanning: np.ndarray, dimensions: int, tolerance: float, iterations: int
 ) -> np.ndarray:
-    captured = 0.0
-    for _ in range(max_iterations):
-        lengths = _leading(spanning.T @ spanning, spanning.shape[1])
-        trials = spanning @ (lengths.directions / np.sqrt(lengths.variances))
-        (image,) = training.total_by_task(_gram_times, trials)
+    for iteration in range(iterations):
+        trials = _orthonormal(spanning)
+        (image,) = training.total_by_task(_gram_times, (used, trials))
         within = trials.T @ image
         best = _leading(within, dimensions)
-        before, captured = captured, best.variances.sum()
-        if captured - before <= tolerance * captured:
+        improved = image @ best.directions
+        # A direction's image is as long as its captured sum of squares only if it is a singular vector.
+        if np.linalg.norm(improved, axis=0).sum() <= (1 + tolerance) * best.variances.sum():
             break
         # Shifting by half the smallest eigenvalue in the subspace speeds up a flat spectrum (Feng et al.).
-        spanning = image - (np.linalg.eigvalsh(within)[0] / 2 if before else 0.0) * trials
-    return trials @ best.directions
+        spanning = image - np.linalg.eigvalsh(within)[0] / 2 * trials if iteration else image
+    return _orthonormal(_orthonormal(improved) * np.sqrt(best.variances))
 
 
 def _fit_by_joins(

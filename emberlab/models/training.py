@@ -7,6 +7,7 @@ much is measured in it, all folds and all settings of a grid are fitted in the s
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from emberlab.functions.batches import SparseRows, to_matrix, to_numbers
 from emberlab.functions.expressions import ColumnLike, column
 from emberlab.functions.randomness import DEFAULT_SEED, random_key
-from emberlab.session import parallelism
+from emberlab.operators.partitioning import task_count
 from emberlab.storage import checkpoint
 
 Block = dict[str, Any]
@@ -29,6 +30,7 @@ Statistics = list[Any]
 
 _BLOCKS = "number int, content binary"
 _FAN_IN = 16
+_INLINE_BYTES = 2**19
 _COLLECTED_BYTES = 512 * 2**20
 
 
@@ -51,7 +53,7 @@ class TrainingRows:
         self.spark = rows.sparkSession
         self._rows = rows.select(draw.alias("draw"), *(column(of).alias(name) for name, of in columns.items()))
         self.count = rows.count()
-        self.tasks = max(2, min(parallelism(self.spark), self.count // least_rows_per_task))
+        self.tasks = task_count(self.spark, self.count, least_rows_per_task)
         shuffled = self._rows.repartition(self.tasks, "draw").sortWithinPartitions("draw")
         packed = shuffled.mapInArrow(lambda batches: _pack(map(_to_block, batches)), _BLOCKS)
         self._blocks = checkpoint(packed).persist()
@@ -82,10 +84,15 @@ class TrainingRows:
     ) -> Statistics:
         """Like `total`, but `measure` sees all blocks of a task, or one of `parts` shares of them."""
         content = pickle.dumps(model, pickle.HIGHEST_PROTOCOL)
-        sent = self.spark.sparkContext.broadcast(content)
+        large = self.spark.sparkContext.broadcast(content) if len(content) > _INLINE_BYTES else None
+        small = None if large else content
 
         def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _pack([measure(_unpack(batches), pickle.loads(sent.value))], TaskContext.get().partitionId())
+            # A worker collects garbage between tasks; walking its libraries again would delay every pass.
+            if not gc.get_freeze_count():
+                gc.freeze()
+            statistics = measure(_unpack(batches), pickle.loads(small or large.value))
+            return _pack([statistics], TaskContext.get().partitionId())
 
         def add_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _pack([_add(_unpack(batches))], TaskContext.get().partitionId())
@@ -98,7 +105,8 @@ class TrainingRows:
         try:
             return _add(_unpack(sums.toArrow().to_batches()))
         finally:
-            sent.destroy()
+            if large:
+                large.destroy()
 
 
 def _to_block(batch: pa.RecordBatch) -> Block:

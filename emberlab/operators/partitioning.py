@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlab.functions.expressions import ColumnLike
@@ -17,6 +17,11 @@ def spread(rows: DataFrame, *keys: ColumnLike) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
+def task_count(spark: SparkSession, rows: int, least_rows_per_task: int) -> int:
+    """How many tasks to use for a step whose tasks have a high fixed cost."""
+    return max(2, min(parallelism(spark), rows // least_rows_per_task))
+
+
 def spread_files(rows: DataFrame) -> DataFrame:
     """`spread` a table that has fewer files than the cluster has cores; any other is left unshuffled."""
     if len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism:

@@ -104,6 +104,7 @@ class Workspace:
             if not self.has(name):
                 attempt = f"_attempts/{uuid.uuid4().hex}"
                 write(self.path(attempt))
+                self._files.mkdirs(self._at(attempt))
                 if not self.has(name):
                     self.move(attempt, name)
         return self.path(name)
