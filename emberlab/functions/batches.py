@@ -84,6 +84,10 @@ class SparseRows(NamedTuple):
     def row_count(self) -> int:
         return len(self.offsets) - 1
 
+    def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        cells = slice(*self.offsets[number : number + 2])
+        return self.indices[cells], self.values[cells]
+
     def tiles(self, height: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Bands of rows as (columns that are not zero, dense matrix over just those columns)."""
         for band in slices(self.row_count, height):

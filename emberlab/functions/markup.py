@@ -7,10 +7,11 @@ expression can do because it depends on the elements that are open.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from html import unescape
 
 START, TEXT, END = "start", "text", "end"
+Event = tuple[str, str, str]
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -42,7 +43,7 @@ _IMPLIED_ENDS = {
 
 # Elements whose content is not markup, with the pattern that ends each.
 _RAW_TEXT_END = {
-    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE)
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE | re.ASCII)
     for tag in ("script", "style", "title", "textarea", "iframe", "noframes")
 }
 _MARKUP = re.compile(
@@ -56,44 +57,30 @@ _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)", re.ASCII)
 _SPACES = re.compile("[ \t\n\f\r\xa0]{2,}|[\t\n\f\r\xa0]")
 
 
-def events(html: str) -> Iterator[tuple[str, str, str]]:
+def events(html: str) -> Iterator[Event]:
     """Yield (START, tag, attribute text), (TEXT, '', decoded text) and (END, tag, '').
 
     Every start but that of html, head and body gets its end. Comments, scripts and styles give no text.
     """
     open_tags: list[str] = []
-    position = 0
+    position, text = 0, ""
     while found := _MARKUP.search(html, position):
-        if found.start() > position:
-            yield TEXT, "", unescape(html[position : found.start()])
+        text += unescape(html[position : found.start()])
         position = found.end()
-        slash, tag, attribute_text, complete = found.groups()
-        if not complete:
-            continue
-        tag = tag.lower()
-        if slash and tag != "br":
-            if open_tags and open_tags[-1] == tag:
-                yield END, open_tags.pop(), ""
-            else:
-                yield from _end_out_of_turn(open_tags, tag)
-            continue
-        if tag in _TABLE_PARTS and "table" not in open_tags:
-            continue
-        if open_tags:
-            yield from _implied_by_start(open_tags, tag)
-        yield START, tag, attribute_text
-        if tag in _RAW_TEXT_END:
-            end = _RAW_TEXT_END[tag].search(html, position)
-            if tag not in ("script", "style"):
-                yield TEXT, "", unescape(html[position : end.start()])
-            position = end.end()
-            yield END, tag, ""
-        elif tag in _VOID:
-            yield END, tag, ""
-        elif tag not in _FRAME:
-            open_tags.append(tag)
-    if position < len(html):
-        yield TEXT, "", unescape(html[position:])
+        slash, name, attribute_text, complete = found.groups()
+        tag = name.lower() if complete else ""
+        caused = _apply_tag(open_tags, tag, attribute_text, is_end=bool(slash)) if tag else []
+        # A comment ends a text, but a tag that has no effect does not.
+        if text and (caused or not tag):
+            yield TEXT, "", text
+            text = ""
+        yield from caused
+        if tag in _RAW_TEXT_END and not slash:
+            end = _RAW_TEXT_END[tag].search(html, position).start()
+            text = "" if tag in ("script", "style") else unescape(html[position:end])
+            position = end
+    if text := text + unescape(html[position:]):
+        yield TEXT, "", text
     yield from ((END, tag, "") for tag in reversed(open_tags))
 
 
@@ -114,7 +101,21 @@ def collapse_spaces(text: str) -> str:
     return _SPACES.sub(" ", text).strip(" ")
 
 
-def _implied_by_start(open_tags: list[str], tag: str) -> list[tuple[str, str, str]]:
+def _apply_tag(open_tags: list[str], tag: str, attribute_text: str, is_end: bool) -> list[Event]:
+    """Update the open elements for one tag, and return the events that it causes."""
+    if is_end and tag != "br":
+        return [(END, open_tags.pop(), "")] if open_tags[-1:] == [tag] else _end_out_of_turn(open_tags, tag)
+    if tag in _TABLE_PARTS and "table" not in open_tags:
+        return []
+    caused = [*_implied_by_start(open_tags, tag), (START, tag, attribute_text)]
+    if tag in _VOID:
+        caused.append((END, tag, ""))
+    elif tag not in _FRAME:
+        open_tags.append(tag)
+    return caused
+
+
+def _implied_by_start(open_tags: list[str], tag: str) -> list[Event]:
     implied = _close(open_tags, *_IMPLIED_ENDS[tag]) if tag in _IMPLIED_ENDS else []
     if tag in _BLOCKS and "p" in open_tags:
         implied += _close(open_tags, {"p"}, _SCOPE)
@@ -126,7 +127,7 @@ def _implied_by_start(open_tags: list[str], tag: str) -> list[tuple[str, str, st
     return implied
 
 
-def _end_out_of_turn(open_tags: list[str], tag: str) -> list[tuple[str, str, str]]:
+def _end_out_of_turn(open_tags: list[str], tag: str) -> list[Event]:
     if tag in _TABLE_PARTS or tag == "table":
         return _close(open_tags, {tag}, _TABLE)
     if tag == "p":
@@ -138,7 +139,7 @@ def _end_out_of_turn(open_tags: list[str], tag: str) -> list[tuple[str, str, str
     return _close(open_tags, {tag}, _BLOCKS | _SCOPE)
 
 
-def _close(open_tags: list[str], wanted, barriers) -> list[tuple[str, str, str]]:
+def _close(open_tags: list[str], wanted: Set[str], barriers: Set[str]) -> list[Event]:
     """End the innermost wanted element, and all inside it, unless a barrier lies in between."""
     for depth in range(len(open_tags) - 1, -1, -1):
         if open_tags[depth] in wanted:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import takewhile
 
 from pyspark.sql import Column
 
 from emberlab.functions.batches import per_value
 from emberlab.functions.expressions import ColumnLike
-from emberlab.functions.markup import END, HEADINGS, START, TEXT, attribute, collapse_spaces, events, has_class
+from emberlab.functions.markup import END, HEADINGS, START, TEXT, Event, attribute, collapse_spaces, events, has_class
 
 # Elements whose end starts a new line of the body text.
 _LINE_ENDING = HEADINGS | {"p", "li", "ol", "br", "hr", "tr", "td", "div", "pre", "option"}
@@ -20,8 +20,6 @@ _PAGE = (
     "header_count:int,link_count:int,declared_language:string>"
 )
 
-Event = tuple[str, str, str]
-
 
 def page_content(html: ColumnLike) -> Column:
     """Title, body text, headers, element counts and declared language; null for a frameset."""
@@ -107,7 +105,7 @@ def read_leaderboard(html: str) -> list[tuple[str, str]]:
     return rows
 
 
-def _elements(sequence: Iterable[Event], matches) -> Iterator[list[Event]]:
+def _elements(sequence: Iterable[Event], matches: Callable[[str, str], bool]) -> Iterator[list[Event]]:
     """The content of each outermost element for which `matches(tag, attribute text)` holds."""
     depth = 0
 

@@ -24,6 +24,18 @@ def dot(left: ColumnLike, right: ColumnLike) -> Column:
     return array_sum(F.zip_with(left, right, lambda x, y: x * y))
 
 
+def fixed_dot(left: str, right: str, length: int) -> Column:
+    """The dot product of two columns of known length, written out so that Spark compiles it."""
+
+    def terms(start: int, stop: int) -> str:
+        if stop - start == 1:
+            return f"`{left}`[{start}] * `{right}`[{start}]"
+        middle = (start + stop) // 2
+        return f"({terms(start, middle)} + {terms(middle, stop)})"
+
+    return F.expr(terms(0, length)) if length else F.lit(0.0)
+
+
 def squared_distance(left: ColumnLike, right: ColumnLike) -> Column:
     return array_sum(F.zip_with(left, right, lambda x, y: (x - y) * (x - y)))
 

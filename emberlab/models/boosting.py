@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,7 @@ class BoostedTrees:
 
         def boosted_margins(vectors: pa.Array) -> pa.Array:
             bins = _to_bins(to_matrix(vectors), self.edges)
-            margin = np.full(len(bins), self.base)
+            margin = np.full(len(vectors), self.base)
             stages = {}
             for count, (feature, threshold, value) in enumerate(zip(self.feature, self.threshold, self.value), 1):
                 margin = margin + value[_descend(bins, feature, threshold)]
@@ -162,9 +163,9 @@ class _Ensemble:
     def __init__(self, settings: Boosting, number: int, edges: np.ndarray, base: float, seed: int):
         self.settings, self.number, self.edges, self.base, self.seed = settings, number, edges, base, seed
         self.columns = np.array(range(len(edges)) if settings.features is None else settings.features, int)
-        sizes = np.isfinite(edges[self.columns]).sum(axis=1) + 1
-        self.first_bins = np.cumsum(sizes) - sizes
-        self.bin_owner = np.repeat(np.arange(len(sizes)), sizes)
+        self.bin_counts = np.isfinite(edges[self.columns]).sum(axis=1) + 1
+        self.first_bins = np.cumsum(self.bin_counts) - self.bin_counts
+        self.bin_owner = np.repeat(np.arange(len(self.columns)), self.bin_counts)
         self.growing: list[_Tree] = []
         self.recent: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.finished: list[_Tree] = []
@@ -189,28 +190,37 @@ class _Ensemble:
         return sum(steps, block["margins"][self.number])
 
     def histograms(self, block: Block) -> np.ndarray:
-        """Sums of gradient and curvature, shaped (2, open nodes of all growing trees, bins)."""
+        """Sums of gradient and curvature, shaped (2, bins, open nodes of all growing trees)."""
         member, prediction = block["subsets"][:, self.number], self.margins(block)
         curvature = np.ones(len(prediction))
         if self.settings.loss == "logistic":
             prediction = (1 + np.tanh(prediction / 2)) / 2
             curvature = prediction * (1 - prediction)
         gradient = prediction - block["label"]
-        cells, width = block["bins"][:, self.columns] + self.first_bins, len(self.bin_owner)
+        bins, share = block["bins"], self.settings.row_share
+        samples = [np.flatnonzero(member & (uniform_draws(block["draw"], tree.number) < share)) for tree in self.growing]
+        *firsts, node_count = accumulate((1 << tree.level for tree in self.growing), initial=0)
+        reached = (_descend(bins, tree.feature, tree.threshold, rows) for tree, rows in zip(self.growing, samples))
+        rows, nodes = np.concatenate(samples), np.concatenate([first + own for first, own in zip(firsts, reached)])
+        weights = gradient[rows], curvature[rows]
+        totals = np.array([np.bincount(nodes, each, node_count) for each in weights])
         parts = []
-        for tree in self.growing:
-            rows = np.flatnonzero(member & (uniform_draws(block["draw"], tree.number) < self.settings.row_share))
-            nodes = _descend(block["bins"][rows], tree.feature, tree.threshold)
-            places = (cells[rows] + width * nodes[:, None]).ravel()
-            weights = (np.repeat(of[rows], len(self.columns)) for of in (gradient, curvature))
-            sums = [np.bincount(places, each, width << tree.level) for each in weights]
-            parts.append(np.array(sums, np.float32).reshape(2, -1, width))
-        return np.concatenate(parts, axis=1)
+        for column, size in zip(self.columns, self.bin_counts, strict=True):
+            if size == 2:
+                # Mostly indicators, which few rows have: count those and take the rest from the totals.
+                marked = np.flatnonzero(bins[column].take(rows).view(bool))
+                upper = np.array([np.bincount(nodes[marked], each[marked], node_count) for each in weights])
+                parts += [totals - upper, upper]
+            else:
+                places = (bins[column] * np.intp(node_count)).take(rows)
+                places += nodes
+                parts.append(np.array([np.bincount(places, each, size * node_count) for each in weights]))
+        return np.hstack(parts).astype(np.float32).reshape(2, -1, node_count)
 
     def deepen(self, histograms: np.ndarray) -> None:
         borders = np.cumsum([1 << tree.level for tree in self.growing])[:-1]
-        for tree, measured in zip(self.growing, np.split(histograms, borders, axis=1), strict=True):
-            self._split_level(tree, measured.astype(float))
+        for tree, measured in zip(self.growing, np.split(histograms, borders, axis=2), strict=True):
+            self._split_level(tree, measured.transpose(0, 2, 1).astype(float, order="C"))
         complete = [tree for tree in self.growing if tree.level == self.settings.depth]
         self.growing = self.growing[len(complete) :]
         self.finished += complete
@@ -266,19 +276,21 @@ def _bin_edges(sample: np.ndarray) -> np.ndarray:
 
 
 def _to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    bins = [np.searchsorted(borders, values) for borders, values in zip(edges, features.T, strict=True)]
-    return np.column_stack(bins).astype(np.uint8)
+    """Bin numbers, shaped (features, rows)."""
+    return np.array([np.searchsorted(*feature) for feature in zip(edges, features.T, strict=True)], np.uint8)
 
 
 def _binned(block: Block, edges: np.ndarray, bases: list[float]) -> Block:
     bins = _to_bins(block.pop("features"), edges)
-    return {**block, "bins": bins, "margins": [np.full(len(bins), base) for base in bases]}
+    return {**block, "bins": bins, "margins": [np.full(bins.shape[1], base) for base in bases]}
 
 
-def _descend(bins: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
-    """Which node below the given splits each row reaches, counted from the left."""
-    cells, row_starts = bins.ravel(), np.arange(len(bins)) * bins.shape[1]
-    node = np.zeros(len(bins), int)
+def _descend(
+    bins: np.ndarray, feature: np.ndarray, threshold: np.ndarray, rows: np.ndarray | None = None
+) -> np.ndarray:
+    """Which node below the given splits each of the rows reaches, counted from the left."""
+    rows = np.arange(bins.shape[1]) if rows is None else rows
+    cells, starts, node = bins.ravel(), feature * bins.shape[1], np.zeros(len(rows), int)
     for _ in range(len(feature).bit_length()):
-        node = 2 * node + 1 + (cells[row_starts + feature[node]] > threshold[node])
+        node = 2 * node + 1 + (cells.take(starts.take(node) + rows) > threshold.take(node))
     return node - len(feature)

@@ -20,6 +20,7 @@ from emberlab.functions.batches import from_matrix, per_batch, row_products, to_
 from emberlab.functions.expressions import ColumnLike
 from emberlab.models.least_squares import LinearFunction, minimise_with_l1
 from emberlab.models.training import Block, TrainingRows
+from emberlab.operators.partitioning import fits_broadcast
 
 LOSSES = ("logistic", "squared_hinge", "squared_epsilon")
 PENALTIES = ("l1", "l2")
@@ -123,6 +124,8 @@ def fit_sparse_logistic(rows: DataFrame, width: int, c: float = 1.0) -> LinearFu
     def as_mllib(indices, values):
         return SparseVector(width, indices, values)
 
+    if not fits_broadcast(rows, 8 * width):
+        raise ValueError(f"{width} weights are too many to send to every task; raise the minimum document frequency")
     count = rows.count()
     if not count or not width:
         return LinearFunction(np.zeros(width), 0.0)

@@ -83,7 +83,7 @@ def fit_svd(
     the share `tolerance` to the sum of squares that they capture.
     """
     trial_count = dimensions + max(10, dimensions // 2)
-    if not fits_broadcast(rows, 8 * width * trial_count):
+    if not fits_broadcast(rows, width * max(8 * dimensions, 4 * trial_count)):
         return _fit_by_joins(rows, key, dimensions, min(width, trial_count), tolerance, max_iterations, seed)
     # Every task returns a whole basis, so it should have several cells for each column.
     cells_per_row = rows.agg(F.avg(F.size("vector"))).first()[0] or 1
@@ -153,7 +153,8 @@ def _gram_times(blocks: Iterator[Block], sent: tuple[np.ndarray, np.ndarray]) ->
     used, directions = sent
     product = np.zeros_like(directions)
     for columns, tile in _tiles(blocks, used, 64):
-        product[columns] += tile.T @ (tile @ directions[columns])
+        band = tile.astype(directions.dtype)
+        product[columns] += band.T @ (band @ directions[columns])
     return [product]
 
 
@@ -167,7 +168,8 @@ def _iterate(
 ) -> np.ndarray:
     for iteration in range(iterations):
         trials = _orthonormal(spanning)
-        (image,) = training.total_by_task(_gram_times, (used, trials))
+        # Single precision halves the traffic; the directions are made orthonormal in double precision.
+        image = training.total_by_task(_gram_times, (used, trials.astype(np.float32)))[0].astype(float)
         within = trials.T @ image
         best = _leading(within, dimensions)
         improved = image @ best.directions

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from emberlab.functions.expressions import ColumnLike, column
 from emberlab.functions.text import token_counts
 from emberlab.functions.vectors import collect_sparse, sparse_unit_length
 from emberlab.operators.ordering import number_and_count
+from emberlab.operators.partitioning import broadcast_if_small, spread
+from emberlab.storage import Workspace
 
 
 def count_tokens(rows: DataFrame, keep: Sequence[ColumnLike], tokens: ColumnLike) -> DataFrame:
@@ -38,7 +41,7 @@ def logarithmic_tf(tf: ColumnLike) -> Column:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """`terms` has `token`, `token_index` from 0 without gaps, `df` and `idf`; `size` counts them."""
+    """The stored table `terms` has `token`, `token_index` from 0 without gaps, `df` and `idf`."""
 
     terms: DataFrame
     size: int
@@ -50,19 +53,32 @@ class Vocabulary:
         terms, size = number_and_count(document_frequencies(counts, min_df), order, "token_index")
         return cls(terms.select("token", "token_index", "df", smoothed_idf("df", document_count).alias("idf")), size)
 
+    def save(self, folder: Workspace) -> None:
+        folder.write("vocabulary", self.terms)
+
+    @classmethod
+    def load(cls, folder: Workspace) -> Vocabulary:
+        terms = folder.read("vocabulary")
+        return cls(terms, terms.count())
+
     def weigh(
         self, counts: DataFrame, key: Sequence[str], idf: bool = True, log_tf: bool = True, unit_length: bool = True
     ) -> DataFrame:
         """Add `token_index` and `weight` to the token counts of any texts; unknown tokens drop out."""
+        cells = counts.join(self._lookup, "token")
         weight = logarithmic_tf("tf") if log_tf else F.col("tf").cast("double")
-        if idf:
-            weight = weight * F.col("idf")
-        if unit_length:
-            length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*key)))
-            weight = F.coalesce(F.try_divide(weight, length), F.lit(0.0))
-        return counts.join(self.terms, "token").select(*counts.columns, "token_index", weight.alias("weight"))
+        cells = cells.select(*counts.columns, "token_index", (weight * F.col("idf") if idf else weight).alias("weight"))
+        if not unit_length:
+            return cells
+        length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(*key)))
+        return cells.withColumn("weight", F.coalesce(F.try_divide("weight", length), F.lit(0.0)))
 
     def vectors(self, counts: DataFrame, key: Sequence[str]) -> DataFrame:
         """One sparse unit `vector` of logarithmic tf times idf for each text with a known token."""
-        cells = self.weigh(counts, key, unit_length=False)
-        return cells.groupBy(*key).agg(sparse_unit_length(collect_sparse("token_index", "weight")).alias("vector"))
+        texts = spread(self.weigh(counts, key, unit_length=False), *key).groupBy(*key)
+        raw = texts.agg(collect_sparse("token_index", "weight").alias("vector"))
+        return raw.withColumn("vector", sparse_unit_length("vector"))
+
+    @cached_property
+    def _lookup(self) -> DataFrame:
+        return broadcast_if_small(self.terms, F.octet_length("token"))

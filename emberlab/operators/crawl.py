@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from emberlab.functions.batches import per_value
 from emberlab.functions.expressions import parse_decimal
 from emberlab.functions.pages import leaderboard_rows, result_links
+from emberlab.functions.text import is_blank
 from emberlab.functions.web import http_body, http_status, query_parameter
 from emberlab.operators.ordering import first_per_group, running_totals
 from emberlab.operators.partitioning import spread_files
@@ -64,24 +65,35 @@ class PageStore:
         self.folder.publish(f"segment={number}", pages.select("url", "html").write.parquet)
 
 
-def scrape_hits(records: DataFrame, url_prefix: str) -> DataFrame:
-    """The numbered hits of each query, from the latest fetch of each of its result pages.
-
-    A result page's url starts with `url_prefix` and names the query as `q` and its offset as `first`. Rows
-    have `query_text`, `result_page` from 0, `result_position` from 1, `url`, and how many later `repeats` of
-    the url were removed.
-    """
+def result_pages(records: DataFrame, url_prefix: str) -> DataFrame:
+    """The fetched search result pages, with the `query_text` and the offset `first` that their url names."""
     offset = query_parameter("url", "first")
-    fetched = (
+    return (
         responses(records)
         .where(F.col("url").startswith(url_prefix))
         .withColumn("query_text", query_parameter("url", "q"))
         .withColumn("first", F.when(offset.rlike(r"\A[+-]?[0-9]+\z"), offset.try_cast("decimal(38,0)")))
         .dropna(subset=["query_text", "first"])
     )
+
+
+def unscraped_queries(queries: DataFrame, records: DataFrame, url_prefix: str) -> DataFrame:
+    """The distinct `query_text`s without a fetched result page, each with the `url` of its first page."""
+    wanted = queries.where(~is_blank("query_text")).select("query_text").distinct()
+    url = F.concat(F.lit(f"{url_prefix}q="), F.url_encode("query_text"), F.lit("&first=1"))
+    return wanted.join(result_pages(records, url_prefix), "query_text", "left_anti").withColumn("url", url)
+
+
+def scrape_hits(records: DataFrame, url_prefix: str) -> DataFrame:
+    """The numbered hits of each query, from the latest fetch of each of its result pages.
+
+    Rows have `query_text`, `result_page` from 0, `result_position` from 1, `url`, and how many later `repeats`
+    of the url were removed.
+    """
+    fetched = result_pages(records, url_prefix)
     latest = first_per_group(fetched, ["query_text", "first"], [F.desc("fetched_at"), F.desc("record_id")])
     pages = checkpoint(latest.select("query_text", "first", result_links(http_body("payload")).alias("urls")))
-    sized = pages.withColumns({"one": F.lit(1), "hits": F.size("urls")})
+    sized = pages.withColumns({"one": F.lit(1), "hits": F.coalesce(F.array_size("urls"), F.lit(0))})
     counted = running_totals(sized, ["first"], {"pages_so_far": "one", "hits_so_far": "hits"}, ["query_text"])
     spot = F.struct(
         (F.col("pages_so_far") - 1).cast("int").alias("result_page"),

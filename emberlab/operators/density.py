@@ -65,11 +65,10 @@ class _Grid:
         )
 
     def boxes_near(self, low: str, high: str, other_low: str, other_high: str) -> Column:
-        gap = f"greatest({low}[#] - {other_high}[#], {other_low}[#] - {high}[#], 0D)"
-        return F.sqrt(F.expr(self._each(f"{gap} * {gap}", " + "))) <= self.radius
+        return self._within_radius(f"greatest({low}[#] - {other_high}[#], {other_low}[#] - {high}[#], 0D)")
 
     def are_near(self, point: str, other: str) -> Column:
-        return self.boxes_near(point, point, other, other)
+        return self._within_radius(f"({point}[#] - {other}[#])")
 
     def near_cells(self, boxes: DataFrame, low: str, high: str, cells: DataFrame) -> DataFrame:
         """Join each box with the cells near it, through coarser tiles that hold a bounded number of cells."""
@@ -92,6 +91,9 @@ class _Grid:
         visits = self.near_cells(named, "probe", "probe", cells).select("probe_id", "probe", "cell")
         return visits.join(points, "cell").where(self.are_near("probe", "point"))
 
+    def _within_radius(self, gap: str) -> Column:
+        return F.sqrt(F.expr(self._each(f"{gap} * {gap}", " + "))) <= self.radius
+
     def _each(self, template: str, separator: str) -> str:
         """SQL text with one copy of `template` per axis, where # stands for the axis."""
         return separator.join(template.replace("#", str(axis)) for axis in range(self.dimensions))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlab.functions.expressions import once
+from emberlab.functions.expressions import ColumnLike, once
 from emberlab.functions.pages import page_content
 from emberlab.functions.text import plain_punctuation, token_counts
 
@@ -23,9 +23,14 @@ def extract_documents(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     return parsed.select(*keep, "page.*").withColumn("body_text", plain_punctuation("body_text"))
 
 
+def index_terms(text: ColumnLike) -> Column:
+    """The stretches between spaces and line ends, with their case and punctuation."""
+    return F.regexp_extract_all(text, F.lit(r"[^ \n]+"), 0)
+
+
 def field_postings(documents: DataFrame, key: str, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-    """(`key`, `field_name`, `term`, `tf`, `field_length`), where terms lie between spaces and line ends."""
+    """(`key`, `field_name`, `field_length`, `term`, `tf`) for the `index_terms` of each field."""
     texts = documents.unpivot([key], list(fields), "field_name", "text")
-    terms = texts.select(key, "field_name", F.regexp_extract_all("text", F.lit(r"[^ \n]+"), 0).alias("terms"))
-    counted = terms.select(key, "field_name", F.size("terms").cast("long").alias("field_length"), token_counts("terms").alias("counts"))
-    return counted.select(key, "field_name", F.inline_outer("counts").alias("term", "tf"), "field_length").where(F.col("tf") > 0)
+    terms = texts.withColumn("terms", once(index_terms("text"))).withColumn("length", once(F.size("terms")))
+    counts = F.inline(token_counts("terms")).alias("term", "tf")
+    return terms.select(key, "field_name", F.col("length").cast("long").alias("field_length"), counts)

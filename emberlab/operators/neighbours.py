@@ -107,8 +107,10 @@ class NeighbourSearch:
         (cells,) = fit_kmeans(corpus, "vector", [cell_count], starts=1, max_iterations=4)
 
         def locate(vectors: pa.Array) -> pa.Array:
-            cell, gap = nearest_centres(to_matrix(vectors), cells.centres)
-            return pa.StructArray.from_arrays([pa.array(cell, pa.int32()), np.sqrt(gap)], ["cell", "gap"])
+            matrix = to_matrix(vectors)
+            cell = nearest_centres(matrix, cells.centres)
+            gap = np.linalg.norm(matrix - cells.centres[cell], axis=1)
+            return pa.StructArray.from_arrays([pa.array(cell, pa.int32()), gap], ["cell", "gap"])
 
         located = corpus.select("id", "vector", per_batch(locate, "cell int, gap double")("vector").alias("at"))
         corpus = materialize(located.select("id", "vector", "at.*"))

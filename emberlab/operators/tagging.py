@@ -6,9 +6,13 @@ and all words if there is none, are tagged by their shape and English ending.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberlab.functions.expressions import once
 from emberlab.functions.text import is_blank, is_word
 from emberlab.operators.ordering import first_per_group
 from emberlab.operators.partitioning import broadcast_if_small
@@ -39,16 +43,18 @@ _CLOSED_CLASSES = {
 }
 _IRREGULAR_LEMMAS = {"be": "am are is was were", "do": "did does", "have": "had has"}
 
-# Endings of open word classes as (pattern, tag, what the lemma ends in); the first that fits decides.
+# Endings of open word classes as (endings, tag, what the lemma has instead); the first that fits decides.
 _ENDINGS = (
     ("ies", "NNS", "y"),
     ("ing", "VBG", ""),
     ("ed", "VBD", ""),
-    ("ly", "RB", "$2"),
-    ("able|ible|ful|ive|less|ous", "JJ", "$2"),
-    ("ify|ize", "VB", "$2"),
-    ("(?<![su])s", "NNS", ""),
+    ("ly", "RB", None),
+    ("able ful ible ive less ous", "JJ", None),
+    ("ify ize", "VB", None),
+    ("ss us", "NN", None),
+    ("s", "NNS", ""),
 )
+_SHORTEST_STEM = 3
 
 
 def learn_lexicon(tagged: DataFrame) -> DataFrame:
@@ -70,15 +76,16 @@ def split_tokens(texts: DataFrame, key: str, text: str) -> DataFrame:
 
 def tag_tokens(tokens: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
     """Add `lemma`, `pos_tag` and `ner_tag` to rows of `token` and `token_no`. The lexicon must be stored."""
-    if lexicon is None:
-        return tokens.select("*", F.inline(F.array(_guess_tags())))
-    entries = broadcast_if_small(lexicon, 2 * F.octet_length("token")).select("token", F.struct(*TAGS).alias("known"))
-    looked_up = tokens.join(entries, "token", "left")
-    return looked_up.select(*tokens.columns, F.inline(F.array(F.coalesce("known", _guess_tags()))))
+    words, tags = tokens.withColumn("word", once(F.lower("token"))), _guess_tags()
+    if lexicon is not None:
+        entries = broadcast_if_small(lexicon, 2 * F.octet_length("token"))
+        words = words.join(entries.select("token", F.struct(*TAGS).alias("known")), "token", "left")
+        tags = F.coalesce("known", tags)
+    return words.select(*tokens.columns, F.inline(F.array(tags)))
 
 
 def _guess_tags() -> Column:
-    token, word = F.col("token"), F.lower("token")
+    token, word = F.col("token"), F.col("word")
 
     def tags(lemma: Column, word_class: Column | str, entity: str = NO_ENTITY) -> Column:
         return F.struct(*(F.lit(value).alias(name) for name, value in zip(TAGS, (lemma, word_class, entity))))
@@ -94,7 +101,8 @@ def _guess_tags() -> Column:
         .when(token.rlike(r"\A[0-9.,]+\z"), tags(token, "CD", "NUMBER"))
         .when((F.col("token_no") > 1) & token.rlike(r"\A\p{Lu}"), tags(token, "NNP", "NAME"))
     )
-    for ending, word_class, lemma_ending in _ENDINGS:
-        pattern = rf"\A(.{{3,}}?)({ending})\z"
-        guess = guess.when(word.rlike(pattern), tags(F.regexp_replace(word, pattern, f"$1{lemma_ending}"), word_class))
+    for endings, word_class, replacement in _ENDINGS:
+        fits = reduce(or_, (word.endswith(end) & (F.length(word) >= len(end) + _SHORTEST_STEM) for end in endings.split()))
+        base = F.left(word, F.length(word) - len(endings))
+        guess = guess.when(fits, tags(word if replacement is None else F.concat(base, F.lit(replacement)), word_class))
     return guess.otherwise(tags(word, "NN"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emberlab.functions.expressions import constant_array
 from emberlab.functions.vectors import distances_to, indicator_vector
-from emberlab.models.kmeans import fit_kmeans, fit_xmeans
+from emberlab.models.kmeans import Clustering, fit_kmeans, fit_xmeans
 from emberlab.models.svd import fit_svd, random_projection
 from emberlab.operators.density import dbscan
 from emberlab.operators.encoding import hashed_buckets, one_hot_cells
@@ -89,9 +89,10 @@ def complaint_probe_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def complaint_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster all complaints into 15 groups by their categories, reduced to 30 dimensions."""
-    rows = _reduced(spark, data_dir, CLUSTER_DIMENSIONS)
-    (clusters,) = fit_kmeans(rows, "coordinates", [15])
-    _workspace(spark, data_dir).report_figures(
+    workspace, rows = _workspace(spark, data_dir), _reduced(spark, data_dir, CLUSTER_DIMENSIONS)
+    saved = workspace.bundle("kmeans", lambda folder: fit_kmeans(rows, "coordinates", [15])[0].save(folder))
+    clusters = Clustering.load(saved)
+    workspace.report_figures(
         "kmeans", distortion=clusters.distortion, sizes=clusters.sizes.tolist(), centres=clusters.centres.tolist()
     )
     return rows.select("complaint_id", "coordinates", clusters.nearest("coordinates").alias("cluster_no"))
@@ -150,7 +151,11 @@ def _hashed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reduced(spark: SparkSession, data_dir: str, dimensions: int) -> DataFrame:
     """Each complaint's one-hot `vector` and its `coordinates` on the matrix's leading singular vectors."""
-    cells, width = one_hot_cells(_categories(spark, data_dir), "complaint_id", CATEGORIES)
-    vector = indicator_vector(F.sort_array(F.collect_list("feature_index")))
-    rows = checkpoint(spread(cells, *_KEY).groupBy(*_KEY).agg(vector.alias("vector")))
-    return checkpoint(fit_svd(rows, _KEY, width, dimensions).project(rows, _KEY, "vector", "coordinates"))
+
+    def reduce_rows() -> DataFrame:
+        cells, width = one_hot_cells(_categories(spark, data_dir), "complaint_id", CATEGORIES)
+        vector = indicator_vector(F.sort_array(F.collect_list("feature_index")))
+        rows = checkpoint(spread(cells, *_KEY).groupBy(*_KEY).agg(vector.alias("vector")))
+        return fit_svd(rows, _KEY, width, dimensions).project(rows, _KEY, "vector", "coordinates")
+
+    return _workspace(spark, data_dir).table(f"reduced_to_{dimensions}", reduce_rows)

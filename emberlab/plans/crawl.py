@@ -12,6 +12,7 @@ from emberlab.operators.crawl import (
     scrape_hits,
     starred_repositories,
     successful_fetches,
+    unscraped_queries,
 )
 from emberlab.plans import job
 from emberlab.sources.delimited import read_headerless_tsv, write_headerless_tsv
@@ -22,6 +23,13 @@ RESULT_PAGE_PREFIX = "https://search.example/search?"
 HIT_SCHEMA = "query_text string, result_page int, result_position int, url string"
 
 
+@job
+def result_page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the queries of the search log that have no fetched result page yet, with the url to fetch."""
+    queries, records = (read_table(spark, data_dir, name) for name in ("search_feedback", "archive_records"))
+    return unscraped_queries(queries, records, RESULT_PAGE_PREFIX)
+
+
 @job
 def result_page_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn fetched search result pages into a numbered hit list per query, kept as tab-separated files."""

@@ -11,7 +11,7 @@ from emberlab.models.language import LanguageDetector
 from emberlab.models.tfidf import Vocabulary, count_tokens, document_frequencies
 from emberlab.operators.corpus import MIN_DF, list_weights, weigh_by_dictionary
 from emberlab.operators.partitioning import spread, spread_files
-from emberlab.operators.search import best_matches
+from emberlab.operators.search import matches_above
 from emberlab.plans import job
 from emberlab.sources.files import read_keyed_lines, write_keyed_lines
 from emberlab.sources.tables import read_table
@@ -36,13 +36,17 @@ def corpus_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def corpus_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight every token of every document by tf-idf, and also keep the weights as one line per document."""
-    documents = spread(read_table(spark, data_dir, "documents"), "doc_id")
-    counts = documents.select("doc_id", F.inline_outer(token_counts(tokenize("text"))))
-    weighted = weigh_by_dictionary(counts, corpus_document_frequency(spark, data_dir))
-    Workspace.for_inputs(spark, data_dir, "documents").publish(
-        "tfidf_lines", lambda path: write_keyed_lines(list_weights(weighted, ["doc_id"]), "doc_id", "weights", path)
-    )
-    return weighted.where(F.col("token").isNotNull())
+    documents, dictionary = read_table(spark, data_dir, "documents"), corpus_document_frequency(spark, data_dir)
+
+    def weigh(rows: DataFrame) -> DataFrame:
+        """A document without tokens keeps one empty row, so that it gets its line too."""
+        return weigh_by_dictionary(rows.select("doc_id", F.inline_outer(token_counts(tokenize("text")))), dictionary)
+
+    def write_lines(path: str) -> None:
+        write_keyed_lines(list_weights(weigh(spread(documents, "doc_id")), ["doc_id"]), "doc_id", "weights", path)
+
+    Workspace.for_inputs(spark, data_dir, "documents").publish("tfidf_lines", write_lines)
+    return weigh(spread_files(documents)).where(F.col("token").isNotNull())
 
 
 @job
@@ -62,5 +66,5 @@ def simple_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = materialize(count_tokens(spread_files(documents), ["doc_id"], tokenize("text", STOP_WORDS)))
     vocabulary = Vocabulary.fit(counts, documents.count(), min_df=2)
     asked = count_tokens(read_table(spark, data_dir, "benchmark"), ["item_id"], tokenize("text", STOP_WORDS))
-    queries, postings = vocabulary.weigh(asked, ["item_id"]), vocabulary.weigh(counts, ["doc_id"])
-    return best_matches(queries, postings, "item_id", "doc_id", min_score=0.2)
+    queries, vectors = vocabulary.vectors(asked, ["item_id"]), vocabulary.vectors(counts, ["doc_id"])
+    return matches_above(queries, vectors, "item_id", "doc_id", min_score=0.2)

@@ -118,6 +118,18 @@ def machine_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_table(spark, rows, "component int, variance double, singular_value double, cumulative_share double")
 
 
+@job
+def machine_svd_variance(spark: SparkSession, data_dir: str, dimensions: int = 100) -> DataFrame:
+    """Show what share of the unscaled category indicators each leading direction of a truncated SVD keeps."""
+    runs = dense_runs(spark, data_dir)
+    width = len(runs.names) - len(NUMBERS)
+    indicators = F.slice("features", len(NUMBERS) + 1, width)
+    (moments,) = measure_moments(runs.rows, ["run_id"], indicators, F.lit(0.0), width, [F.lit(True)])
+    found = moments.singular_directions()
+    figures = zip(range(1, dimensions + 1), np.sqrt(moments.count * found.variances), found.cumulative_shares())
+    return summary_table(spark, figures, "direction int, singular_value double, cumulative_share double")
+
+
 def _number_in(name: str) -> Column:
     return parse_decimal(trim_white_space(name))
 

@@ -18,7 +18,7 @@ from emberlab.models.linear import Objective, fit_linear_models
 from emberlab.models.networks import Network, Schedule, predict_with_each
 from emberlab.models.scaling import standardise_on_training
 from emberlab.models.selection import compare_linear_classifiers, held_out_predictions
-from emberlab.models.text_match import TEXT_FEATURES
+from emberlab.models.text_match import TEXT_FEATURES, query_terms
 from emberlab.operators.encoding import feature_vector
 from emberlab.operators.metrics import across_folds, auc, learning_curve
 from emberlab.operators.splits import Split, sample_rows
@@ -95,8 +95,9 @@ def page_boosted_models(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace, names = hit_workspace(spark, data_dir), (*PAGE_FEATURES, *TEXT_FEATURES)
 
     def add_text_features() -> DataFrame:
-        matrix, terms = concurrently(spark, *(partial(stage, spark, data_dir) for stage in (stored_model_matrix, stored_page_terms)))
-        return fit_matcher_on(matrix.where("is_train"), terms).score(matrix, terms)
+        matrix, terms = stored_model_matrix(spark, data_dir), stored_page_terms(spark, data_dir)
+        matcher = fit_matcher_on(matrix.where("is_train"), terms)
+        return matcher.score(matrix, query_terms(matrix), matcher.page_profiles(terms))
 
     rows = _examples(workspace.table("text_model_matrix", add_text_features))
     rows = rows.withColumns({"features": F.concat("features", "text_match"), "is_early": _leading_share(rows, 0.2)})
