@@ -198,7 +198,8 @@ class _Ensemble:
             curvature = prediction * (1 - prediction)
         gradient = prediction - block["label"]
         bins, share = block["bins"], self.settings.row_share
-        samples = [np.flatnonzero(member & (uniform_draws(block["draw"], tree.number) < share)) for tree in self.growing]
+        draws = (uniform_draws(block["draw"], tree.number) for tree in self.growing)
+        samples = [np.flatnonzero(member & (draw < share)) for draw in draws]
         *firsts, node_count = accumulate((1 << tree.level for tree in self.growing), initial=0)
         reached = (_descend(bins, tree.feature, tree.threshold, rows) for tree, rows in zip(self.growing, samples))
         rows, nodes = np.concatenate(samples), np.concatenate([first + own for first, own in zip(firsts, reached)])

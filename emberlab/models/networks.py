@@ -7,6 +7,7 @@ the results starts the next pass. MLlib's perceptron has neither tanh units nor
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -66,6 +67,10 @@ class Network:
                         network = stages[-1]
                 yield from stages
 
+    def fit(self, rows: DataFrame, key: Sequence[str], schedule: Schedule) -> Network:
+        """The network after the last epoch of `train`."""
+        return deque(self.train(rows, key, schedule), maxlen=1).pop()
+
     def train_resumably(self, rows: DataFrame, key: Sequence[str], schedule: Schedule, folder: Workspace) -> Network:
         """`train`, saving the network in `folder` after each epoch and skipping the epochs found there."""
         saved = folder.names()
@@ -125,7 +130,9 @@ def predict_with_each(networks: Sequence[Network], rows: DataFrame, name: str) -
         features = to_matrix(vectors).astype(float)
         exact = (replace(each, parameters=[part.astype(float) for part in each.parameters]) for each in sent.value)
         bands = list(slices(len(features), 256))
-        return from_matrix(np.hstack([np.vstack([each.probabilities(features[band])[0] for band in bands]) for each in exact]))
+        per_network = [np.vstack([each.probabilities(features[band])[0] for band in bands]) for each in exact]
+        # The last digits depend on a row's place in its band; equal rows should get equal results.
+        return from_matrix(np.hstack(per_network).round(11))
 
     return rows.withColumn(name, per_batch(class_probabilities, "array<double>")("features"))
 

@@ -115,7 +115,8 @@ def rank_leaderboards(records: DataFrame) -> DataFrame:
     scores = rows.select("record_id", "row_no", "row.team", parse_decimal("row.score").alias("score"))
     valid = scores.where((F.col("team") != "") & F.col("score").isNotNull())
     teams = valid.groupBy("record_id", "team").agg(F.max_by("score", "row_no").alias("score"))
-    return teams.withColumn("place", F.row_number().over(Window.partitionBy("record_id").orderBy(F.desc("score"), "team")))
+    standings = Window.partitionBy("record_id").orderBy(F.desc("score"), "team")
+    return teams.withColumn("place", F.row_number().over(standings))
 
 
 def starred_repositories(records: DataFrame, language: str) -> DataFrame:
@@ -142,4 +143,5 @@ def starred_repositories(records: DataFrame, language: str) -> DataFrame:
         return names
 
     listings = spread_files(responses(records).where(F.col("url").endswith("/repos")))
-    return listings.select("record_id", "url", per_value(starred_names, "array<string>")(http_body("payload")).alias("names"))
+    found = per_value(starred_names, "array<string>")(http_body("payload"))
+    return listings.select("record_id", "url", found.alias("names"))

@@ -119,7 +119,8 @@ def _link_cells(grid: _Grid, core: DataFrame) -> DataFrame:
     doubtful = apart.join(certain, clusters, "left_anti")
     points = core.select("cell", "point")
     facing = doubtful.join(points, "cell").where(grid.boxes_near("point", "point", "other_low", "other_high"))
-    faced = doubtful.join(as_other(points), "other_cell").where(grid.boxes_near("other_point", "other_point", "low", "high"))
+    faced = doubtful.join(as_other(points), "other_cell")
+    faced = faced.where(grid.boxes_near("other_point", "other_point", "low", "high"))
     gap = F.struct("cell", "other_cell")
     bridged = facing.select(*clusters, "point", gap.alias("gap")).join(
         faced.select("other_point", gap.alias("other_gap")),

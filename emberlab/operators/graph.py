@@ -40,7 +40,8 @@ class Graph:
 
     @classmethod
     def read(cls, folder: Workspace) -> Graph:
-        return cls(folder.read("nodes", "name string, id long"), folder.read("edges", "src long, dst long, first_year int"))
+        nodes = folder.read("nodes", "name string, id long")
+        return cls(nodes, folder.read("edges", "src long, dst long, first_year int"))
 
     def with_ids(self, rows: DataFrame, **from_names: str) -> DataFrame:
         """Add each keyword as the id of the name in the given column. Rows with unknown names drop out."""

@@ -57,7 +57,8 @@ def _merge_mutual_neighbours(clusters: DataFrame) -> DataFrame:
     corpus = clusters.select("id", F.concat("mean", F.array(zero, deviation)).alias("vector"))
     nearest = NeighbourSearch(1, exclude_self=True, decimals=13).run(queries, corpus)
     ends = F.least("id", "neighbour").alias("id"), F.greatest("id", "neighbour").alias("right_id")
-    proposed = checkpoint(nearest.groupBy(*ends).agg(F.min("squared_distance").alias("height"), F.count("*").alias("votes")))
+    votes = nearest.groupBy(*ends).agg(F.min("squared_distance").alias("height"), F.count("*").alias("votes"))
+    proposed = checkpoint(votes)
     pairs = proposed.where(F.col("votes") == 2)
     if pairs.isEmpty():
         # Rounding can turn tied distances into a ring without any mutual pair.
@@ -93,7 +94,8 @@ def _merge_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = linkage[everyone, nearest].argmin()
         left, right = sorted((first, nearest[first]))
         total = sizes[left] + sizes[right]
-        merges.append({"left_id": ids[left], "right_id": ids[right], "height": linkage[left, right], "member_count": total})
+        height = linkage[left, right]
+        merges.append({"left_id": ids[left], "right_id": ids[right], "height": height, "member_count": total})
         linkage[left] = linkage[:, left] = (sizes[left] * linkage[left] + sizes[right] * linkage[right]) / total
         linkage[right] = linkage[:, right] = np.inf
         sizes[left], sizes[right] = total, 0

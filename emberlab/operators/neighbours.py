@@ -49,7 +49,8 @@ class NeighbourSearch:
         # Of many equal vectors only those with the smallest ids can be anybody's neighbours.
         corpus = checkpoint(top_per_group(corpus, ["vector"], ["id"], self.count + 1).select("id", "vector"))
         id_type, neighbour_type = (table.schema["id"].dataType.simpleString() for table in (queries, corpus))
-        schema = f"id {id_type}, neighbour {neighbour_type}, place int, squared_distance double, dot double, cosine double"
+        measures = "place int, squared_distance double, dot double, cosine double"
+        schema = f"id {id_type}, neighbour {neighbour_type}, {measures}"
         row_bytes = 8 * F.size("vector") + F.octet_length(F.col("id").cast("string"))
         rows, size = corpus.agg(F.count("*"), F.sum(row_bytes)).first()
         queries = queries.select("id", "vector")
@@ -135,7 +136,8 @@ class NeighbourSearch:
         """Search each visited cell. Crowded cells are cut into blocks, and crowds of visitors into lanes."""
         visits = materialize(visits)
         pieces = F.ceil(F.count("*") / self.block_rows)
-        grid = visits.groupBy("cell").agg(pieces.alias("lanes")).join(corpus.groupBy("cell").agg(pieces.alias("blocks")), "cell")
+        lanes = visits.groupBy("cell").agg(pieces.alias("lanes"))
+        grid = lanes.join(corpus.groupBy("cell").agg(pieces.alias("blocks")), "cell")
         # One row per cell, of which there are at most _MAX_CELLS.
         grid = F.broadcast(checkpoint(grid))
 

@@ -50,7 +50,8 @@ def augment(pictures: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFram
         return b"P5\n%d %d\n255\n" % result.shape[::-1] + result.tobytes()
 
     (left, width), (top, height) = crop("width"), crop("height")
-    box = F.when(F.col("cropped"), F.array(left, top, width, height)).otherwise(F.array(F.lit(0), F.lit(0), "width", "height"))
+    whole = F.array(F.lit(0), F.lit(0), "width", "height")
+    box = F.when(F.col("cropped"), F.array(left, top, width, height)).otherwise(whole)
     return (
         pictures.where(F.col("is_valid") & (F.least("width", "height") >= 3))
         .withColumn("transform", F.explode(F.lit(list(TRANSFORMS))))

@@ -94,15 +94,17 @@ def _guess_tags() -> Column:
         return F.coalesce(*(F.when(word.isin(words.split()), name) for name, words in lists.items()))
 
     closed_words = " ".join(_CLOSED_CLASSES.values()).split()
+    closed_lemma = F.coalesce(listed_under(_IRREGULAR_LEMMAS), word)
     guess = (
-        F.when(word.isin(closed_words), tags(F.coalesce(listed_under(_IRREGULAR_LEMMAS), word), listed_under(_CLOSED_CLASSES)))
+        F.when(word.isin(closed_words), tags(closed_lemma, listed_under(_CLOSED_CLASSES)))
         .when(token.isin(".", "!", "?"), tags(token, "."))
         .when(~is_word(token), tags(token, F.when(token == ",", ",").otherwise("SYM")))
         .when(token.rlike(r"\A[0-9.,]+\z"), tags(token, "CD", "NUMBER"))
         .when((F.col("token_no") > 1) & token.rlike(r"\A\p{Lu}"), tags(token, "NNP", "NAME"))
     )
     for endings, word_class, replacement in _ENDINGS:
-        fits = reduce(or_, (word.endswith(end) & (F.length(word) >= len(end) + _SHORTEST_STEM) for end in endings.split()))
+        tests = (word.endswith(end) & (F.length(word) >= len(end) + _SHORTEST_STEM) for end in endings.split())
+        fits = reduce(or_, tests)
         base = F.left(word, F.length(word) - len(endings))
         guess = guess.when(fits, tags(word if replacement is None else F.concat(base, F.lit(replacement)), word_class))
     return guess.otherwise(tags(word, "NN"))

@@ -59,7 +59,8 @@ def page_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     results = read_table(spark, data_dir, "search_results")
     store = PageStore(workspace.child("page_store"))
     store.start(read_table(spark, data_dir, "page_store"))
-    store.merge(successful_fetches(read_table(spark, data_dir, "archive_records"), missing_urls(results, store.pages())))
+    wanted = missing_urls(results, store.pages())
+    store.merge(successful_fetches(read_table(spark, data_dir, "archive_records"), wanted))
     pages = store.pages()
     workspace.report("unfetched_urls", lambda: missing_urls(results, pages))
     return pages.select("url", (F.col("segment") > 0).alias("is_new"), F.md5("html").alias("html_md5"))

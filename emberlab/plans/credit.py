@@ -35,7 +35,9 @@ CODE_BOOK = {
 }
 
 _NUMBERS = (*SUMS, "limit_bal", "age", *DELAYS, *BILLS, *PAYMENTS)
-_INDICATORS = tuple((name, text) for name, (_, texts, other) in CODE_BOOK.items() for text in (*texts.values(), other) if text)
+_INDICATORS = tuple(
+    (name, text) for name, (_, texts, other) in CODE_BOOK.items() for text in (*texts.values(), other) if text
+)
 # The input column behind each position of a model's feature array.
 MODEL_INPUTS = (*_NUMBERS, *(name for name, _ in _INDICATORS))
 
@@ -61,7 +63,8 @@ def derive_features(accounts: DataFrame) -> DataFrame:
 @job
 def credit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the accounts' categories and derive sums, balances and the label for default prediction."""
-    return derive_features(read_table(spark, data_dir, "credit_accounts")).select("account_id", *CODE_BOOK, *SUMS, "target")
+    accounts = derive_features(read_table(spark, data_dir, "credit_accounts"))
+    return accounts.select("account_id", *CODE_BOOK, *SUMS, "target")
 
 
 @job
@@ -99,19 +102,22 @@ def credit_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the training and validation AUC of boosted trees change from 50 to 1,000 trees."""
     rows, counts = _curve_examples(spark, data_dir), (50, *range(100, CURVE_BOOSTING.trees + 1, 100))
     (model,) = fit_boosted_trees(rows, ["account_id"], len(MODEL_INPUTS), [(CURVE_BOOSTING, F.col("is_train"))])
-    return learning_curve(rows, model.staged_margins("features", counts), counts, "is_train").withColumnRenamed("step", "tree_count")
+    curve = learning_curve(rows, model.staged_margins("features", counts), counts, "is_train")
+    return curve.withColumnRenamed("step", "tree_count")
 
 
 @job
 def credit_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the inputs of 200 boosted trees by their share of the gain of all splits."""
     settings = replace(CURVE_BOOSTING, trees=200)
-    (model,) = fit_boosted_trees(_curve_examples(spark, data_dir), ["account_id"], len(MODEL_INPUTS), [(settings, F.col("is_train"))])
+    rows = _curve_examples(spark, data_dir)
+    (model,) = fit_boosted_trees(rows, ["account_id"], len(MODEL_INPUTS), [(settings, F.col("is_train"))])
     gains, shares = model.feature_gains(), dict.fromkeys(MODEL_INPUTS, 0.0)
     for name, gain in zip(MODEL_INPUTS, gains, strict=True):
         shares[name] += gain / (gains.sum() or 1.0)
     ranked = sorted(shares.items(), key=lambda pair: (-pair[1], pair[0]))
-    return summary_table(spark, [(*pair, place) for place, pair in enumerate(ranked, 1)], "feature string, importance double, place int")
+    placed = [(*pair, place) for place, pair in enumerate(ranked, 1)]
+    return summary_table(spark, placed, "feature string, importance double, place int")
 
 
 @job
@@ -132,7 +138,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _utilisation(accounts: DataFrame) -> DataFrame:
-    usable = accounts.where((F.col("limit_bal") > 0) & F.col("bill_amt1").isNotNull() & F.col("default_next_month").isin(0, 1))
+    usable = accounts.where("limit_bal > 0 AND bill_amt1 IS NOT NULL AND default_next_month IN (0, 1)")
     return usable.withColumn("utilisation", clamp(F.try_divide("bill_amt1", "limit_bal"), 0.0, 1.0))
 
 
@@ -141,7 +147,8 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = derive_features(read_table(spark, data_dir, "credit_accounts")).dropna(subset="target")
     indicators = {f"{name}={text}": F.col(name) == text for name, text in _INDICATORS}
     encoded = accounts.withColumns(indicators)
-    rows = encoded.select("account_id", feature_vector(encoded, [*_NUMBERS, *indicators]).alias("features"), F.col("target").alias("label"))
+    features = feature_vector(encoded, [*_NUMBERS, *indicators])
+    rows = encoded.select("account_id", features.alias("features"), F.col("target").alias("label"))
     return spread(CREDIT_SPLIT.at_random(rows, ["account_id"]).where("is_train"), "account_id")
 
 

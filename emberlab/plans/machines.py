@@ -31,6 +31,7 @@ NUMBERS = (*MEASUREMENTS, *NUMBERS_AS_TEXT)
 CATEGORIES = ("mem_type", "os_name", "cpu_model", "cpu_arch")
 MIN_CATEGORY_RUNS = 50
 MAX_DENSE_INDICATORS = 4096
+VARIANCE_SHARES = (0.95, 0.99, 0.999)
 RUN_SPLIT = Split(test_share=0.3, folds=3)
 
 
@@ -48,7 +49,8 @@ def machine_workspace(spark: SparkSession, data_dir: str) -> Workspace:
 
 def clean_runs(runs: DataFrame) -> DataFrame:
     """Per run its `run_seconds`, the values of `NUMBERS` as `numbers`, and the names of its `indicators`."""
-    parsed = merge_rare_categories(runs, CATEGORIES, MIN_CATEGORY_RUNS).withColumns({name: _number_in(name) for name in NUMBERS_AS_TEXT})
+    merged = merge_rare_categories(runs, CATEGORIES, MIN_CATEGORY_RUNS)
+    parsed = merged.withColumns({name: _number_in(name) for name in NUMBERS_AS_TEXT})
     numbers, indicators = feature_vector(parsed, NUMBERS), category_features(CATEGORIES, "=")
     return parsed.select("run_id", "run_seconds", numbers.alias("numbers"), indicators.alias("indicators"))
 
@@ -60,7 +62,8 @@ def dense_runs(spark: SparkSession, data_dir: str) -> DenseRuns:
     if len(found) > MAX_DENSE_INDICATORS:
         raise ValueError(f"more than {MAX_DENSE_INDICATORS} frequent categories are too many for a dense matrix")
     names = sorted(name for (name,) in found)
-    flags = F.transform(constant_array(names, "string"), lambda name: F.array_contains("indicators", name).cast("double"))
+    known = constant_array(names, "string")
+    flags = F.transform(known, lambda name: F.array_contains("indicators", name).cast("double"))
     rows = runs.select("run_id", F.col("run_seconds").alias("label"), F.concat("numbers", flags).alias("features"))
     return DenseRuns(rows, [*NUMBERS, *names])
 
@@ -70,7 +73,8 @@ def machine_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the runs into a stored numeric matrix with rare categories merged, and list its non-zero cells."""
     names = F.concat(constant_array(NUMBERS, "string"), "indicators")
     values = F.concat("numbers", F.array_repeat(F.lit(1.0), len(CATEGORIES)))
-    cells = _stored_runs(spark, data_dir).select("run_id", F.inline(F.arrays_zip(names, values)).alias("feature", "value"))
+    cell = F.inline(F.arrays_zip(names, values)).alias("feature", "value")
+    cells = _stored_runs(spark, data_dir).select("run_id", cell)
     return cells.where(F.col("value") != 0)
 
 
@@ -107,14 +111,15 @@ def machine_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     (raw,) = measure_moments(runs.rows, ["run_id"], "features", F.lit(0.0), len(runs.names), [F.lit(True)])
     scaling = raw.standardisation()
     components = raw.projected(scaling).principal_components()
-    counts = {str(share): components.count_reaching(share) for share in (0.95, 0.99, 0.999)}
+    counts = {str(share): components.count_reaching(share) for share in VARIANCE_SHARES}
     workspace.report_figures("components_by_variance_share", **counts)
 
-    directions = scaling @ components.directions[:, : counts["0.999"]]
+    directions = scaling @ components.directions[:, : max(counts.values())]
     coordinates = times_matrix("features", directions, origin=raw.mean[:-1]).alias("coordinates")
     workspace.publish("principal_coordinates", runs.rows.select("run_id", coordinates).write.parquet)
-    figures = components.variances, np.sqrt(max(raw.count - 1, 0) * components.variances), components.cumulative_shares()
-    rows = [(number + 1, *(each[number] for each in figures)) for number in range(counts["0.999"])]
+    singular_values = np.sqrt(max(raw.count - 1, 0) * components.variances)
+    figures = components.variances, singular_values, components.cumulative_shares()
+    rows = [(number + 1, *(each[number] for each in figures)) for number in range(max(counts.values()))]
     return summary_table(spark, rows, "component int, variance double, singular_value double, cumulative_share double")
 
 

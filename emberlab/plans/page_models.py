@@ -54,9 +54,11 @@ def page_linear_model_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the model meant for use, L1 logistic regression with c = 0.05, is shown the test rows.
     """
-    _, compared = compare_linear_classifiers(_standardised(spark, data_dir), HIT_KEY, len(PAGE_FEATURES), LINEAR_GRID, PAGE_SPLIT)
+    rows = _standardised(spark, data_dir)
+    _, compared = compare_linear_classifiers(rows, HIT_KEY, len(PAGE_FEATURES), LINEAR_GRID, PAGE_SPLIT)
     is_final = (F.col("loss") == "logistic") & (F.col("penalty") == "l1") & (F.col("c") == 0.05)
-    return compared.select("loss", "penalty", "c", "mean_auc", "sd_auc", F.when(is_final, F.col("test_auc")).alias("test_auc"))
+    test_auc = F.when(is_final, F.col("test_auc")).alias("test_auc")
+    return compared.select("loss", "penalty", "c", "mean_auc", "sd_auc", test_auc)
 
 
 @job
@@ -75,7 +77,12 @@ def page_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = checkpoint(rows.withColumn("margin", margin).withColumn("features", F.array("margin")))
         platt = fit_linear_models(scored, HIT_KEY, 1, [Objective("logistic", c=100)], [F.col("is_train")]).function()
         return scored.where(~F.col("is_train")).select(
-            F.lit(name).alias("kernel"), *HIT_KEY, "target", F.lit(folds[0]["c"]).alias("c"), "margin", sigmoid(platt("features")).alias("probability")
+            F.lit(name).alias("kernel"),
+            *HIT_KEY,
+            "target",
+            F.lit(folds[0]["c"]).alias("c"),
+            "margin",
+            sigmoid(platt("features")).alias("probability"),
         )
 
     return reduce(DataFrame.union, concurrently(spark, *(partial(classify, name) for name in KERNELS)))
@@ -85,7 +92,8 @@ def page_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test hits with a random forest, and report its AUC in cross-validation and on them."""
     scored = held_out_predictions(PAGE_FOREST, _examples(stored_model_matrix(spark, data_dir)), HIT_KEY, PAGE_SPLIT)
-    hit_workspace(spark, data_dir).report("random_forest", lambda: across_folds(auc(scored, "target", "prediction", ["fold"]), "auc"))
+    workspace = hit_workspace(spark, data_dir)
+    workspace.report("random_forest", lambda: across_folds(auc(scored, "target", "prediction", ["fold"]), "auc"))
     return scored.where(~F.col("is_train")).select(*HIT_KEY, "target", F.col("prediction").alias("probability"))
 
 
@@ -106,7 +114,8 @@ def page_boosted_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def evaluate(name: str, watched: BoostedTrees, final: BoostedTrees) -> DataFrame:
         counts = range(1, PAGE_BOOSTING[name].trees + 1)
-        curve = partial(learning_curve, rows.where("is_train"), watched.staged_margins("features", counts), counts, "is_early")
+        margins = watched.staged_margins("features", counts)
+        curve = partial(learning_curve, rows.where("is_train"), margins, counts, "is_early")
         workspace.report(f"boosted_{name}_curve", curve)
         splits = sorted(zip(names, final.split_counts().tolist(), strict=True), key=lambda pair: -pair[1])
         workspace.report_figures(f"boosted_{name}_splits", **dict(splits))
@@ -129,18 +138,21 @@ def page_neural_network(spark: SparkSession, data_dir: str) -> DataFrame:
         marked = training.withColumn("is_early", _leading_share(rows, 0.3))
         stages = list(PAGE_NETWORK.train(marked.where("is_early"), HIT_KEY, replace(PAGE_SCHEDULE, epochs=101)))
         positive = F.filter("chances", lambda _, at: at % 2 == 1)
-        return learning_curve(predict_with_each(stages, marked, "chances"), positive, range(1, len(stages) + 1), "is_early")
+        scored = predict_with_each(stages, marked, "chances")
+        return learning_curve(scored, positive, range(1, len(stages) + 1), "is_early")
 
-    stages, _ = concurrently(
+    network, _ = concurrently(
         spark,
-        lambda: list(PAGE_NETWORK.train(training, HIT_KEY, PAGE_SCHEDULE)),
+        lambda: PAGE_NETWORK.fit(training, HIT_KEY, PAGE_SCHEDULE),
         lambda: hit_workspace(spark, data_dir).report("network_curve", curve),
     )
-    return stages[-1].predict(rows.where(~F.col("is_train"))).select(*HIT_KEY, "target", F.col("probabilities")[1].alias("probability"))
+    test = network.predict(rows.where(~F.col("is_train")))
+    return test.select(*HIT_KEY, "target", F.col("probabilities")[1].alias("probability"))
 
 
 def _examples(matrix: DataFrame) -> DataFrame:
-    return matrix.withColumns({"features": feature_vector(matrix, PAGE_FEATURES), "label": F.col("target")}).drop(*PAGE_FEATURES)
+    features = feature_vector(matrix, PAGE_FEATURES)
+    return matrix.withColumns({"features": features, "label": F.col("target")}).drop(*PAGE_FEATURES)
 
 
 def _standardised(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ def ranked_page_features(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def ranked_page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe body length, title length and header count: moments, extremes, zeros and exact percentiles."""
-    values = ranked_page_features(spark, data_dir).unpivot([], ["body_length", "title_length", "header_count"], "measure", "value")
+    measures = ["body_length", "title_length", "header_count"]
+    values = ranked_page_features(spark, data_dir).unpivot([], measures, "measure", "value")
     return describe(values, "value", ["measure"])
 
 
@@ -81,7 +82,8 @@ def body_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_page_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mean of every page measure between result pages; a report has them as a matrix."""
     means = checkpoint(column_means(ranked_page_features(spark, data_dir), PAGE_MEASURES, ["result_page"]))
-    hit_workspace(spark, data_dir).report("page_means", lambda: means.groupBy("measure").pivot("result_page").max("mean"))
+    workspace = hit_workspace(spark, data_dir)
+    workspace.report("page_means", lambda: means.groupBy("measure").pivot("result_page").max("mean"))
     return means.select("measure", "result_page", "mean")
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -52,7 +51,8 @@ CONVOLUTION_SCHEDULE = Schedule(epochs=5, learning_rate=0.01, batch_size=16)
 @job
 def pet_image_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the pet pictures by their file names and store them as a training and a validation set, 4 to 1."""
-    return _split_pets(spark, data_dir).select("file_path", "label", F.length("file_bytes").cast("long").alias("byte_count"), "is_train")
+    byte_count = F.length("file_bytes").cast("long").alias("byte_count")
+    return _split_pets(spark, data_dir).select("file_path", "label", byte_count, "is_train")
 
 
 @job
@@ -63,9 +63,10 @@ def pet_image_augmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     def redraw() -> DataFrame:
         pictures = read_pictures(select_pets(read_table(spark, data_dir, "labelled_files")))
         workspace.report("invalid_pictures", lambda: pictures.where(~F.col("is_valid")).select("file_path"))
-        name = F.concat_ws("_", F.regexp_replace("file_path", r"\.pgm\z", ""), F.col("box").cast("array<string>"), "transform")
+        source = F.regexp_replace("file_path", r"\.pgm\z", "")
+        name = F.concat(F.concat_ws("_", source, F.col("box").cast("array<string>"), "transform"), F.lit(".pgm"))
         copies = augment(spread_files(pictures), "file_path")
-        return copies.select("file_path", "transform", "cropped", "box", "image", F.concat(name, F.lit(".pgm")).alias("new_path"))
+        return copies.select("file_path", "transform", "cropped", "box", "image", name.alias("new_path"))
 
     return workspace.table("augmented_pets", redraw).drop("new_path")
 
@@ -76,10 +77,11 @@ def digit_dense_network(spark: SparkSession, data_dir: str) -> DataFrame:
     digits = _digits(spark, data_dir)
 
     def recognise(name: str) -> DataFrame:
-        (trained,) = deque(DENSE_NETWORKS[name].train(digits.where("is_train"), ["file_path"], DENSE_SCHEDULE), maxlen=1)
+        trained = DENSE_NETWORKS[name].fit(digits.where("is_train"), ["file_path"], DENSE_SCHEDULE)
         return _classify(trained, digits, name)
 
-    return _judged(spark, data_dir, "dense_networks", concurrently(spark, *(partial(recognise, name) for name in DENSE_NETWORKS)))
+    steps = (partial(recognise, name) for name in DENSE_NETWORKS)
+    return _judged(spark, data_dir, "dense_networks", concurrently(spark, *steps))
 
 
 @job
@@ -93,9 +95,13 @@ def image_conv_network(spark: SparkSession, data_dir: str) -> DataFrame:
     def recognise(name: str, network: Network, load: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         pictures = load(spark, data_dir)
         folder = workspace.child(f"{name}_network")
-        return _classify(network.train_resumably(pictures.where("is_train"), ["file_path"], CONVOLUTION_SCHEDULE, folder), pictures, name)
+        trained = network.train_resumably(pictures.where("is_train"), ["file_path"], CONVOLUTION_SCHEDULE, folder)
+        return _classify(trained, pictures, name)
 
-    steps = partial(recognise, "digits", DIGIT_CONVOLUTIONS, _digits), partial(recognise, "pets", PET_CONVOLUTIONS, _pets)
+    steps = (
+        partial(recognise, "digits", DIGIT_CONVOLUTIONS, _digits),
+        partial(recognise, "pets", PET_CONVOLUTIONS, _pets),
+    )
     return _judged(spark, data_dir, "convolutional_networks", concurrently(spark, *steps))
 
 
@@ -105,7 +111,8 @@ def _workspace(spark: SparkSession, data_dir: str) -> Workspace:
 
 def _split_pets(spark: SparkSession, data_dir: str) -> DataFrame:
     def split(path: str) -> None:
-        pets = Split(test_share=0.2).at_random(select_pets(read_table(spark, data_dir, "labelled_files")), ["file_path"])
+        files = select_pets(read_table(spark, data_dir, "labelled_files"))
+        pets = Split(test_share=0.2).at_random(files, ["file_path"])
         pets.select("file_path", "file_bytes", "label", "is_train").write.parquet(path, partitionBy="is_train")
 
     workspace = _workspace(spark, data_dir)
@@ -123,7 +130,7 @@ def _pets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable pet pictures; each training picture also comes mirrored."""
     pictures = read_pictures(_split_pets(spark, data_dir).where(F.col("label").isin(*PET_CLASSES)))
     usable = pictures.where(F.col("is_valid") & (F.length("pixels") > 0))
-    mirrored = augment(usable.where("is_train"), "file_path").where((F.col("transform") == "flip_h") & ~F.col("cropped"))
+    mirrored = augment(usable.where("is_train"), "file_path").where("transform = 'flip_h' AND NOT cropped")
     mirrored = read_pictures(mirrored, "image").withColumn("file_path", F.concat_ws(" ", "file_path", "transform"))
     label = (F.array_position(F.lit(list(PET_CLASSES)), F.col("label")) - 1).cast("int")
     both = usable.unionByName(mirrored.select(*usable.columns))
@@ -133,7 +140,8 @@ def _pets(spark: SparkSession, data_dir: str) -> DataFrame:
 def _classify(network: Network, pictures: DataFrame, name: str) -> DataFrame:
     predicted = (F.array_position("probabilities", F.array_max("probabilities")) - 1).cast("int")
     scored = network.predict(pictures.where(~F.col("is_train")))
-    return checkpoint(scored.select(F.lit(name).alias("model"), "file_path", "label", predicted.alias("predicted"), "probabilities"))
+    named = scored.withColumns({"model": F.lit(name), "predicted": predicted})
+    return checkpoint(named.select("model", "file_path", "label", "predicted", "probabilities"))
 
 
 def _judged(spark: SparkSession, data_dir: str, report: str, parts: list[DataFrame]) -> DataFrame:

@@ -46,7 +46,8 @@ def review_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_sparse_logistic(rows.where("is_train"), vocabulary.size)
     probability = sigmoid(model.of_sparse("vector")).alias("probability")
     scored = checkpoint(rows.where(~F.col("is_train")).select("file_path", "is_positive", probability))
-    Workspace.for_inputs(spark, data_dir, "labelled_files").report("sentiment", lambda: auc(scored, "is_positive", "probability"))
+    workspace = Workspace.for_inputs(spark, data_dir, "labelled_files")
+    workspace.report("sentiment", lambda: auc(scored, "is_positive", "probability"))
     return scored
 
 

@@ -22,7 +22,7 @@ from emberlab.models.svd import gaussian_rows
 from emberlab.operators.metrics import across_folds, rmse
 from emberlab.operators.partitioning import spread
 from emberlab.plans import job
-from emberlab.plans.machines import NUMBERS, RUN_SPLIT, dense_runs, machine_workspace
+from emberlab.plans.machines import NUMBERS, RUN_SPLIT, VARIANCE_SHARES, dense_runs, machine_workspace
 from emberlab.session import concurrently
 from emberlab.sources.tables import summary_table
 from emberlab.storage import checkpoint
@@ -31,7 +31,9 @@ RUN_KEY = ("run_id",)
 LASSO_STRENGTHS = (0.1, 1, 10, 100, 1000, 5000, 10000, 20000)
 SVR_GRID = tuple(Objective("squared_epsilon", c, epsilon=epsilon) for c in (0.1, 1, 10) for epsilon in (0.001, 0.1))
 REDUCED_DIMENSIONS = 100
-RUN_FOREST = Forest(trees=100, depth=7, features_per_split=15, row_share=0.6, impurity="variance", least_rows_per_leaf=10)
+RUN_FOREST = Forest(
+    trees=100, depth=7, features_per_split=15, row_share=0.6, impurity="variance", least_rows_per_leaf=10
+)
 RUN_BOOSTING = Boosting(trees=100, depth=6, learning_rate=0.3, loss="squared")
 
 
@@ -41,13 +43,16 @@ def run_time_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, width = _examples(spark, data_dir, shuffled=True)
     folds = FoldMoments.measure(runs, RUN_KEY, width, RUN_SPLIT)
     settings = [("mean", 0), ("ols", 0), ("ridge", 10), *(("lasso", strength) for strength in LASSO_STRENGTHS)]
-    fitted = [[each.baseline(), each.ridge(), each.ridge(10), *each.lasso(LASSO_STRENGTHS)] for each in folds.training[:-1]]
+    fitted = [
+        [each.baseline(), each.ridge(), each.ridge(10), *each.lasso(LASSO_STRENGTHS)] for each in folds.training[:-1]
+    ]
     test_error = folds.held_out[-1].rmse(folds.training[-1].ridge())
     rows = [
         (model, strength, *folds.errors(per_fold), test_error if model == "ols" else None)
         for (model, strength), *per_fold in zip(settings, *fitted, strict=True)
     ]
-    return summary_table(spark, rows, "model string, strength double, mean_rmse double, sd_rmse double, test_rmse double")
+    schema = "model string, strength double, mean_rmse double, sd_rmse double, test_rmse double"
+    return summary_table(spark, rows, schema)
 
 
 @job
@@ -74,11 +79,13 @@ def run_time_reduced_models(spark: SparkSession, data_dir: str) -> DataFrame:
     components = folds.training[-1].principal_components()
     reductions = {
         "none": np.eye(width),
-        **{f"pca_{share}": components.directions[:, : components.count_reaching(share)] for share in (0.95, 0.99, 0.999)},
+        **{f"pca_{share}": components.directions[:, : components.count_reaching(share)] for share in VARIANCE_SHARES},
         "svd": folds.training[-1].singular_directions().directions[:, :REDUCED_DIMENSIONS],
         "random": gaussian_rows(np.arange(width), REDUCED_DIMENSIONS),
     }
-    rows = [(name, matrix.shape[1], *folds.projected(matrix).least_squares_errors()) for name, matrix in reductions.items()]
+    rows = [
+        (name, matrix.shape[1], *folds.projected(matrix).least_squares_errors()) for name, matrix in reductions.items()
+    ]
     return summary_table(spark, rows, "reduction string, dimensions int, mean_rmse double, sd_rmse double")
 
 
@@ -92,10 +99,11 @@ def run_time_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
         directions = moments.singular_directions().directions[:, :REDUCED_DIMENSIONS]
         rows = checkpoint(runs.withColumn("features", F.concat("features", times_matrix("features", directions))))
         full_width, test = width + directions.shape[1], rows.where(~F.col("is_train"))
+        categories_only = replace(RUN_BOOSTING, features=range(len(NUMBERS), width))
         models = [
             (replace(RUN_BOOSTING, trees=50, features=range(width)), F.col("is_train")),
             (replace(RUN_BOOSTING, features=range(width, full_width)), F.col("is_train")),
-            *((replace(RUN_BOOSTING, features=range(len(NUMBERS), width)), each) for each in RUN_SPLIT.training_subsets()),
+            *((categories_only, subset) for subset in RUN_SPLIT.training_subsets()),
         ]
         on_all, on_reduced, *on_categories = fit_boosted_trees(rows, RUN_KEY, full_width, models)
         return {
@@ -146,7 +154,8 @@ def run_time_centroid_features(spark: SparkSession, data_dir: str) -> DataFrame:
         model = training.ridge()
         return distances, model, held_out.rmse(model)
 
-    *folds, (distances, model, test_error) = concurrently(spark, *(partial(fit, number) for number in range(RUN_SPLIT.folds + 1)))
+    steps = (partial(fit, number) for number in range(RUN_SPLIT.folds + 1))
+    *folds, (distances, model, test_error) = concurrently(spark, *steps)
     errors = [error for _, _, error in folds]
     machine_workspace(spark, data_dir).report_figures(
         "centroid_features", mean_rmse=np.mean(errors), sd_rmse=np.std(errors, ddof=1), test_rmse=test_error

@@ -39,5 +39,6 @@ def vector_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _well_formed(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = read_table(spark, data_dir, "embeddings").where((F.size("embedding") == DIMENSIONS) & F.forall("embedding", is_finite))
+    is_well_formed = (F.size("embedding") == DIMENSIONS) & F.forall("embedding", is_finite)
+    rows = read_table(spark, data_dir, "embeddings").where(is_well_formed)
     return rows.select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))

@@ -93,7 +93,8 @@ def _read_file(path: str) -> Iterator[dict]:
         compressed = source.read_at(2, 0) == b"\x1f\x8b"
     with system.open_input_stream(location, compression=None) as source:
         try:
-            yield from parse_records(gzip.GzipFile(fileobj=source, mode="rb") if compressed else io.BufferedReader(source))
+            stream = gzip.GzipFile(fileobj=source, mode="rb") if compressed else io.BufferedReader(source)
+            yield from parse_records(stream)
         except (gzip.BadGzipFile, zlib.error, EOFError) as damage:
             yield {"problem": f"the rest of the file is unreadable: {damage}"}
 

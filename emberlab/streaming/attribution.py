@@ -28,7 +28,8 @@ class ClickAttribution(HoldingConsumer):
     """
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        timed = events.select("event_id", "event_kind", "search_uuid", "ranker", micros("event_time").alias("time"), micros("received_at").alias("received"))
+        times = micros("event_time").alias("time"), micros("received_at").alias("received")
+        timed = events.select("event_id", "event_kind", "search_uuid", "ranker", *times)
         marked = timed.withColumn("receipt", F.timestamp_micros("received")).withWatermark("receipt", "1 hour")
         return marked.dropDuplicates(["event_id", "receipt"]).drop("receipt")
 
@@ -70,7 +71,8 @@ def count_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     that at the start. No click is ever paired with an impression.
     """
     edges = F.array(
-        F.struct(F.col("time"), F.lit(-1).alias("side")), F.struct((F.col("time") + CLICK_WINDOW).alias("time"), F.lit(1).alias("side"))
+        F.struct(F.col("time"), F.lit(-1).alias("side")),
+        F.struct((F.col("time") + CLICK_WINDOW).alias("time"), F.lit(1).alias("side")),
     )
     probes = impressions.select("search_uuid", "event_id", "ranker", F.inline(edges), F.lit(0).alias("click"))
     marks = probes.union(clicks.select("search_uuid", "event_id", F.lit(None), "time", F.lit(0), F.lit(1)))

@@ -31,7 +31,12 @@ class BanditPolicy(HoldingConsumer):
     """
 
     def __init__(
-        self, folder: Workspace, arms: Sequence[str], warm_up: int = 10_000, epsilon: float = 0.1, seed: int = DEFAULT_SEED
+        self,
+        folder: Workspace,
+        arms: Sequence[str],
+        warm_up: int = 10_000,
+        epsilon: float = 0.1,
+        seed: int = DEFAULT_SEED,
     ):
         super().__init__(folder)
         self.arms, self.warm_up, self.epsilon, self.seed = list(arms), warm_up, epsilon, seed
@@ -66,7 +71,8 @@ class BanditPolicy(HoldingConsumer):
         """Write the decisions and return how many requests have been decided in all."""
         numbered, count = number_and_count(requests.distinct(), ["received", "event_id"], "number")
         request_no, best = F.col("number") + earlier + 1, self._best_arm(hour_of(F.col("received")), rewards)
-        explores = (request_no <= self.warm_up) | (uniform("event_id", purpose="explore", seed=self.seed) < self.epsilon)
+        draw = uniform("event_id", purpose="explore", seed=self.seed)
+        explores = (request_no <= self.warm_up) | (draw < self.epsilon)
         chosen = F.when(explores, random_arm(self.arms, "event_id", self.seed)).otherwise(best)
         decisions = {"request_no": request_no, "best_ranker": best, "explores": explores, "chosen_ranker": chosen}
         commit.write("decisions", numbered.withColumns(decisions).select("event_id", *decisions))

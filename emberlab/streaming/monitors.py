@@ -47,7 +47,8 @@ class ClickMonitor(RankerTotals):
         # In whole numbers, so that the difference of two large sums loses nothing.
         scatter = n * F.col("squared_clicks") - clicks.cast("decimal(19,0)") * clicks
         variance = F.try_divide(scatter.cast("double") / n, n - 1)
-        return self.totals().select("ranker", n, clicks.alias("click_count"), (clicks / n).alias("mean_clicks"), variance.alias("variance"))
+        figures = {"click_count": clicks, "mean_clicks": clicks / n, "variance": variance}
+        return self.totals().withColumns(figures).select("ranker", "impressions", *figures)
 
 
 class RewardCounter(RankerTotals):

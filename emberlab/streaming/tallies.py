@@ -15,6 +15,8 @@ from emberlab.streaming.feed import hour_of, micros
 
 # Spark's frequent-items aggregate counts exactly as long as a list has fewer different rankers than this.
 _MAX_RANKERS = 100_000
+# That aggregate takes no structs, so an item is one letter for the kind of event followed by the ranker.
+_CLICK, _SHOWN = "c", "s"
 
 
 def tally_lists(events: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def tally_lists(events: DataFrame) -> DataFrame:
         "search_uuid",
         F.when(is_fresh, F.current_timestamp()).alias("batch_time"),
         F.when(is_fresh, hour_of(micros("received_at"))).alias("hour"),
-        F.concat(is_click().cast("int").cast("string"), "ranker").alias("item"),
+        F.concat(F.when(is_click(), _CLICK).otherwise(_SHOWN), "ranker").alias("item"),
     )
     tally = F.expr(f"approx_top_k(item, {_MAX_RANKERS}, {_MAX_RANKERS})")
     lists = keyed.withWatermark("batch_time", "0 seconds").groupBy("search_uuid", "batch_time", "hour")
@@ -42,7 +44,11 @@ def list_changes(tallies: DataFrame) -> DataFrame:
     counted = F.aggregate("tally", F.lit(0).cast("long"), lambda total, entry: total + entry["count"])
     exact = F.when(counted == F.col("events"), F.col("tally")).otherwise(F.raise_error("a list has too many rankers"))
     return tallies.select("search_uuid", "hour", F.inline(exact)).select(
-        "search_uuid", "hour", F.col("item").startswith("1").alias("is_click"), F.substr("item", F.lit(2)).alias("ranker"), "count"
+        "search_uuid",
+        "hour",
+        F.col("item").startswith(_CLICK).alias("is_click"),
+        F.substr("item", F.lit(2)).alias("ranker"),
+        "count",
     )
 
 
@@ -69,7 +75,8 @@ def new_rewards(tallies: DataFrame) -> DataFrame:
     now, before = _counts_now_and_before()
     is_shown = ~F.col("is_click")
     first_shown = F.min(F.when(is_shown, F.col("hour"))).over(Window.partitionBy("search_uuid"))
-    clicks = list_changes(tallies).withColumns({"was_shown": _per_list(is_shown, before) > 0, "first_shown": first_shown})
+    was_shown = _per_list(is_shown, before) > 0
+    clicks = list_changes(tallies).withColumns({"was_shown": was_shown, "first_shown": first_shown})
     opened = F.when(~F.col("was_shown"), F.col("first_shown"))
     fresh = F.struct(F.greatest("hour", opened).alias("hour"), (now - before).alias("rewards"))
     waiting = F.struct(opened.alias("hour"), before.alias("rewards"))
