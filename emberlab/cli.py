@@ -9,34 +9,11 @@ import logging
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from emberlab.plans import all_jobs, archive
-from emberlab.plans.crawl import HIT_SCHEMA
 from emberlab.session import create_session
-from emberlab.sources.delimited import read_csv, read_headerless_tsv
-from emberlab.sources.files import read_file_tree, read_lines, read_numbered_lines
-from emberlab.sources.warc import read_archive
-from emberlab.storage import materialize
-
-log = logging.getLogger(__name__)
-
-
-def _read_sound_records(spark: SparkSession, folder: str) -> DataFrame:
-    records = materialize(read_archive(spark, folder))
-    log.info("skipped %d damaged records or files", records.where(F.col("problem").isNotNull()).count())
-    return records.where(F.col("problem").isNull()).drop("problem")
-
-
-_READERS = {
-    "csv": read_csv,
-    "hits": lambda spark, path: read_headerless_tsv(spark, path, HIT_SCHEMA),
-    "lines": read_lines,
-    "numbered-lines": read_numbered_lines,
-    "files": read_file_tree,
-    "warc": _read_sound_records,
-}
+from emberlab.sources.tables import RAW_READERS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -62,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(action=_run_job, error=run.error)
 
     load = commands.add_parser("import", help="turn raw files into a Parquet table")
-    load.add_argument("format", choices=_READERS)
+    load.add_argument("table", choices=RAW_READERS)
     load.add_argument("input")
     load.add_argument("output")
     load.set_defaults(action=_import_files)
@@ -117,9 +94,7 @@ def _run_job(options: argparse.Namespace) -> None:
 
 
 def _import_files(options: argparse.Namespace) -> None:
-    table = _READERS[options.format](_session(options), options.input)
-    log.info("columns: %s", ", ".join(f"{name} {kind}" for name, kind in table.dtypes))
-    table.write.parquet(options.output)
+    RAW_READERS[options.table](_session(options), options.input).write.parquet(options.output)
 
 
 def _write_corpus(options: argparse.Namespace) -> None:

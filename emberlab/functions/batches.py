@@ -25,13 +25,14 @@ def per_batch(function: Callable[..., pa.Array], return_type: str) -> Callable[.
 
 def per_value(function: Callable[[Any], Any], return_type: str) -> Callable[..., Column]:
     """A column function that applies a small Python helper to each non-null value of an Arrow batch."""
-    arrow_type = to_arrow_type(DataType.fromDDL(return_type))
+    spark_type = DataType.fromDDL(return_type)
+    arrow_type = to_arrow_type(spark_type)
 
     def apply(values):
         return pa.array([None if value is None else function(value) for value in values.to_pylist()], arrow_type)
 
     apply.__name__ = function.__name__
-    return F.arrow_udf(apply, return_type)
+    return F.arrow_udf(apply, spark_type)
 
 
 def to_numbers(values: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -40,7 +40,7 @@ def squared_distance(left: ColumnLike, right: ColumnLike) -> Column:
     return array_sum(F.zip_with(left, right, lambda x, y: (x - y) * (x - y)))
 
 
-def unit_length(vector: ColumnLike) -> Column:
+def unit_length(vector: str) -> Column:
     """The vector scaled to length 1; a zero vector stays as it is."""
     return _with_length(vector, lambda length: F.transform(vector, lambda value: value / length), vector)
 
@@ -95,7 +95,7 @@ def sparse_or_empty(vector: ColumnLike) -> Column:
     return F.coalesce(column(vector), F.create_map().cast(SPARSE_VECTOR))
 
 
-def sparse_unit_length(vector: ColumnLike) -> Column:
+def sparse_unit_length(vector: str) -> Column:
     def scaled(length: Column) -> Column:
         return F.transform_values(vector, lambda _, value: value / length)
 

@@ -11,8 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +18,6 @@ from emberlab.functions.batches import from_matrix, per_batch, row_products, to_
 from emberlab.functions.expressions import ColumnLike
 from emberlab.models.least_squares import LinearFunction, minimise_with_l1
 from emberlab.models.training import Block, TrainingRows
-from emberlab.operators.partitioning import fits_broadcast
 
 LOSSES = ("logistic", "squared_hinge", "squared_epsilon")
 PENALTIES = ("l1", "l2")
@@ -117,26 +114,6 @@ def fit_linear_models(
     return LinearModels(weights, feature_map)
 
 
-def fit_sparse_logistic(rows: DataFrame, width: int, c: float = 1.0) -> LinearFunction:
-    """L1 logistic regression by MLlib on rows with a sparse `vector` of `width` columns and a `label`."""
-
-    @F.udf(VectorUDT(), useArrow=True)
-    def as_mllib(indices, values):
-        return SparseVector(width, indices, values)
-
-    if not fits_broadcast(rows, 8 * width):
-        raise ValueError(f"{width} weights are too many to send to every task; raise the minimum document frequency")
-    count = rows.count()
-    if not count or not width:
-        return LinearFunction(np.zeros(width), 0.0)
-    features = as_mllib(F.map_keys("vector"), F.map_values("vector"))
-    examples = rows.select(features.alias("features"), F.col("label").cast("double"))
-    # MLlib averages the loss where the objective sums it.
-    estimator = LogisticRegression(regParam=1 / (c * count), elasticNetParam=1, standardization=False, tol=1e-5)
-    model = estimator.fit(examples)
-    return LinearFunction(model.coefficients.toArray(), model.intercept)
-
-
 class _Search:
     """One model's damped Newton iteration: the best point so far and the trial to measure next."""
 

@@ -10,6 +10,7 @@ import math
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from emberlab.functions.batches import from_matrix, per_batch, slices, to_matrix
 from emberlab.functions.randomness import DEFAULT_SEED
 from emberlab.models.layers import Convolution, Dense, Shape
 from emberlab.models.training import Block, TrainingRows
+from emberlab.operators.partitioning import task_count
 from emberlab.storage import Workspace
 
 # Copies that see more rows than this between two averages drift too far apart.
@@ -29,7 +31,7 @@ _ROWS_BETWEEN_AVERAGES = 40_000
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train. Small networks can afford several `epochs_per_average`."""
+    """How long and how fast to train, and after how many epochs the tasks' copies are averaged."""
 
     epochs: int
     learning_rate: float
@@ -38,6 +40,17 @@ class Schedule:
     epochs_per_average: int = 1
     seed: int = DEFAULT_SEED
 
+    @property
+    def least_rows_per_task(self) -> int:
+        return 16 * self.batch_size
+
+    def lasting(self, steps: int, rows: DataFrame) -> Schedule:
+        """This schedule with more epochs if `rows` are too few to give every task that many gradient steps."""
+        count = rows.count()
+        batches = count / task_count(rows.sparkSession, count, self.least_rows_per_task) / self.batch_size
+        epochs = max(self.epochs, math.ceil(steps / max(batches, 1)))
+        return replace(self, epochs=epochs, epochs_per_average=math.ceil(epochs / 4))
+
 
 @dataclass(frozen=True)
 class Network:
@@ -46,40 +59,44 @@ class Network:
     input_shape: Shape
     layers: Sequence[Dense | Convolution]
     parameters: Sequence[np.ndarray] = ()
+    epochs_done: int = 0
 
-    def train(self, rows: DataFrame, key: Sequence[str], schedule: Schedule, first_epoch: int = 0) -> Iterator[Network]:
-        """Learn `label`, a class number, from the flat array `features`. Yields the network after each epoch.
+    def train(
+        self, rows: DataFrame, key: Sequence[str], schedule: Schedule, every_epoch: bool = False
+    ) -> Iterator[Network]:
+        """Learn `label`, a class number, from the flat array `features`, going on from the epochs done.
 
-        A network that has parameters goes on from them.
+        Yields the network whenever the copies are averaged, or as of `every_epoch`.
         """
         network = self if self.parameters else self._initialised(schedule.seed)
         columns = {"features": F.col("features").cast("array<float>"), "label": F.col("label").cast("int")}
-        with TrainingRows(rows, key, columns, schedule.seed, least_rows_per_task=16 * schedule.batch_size) as training:
-            parts = max(1, math.ceil(training.count / training.tasks / _ROWS_BETWEEN_AVERAGES))
-            to_do = range(first_epoch, schedule.epochs)
-            for epochs in (to_do[run] for run in slices(len(to_do), schedule.epochs_per_average if parts == 1 else 1)):
-                stages = [network] * len(epochs)
+        with TrainingRows(rows, key, columns, schedule.seed, schedule.least_rows_per_task) as training:
+            parts = math.ceil(training.count / training.tasks / _ROWS_BETWEEN_AVERAGES)
+            to_do = range(self.epochs_done + 1, schedule.epochs + 1)
+            for run in slices(len(to_do), 1 if parts > 1 else schedule.epochs_per_average):
+                reported = to_do[run] if every_epoch else to_do[run][-1:]
+                stages = [network.parameters] * len(reported)
                 for part in range(parts):
-                    seen, *sums = training.total_by_task(_descend, (network, schedule, epochs), part, parts) or [0]
-                    if seen:
-                        averages = zip(*(total / np.float32(seen) for total in sums), strict=True)
-                        stages = [replace(network, parameters=parameters) for parameters in averages]
-                        network = stages[-1]
-                yield from stages
+                    descend = partial(_descend, schedule=schedule, epochs=to_do[run], reported=reported)
+                    if totals := training.total_by_task(descend, network, part, parts):
+                        stages = list(zip(*(total / np.float32(totals[0]) for total in totals[1:]), strict=True))
+                        network = replace(network, parameters=stages[-1])
+                for epoch, parameters in zip(reported, stages, strict=True):
+                    yield replace(network, parameters=parameters, epochs_done=epoch)
 
     def fit(self, rows: DataFrame, key: Sequence[str], schedule: Schedule) -> Network:
         """The network after the last epoch of `train`."""
         return deque(self.train(rows, key, schedule), maxlen=1).pop()
 
-    def train_resumably(self, rows: DataFrame, key: Sequence[str], schedule: Schedule, folder: Workspace) -> Network:
-        """`train`, saving the network in `folder` after each epoch and skipping the epochs found there."""
+    def fit_resumably(self, rows: DataFrame, key: Sequence[str], schedule: Schedule, folder: Workspace) -> Network:
+        """`fit`, saving the network in `folder` after each average and going on from the last one found there."""
         saved = folder.names()
-        network = self.load(folder.child(saved[-1])) if saved else self
-        if len(saved) < schedule.epochs:
-            remaining = network.train(rows, key, schedule, first_epoch=len(saved))
-            for epoch, network in enumerate(remaining, len(saved) + 1):
-                folder.bundle(f"epoch-{epoch:06d}", network.save)
-        return network
+        latest = self.load(folder.child(saved[-1])) if saved else self
+        if latest.epochs_done < schedule.epochs:
+            for network in latest.train(rows, key, schedule):
+                folder.bundle(f"epoch-{network.epochs_done:06d}", network.save)
+                latest = network
+        return latest
 
     def predict(self, rows: DataFrame, name: str = "probabilities") -> DataFrame:
         """Add `name`, the probability of each class."""
@@ -107,10 +124,12 @@ class Network:
 
     def save(self, folder: Workspace) -> None:
         folder.write_arrays("network", {str(number): each for number, each in enumerate(self.parameters)})
+        folder.write_json("epochs_done", self.epochs_done)
 
     def load(self, folder: Workspace) -> Network:
         """These layers with the saved parameters."""
-        return replace(self, parameters=list(folder.read_arrays("network").values()))
+        parameters = list(folder.read_arrays("network").values())
+        return replace(self, parameters=parameters, epochs_done=folder.read_json("epochs_done"))
 
     def _initialised(self, seed: int) -> Network:
         generator, shape, parameters = np.random.default_rng(seed), self.input_shape, []
@@ -137,9 +156,8 @@ def predict_with_each(networks: Sequence[Network], rows: DataFrame, name: str) -
     return rows.withColumn(name, per_batch(class_probabilities, "array<double>")("features"))
 
 
-def _descend(blocks: Iterator[Block], work: tuple[Network, Schedule, range]) -> list:
-    """One task's training. Returns its row count, then each parameter after each epoch times that count."""
-    network, schedule, epochs = work
+def _descend(blocks: Iterator[Block], network: Network, schedule: Schedule, epochs: range, reported: range) -> list:
+    """One task's training. Returns its row count, then each parameter at the reported epochs times that count."""
     own = list(blocks)
     if not own:
         return []
@@ -156,5 +174,6 @@ def _descend(blocks: Iterator[Block], work: tuple[Network, Schedule, range]) ->
                 velocity *= schedule.momentum
                 velocity += step
                 parameter -= velocity
-        stages.append([parameter * np.float32(len(labels)) for parameter in network.parameters])
+        if epoch in reported:
+            stages.append([parameter * np.float32(len(labels)) for parameter in network.parameters])
     return [len(labels), *map(np.array, zip(*stages, strict=True))]

@@ -11,8 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +41,7 @@ class Basis:
         """Add `name`, the coordinates of each row's sparse `vector`. `key` must be unique and not null."""
         if self.table is not None:
             cells = rows.select(*key, F.explode(vector).alias("index", "value"))
-            projected = _weighted_sums(cells.join(self.table, "index"), key).withColumnRenamed("vector", name)
+            projected = _weighted_sums(cells.join(self.table, "index"), key, self.dimensions).toDF(*key, name)
             zeros = F.array_repeat(F.lit(0.0), self.dimensions)
             return rows.join(projected, list(key), "left").withColumn(name, F.coalesce(name, zeros))
         sent = rows.sparkSession.sparkContext.broadcast(self.matrix)
@@ -195,18 +193,19 @@ def _fit_by_joins(
         lengths = _leading(_table_gram(spanning, "index", size), size)
         size = len(lengths.variances)
         trials = materialize(_times(spanning, lengths.directions / np.sqrt(lengths.variances)))
-        coordinates = materialize(_weighted_sums(cells.join(trials, "index"), ["row"]))
+        coordinates = materialize(_weighted_sums(cells.join(trials, "index"), ["row"], size))
         best = _leading(_table_gram(coordinates, "row", size), dimensions)
         before, captured = captured, best.variances.sum()
         if captured - before <= tolerance * captured:
             break
-        spanning = _weighted_sums(cells.join(coordinates, "row"), ["index"])
+        spanning = _weighted_sums(cells.join(coordinates, "row"), ["index"], size)
     return Basis(len(best.variances), table=materialize(_times(trials, best.directions)))
 
 
-def _weighted_sums(cells: DataFrame, key: Sequence[str]) -> DataFrame:
-    scaled = array_to_vector(F.transform("vector", lambda element: element * F.col("value")))
-    return cells.groupBy(*key).agg(vector_to_array(Summarizer.sum(scaled)).alias("vector"))
+def _weighted_sums(cells: DataFrame, key: Sequence[str], width: int) -> DataFrame:
+    """Per key, the sum of `value` times `vector`; plain sums, so that a hot key is added up before the shuffle."""
+    sums = ", ".join(f"sum(value * vector[{at}])" for at in range(width))
+    return cells.groupBy(*key).agg(F.expr(f"array({sums})").cast("array<double>").alias("vector"))
 
 
 def _table_gram(table: DataFrame, key: str, width: int) -> np.ndarray:

@@ -18,17 +18,18 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberlab.functions.batches import SparseRows, to_matrix, to_numbers
 from emberlab.functions.expressions import ColumnLike, column
-from emberlab.functions.randomness import DEFAULT_SEED, random_key
+from emberlab.functions.randomness import DEFAULT_SEED, random_key, uniform
 from emberlab.operators.partitioning import task_count
 from emberlab.storage import checkpoint
 
 Block = dict[str, Any]
 Statistics = list[Any]
 
-_BLOCKS = "number int, content binary"
+_BLOCKS = StructType().add("number", "integer").add("content", "binary")
 _FAN_IN = 16
 _INLINE_BYTES = 2**19
 _COLLECTED_BYTES = 512 * 2**20
@@ -64,9 +65,12 @@ class TrainingRows:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def sample(self, size: int, order: ColumnLike = "draw") -> Block:
-        """At most `size` rows as one block; a uniform sample unless another `order` is given."""
-        return _to_block(self._rows.orderBy(order).limit(size).toArrow().combine_chunks().to_batches()[0])
+    def sample(self, size: int, weight: str | None = None) -> Block:
+        """`size` rows, or all if there are fewer, as one block. Chances are equal or follow a `weight` >= 1."""
+        priority = uniform("draw", purpose="sample") / (F.col(weight) if weight else 1)
+        # Without the filter, every task would send its own `size` best rows.
+        likely = self._rows.where(priority < (2 * size + 100) / self.count)
+        return _to_block(likely.orderBy(priority).limit(size).toArrow().combine_chunks().to_batches()[0])
 
     def rewrite(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by `change(block)`."""

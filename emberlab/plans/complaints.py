@@ -20,21 +20,10 @@ from emberlab.operators.statistics import value_frequencies
 from emberlab.plans import job
 from emberlab.session import concurrently
 from emberlab.sources.files import write_keyed_lines
+from emberlab.sources.schemas import COMPLAINT_CATEGORIES, COMPLAINT_OUTCOMES
 from emberlab.sources.tables import read_table, summary_table
 from emberlab.storage import Workspace, checkpoint
 
-CATEGORIES = (
-    "product",
-    "sub_product",
-    "issue",
-    "sub_issue",
-    "company",
-    "state_code",
-    "zipcode",
-    "consumer_consent_provided",
-    "submitted_via",
-)
-OUTCOMES = ("company_response", "timely_response", "consumer_disputed")
 HASH_BUCKETS = 50_000
 CLUSTER_DIMENSIONS = 30
 
@@ -44,7 +33,7 @@ _KEY = ("complaint_id",)
 @job
 def complaint_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the nine category columns as one sparse 0/1 matrix, listed as its cells that are 1."""
-    return one_hot_cells(_categories(spark, data_dir), "complaint_id", CATEGORIES)[0]
+    return one_hot_cells(_categories(spark, data_dir), "complaint_id", COMPLAINT_CATEGORIES)[0]
 
 
 @job
@@ -102,7 +91,7 @@ def complaint_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each of the 15 clusters by how the companies answered and how often consumers disputed."""
     clustered = complaint_kmeans(spark, data_dir).join(read_table(spark, data_dir, "complaints"), "complaint_id")
-    profile = value_frequencies(clustered, OUTCOMES, ["cluster_no"])
+    profile = value_frequencies(clustered, COMPLAINT_OUTCOMES, ["cluster_no"])
     return profile.withColumnRenamed("column_name", "outcome").drop("distinct_values")
 
 
@@ -141,12 +130,16 @@ def _workspace(spark: SparkSession, data_dir: str) -> Workspace:
 
 def _categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return _workspace(spark, data_dir).table(
-        "categories", lambda: spread_files(read_table(spark, data_dir, "complaints").select(*_KEY, *CATEGORIES))
+        "categories", lambda: spread_files(
+            read_table(spark, data_dir, "complaints").select(*_KEY, *COMPLAINT_CATEGORIES)
+        )
     )
 
 
 def _hashed(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _categories(spark, data_dir).select(*_KEY, hashed_buckets(CATEGORIES, HASH_BUCKETS).alias("buckets"))
+    rows = _categories(spark, data_dir).select(
+        *_KEY, hashed_buckets(COMPLAINT_CATEGORIES, HASH_BUCKETS).alias("buckets")
+    )
     return rows.withColumn("vector", indicator_vector("buckets"))
 
 
@@ -154,7 +147,7 @@ def _reduced(spark: SparkSession, data_dir: str, dimensions: int) -> DataFrame:
     """Each complaint's one-hot `vector` and its `coordinates` on the matrix's leading singular vectors."""
 
     def reduce_rows() -> DataFrame:
-        cells, width = one_hot_cells(_categories(spark, data_dir), "complaint_id", CATEGORIES)
+        cells, width = one_hot_cells(_categories(spark, data_dir), "complaint_id", COMPLAINT_CATEGORIES)
         vector = indicator_vector(F.sort_array(F.collect_list("feature_index")))
         rows = checkpoint(spread(cells, *_KEY).groupBy(*_KEY).agg(vector.alias("vector")))
         return fit_svd(rows, _KEY, width, dimensions).project(rows, _KEY, "vector", "coordinates")

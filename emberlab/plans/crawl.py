@@ -16,11 +16,11 @@ from emberlab.operators.crawl import (
 )
 from emberlab.plans import job
 from emberlab.sources.delimited import read_headerless_tsv, write_headerless_tsv
+from emberlab.sources.schemas import HITS
 from emberlab.sources.tables import read_table
 from emberlab.storage import Workspace, checkpoint
 
 RESULT_PAGE_PREFIX = "https://search.example/search?"
-HIT_SCHEMA = "query_text string, result_page int, result_position int, url string"
 
 
 @job
@@ -40,7 +40,7 @@ def result_page_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
         write_headerless_tsv(hits.drop("repeats"), path)
         workspace.report_figures("repeated_hits", removed=hits.agg(F.sum("repeats")).first()[0] or 0)
 
-    return read_headerless_tsv(spark, workspace.publish("scraped_hits", scrape), HIT_SCHEMA)
+    return read_headerless_tsv(spark, workspace.publish("scraped_hits", scrape), HITS)
 
 
 @job

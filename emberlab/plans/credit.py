@@ -19,12 +19,10 @@ from emberlab.operators.partitioning import spread
 from emberlab.operators.splits import Split
 from emberlab.plans import job
 from emberlab.session import concurrently
+from emberlab.sources.schemas import ACCOUNT_BILLS, ACCOUNT_DELAYS, ACCOUNT_PAYMENTS
 from emberlab.sources.tables import read_table, summary_table
 from emberlab.storage import Workspace, checkpoint
 
-DELAYS = ("pay_0", "pay_2", "pay_3", "pay_4", "pay_5", "pay_6")
-BILLS = tuple(f"bill_amt{month}" for month in range(1, 7))
-PAYMENTS = tuple(f"pay_amt{month}" for month in range(1, 7))
 SUMS = ("delay_sum", "bill_sum", "paid_sum", "not_paid", "remaining")
 
 # Each decoded column with its code column, the meaning of the codes, and the label of any other code.
@@ -34,7 +32,7 @@ CODE_BOOK = {
     "marital_status": ("marriage", {1: "married", 2: "single"}, "other"),
 }
 
-_NUMBERS = (*SUMS, "limit_bal", "age", *DELAYS, *BILLS, *PAYMENTS)
+_NUMBERS = (*SUMS, "limit_bal", "age", *ACCOUNT_DELAYS, *ACCOUNT_BILLS, *ACCOUNT_PAYMENTS)
 _INDICATORS = tuple(
     (name, text) for name, (_, texts, other) in CODE_BOOK.items() for text in (*texts.values(), other) if text
 )
@@ -49,7 +47,8 @@ CURVE_BOOSTING = Boosting(trees=1000, depth=3, learning_rate=0.03, row_share=0.6
 
 def derive_features(accounts: DataFrame) -> DataFrame:
     """Add the decoded categories, the `SUMS`, and a `target` that is 1 for accounts that did not default."""
-    delays, bills, payments = (F.expr(" + ".join(months)).cast("long") for months in (DELAYS, BILLS, PAYMENTS))
+    histories = ACCOUNT_DELAYS, ACCOUNT_BILLS, ACCOUNT_PAYMENTS
+    delays, bills, payments = (F.expr(" + ".join(months)) for months in histories)
     sums = (delays, bills, payments, bills - payments, F.col("limit_bal") - payments)
     return accounts.withColumns(
         {

@@ -19,16 +19,11 @@ from emberlab.operators.splits import Split
 from emberlab.operators.statistics import approximate_percentiles, value_frequencies
 from emberlab.plans import job
 from emberlab.session import concurrently
-from emberlab.sources.tables import read_table, summary_table
+from emberlab.sources.schemas import RUN_CATEGORIES, RUN_MEASUREMENTS, RUN_NUMBERS_AS_TEXT
+from emberlab.sources.tables import found_types, read_table, summary_table
 from emberlab.storage import Workspace
 
-MEASUREMENTS = (
-    *("size_m", "size_k", "size_n", "cpu_count", "cpu_mhz", "cache_kb", "cache_line"),
-    *(f"bench_{number:02d}" for number in range(1, 61)),
-)
-NUMBERS_AS_TEXT = ("mem_freq", "mem_trfc")
-NUMBERS = (*MEASUREMENTS, *NUMBERS_AS_TEXT)
-CATEGORIES = ("mem_type", "os_name", "cpu_model", "cpu_arch")
+NUMBERS = (*RUN_MEASUREMENTS, *RUN_NUMBERS_AS_TEXT)
 MIN_CATEGORY_RUNS = 50
 MAX_DENSE_INDICATORS = 4096
 VARIANCE_SHARES = (0.95, 0.99, 0.999)
@@ -49,9 +44,9 @@ def machine_workspace(spark: SparkSession, data_dir: str) -> Workspace:
 
 def clean_runs(runs: DataFrame) -> DataFrame:
     """Per run its `run_seconds`, the values of `NUMBERS` as `numbers`, and the names of its `indicators`."""
-    merged = merge_rare_categories(runs, CATEGORIES, MIN_CATEGORY_RUNS)
-    parsed = merged.withColumns({name: _number_in(name) for name in NUMBERS_AS_TEXT})
-    numbers, indicators = feature_vector(parsed, NUMBERS), category_features(CATEGORIES, "=")
+    merged = merge_rare_categories(runs, RUN_CATEGORIES, MIN_CATEGORY_RUNS)
+    parsed = merged.withColumns({name: _number_in(name) for name in RUN_NUMBERS_AS_TEXT})
+    numbers, indicators = feature_vector(parsed, NUMBERS), category_features(RUN_CATEGORIES, "=")
     return parsed.select("run_id", "run_seconds", numbers.alias("numbers"), indicators.alias("indicators"))
 
 
@@ -72,7 +67,7 @@ def dense_runs(spark: SparkSession, data_dir: str) -> DenseRuns:
 def machine_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the runs into a stored numeric matrix with rare categories merged, and list its non-zero cells."""
     names = F.concat(constant_array(NUMBERS, "string"), "indicators")
-    values = F.concat("numbers", F.array_repeat(F.lit(1.0), len(CATEGORIES)))
+    values = F.concat("numbers", F.array_repeat(F.lit(1.0), len(RUN_CATEGORIES)))
     cell = F.inline(F.arrays_zip(names, values)).alias("feature", "value")
     cells = _stored_runs(spark, data_dir).select("run_id", cell)
     return cells.where(F.col("value") != 0)
@@ -81,16 +76,18 @@ def machine_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def machine_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all category columns in one pass: their cardinality and the frequency of every value."""
-    return value_frequencies(read_table(spark, data_dir, "machine_runs"), CATEGORIES).drop("share")
+    return value_frequencies(read_table(spark, data_dir, "machine_runs"), RUN_CATEGORIES).drop("share")
 
 
 @job
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit standard and min-max scaling on the first 70% of the runs and apply both to all of them."""
     runs = read_table(spark, data_dir, "machine_runs")
-    rows = RUN_SPLIT.in_order(runs.select("run_id", feature_vector(runs, MEASUREMENTS).alias("values")), ["run_id"])
-    scaler = Scaler.fit(rows.where("is_train"), "values", len(MEASUREMENTS))
-    cells = F.arrays_zip(constant_array(MEASUREMENTS, "string"), scaler.standardise("values"), scaler.min_max("values"))
+    rows = RUN_SPLIT.in_order(runs.select("run_id", feature_vector(runs, RUN_MEASUREMENTS).alias("values")), ["run_id"])
+    scaler = Scaler.fit(rows.where("is_train"), "values", len(RUN_MEASUREMENTS))
+    cells = F.arrays_zip(
+        constant_array(RUN_MEASUREMENTS, "string"), scaler.standardise("values"), scaler.min_max("values")
+    )
     return rows.select("run_id", F.inline(cells).alias("feature", "standardised", "min_max"))
 
 
@@ -144,9 +141,9 @@ def _stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build(folder: Workspace) -> None:
         runs = read_table(spark, data_dir, "machine_runs")
-        texts = runs.unpivot([], list(NUMBERS_AS_TEXT), "column_name", "text")
+        texts = runs.unpivot([], list(RUN_NUMBERS_AS_TEXT), "column_name", "text")
         unreadable = texts.where((F.col("text") != "None") & _number_in("text").isNull()).groupBy("column_name", "text")
-        workspace.report_figures("column_types", **dict(runs.dtypes))
+        workspace.report_figures("column_types", **found_types(spark, data_dir, "machine_runs"))
         folder.write_json("number_names", NUMBERS)
         concurrently(
             spark,

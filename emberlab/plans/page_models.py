@@ -18,7 +18,7 @@ from emberlab.models.linear import Objective, fit_linear_models
 from emberlab.models.networks import Network, Schedule, predict_with_each
 from emberlab.models.scaling import standardise_on_training
 from emberlab.models.selection import compare_linear_classifiers, held_out_predictions
-from emberlab.models.text_match import TEXT_FEATURES, query_terms
+from emberlab.models.text_match import TEXT_FEATURES
 from emberlab.operators.encoding import feature_vector
 from emberlab.operators.metrics import across_folds, auc, learning_curve
 from emberlab.operators.splits import Split, sample_rows
@@ -105,7 +105,7 @@ def page_boosted_models(spark: SparkSession, data_dir: str) -> DataFrame:
     def add_text_features() -> DataFrame:
         matrix, terms = stored_model_matrix(spark, data_dir), stored_page_terms(spark, data_dir)
         matcher = fit_matcher_on(matrix.where("is_train"), terms)
-        return matcher.score(matrix, query_terms(matrix), matcher.page_profiles(terms))
+        return matcher.score(matrix, matcher.page_profiles(terms))
 
     rows = _examples(workspace.table("text_model_matrix", add_text_features))
     rows = rows.withColumns({"features": F.concat("features", "text_match"), "is_early": _leading_share(rows, 0.2)})
@@ -136,7 +136,8 @@ def page_neural_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def curve() -> DataFrame:
         marked = training.withColumn("is_early", _leading_share(rows, 0.3))
-        stages = list(PAGE_NETWORK.train(marked.where("is_early"), HIT_KEY, replace(PAGE_SCHEDULE, epochs=101)))
+        schedule = replace(PAGE_SCHEDULE, epochs=101)
+        stages = list(PAGE_NETWORK.train(marked.where("is_early"), HIT_KEY, schedule, every_epoch=True))
         positive = F.filter("chances", lambda _, at: at % 2 == 1)
         scored = predict_with_each(stages, marked, "chances")
         return learning_curve(scored, positive, range(1, len(stages) + 1), "is_early")

@@ -28,7 +28,8 @@ DENSE_NETWORKS = {
     "one_layer": Network((DIGIT_SIDE**2,), [Dense(1000, "tanh"), Dense(10)]),
     "two_layers": Network((DIGIT_SIDE**2,), [Dense(1000, "tanh"), Dense(2000, "tanh"), Dense(10)]),
 }
-DENSE_SCHEDULE = Schedule(epochs=8, learning_rate=0.03, batch_size=64, epochs_per_average=2)
+DENSE_SCHEDULE = Schedule(epochs=2, learning_rate=0.03, batch_size=64)
+DENSE_STEPS = 40
 
 DIGIT_CONVOLUTIONS = Network(
     (DIGIT_SIDE, DIGIT_SIDE, 1),
@@ -45,7 +46,8 @@ PET_CONVOLUTIONS = Network(
         Dense(len(PET_CLASSES)),
     ],
 )
-CONVOLUTION_SCHEDULE = Schedule(epochs=5, learning_rate=0.01, batch_size=16)
+CONVOLUTION_SCHEDULE = Schedule(epochs=2, learning_rate=0.01, batch_size=16)
+CONVOLUTION_STEPS = 100
 
 
 @job
@@ -75,9 +77,11 @@ def pet_image_augmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 def digit_dense_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise the test digits with fully connected networks of one and of two hidden layers."""
     digits = _digits(spark, data_dir)
+    training = digits.where("is_train")
+    schedule = DENSE_SCHEDULE.lasting(DENSE_STEPS, training)
 
     def recognise(name: str) -> DataFrame:
-        trained = DENSE_NETWORKS[name].fit(digits.where("is_train"), ["file_path"], DENSE_SCHEDULE)
+        trained = DENSE_NETWORKS[name].fit(training, ["file_path"], schedule)
         return _classify(trained, digits, name)
 
     steps = (partial(recognise, name) for name in DENSE_NETWORKS)
@@ -88,14 +92,15 @@ def digit_dense_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_conv_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the held-out digits and pets with convolutional networks; a pet's label is 0 for cat, 1 for dog.
 
-    The networks are saved after every epoch, and a stopped run goes on from the last one saved.
+    The networks are saved as training proceeds, and a stopped run goes on from the last one saved.
     """
     workspace = _workspace(spark, data_dir)
 
     def recognise(name: str, network: Network, load: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         pictures = load(spark, data_dir)
-        folder = workspace.child(f"{name}_network")
-        trained = network.train_resumably(pictures.where("is_train"), ["file_path"], CONVOLUTION_SCHEDULE, folder)
+        training = pictures.where("is_train")
+        schedule = CONVOLUTION_SCHEDULE.lasting(CONVOLUTION_STEPS, training)
+        trained = network.fit_resumably(training, ["file_path"], schedule, workspace.child(f"{name}_network"))
         return _classify(trained, pictures, name)
 
     steps = (

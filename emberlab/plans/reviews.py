@@ -9,7 +9,7 @@ from emberlab.functions.expressions import sigmoid
 from emberlab.functions.stemming import stem
 from emberlab.functions.text import ANY_TAG, STOP_WORDS, strip_tags, tokenize
 from emberlab.functions.vectors import sparse_or_empty
-from emberlab.models.linear import fit_sparse_logistic
+from emberlab.models.sparse_logistic import fit_sparse_logistic
 from emberlab.models.tfidf import Vocabulary, count_tokens
 from emberlab.operators.metrics import auc
 from emberlab.operators.partitioning import broadcast_if_small, spread_files

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from emberlab.functions.expressions import ColumnLike, column
 
@@ -14,11 +15,18 @@ _HEADERLESS_TSV = {**_EXACT, "sep": "\t", "header": False, "lineSep": "\n"}
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, separator: str = ","
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = False
 ) -> DataFrame:
-    """Files with a header line. Without a `schema` the types are inferred, which takes an extra pass."""
-    reader = spark.read.options(**_EXACT, sep=separator, header=True, enforceSchema=False)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    """Files with a header line. Columns get their `types` by name, with null for a value that does not fit.
+
+    Without `types` they are inferred, which takes an extra pass. `multiline` allows line ends inside quotes,
+    at the price that a file cannot be split among tasks.
+    """
+    reader = spark.read.options(**_EXACT, header=True, enforceSchema=False, multiLine=multiline)
+    if types is None:
+        return reader.csv(path, inferSchema=True)
+    texts = reader.csv(path)
+    return texts.selectExpr(*(f"try_cast(`{name}` AS {types.get(name, 'string')}) `{name}`" for name in texts.columns))
 
 
 def write_headerless_tsv(rows: DataFrame, path: str) -> None:

@@ -1,15 +1,43 @@
-"""Parquet tables in a data folder."""
+"""The input tables in a data folder: each is `NAME.parquet`, or a folder `NAME` of the files it arrives in."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import logging
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from emberlab.session import ship_package
+from emberlab.sources import schemas
+from emberlab.sources.delimited import read_csv, read_headerless_tsv
+from emberlab.sources.files import read_file_tree, read_lines, read_numbered_lines
+from emberlab.sources.warc import read_archive
+from emberlab.storage import Workspace, materialize
+
+log = logging.getLogger(__name__)
+
+
+def _read_sound_records(spark: SparkSession, folder: str) -> DataFrame:
+    records = materialize(read_archive(spark, folder))
+    if damaged := records.where("problem IS NOT NULL").count():
+        log.warning("skipped %d damaged records or files in %s", damaged, folder)
+    return records.where("problem IS NULL").drop("problem")
+
+
+RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "archive_records": _read_sound_records,
+    "coauthor_lines": read_lines,
+    "complaints": partial(read_csv, types=schemas.COMPLAINT_TYPES, multiline=True),
+    "credit_accounts": partial(read_csv, types=schemas.ACCOUNT_TYPES),
+    "labelled_files": read_file_tree,
+    "machine_runs": partial(read_csv, types=schemas.RUN_TYPES),
+    "people_lines": read_numbered_lines,
+    "search_results": partial(read_headerless_tsv, schema=schemas.HITS),
+    "word_vectors": read_numbered_lines,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,14 +45,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name`, stored as one Parquet file or as a folder of them."""
-    ship_package(spark)
+    """The table `name` from its Parquet file or folder if there is one, else from its raw files."""
+    if raw := _raw_files(spark, data_dir, name):
+        return RAW_READERS[name](spark, raw)
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def found_types(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """The column types that a Parquet table has, or that the values in a table's CSV files suggest."""
+    raw = _raw_files(spark, data_dir, name)
+    return dict((read_csv(spark, raw) if raw else read_table(spark, data_dir, name)).dtypes)
+
+
 def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows that describe a fitted model as a DataFrame; NaN becomes null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     columns = list(zip(*rows, strict=True)) or [()] * len(fields)
     arrays = [pa.array(values, each.type, from_pandas=True) for values, each in zip(columns, fields, strict=True)]
     return spark.createDataFrame(pa.table(arrays, schema=fields))
+
+
+def _raw_files(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    data = Workspace(spark, data_dir)
+    return data.path(name) if name in RAW_READERS and not data.has(f"{name}.parquet") and data.has(name) else None

@@ -73,7 +73,8 @@ class Workspace:
     def for_inputs(cls, spark: SparkSession, data_dir: str, *tables: str) -> Workspace:
         """The workspace for results derived from `tables`. It changes whenever one of their files does."""
         data = cls(spark, data_dir)
-        stamps = sorted(stamp for table in tables for stamp in data._stamps(data._at(f"{table}.parquet")))
+        forms = (form for table in tables for form in (f"{table}.parquet", table) if data.has(form))
+        stamps = sorted(stamp for form in forms for stamp in data._stamps(data._at(form)))
         digest = hashlib.sha256("\n".join(stamps).encode()).hexdigest()[:16]
         return cls(spark, f"{shared_folder(spark)}/emberlab-{__version__}/{'+'.join(sorted(tables))}-{digest}")
 

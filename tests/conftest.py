@@ -2,6 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -17,6 +18,11 @@ def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the subfolder of TEST_DATA_DIR that the jobs run on")
 
 
+def pytest_collection_modifyitems(items):
+    """Operator tests come first, while the jobs run; tests that patch the jobs come when those are done."""
+    items.sort(key=lambda item: (item.path.parent.name == "jobs", not hasattr(item.module, "JOBS")))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -80,22 +86,25 @@ def sql(data_dir):
     return lambda text: connection.sql(text).to_arrow_table().to_pandas()
 
 
-@pytest.fixture(scope="session")
-def started_jobs(spark, data_dir):
-    """Starts each job once, several at a time, and keeps its future result."""
-    futures = {}
-
-    def run(name):
-        return all_jobs()[name](spark, data_dir).toArrow().to_pandas()
-
-    with ThreadPoolExecutor(5) as pool:
-        yield lambda name: futures.get(name) or futures.setdefault(name, pool.submit(run, name))
-
-
-@pytest.fixture(scope="module")
-def result(request, started_jobs):
-    """The result of a job as a pandas frame. The jobs in the test module's `JOBS` run side by side."""
-    futures = [started_jobs(name) for name in request.module.JOBS]
-    yield lambda name: started_jobs(name).result().copy()
-    for future in futures:
-        future.exception()
+@pytest.fixture(scope="session", autouse=True)
+def result(request):
+    """The result of a job as a pandas frame.
+
+    The `JOBS` of the selected test modules start at once and run in the background, in a session of their own,
+    because one job on small tables leaves most cores idle.
+    """
+    wanted = dict.fromkeys(name for item in request.session.items for name in getattr(item.module, "JOBS", ()))
+    if not wanted:
+        yield None
+        return
+    session, tables = request.getfixturevalue("spark").newSession(), request.getfixturevalue("data_dir")
+    jobs, pool = all_jobs(), ThreadPoolExecutor(3)
+
+    @cache
+    def start(name):
+        return pool.submit(lambda: jobs[name](session, tables).toArrow().to_pandas())
+
+    for name in wanted:
+        start(name)
+    yield lambda name: start(name).result().copy()
+    pool.shutdown(cancel_futures=True)
