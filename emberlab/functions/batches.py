@@ -85,6 +85,10 @@ class SparseRows(NamedTuple):
     def row_count(self) -> int:
         return len(self.offsets) - 1
 
+    def among(self, columns: np.ndarray) -> SparseRows:
+        """The same rows with each index replaced by its place in the ascending `columns`."""
+        return self._replace(indices=np.searchsorted(columns, self.indices))
+
     def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         cells = slice(*self.offsets[number : number + 2])
         return self.indices[cells], self.values[cells]

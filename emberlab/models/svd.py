@@ -1,49 +1,53 @@
-"""Reducing sparse rows to a few dense coordinates: truncated SVD and random projection.
+"""Truncated SVD of sparse rows, by subspace iteration (Halko, Martinsson and Tropp).
 
-The SVD is found by subspace iteration (Halko, Martinsson and Tropp). While the basis is small enough to
-broadcast, an iteration is one scan without a shuffle. A larger basis stays a table and is joined.
+An iteration multiplies some trial directions by the matrix and its transpose. While the directions fit a
+broadcast, that is one scan without a shuffle. Otherwise they stay a table, and each block of rows is sent just
+the entries for the columns that it uses, so a frequent column travels once per block and not once per row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from emberlab.functions.batches import SparseRows, from_matrix, per_batch, to_numbers
-from emberlab.functions.expressions import ColumnLike, once
-from emberlab.functions.randomness import DEFAULT_SEED, uniform_draws
-from emberlab.functions.vectors import times_matrix
-from emberlab.models.least_squares import Components, measure_moments
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+
+from emberlab.functions.batches import SparseRows, from_matrix, per_batch, to_matrix, to_numbers
+from emberlab.functions.expressions import once
+from emberlab.functions.projection import random_projection
+from emberlab.functions.randomness import DEFAULT_SEED, random_index
+from emberlab.functions.vectors import indicator_vector, times_matrix
+from emberlab.models.least_squares import Components
 from emberlab.models.training import Block, TrainingRows
-from emberlab.operators.partitioning import fits_broadcast
+from emberlab.operators.partitioning import fits_broadcast, spread
+from emberlab.session import parallelism
 from emberlab.storage import Workspace, materialize
 
 # Up to this many columns the Gram matrix is decomposed directly, which is exact and takes one pass.
 _DIRECT_WIDTH = 1500
 # Directions with less than this share of the largest squared length lie outside the matrix's rank.
 _NEGLIGIBLE = 1e-12
+_CELLS_PER_BLOCK = 200_000
+_VECTORS_PER_SUM = 50_000
 
 
 @dataclass(frozen=True)
 class Basis:
-    """Orthonormal directions: a `matrix` with one row per input column, or a `table` of (index, vector)."""
+    """Orthonormal directions: a `matrix` with one row per input column, or a `table` of (`index`, `entries`)."""
 
     dimensions: int
     matrix: np.ndarray | None = None
     table: DataFrame | None = None
 
     def project(self, rows: DataFrame, key: Sequence[str], vector: str, name: str) -> DataFrame:
-        """Add `name`, the coordinates of each row's sparse `vector`. `key` must be unique and not null."""
+        """Add `name`, the coordinates of each row's sparse `vector`. `key` tells the rows apart."""
         if self.table is not None:
-            cells = rows.select(*key, F.explode(vector).alias("index", "value"))
-            projected = _weighted_sums(cells.join(self.table, "index"), key, self.dimensions).toDF(*key, name)
-            zeros = F.array_repeat(F.lit(0.0), self.dimensions)
-            return rows.join(projected, list(key), "left").withColumn(name, F.coalesce(name, zeros))
+            return _RowBlocks(rows, key, vector).times(self.table, self.dimensions, name)
         sent = rows.sparkSession.sparkContext.broadcast(self.matrix)
 
         def project_on_basis(vectors: pa.Array) -> pa.Array:
@@ -80,47 +84,40 @@ def fit_svd(
     There are `dimensions` of them, or as many as the rank. Iteration ends when another step would add about
     the share `tolerance` to the sum of squares that they capture.
     """
-    trial_count = dimensions + max(10, dimensions // 2)
-    if not fits_broadcast(rows, width * max(8 * dimensions, 4 * trial_count)):
-        return _fit_by_joins(rows, key, dimensions, min(width, trial_count), tolerance, max_iterations, seed)
+    count, cells = rows.agg(F.count("*"), F.sum(F.size(F.array_remove(F.map_values("vector"), 0.0)))).first()
+    if not cells:
+        return Basis(0, np.zeros((width, 0)))
+    trials = dimensions + max(10, dimensions // 2)
+    if not fits_broadcast(rows, width * max(8 * dimensions, 4 * trials)):
+        blocks = _RowBlocks(rows.select(*key, "vector"), key, "vector")
+        return _iterate(_JoinedTrials(blocks, trials, seed), dimensions, tolerance, max_iterations)
     # Every task returns a whole basis, so it should have several cells for each column.
-    cells_per_row = rows.agg(F.avg(F.size("vector"))).first()[0] or 1
-    with TrainingRows(rows, key, {"vector": "vector"}, seed, int(8 * width / cells_per_row) + 500) as training:
-        (weights,) = training.total(_column_weights, width) or [np.zeros(width)]
-        used = np.flatnonzero(weights)
-        if not len(used):
-            directions = np.zeros((0, 0))
-        elif len(used) <= max(_DIRECT_WIDTH, trial_count):
-            directions = _leading(training.total_by_task(_gram, used)[0], dimensions).directions
-        else:
-            start = np.random.default_rng(seed).standard_normal((len(used), trial_count))
-            start *= np.sqrt(weights[used, None])
-            directions = _iterate(training, used, start, dimensions, tolerance, max_iterations)
-    matrix = np.zeros((width, directions.shape[1]))
-    matrix[used] = directions
-    return Basis(directions.shape[1], matrix)
+    with TrainingRows(rows, key, {"vector": "vector"}, seed, 8 * width * count // cells + 500) as training:
+        space = _BroadcastTrials(training, width, trials, seed)
+        if len(space.used) <= max(_DIRECT_WIDTH, trials):
+            return space.exact_basis(dimensions)
+        return _iterate(space, dimensions, tolerance, max_iterations)
 
 
-def random_projection(vector: ColumnLike, dimensions: int, seed: int = DEFAULT_SEED) -> Column:
-    """A sparse vector times a Gaussian matrix with standard deviation 1 / `dimensions`.
-
-    Tasks derive the matrix rows they need from the seed, so the matrix is never stored or sent.
+def _iterate(space: _BroadcastTrials | _JoinedTrials, dimensions: int, tolerance: float, iterations: int) -> Basis:
+    """A space holds trial directions beside their images. Only their small Gram matrix is seen here, and new
+    directions are named by how they mix the ones held.
     """
-
-    def project_at_random(vectors: pa.Array) -> pa.Array:
-        cells = SparseRows.of(vectors)
-        columns, places = np.unique(cells.indices, return_inverse=True)
-        return from_matrix(cells._replace(indices=places).times(gaussian_rows(columns, dimensions, seed)))
-
-    return per_batch(project_at_random, "array<double>")(vector)
-
-
-def gaussian_rows(indices: np.ndarray, dimensions: int, seed: int = DEFAULT_SEED) -> np.ndarray:
-    """The given rows of the random projection matrix, by the Box-Muller transform."""
-    row_keys = (uniform_draws(indices, seed) * 2.0**53).astype(np.int64)
-    keys = row_keys[:, None] + np.arange(dimensions)
-    radius = np.sqrt(-2 * np.log1p(-uniform_draws(keys, 0)))
-    return radius * np.cos(2 * np.pi * uniform_draws(keys, 1)) / dimensions
+    gram = space.gram()
+    spanning = np.eye(len(gram))
+    for iteration in range(iterations):
+        space.advance(_orthonormal(spanning, gram))
+        gram = space.gram()
+        trials, images = np.hsplit(np.eye(len(gram)), 2)
+        within = trials.T @ gram @ images
+        best = _leading(within, dimensions)
+        improved = images @ best.directions
+        # A direction's image is as long as its captured sum of squares only if it is a singular vector.
+        if np.sqrt(np.abs(np.diag(improved.T @ gram @ improved))).sum() <= (1 + tolerance) * best.variances.sum():
+            break
+        # Shifting by half the smallest eigenvalue in the subspace speeds up a flat spectrum (Feng et al.).
+        spanning = images - np.linalg.eigvalsh(within)[0] / 2 * trials if iteration else images
+    return space.basis(_orthonormal(improved, gram))
 
 
 def _leading(gram: np.ndarray, count: int) -> Components:
@@ -129,89 +126,129 @@ def _leading(gram: np.ndarray, count: int) -> Components:
     return Components(found.variances[:count], found.directions[:, :count])
 
 
-def _column_weights(block: Block, width: int) -> list[np.ndarray]:
-    return [np.bincount(block["vector"].indices, block["vector"].values ** 2, width)]
-
-
-def _tiles(blocks: Iterator[Block], used: np.ndarray, height: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Dense bands of rows, with their columns numbered by their place among the `used` ones."""
-    for block in blocks:
-        for columns, tile in block["vector"].tiles(height):
-            yield np.searchsorted(used, columns), tile
-
+def _orthonormal(mix: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    lengths = _leading(mix.T @ gram @ mix, mix.shape[1])
+    return mix @ (lengths.directions / np.sqrt(lengths.variances))
 
-def _gram(blocks: Iterator[Block], used: np.ndarray) -> list[np.ndarray]:
-    gram = np.zeros((len(used), len(used)))
-    for columns, tile in _tiles(blocks, used, 1024):
-        gram[np.ix_(columns, columns)] += tile.T @ tile
-    return [gram]
 
-
-def _gram_times(blocks: Iterator[Block], sent: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
-    used, directions = sent
+def _images(parts: Iterable[SparseRows], directions: np.ndarray) -> np.ndarray:
+    """Inside a task: the rows' transpose times the rows times `directions`."""
     product = np.zeros_like(directions)
-    for columns, tile in _tiles(blocks, used, 64):
+    for columns, tile in (tile for rows in parts for tile in rows.tiles(64)):
         band = tile.astype(directions.dtype)
         product[columns] += band.T @ (band @ directions[columns])
-    return [product]
+    return product
 
 
-def _orthonormal(spanning: np.ndarray) -> np.ndarray:
-    lengths = _leading(spanning.T @ spanning, spanning.shape[1])
-    return spanning @ (lengths.directions / np.sqrt(lengths.variances))
+class _BroadcastTrials:
+    """Directions as a local matrix over the `used` columns."""
 
+    def __init__(self, training: TrainingRows, width: int, count: int, seed: int):
+        def column_squares(block: Block, _) -> list[np.ndarray]:
+            return [np.bincount(block["vector"].indices, block["vector"].values ** 2, width)]
 
-def _iterate(
-    training: TrainingRows, used: np.ndarray, spanning: np.ndarray, dimensions: int, tolerance: float, iterations: int
-) -> np.ndarray:
-    for iteration in range(iterations):
-        trials = _orthonormal(spanning)
-        # Single precision halves the traffic; the directions are made orthonormal in double precision.
-        image = training.total_by_task(_gram_times, (used, trials.astype(np.float32)))[0].astype(float)
-        within = trials.T @ image
-        best = _leading(within, dimensions)
-        improved = image @ best.directions
-        # A direction's image is as long as its captured sum of squares only if it is a singular vector.
-        if np.linalg.norm(improved, axis=0).sum() <= (1 + tolerance) * best.variances.sum():
-            break
-        # Shifting by half the smallest eigenvalue in the subspace speeds up a flat spectrum (Feng et al.).
-        spanning = image - np.linalg.eigvalsh(within)[0] / 2 * trials if iteration else image
-    return _orthonormal(_orthonormal(improved) * np.sqrt(best.variances))
+        (squares,) = training.total(column_squares)
+        self.training, self.width, self.used = training, width, np.flatnonzero(squares)
+        noise = np.random.default_rng(seed).standard_normal((len(self.used), count))
+        self.held = np.sqrt(squares[self.used, None]) * noise
 
+    def gram(self) -> np.ndarray:
+        return self.held.T @ self.held
 
-def _fit_by_joins(
-    rows: DataFrame, key: Sequence[str], dimensions: int, count: int, tolerance: float, max_iterations: int, seed: int
-) -> Basis:
-    def random_rows(indices: pa.Array) -> pa.Array:
-        return from_matrix(gaussian_rows(to_numbers(indices), count, seed))
-
-    cells = materialize(rows.select(F.struct(*key).alias("row"), F.explode("vector").alias("index", "value")))
-    spanning = cells.select("index").distinct().withColumn("vector", per_batch(random_rows, "array<double>")("index"))
-    captured, size = 0.0, count
-    for _ in range(max_iterations):
-        spanning = materialize(spanning)
-        lengths = _leading(_table_gram(spanning, "index", size), size)
-        size = len(lengths.variances)
-        trials = materialize(_times(spanning, lengths.directions / np.sqrt(lengths.variances)))
-        coordinates = materialize(_weighted_sums(cells.join(trials, "index"), ["row"], size))
-        best = _leading(_table_gram(coordinates, "row", size), dimensions)
-        before, captured = captured, best.variances.sum()
-        if captured - before <= tolerance * captured:
-            break
-        spanning = _weighted_sums(cells.join(coordinates, "row"), ["index"], size)
-    return Basis(len(best.variances), table=materialize(_times(trials, best.directions)))
-
-
-def _weighted_sums(cells: DataFrame, key: Sequence[str], width: int) -> DataFrame:
-    """Per key, the sum of `value` times `vector`; plain sums, so that a hot key is added up before the shuffle."""
-    sums = ", ".join(f"sum(value * vector[{at}])" for at in range(width))
-    return cells.groupBy(*key).agg(F.expr(f"array({sums})").cast("array<double>").alias("vector"))
-
+    def advance(self, mix: np.ndarray) -> None:
+        def multiply(blocks: Iterable[Block], sent: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+            used, directions = sent
+            return [_images((block["vector"].among(used) for block in blocks), directions)]
 
-def _table_gram(table: DataFrame, key: str, width: int) -> np.ndarray:
-    (moments,) = measure_moments(table, [key], "vector", F.lit(0.0), width, [F.lit(True)])
-    return (moments.scatter + moments.count * np.outer(moments.mean, moments.mean))[:-1, :-1]
-
-
-def _times(table: DataFrame, matrix: np.ndarray) -> DataFrame:
-    return table.withColumn("vector", times_matrix("vector", matrix))
+        trials = self.held @ mix
+        # Single precision halves the traffic; the directions are made orthonormal in double precision.
+        self.held = np.hstack([trials, *self.training.total_by_task(multiply, (self.used, trials.astype(np.float32)))])
+
+    def basis(self, mix: np.ndarray) -> Basis:
+        return self._over_all_columns(self.held @ mix)
+
+    def exact_basis(self, dimensions: int) -> Basis:
+        def whole_gram(blocks: Iterable[Block], used: np.ndarray) -> list[np.ndarray]:
+            gram = np.zeros((len(used), len(used)))
+            for columns, tile in (tile for block in blocks for tile in block["vector"].among(used).tiles(1024)):
+                gram[np.ix_(columns, columns)] += tile.T @ tile
+            return [gram]
+
+        (gram,) = self.training.total_by_task(whole_gram, self.used)
+        return self._over_all_columns(_leading(gram, dimensions).directions)
+
+    def _over_all_columns(self, directions: np.ndarray) -> Basis:
+        matrix = np.zeros((self.width, directions.shape[1]))
+        matrix[self.used] = directions
+        return Basis(directions.shape[1], matrix)
+
+
+class _JoinedTrials:
+    """Directions as a table of (`index`, `entries`)."""
+
+    def __init__(self, blocks: _RowBlocks, count: int, seed: int):
+        noise = random_projection(indicator_vector(F.array("index")), count, seed)
+        self.blocks = blocks
+        self.held = materialize(blocks.needs.select("index").distinct().withColumn("entries", noise))
+
+    def gram(self) -> np.ndarray:
+        with TrainingRows(self.held, ["index"], {"entries": "entries"}) as rows:
+            return rows.total(lambda block, _: [block["entries"].T @ block["entries"]])[0]
+
+    def advance(self, mix: np.ndarray) -> None:
+        trials = self.basis(mix).table
+        both = trials.join(self.blocks.images(trials), "index")
+        self.held = materialize(both.select("index", F.concat("entries", "image").alias("entries")))
+
+    def basis(self, mix: np.ndarray) -> Basis:
+        return Basis(mix.shape[1], table=materialize(self.held.withColumn("entries", times_matrix("entries", mix))))
+
+
+class _RowBlocks:
+    """Sparse rows in blocks of bounded size; `needs` lists the `index` of every column that a `block` uses."""
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], vector: str):
+        stored = materialize(rows)
+        cells = stored.agg(F.sum(F.size(vector) + 1)).first()[0] or 0
+        count = max(parallelism(rows.sparkSession), math.ceil(cells / _CELLS_PER_BLOCK))
+        self.vector, self.rows = vector, stored.withColumn("block", random_index(count, *key, purpose="block"))
+        self.needs = materialize(self.rows.select("block", F.explode(F.map_keys(vector)).alias("index")).distinct())
+
+    def times(self, table: DataFrame, dimensions: int, name: str) -> DataFrame:
+        """The rows with their product with `table` as `name`; columns that it lacks count as zero."""
+        vector = self.vector
+
+        def multiply(block: pa.Table, sent: pa.Table) -> pa.Table:
+            cells = SparseRows.of(block[vector].combine_chunks())
+            columns = np.unique(cells.indices)
+            matrix = np.zeros((len(columns), dimensions))
+            if len(sent):
+                matrix[np.searchsorted(columns, to_numbers(sent["index"]))] = to_matrix(sent["entries"])
+            return block.append_column(name, from_matrix(cells.among(columns).times(matrix)))
+
+        schema = StructType([*self.rows.schema, StructField(name, ArrayType(DoubleType()))])
+        return self._with_entries(table).applyInArrow(multiply, schema).drop("block")
+
+    def images(self, table: DataFrame) -> DataFrame:
+        """(`index`, `image`): the rows' transpose times the rows times `table`, which has all their columns."""
+        vector, schema = self.vector, "index long, image array<double>"
+
+        def multiply(block: pa.Table, sent: pa.Table) -> pa.Table:
+            sent = sent.sort_by("index")
+            cells = SparseRows.of(block[vector].combine_chunks()).among(to_numbers(sent["index"]))
+            images = _images([cells], to_matrix(sent["entries"]))
+            return pa.table({"index": sent["index"], "image": from_matrix(images)})
+
+        def add(parts: pa.Table) -> pa.Table:
+            parts = parts.sort_by("index")
+            indices, starts = np.unique(to_numbers(parts["index"]), return_index=True)
+            sums = np.add.reduceat(to_matrix(parts["image"]), starts)
+            return pa.table({"index": indices, "image": from_matrix(sums)})
+
+        bucket = random_index(math.ceil(self.needs.count() / _VECTORS_PER_SUM), "index", purpose="sum")
+        parts = self._with_entries(table).applyInArrow(multiply, schema).withColumn("bucket", bucket)
+        return parts.groupBy("bucket").applyInArrow(add, schema)
+
+    def _with_entries(self, table: DataFrame):
+        sent = self.needs.join(table, "index").toDF("index", "destination", "entries")
+        return spread(self.rows, "block").groupBy("block").cogroup(spread(sent, "destination").groupBy("destination"))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlab.functions.expressions import ColumnLike, column
@@ -70,8 +70,9 @@ class Vocabulary:
         cells = cells.select(*counts.columns, "token_index", (weight * F.col("idf") if idf else weight).alias("weight"))
         if not unit_length:
             return cells
-        length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(*key)))
-        return cells.withColumn("weight", F.coalesce(F.try_divide("weight", length), F.lit(0.0)))
+        lengths = cells.groupBy(*key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_length"))
+        scaled = F.coalesce(F.try_divide("weight", "_length"), F.lit(0.0))
+        return cells.join(lengths, list(key)).withColumn("weight", scaled).drop("_length")
 
     def vectors(self, counts: DataFrame, key: Sequence[str]) -> DataFrame:
         """One sparse unit `vector` of logarithmic tf times idf for each text with a known token."""

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlab.functions.expressions import constant_array
+from emberlab.functions.projection import random_projection
 from emberlab.functions.vectors import distances_to, indicator_vector
 from emberlab.models.kmeans import Clustering, fit_kmeans, fit_xmeans
-from emberlab.models.svd import fit_svd, random_projection
+from emberlab.models.svd import fit_svd
 from emberlab.operators.density import dbscan
 from emberlab.operators.encoding import hashed_buckets, one_hot_cells
 from emberlab.operators.partitioning import spread, spread_files

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlab.functions.expressions import constant_array, is_finite
+from emberlab.functions.projection import gaussian_rows
 from emberlab.functions.vectors import distances_to, one_hot, times_matrix
 from emberlab.models.boosting import Boosting, fit_boosted_trees
 from emberlab.models.forests import Forest
@@ -18,7 +19,6 @@ from emberlab.models.least_squares import LinearFunction, measure_moments
 from emberlab.models.linear import Objective, fit_linear_models
 from emberlab.models.scaling import standardise_on_training
 from emberlab.models.selection import FoldMoments, held_out_margins, held_out_predictions
-from emberlab.models.svd import gaussian_rows
 from emberlab.operators.metrics import across_folds, rmse
 from emberlab.operators.partitioning import spread
 from emberlab.plans import job
