@@ -26,6 +26,9 @@ _TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
 _SCOPE = frozenset("button caption object table td template th".split())
 _CONTAINERS = (_BLOCKS | _SCOPE) - {"address", "div", "p"}
 
+# As in browsers, elements nested deeper than this become siblings; their text is kept.
+_MAX_DEPTH = 512
+
 # A start tag ends the open elements of the first set, looking no further out than one of the second.
 _IMPLIED_ENDS = {
     "a": ({"a"}, _BLOCKS | _SCOPE),
@@ -54,6 +57,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In an attribute, `&copy=1` is a url parameter and not a copyright sign.
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)", re.ASCII)
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _SPACES = re.compile("[ \t\n\f\r\xa0]{2,}|[\t\n\f\r\xa0]")
 
 
@@ -65,7 +69,7 @@ def events(html: str) -> Iterator[Event]:
     open_tags: list[str] = []
     position, text = 0, ""
     while found := _MARKUP.search(html, position):
-        text += unescape(html[position : found.start()])
+        text += _decode(html[position : found.start()])
         position = found.end()
         slash, name, attribute_text, complete = found.groups()
         tag = name.lower() if complete else ""
@@ -77,9 +81,9 @@ def events(html: str) -> Iterator[Event]:
         yield from caused
         if tag in _RAW_TEXT_END and not slash:
             end = _RAW_TEXT_END[tag].search(html, position).start()
-            text = "" if tag in ("script", "style") else unescape(html[position:end])
+            text = "" if tag in ("script", "style") else _decode(html[position:end])
             position = end
-    if text := text + unescape(html[position:]):
+    if text := text + _decode(html[position:]):
         yield TEXT, "", text
     yield from ((END, tag, "") for tag in reversed(open_tags))
 
@@ -89,7 +93,7 @@ def attribute(attribute_text: str, name: str) -> str:
     for found in _ATTRIBUTE.finditer(attribute_text):
         if found[1].lower() == name:
             value = found[2] or found[3] or found[4] or ""
-            return _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity.group()), value)
+            return _ATTRIBUTE_ENTITY.sub(lambda entity: _decode(entity.group()), value)
     return ""
 
 
@@ -101,6 +105,11 @@ def collapse_spaces(text: str) -> str:
     return _SPACES.sub(" ", text).strip(" ")
 
 
+def _decode(text: str) -> str:
+    """Decode entities. Python refuses numbers of thousands of digits, and eight already name no character."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _apply_tag(open_tags: list[str], tag: str, attribute_text: str, is_end: bool) -> list[Event]:
     """Update the open elements for one tag, and return the events that it causes."""
     if is_end and tag != "br":
@@ -108,7 +117,7 @@ def _apply_tag(open_tags: list[str], tag: str, attribute_text: str, is_end: bool
     if tag in _TABLE_PARTS and "table" not in open_tags:
         return []
     caused = [*_implied_by_start(open_tags, tag), (START, tag, attribute_text)]
-    if tag in _VOID:
+    if tag in _VOID or len(open_tags) >= _MAX_DEPTH:
         caused.append((END, tag, ""))
     elif tag not in _FRAME:
         open_tags.append(tag)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +54,19 @@ class Boosting:
         if self.loss not in ("logistic", "squared"):
             raise ValueError(f"unknown loss {self.loss!r}")
 
+    def base_margin(self, count: int, label_sum: float) -> float:
+        """The best constant prediction, from which the first tree starts."""
+        if self.loss == "squared":
+            return label_sum / max(count, 1)
+        return float(np.log((label_sum + 0.5) / (count - label_sum + 0.5)))
+
+    def derivatives(self, margin: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient and curvature of each row's loss."""
+        if self.loss == "squared":
+            return margin - label, np.ones(len(label))
+        chance = (1 + np.tanh(margin / 2)) / 2
+        return chance - label, chance * (1 - chance)
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -75,7 +87,7 @@ class BoostedTrees:
             margin = np.full(len(vectors), self.base)
             stages = {}
             for count, (feature, threshold, value) in enumerate(zip(self.feature, self.threshold, self.value), 1):
-                margin = margin + value[_descend(bins, feature, threshold)]
+                margin = margin + value.take(_descend(bins, feature, threshold))
                 if count in tree_counts:
                     stages[count] = margin
             return from_matrix(np.column_stack([stages.get(count, margin) for count in tree_counts]))
@@ -123,7 +135,7 @@ def fit_boosted_trees(
         edges = _bin_edges(training.sample(_BINNING_SAMPLE)["features"])
         counts, sums = training.total(lambda block, _: [block["subsets"].sum(0), block["label"] @ block["subsets"]])
         ensembles = [
-            _Ensemble(settings, number, edges, _base_margin(settings, counts[number], sums[number]), seed)
+            _Ensemble(settings, number, edges, settings.base_margin(counts[number], sums[number]), seed)
             for number, (settings, _) in enumerate(models)
         ]
         training.rewrite(lambda block: _binned(block, edges, [ensemble.base for ensemble in ensembles]))
@@ -163,9 +175,9 @@ class _Ensemble:
     def __init__(self, settings: Boosting, number: int, edges: np.ndarray, base: float, seed: int):
         self.settings, self.number, self.edges, self.base, self.seed = settings, number, edges, base, seed
         self.columns = np.array(range(len(edges)) if settings.features is None else settings.features, int)
-        self.bin_counts = np.isfinite(edges[self.columns]).sum(axis=1) + 1
-        self.first_bins = np.cumsum(self.bin_counts) - self.bin_counts
-        self.bin_owner = np.repeat(np.arange(len(self.columns)), self.bin_counts)
+        bin_counts = np.isfinite(edges[self.columns]).sum(axis=1) + 1
+        self.first_bins = np.cumsum(bin_counts) - bin_counts
+        self.bin_owner = np.repeat(np.arange(len(self.columns)), bin_counts)
         self.growing: list[_Tree] = []
         self.recent: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.finished: list[_Tree] = []
@@ -186,42 +198,37 @@ class _Ensemble:
         return bool(self.growing)
 
     def margins(self, block: Block) -> np.ndarray:
-        steps = (value[_descend(block["bins"], feature, threshold)] for feature, threshold, value in self.recent)
+        steps = (value.take(_descend(block["bins"], *splits)) for *splits, value in self.recent)
         return sum(steps, block["margins"][self.number])
 
     def histograms(self, block: Block) -> np.ndarray:
-        """Sums of gradient and curvature, shaped (2, bins, open nodes of all growing trees)."""
-        member, prediction = block["subsets"][:, self.number], self.margins(block)
-        curvature = np.ones(len(prediction))
-        if self.settings.loss == "logistic":
-            prediction = (1 + np.tanh(prediction / 2)) / 2
-            curvature = prediction * (1 - prediction)
-        gradient = prediction - block["label"]
-        bins, share = block["bins"], self.settings.row_share
+        """Sums of gradient and curvature, shaped (2, open nodes of all growing trees, bins)."""
+        bins, member, share = block["bins"], block["subsets"][:, self.number], self.settings.row_share
         draws = (uniform_draws(block["draw"], tree.number) for tree in self.growing)
         samples = [np.flatnonzero(member & (draw < share)) for draw in draws]
-        *firsts, node_count = accumulate((1 << tree.level for tree in self.growing), initial=0)
-        reached = (_descend(bins, tree.feature, tree.threshold, rows) for tree, rows in zip(self.growing, samples))
-        rows, nodes = np.concatenate(samples), np.concatenate([first + own for first, own in zip(firsts, reached)])
-        weights = gradient[rows], curvature[rows]
+        *firsts, node_count = np.cumsum([0] + [1 << tree.level for tree in self.growing])
+        reached = (_descend(bins, tree.feature, tree.threshold) for tree in self.growing)
+        nodes = np.concatenate([first + own[rows] for first, own, rows in zip(firsts, reached, samples, strict=True)])
+        rows = np.concatenate(samples)
+        weights = [each[rows] for each in self.settings.derivatives(self.margins(block), block["label"])]
         totals = np.array([np.bincount(nodes, each, node_count) for each in weights])
-        parts = []
-        for column, size in zip(self.columns, self.bin_counts, strict=True):
+        parts, places = [], np.empty_like(nodes)
+        for column, size in zip(self.columns, np.bincount(self.bin_owner), strict=True):
             if size == 2:
                 # Mostly indicators, which few rows have: count those and take the rest from the totals.
                 marked = np.flatnonzero(bins[column].take(rows).view(bool))
                 upper = np.array([np.bincount(nodes[marked], each[marked], node_count) for each in weights])
                 parts += [totals - upper, upper]
             else:
-                places = (bins[column] * np.intp(node_count)).take(rows)
+                (bins[column] * node_count).take(rows, out=places, mode="clip")
                 places += nodes
                 parts.append(np.array([np.bincount(places, each, size * node_count) for each in weights]))
-        return np.hstack(parts).astype(np.float32).reshape(2, -1, node_count)
+        return np.hstack(parts).reshape(2, -1, node_count).transpose(0, 2, 1).astype(np.float32, order="C")
 
     def deepen(self, histograms: np.ndarray) -> None:
         borders = np.cumsum([1 << tree.level for tree in self.growing])[:-1]
-        for tree, measured in zip(self.growing, np.split(histograms, borders, axis=2), strict=True):
-            self._split_level(tree, measured.transpose(0, 2, 1).astype(float, order="C"))
+        for tree, measured in zip(self.growing, np.split(histograms, borders, axis=1), strict=True):
+            self._split_level(tree, measured.astype(float))
         complete = [tree for tree in self.growing if tree.level == self.settings.depth]
         self.growing = self.growing[len(complete) :]
         self.finished += complete
@@ -259,12 +266,6 @@ class _Ensemble:
         tree.level += 1
 
 
-def _base_margin(settings: Boosting, count: int, label_sum: float) -> float:
-    if settings.loss == "squared":
-        return label_sum / max(count, 1)
-    return float(np.log((label_sum + 0.5) / (count - label_sum + 0.5)))
-
-
 def _bin_edges(sample: np.ndarray) -> np.ndarray:
     """Per feature, the upper borders of bins with about equally many rows, padded with infinity."""
     edges = np.full((sample.shape[1], _BINS - 1), np.inf)
@@ -286,12 +287,14 @@ def _binned(block: Block, edges: np.ndarray, bases: list[float]) -> Block:
     return {**block, "bins": bins, "margins": [np.full(bins.shape[1], base) for base in bases]}
 
 
-def _descend(
-    bins: np.ndarray, feature: np.ndarray, threshold: np.ndarray, rows: np.ndarray | None = None
-) -> np.ndarray:
-    """Which node below the given splits each of the rows reaches, counted from the left."""
-    rows = np.arange(bins.shape[1]) if rows is None else rows
-    cells, starts, node = bins.ravel(), feature * bins.shape[1], np.zeros(len(rows), int)
-    for _ in range(len(feature).bit_length()):
-        node = 2 * node + 1 + (cells.take(starts.take(node) + rows) > threshold.take(node))
-    return node - len(feature)
+def _descend(bins: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+    """Which node below the given splits each row reaches, counted from the left.
+
+    Works from the lowest splits up, because comparing whole byte columns is far cheaper than a lookup per row.
+    """
+    reached = np.arange(len(feature) + 1, dtype=np.min_scalar_type(len(feature)))[:, None]
+    while len(reached) > 1:
+        level = slice(len(reached) // 2 - 1, len(reached) - 1)
+        goes_right = (bins[feature[level]] > threshold[level, None]).view(np.uint8)
+        reached = reached[::2] + goes_right * (reached[1::2] - reached[::2])
+    return np.broadcast_to(reached[0], bins.shape[1])

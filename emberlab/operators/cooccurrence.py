@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberlab.operators.graph import both_directions
 from emberlab.operators.ordering import number_and_count
+from emberlab.operators.partitioning import broadcast_if_small, spread
 
 
 def frequent_words(sentences: DataFrame, document: str, min_df: int) -> tuple[DataFrame, int]:
@@ -24,7 +25,10 @@ def positive_pmi(sentences: DataFrame, document: str, words: DataFrame, window:
     `other_token`, `other_index`, `pair_count` and `pmi`.
     """
     size, total = words.agg(F.count("*"), F.sum("occurrences")).first()
-    positions = sentences.select(document, "sentence_no", F.posexplode("tokens").alias("position", "token"))
+    words = broadcast_if_small(words, F.octet_length("token"))
+    positions = spread(sentences, document, "sentence_no").select(
+        document, "sentence_no", F.posexplode("tokens").alias("position", "token")
+    )
     kept = positions.join(words.select("token", F.col("token_index").alias("src")), "token")
     in_sentence = Window.partitionBy(document, "sentence_no").orderBy("position")
     following = F.array(*(F.lead("src", distance).over(in_sentence) for distance in range(1, window + 1)))

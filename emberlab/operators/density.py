@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlab.operators.graph import connected_components
-from emberlab.operators.partitioning import spread
+from emberlab.operators.partitioning import broadcast_if_small, spread
 from emberlab.storage import materialize
 
 
@@ -82,7 +82,8 @@ class _Grid:
         for axis, name in enumerate(tiles):
             touched = F.sequence(tile(F.col(low)[axis] - reach), tile(F.col(high)[axis] + reach))
             boxes = boxes.withColumn(name, F.explode(touched))
-        homes = cells.withColumns({name: tile(F.col("low")[axis]) for axis, name in enumerate(tiles)})
+        own_tile = {name: tile(F.col("low")[axis]) for axis, name in enumerate(tiles)}
+        homes = broadcast_if_small(cells, 64 * self.dimensions).withColumns(own_tile)
         return boxes.join(homes, tiles).where(self.boxes_near(low, high, "low", "high")).drop(*tiles)
 
     def near_points(self, probes: DataFrame, cells: DataFrame, points: DataFrame) -> DataFrame:

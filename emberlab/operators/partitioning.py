@@ -10,6 +10,7 @@ from emberlab.session import parallelism
 
 _BROADCAST_SETTING = "spark.emberlab.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 2**20
+_BYTES_PER_ROW = 96
 
 
 def spread(rows: DataFrame, *keys: ColumnLike) -> DataFrame:
@@ -34,9 +35,12 @@ def fits_broadcast(rows: DataFrame, size_in_bytes: int) -> bool:
     return size_in_bytes <= int(rows.sparkSession.conf.get(_BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: Column) -> DataFrame:
-    """Measure already stored `rows` and mark them for a broadcast join if they fit, else for a shuffle."""
-    size = rows.agg(F.sum(row_bytes + 64)).first()[0] or 0
+def broadcast_if_small(rows: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
+    """Measure already stored `rows` and mark them for a broadcast join if they fit, else for a shuffle.
+
+    `variable_bytes` is what a row holds in texts and arrays, beyond a few numbers.
+    """
+    size = rows.agg(F.sum(F.lit(variable_bytes) + _BYTES_PER_ROW)).first()[0] or 0
     return F.broadcast(rows) if fits_broadcast(rows, size) else rows.hint("merge")
 
 

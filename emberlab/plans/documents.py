@@ -13,7 +13,7 @@ from emberlab.operators.corpus import MIN_DF, list_weights, weigh_by_dictionary
 from emberlab.operators.partitioning import spread, spread_files
 from emberlab.operators.search import matches_above
 from emberlab.plans import job
-from emberlab.sources.files import read_keyed_lines, write_keyed_lines
+from emberlab.sources.files import read_dictionary, write_keyed_lines
 from emberlab.sources.tables import read_table
 from emberlab.storage import Workspace, materialize
 
@@ -29,8 +29,7 @@ def corpus_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         write_keyed_lines(document_frequencies(holdings, MIN_DF), "token", "df", path)
         workspace.report_figures("documents_read", documents=documents.count())
 
-    dictionary = read_keyed_lines(spark, workspace.publish("dictionary", count), "token", "df")
-    return dictionary.withColumn("df", F.col("df").cast("long"))
+    return read_dictionary(spark, workspace.publish("dictionary", count))
 
 
 @job

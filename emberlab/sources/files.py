@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,5 +61,10 @@ def read_keyed_lines(spark: SparkSession, path: str, key: str, text: str) -> Dat
     return lines.select(unescaped.alias(key), fields[1].alias(text))
 
 
-def _replace_all(text: Column, replacements) -> Column:
+def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of token, tab and document count as (`token`, `df`); other lines are skipped."""
+    return read_keyed_lines(spark, path, "token", "df").withColumn("df", F.col("df").try_cast("long")).dropna()
+
+
+def _replace_all(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
     return reduce(lambda so_far, pair: F.replace(so_far, F.lit(pair[0]), F.lit(pair[1])), replacements, text)

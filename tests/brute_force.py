@@ -78,8 +78,8 @@ def ranked(scores: dict, count=None):
     return [(name, place, scores[name]) for place, name in enumerate(best, 1)]
 
 
-def bm25(counts: dict):
-    """A function from a query's words to its ten best documents, given each document's word counts."""
+def bm25(counts: dict, top=10):
+    """A function from a query's words to its best documents, given each document's word counts."""
     df = Counter(word for tf in counts.values() for word in tf)
     lengths = {name: tf.total() for name, tf in counts.items()}
     mean_length = np.mean(list(lengths.values()))
@@ -90,7 +90,7 @@ def bm25(counts: dict):
             idf = math.log(1 + (len(counts) - df[word] + 0.5) / (df[word] + 0.5))
             for name, tf in ((name, each[word]) for name, each in counts.items() if word in each):
                 scores[name] += idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * lengths[name] / mean_length))
-        return ranked(scores, 10)
+        return ranked(scores, top)
 
     return search
 
