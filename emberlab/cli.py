@@ -1,4 +1,4 @@
-"""The command line: import raw files as tables, run a job, or run one stage of the tf-idf chain."""
+"""The command line: import raw files as tables, run a job, or run the tf-idf chain or a stage of it."""
 
 from __future__ import annotations
 
@@ -13,7 +13,15 @@ from pyspark.sql import SparkSession
 
 from emberlab.plans import all_jobs, archive
 from emberlab.session import create_session
+from emberlab.sources.delimited import write_headerless_tsv
 from emberlab.sources.tables import RAW_READERS
+from emberlab.storage import Workspace
+
+_WRITERS = {
+    "parquet": lambda rows, path: rows.write.parquet(path),
+    "json": lambda rows, path: rows.write.json(path),
+    "tsv": write_headerless_tsv,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -34,7 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
-    run.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")
+    run.add_argument("--output", help="a new folder for the result; without it, some rows are shown")
+    run.add_argument("--format", choices=_WRITERS, default="parquet")
     run.add_argument("--set", action="append", default=[], type=_assignment, metavar="PARAMETER=VALUE")
     run.set_defaults(action=_run_job, error=run.error)
 
@@ -45,12 +54,13 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(action=_import_files)
 
     stages = {
+        "tfidf": (_run_chain, "all three stages into one folder, resuming behind finished ones", ["records"]),
         "corpus": (_write_corpus, "archive records to lines of url and tokens", ["records"]),
         "dictionary": (_write_dictionary, "a corpus to lines of token and document count", ["corpus"]),
         "weights": (_write_weights, "a corpus and its dictionary to lines of weights", ["corpus", "dictionary"]),
     }
     for name, (action, purpose, inputs) in stages.items():
-        stage = commands.add_parser(name, help=f"tf-idf stage: {purpose}")
+        stage = commands.add_parser(name, help=f"tf-idf chain: {purpose}")
         for location in (*inputs, "output"):
             stage.add_argument(location)
         stage.set_defaults(action=action)
@@ -88,7 +98,7 @@ def _run_job(options: argparse.Namespace) -> None:
         options.error(f"{options.job} has no parameter {unknown[0]}; it takes: {', '.join(known) or 'none'}")
     result = function(_session(options), options.data, **parameters)
     if options.output:
-        result.write.parquet(options.output)
+        _WRITERS[options.format](result, options.output)
     else:
         result.show(truncate=60)
 
@@ -97,6 +107,11 @@ def _import_files(options: argparse.Namespace) -> None:
     RAW_READERS[options.table](_session(options), options.input).write.parquet(options.output)
 
 
+def _run_chain(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    archive.run_tfidf_chain(spark.read.parquet(options.records), Workspace(spark, options.output))
+
+
 def _write_corpus(options: argparse.Namespace) -> None:
     records = _session(options).read.parquet(options.records)
     archive.write_corpus(archive.token_corpus(records, options.language), options.output)

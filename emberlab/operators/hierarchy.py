@@ -22,21 +22,25 @@ from emberlab.operators.ordering import number_rows
 from emberlab.storage import checkpoint, materialize
 
 _MERGES = "left_id long, right_id long, height double, member_count long"
+_SMALL_WAVE = 1000
 
 
-def average_linkage(rows: DataFrame, top_clusters: int = 2048) -> DataFrame:
+def average_linkage(rows: DataFrame, top_clusters: int = 16_384) -> DataFrame:
     """The merge tree of (`id`, `vector`) rows: one row of `left_id`, `right_id`, `height` and `member_count`
     per merge, where a cluster is named by its smallest id.
 
-    Near the root few pairs merge at a time, so one task joins the last `top_clusters` clusters.
+    Near the root few pairs merge at a time. When the waves have become that small and at most `top_clusters`
+    clusters are left, one task joins those.
     """
     distinct = rows.groupBy(F.col("vector").alias("mean")).agg(F.min("id").alias("id"), F.count("*").alias("size"))
     clusters = materialize(distinct.withColumn("variance", F.lit(0.0)))
     merges = [_merges_of_copies(rows, clusters)]
-    while len(merges) == 1 or clusters.count() > top_clusters:
+    while True:
         clusters = materialize(_merge_mutual_neighbours(clusters))
-        merged = clusters.where(F.col("right_id").isNotNull())
-        merges.append(merged.select("id", "right_id", "height", "size"))
+        merges.append(clusters.where(F.col("right_id").isNotNull()).select("id", "right_id", "height", "size"))
+        left, merged = clusters.agg(F.count("*"), F.count("right_id")).first()
+        if left <= top_clusters and merged < _SMALL_WAVE:
+            break
     top = clusters.select("id", "size", "variance", "mean").repartition(1).mapInArrow(_merge_top, _MERGES)
     return reduce(DataFrame.union, merges, top)
 
@@ -80,25 +84,35 @@ def _merge_mutual_neighbours(clusters: DataFrame) -> DataFrame:
 
 
 def _merge_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the closest two clusters again and again, with the Lance-Williams update."""
+    """Follow a chain of nearest neighbours until two are each other's, merge them, and go on from there."""
     received = list(batches)
     if sum(map(len, received)) < 2:
         return
     clusters = pa.Table.from_batches(received).sort_by("id")
     ids, sizes, variances = (to_numbers(clusters[name]).copy() for name in ("id", "size", "variance"))
-    means = to_matrix(clusters["mean"])
-    linkage = np.array([((means - mean) ** 2).sum(axis=1) for mean in means]) + (variances + variances[:, None])
-    np.fill_diagonal(linkage, np.inf)
-    everyone, nearest, merges = np.arange(len(ids)), linkage.argmin(axis=1), []
-    for _ in range(len(ids) - 1):
-        first = linkage[everyone, nearest].argmin()
-        left, right = sorted((first, nearest[first]))
-        total = sizes[left] + sizes[right]
-        height = linkage[left, right]
+    means = to_matrix(clusters["mean"]).copy()
+    squares = (means**2).sum(axis=1) + variances
+
+    def nearest(own: int) -> tuple[int, float]:
+        rough = squares - 2 * (means @ means[own])
+        rough[own] = np.inf
+        close = np.flatnonzero(rough <= rough.min() + 1e-12 * (abs(rough.min()) + squares[own]))
+        exact = ((means[close] - means[own]) ** 2).sum(axis=1) + (variances[close] + variances[own])
+        return close[exact.argmin()], exact.min()
+
+    chain, merges = [], []
+    while len(merges) < len(ids) - 1:
+        chain = chain or [0]
+        other, height = nearest(chain[-1])
+        if chain[-2:-1] != [other]:
+            chain.append(other)
+            continue
+        left, right = sorted(chain[-2:])
+        chain = [each for each in chain if each not in (left, right)]
+        total, gap = sizes[left] + sizes[right], means[right] - means[left]
+        share = sizes[right] / total
+        variances[left] += share * (variances[right] - variances[left] + (1 - share) * (gap @ gap))
+        means[left] += share * gap
+        sizes[left], squares[left], squares[right] = total, means[left] @ means[left] + variances[left], np.inf
         merges.append({"left_id": ids[left], "right_id": ids[right], "height": height, "member_count": total})
-        linkage[left] = linkage[:, left] = (sizes[left] * linkage[left] + sizes[right] * linkage[right]) / total
-        linkage[right] = linkage[:, right] = np.inf
-        sizes[left], sizes[right] = total, 0
-        stale = (sizes > 0) & (np.isin(nearest, (left, right)) | (everyone == left))
-        nearest[stale] = linkage[stale].argmin(axis=1)
     yield pa.RecordBatch.from_pylist(merges)

@@ -47,7 +47,8 @@ class NeighbourSearch:
     def run(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
         """(`id`, `neighbour`, `place`, `squared_distance`, `dot`, `cosine`); a zero vector has no cosine."""
         # Of many equal vectors only those with the smallest ids can be anybody's neighbours.
-        corpus = checkpoint(top_per_group(corpus, ["vector"], ["id"], self.count + 1).select("id", "vector"))
+        hashed = corpus.withColumn("hash", F.xxhash64("vector"))
+        corpus = checkpoint(top_per_group(hashed, ["hash", "vector"], ["id"], self.count + 1).select("id", "vector"))
         id_type, neighbour_type = (table.schema["id"].dataType.simpleString() for table in (queries, corpus))
         measures = "place int, squared_distance double, dot double, cosine double"
         schema = f"id {id_type}, neighbour {neighbour_type}, {measures}"
@@ -60,23 +61,23 @@ class NeighbourSearch:
             found = self._search_by_cells(materialize(queries), corpus, rows, schema)
         return found if self.min_dot is None else found.where(F.col("dot") >= self.min_dot)
 
-    def in_block(self, queries: pa.Table, corpus: pa.Table) -> Iterator[pa.RecordBatch]:
+    def _search_block(self, queries: pa.Table, corpus: pa.Table) -> Iterator[pa.RecordBatch]:
         """Inside a task: the search within one block of the corpus, which is sorted by id."""
         if not len(corpus):
             return
         probes, targets = to_matrix(queries["vector"]), to_matrix(corpus["vector"])
-        own = pc.index_in(queries["id"], corpus["id"].combine_chunks()) if self.exclude_self else None
-        own = np.full(len(probes), -1) if own is None else to_numbers(own.fill_null(-1))
-        for band in slices(len(probes), max(16, _PAIRS_PER_PRODUCT // len(targets))):
-            rows, columns = self._shortlist(probes[band], targets, own[band])
-            left, right = probes[band][rows], targets[columns]
+        own = np.full(len(probes), -1)
+        if self.exclude_self:
+            own = to_numbers(pc.index_in(queries["id"], corpus["id"].combine_chunks()).fill_null(-1))
+        for rows, columns in self._shortlists(probes, targets, own):
+            left, right = probes[rows], targets[columns]
             distances, dots = ((left - right) ** 2).sum(axis=1), (left * right).sum(axis=1)
             lengths = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
             order = np.lexsort((columns, np.round(distances if self.min_dot is None else -dots, self.decimals), rows))
             places = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
             best = order[places <= self.count]
             found = {
-                "id": queries["id"].take(band.start + rows[best]),
+                "id": queries["id"].take(rows[best]),
                 "neighbour": corpus["id"].take(columns[best]),
                 "place": pa.array(places[places <= self.count], pa.int32()),
                 "squared_distance": distances[best],
@@ -85,21 +86,30 @@ class NeighbourSearch:
             }
             yield from pa.table(found).to_batches()
 
-    def _shortlist(self, probes: np.ndarray, targets: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The (probe, target) positions that the fast but less exact matrix product cannot rule out."""
-        distances = squared_distances(probes, targets)
-        distances[np.flatnonzero(own >= 0), own[own >= 0]] = np.inf
-        last = min(self.count, len(targets)) - 1
-        limit = np.partition(distances, last, axis=1)[:, last]
-        limit += 4 * 10.0**-self.decimals + 1e-12 * (limit + (probes**2).sum(axis=1))
-        return np.nonzero(distances < limit[:, None])
+    def _shortlists(
+        self, probes: np.ndarray, targets: np.ndarray, own: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Band by band, the (probe, target) positions that a fast but less exact matrix product cannot rule out."""
+        half_norms = np.einsum("ij,ij->i", targets, targets) / 2
+        groups = min(len(targets), 64 * self.count + 1)
+        for band in slices(len(probes), max(64, _PAIRS_PER_PRODUCT // len(targets))):
+            closeness = probes[band] @ targets.T
+            closeness -= half_norms
+            has_own = np.flatnonzero(own[band] >= 0)
+            closeness[has_own, own[band][has_own]] = -np.inf
+            # If `count` groups of targets each hold one this close, nothing less close is needed.
+            grouped = closeness[:, : len(targets) // groups * groups].reshape(len(closeness), -1, groups)
+            limit = np.sort(grouped.max(axis=1))[:, -min(self.count, groups)]
+            limit -= 2 * 10.0**-self.decimals + 1e-12 * (np.abs(limit) + (probes[band] ** 2).sum(axis=1))
+            rows, columns = np.divmod(np.flatnonzero(closeness > limit[:, None]), len(targets))
+            yield band.start + rows, columns
 
     def _search_everywhere(self, queries: DataFrame, corpus: DataFrame, schema: str) -> DataFrame:
         sent = queries.sparkSession.sparkContext.broadcast(corpus.toArrow().sort_by("id").combine_chunks())
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from self.in_block(pa.table(batch), sent.value)
+                yield from self._search_block(pa.table(batch), sent.value)
 
         return spread(queries, "id").mapInArrow(search, schema)
 
@@ -154,7 +164,7 @@ class NeighbourSearch:
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def search(lane: pa.Table, block: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(self.in_block(lane, block.sort_by("id")), arrow_schema)
+            return pa.Table.from_batches(self._search_block(lane, block.sort_by("id")), arrow_schema)
 
         return dealt(visits, "lane", "block").cogroup(dealt(corpus, "block", "lane")).applyInArrow(search, schema)
 

@@ -100,7 +100,7 @@ def complaint_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the k-means distortion for 3 to 49 clusters; all 141 runs share their passes over the rows."""
     counts = range(3, 50)
-    fitted = fit_kmeans(_reduced(spark, data_dir, CLUSTER_DIMENSIONS), "coordinates", counts)
+    fitted = fit_kmeans(_reduced(spark, data_dir, CLUSTER_DIMENSIONS), "coordinates", counts, tolerance=5e-4)
     distortions = [each.distortion for each in fitted]
     curve = summary_table(spark, zip(counts, distortions, strict=True), "k int, distortion double")
     _workspace(spark, data_dir).publish("elbow", lambda path: write_keyed_lines(curve, "k", "distortion", path))

@@ -7,6 +7,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark import SparkFiles
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 URL_SETTING = "spark.emberlab.jdbc.url"
@@ -35,17 +36,23 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{SparkFiles.getRootDirectory()}/derby.log")
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
-    def load(self, rows: DataFrame, table: str, batch_size: int = 50) -> None:
+    def load(self, rows: DataFrame, table: str, batch_size: int = 50, attempts: int = 3) -> None:
         """Create `table` and insert the rows in batches, unless it already exists.
 
-        Each task commits once, but a run can stop between tasks and a task can be repeated after its
-        commit. The row count shows both, and the table is then left for its owner to look at.
+        Each task commits once, but one whose executor is lost just then is run again. The row count shows
+        that, and a table made by this call is then filled anew. One found incomplete is left to its owner.
         """
-        writer = rows.write.options(batchsize=batch_size, numPartitions=self.connections)
-        writer.jdbc(self.url, table, mode="ignore", properties=self.properties)
-        counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
-        stored = self.spark.read.jdbc(self.url, counted, properties=self.properties).first()[0]
-        if stored != (expected := rows.count()):
+        writer, expected = rows.write.options(batchsize=batch_size, numPartitions=self.connections), rows.count()
+        for attempt in range(attempts):
+            try:
+                writer.jdbc(self.url, table, "overwrite" if attempt else "errorifexists", self.properties)
+            except AnalysisException as error:
+                if "already exists" not in str(error):
+                    raise
+                break
+            if self._row_count(table) == expected:
+                return
+        if (stored := self._row_count(table)) != expected:
             raise RuntimeError(f"table {table} holds {stored} rows where {expected} were to be loaded")
 
     def select_equal(self, table: str, column: str, text: str, split_by: str) -> DataFrame:
@@ -60,3 +67,7 @@ class Database:
         remainder = f"ABS(MOD({dialect.quoteIdentifier(split_by)}, {self.connections}))"
         shares = [f"{matches} AND {remainder} = {share}" for share in range(self.connections)]
         return self.spark.read.jdbc(self.url, table, predicates=shares, properties=self.properties)
+
+    def _row_count(self, table: str) -> int:
+        counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
+        return self.spark.read.jdbc(self.url, counted, properties=self.properties).first()[0]

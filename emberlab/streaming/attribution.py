@@ -25,6 +25,8 @@ class ClickAttribution(HoldingConsumer):
     written when the stream has passed the last moment at which a click for it can arrive, and only the
     batches since then are read. Spark's stream-stream join would instead keep all events of a list in one
     task, pair every click with every impression, and never emit the last day of a finished log.
+
+    The files must follow the order of receipt to within an hour; the watermark drops rows further out of order.
     """
 
     def prepare(self, events: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from emberlab.streaming.feed import hour_of, micros
 _MAX_RANKERS = 100_000
 # That aggregate takes no structs, so an item is one letter for the kind of event followed by the ranker.
 _CLICK, _SHOWN = "c", "s"
+# How far the clock may step back between two batches, as when the job restarts on another machine.
+_CLOCK_SKEW = "10 minutes"
 
 
 def tally_lists(events: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def tally_lists(events: DataFrame) -> DataFrame:
         F.concat(F.when(is_click(), _CLICK).otherwise(_SHOWN), "ranker").alias("item"),
     )
     tally = F.expr(f"approx_top_k(item, {_MAX_RANKERS}, {_MAX_RANKERS})")
-    lists = keyed.withWatermark("batch_time", "0 seconds").groupBy("search_uuid", "batch_time", "hour")
+    lists = keyed.withWatermark("batch_time", _CLOCK_SKEW).groupBy("search_uuid", "batch_time", "hour")
     return lists.agg(tally.alias("tally"), F.count("*").alias("events")).drop("batch_time")
 
 
