@@ -17,7 +17,7 @@ from emberlab.functions.expressions import ColumnLike, column
 from emberlab.functions.text import token_counts
 from emberlab.functions.vectors import collect_sparse, sparse_unit_length
 from emberlab.operators.ordering import number_and_count
-from emberlab.operators.partitioning import broadcast_if_small, spread
+from emberlab.operators.partitioning import broadcast_if_small
 from emberlab.storage import Workspace
 
 
@@ -76,7 +76,7 @@ class Vocabulary:
 
     def vectors(self, counts: DataFrame, key: Sequence[str]) -> DataFrame:
         """One sparse unit `vector` of logarithmic tf times idf for each text with a known token."""
-        texts = spread(self.weigh(counts, key, unit_length=False), *key).groupBy(*key)
+        texts = self.weigh(counts, key, unit_length=False).groupBy(*key)
         raw = texts.agg(collect_sparse("token_index", "weight").alias("vector"))
         return raw.withColumn("vector", sparse_unit_length("vector"))
 

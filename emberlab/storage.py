@@ -66,7 +66,7 @@ class Workspace:
         ship_package(spark)
         self.spark = spark
         self.root = root.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @classmethod
