@@ -27,6 +27,9 @@ _BINNING_SAMPLE = 10_000
 _NO_SPLIT = 255
 # Trees finished in the same pass correct the same residuals; their learning rates add up to this at most.
 _JOINT_STEP = 0.3
+# However small the learning rate, the residuals are renewed at least this often in the course of a fit.
+_LEAST_STEPS = 16
+# Finished trees are evaluated anew in each pass until they are added to the stored margins.
 _PASSES_BETWEEN_REWRITES = 24
 
 
@@ -189,7 +192,7 @@ class _Ensemble:
     def plant(self) -> bool:
         """Start as many trees as may begin in this pass; false once the ensemble is complete."""
         settings, started = self.settings, len(self.finished) + len(self.growing)
-        side_by_side = max(1, min(round(_JOINT_STEP / settings.learning_rate), settings.trees // 16))
+        side_by_side = max(1, min(round(_JOINT_STEP / settings.learning_rate), settings.trees // _LEAST_STEPS))
         wanted = side_by_side if settings.overlap else int(not self.growing)
         for number in range(started, min(started + wanted, settings.trees)):
             ranks = np.random.default_rng([self.seed, number]).permutation(len(self.columns))

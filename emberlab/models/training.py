@@ -30,8 +30,10 @@ Block = dict[str, Any]
 Statistics = list[Any]
 
 _BLOCKS = StructType().add("number", "integer").add("content", "binary")
-_FAN_IN = 16
+# A model up to this size travels with the task instead of as a broadcast.
 _INLINE_BYTES = 2**19
+# Partial sums are added in a tree with this many branches, until they are few and small enough to collect.
+_FAN_IN = 16
 _COLLECTED_BYTES = 512 * 2**20
 
 

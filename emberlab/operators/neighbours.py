@@ -2,7 +2,8 @@
 
 Tasks compare bounded blocks by matrix products and emit only each query's best few, never all pairs. A
 corpus too large to broadcast is cut into k-means cells: a query first searches its own cell, and then only
-those cells that the triangle inequality cannot rule out.
+those cells that the triangle inequality cannot rule out. Vectors without any cluster structure defeat that, and
+the arithmetic then grows with the product of both tables.
 """
 
 from __future__ import annotations

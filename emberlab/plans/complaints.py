@@ -130,17 +130,15 @@ def _workspace(spark: SparkSession, data_dir: str) -> Workspace:
 
 
 def _categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _workspace(spark, data_dir).table(
-        "categories", lambda: spread_files(
-            read_table(spark, data_dir, "complaints").select(*_KEY, *COMPLAINT_CATEGORIES)
-        )
-    )
+    def select() -> DataFrame:
+        return spread_files(read_table(spark, data_dir, "complaints").select(*_KEY, *COMPLAINT_CATEGORIES))
+
+    return _workspace(spark, data_dir).table("categories", select)
 
 
 def _hashed(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _categories(spark, data_dir).select(
-        *_KEY, hashed_buckets(COMPLAINT_CATEGORIES, HASH_BUCKETS).alias("buckets")
-    )
+    buckets = hashed_buckets(COMPLAINT_CATEGORIES, HASH_BUCKETS)
+    rows = _categories(spark, data_dir).select(*_KEY, buckets.alias("buckets"))
     return rows.withColumn("vector", indicator_vector("buckets"))
 
 
