@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,9 @@ from emberlab.session import parallelism
 _BROADCAST_SETTING = "spark.emberlab.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 2**20
 _BYTES_PER_ROW = 96
+# A hot key is never cut into pieces smaller than this; so many rows of a piece are looked at to find it.
+_LEAST_PIECE_ROWS = 128
+_PROBED_PIECE_ROWS = 64
 
 
 def spread(rows: DataFrame, *keys: ColumnLike) -> DataFrame:
@@ -44,6 +51,32 @@ def broadcast_if_small(rows: DataFrame, variable_bytes: Column | int = 0) -> Dat
     return F.broadcast(rows) if fits_broadcast(rows, size) else rows.hint("merge")
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[ColumnLike], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals the hot keys of `rows` out to many tasks, whatever the session's settings.
+
+    A key with more rows than one task's fair share is cut into pieces by the hash of `spread_by`, and its rows
+    in `table` are repeated for each piece. There are fewer such keys than tasks. A sample finds them; it decides
+    where rows go, never which rows come out. `rows` is read three times, so it should be stored.
+    """
+    spark, key = rows.sparkSession, F.xxhash64(*on)
+    piece_rows = max(rows.count() / parallelism(spark), _LEAST_PIECE_ROWS)
+    probed = rows.select(key.alias("_key")).sample(_PROBED_PIECE_ROWS / piece_rows, seed=0)
+    hot = dict(probed.groupBy("_key").count().where(F.col("count") > _PROBED_PIECE_ROWS).collect())
+    if not hot:
+        return rows.join(table, list(on), how)
+    counts = [math.ceil(count / _PROBED_PIECE_ROWS) for count in hot.values()]
+    hot_keys = F.broadcast(spark.createDataFrame(pa.table({"_key": list(hot), "_pieces": counts})))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot_keys, key == F.col("_key"), "left").withColumn("_salt", salt).drop("_key", "_pieces")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), pieces))
+    return dealt.join(salted(table, F.explode(F.sequence(F.lit(0), pieces - 1))), [*on, "_salt"], how).drop("_salt")
+
+
 def split_range(rows: DataFrame, length: Column, piece: int = 4096) -> DataFrame:
     """Cut each row's range from 0 to `length` into pieces [`start`, `stop`) that go to different tasks."""
     starts = F.when(length > 0, F.sequence(F.lit(0), length - 1, F.lit(piece)))
