@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from emberlab.functions.expressions import ColumnLike, column
 from emberlab.functions.text import token_counts
 from emberlab.functions.vectors import collect_sparse, sparse_unit_length
 from emberlab.operators.ordering import number_and_count
-from emberlab.operators.partitioning import broadcast_if_small
+from emberlab.operators.partitioning import join_lookup
 from emberlab.storage import Workspace
 
 
@@ -26,6 +25,11 @@ def count_tokens(rows: DataFrame, keep: Sequence[ColumnLike], tokens: ColumnLike
     return rows.select(*keep, F.inline(token_counts(tokens)))
 
 
+def join_by_token(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of a stored `table` of tokens of any size; a frequent token is shared among tasks."""
+    return join_lookup(rows, table, ["token"], 2 * F.octet_length("token"), how)
+
+
 def document_frequencies(counts: DataFrame, min_df: int = 1) -> DataFrame:
     """(`token`, `df`) for the tokens that at least `min_df` documents hold, from one row per holding."""
     return counts.groupBy("token").agg(F.count("*").alias("df")).where(F.col("df") >= min_df)
@@ -65,7 +69,7 @@ class Vocabulary:
         self, counts: DataFrame, key: Sequence[str], idf: bool = True, log_tf: bool = True, unit_length: bool = True
     ) -> DataFrame:
         """Add `token_index` and `weight` to the token counts of any texts; unknown tokens drop out."""
-        cells = counts.join(self._lookup, "token")
+        cells = join_by_token(counts, self.terms)
         weight = logarithmic_tf("tf") if log_tf else F.col("tf").cast("double")
         cells = cells.select(*counts.columns, "token_index", (weight * F.col("idf") if idf else weight).alias("weight"))
         if not unit_length:
@@ -79,7 +83,3 @@ class Vocabulary:
         texts = self.weigh(counts, key, unit_length=False).groupBy(*key)
         raw = texts.agg(collect_sparse("token_index", "weight").alias("vector"))
         return raw.withColumn("vector", sparse_unit_length("vector"))
-
-    @cached_property
-    def _lookup(self) -> DataFrame:
-        return broadcast_if_small(self.terms, F.octet_length("token"))

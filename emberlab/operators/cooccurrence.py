@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlab.models.tfidf import join_by_token
 from emberlab.operators.graph import both_directions
 from emberlab.operators.ordering import number_and_count
 from emberlab.operators.partitioning import broadcast_if_small, spread
@@ -25,17 +26,18 @@ def positive_pmi(sentences: DataFrame, document: str, words: DataFrame, window:
     `other_token`, `other_index`, `pair_count` and `pmi`.
     """
     size, total = words.agg(F.count("*"), F.sum("occurrences")).first()
-    words = broadcast_if_small(words, F.octet_length("token"))
     positions = spread(sentences, document, "sentence_no").select(
         document, "sentence_no", F.posexplode("tokens").alias("position", "token")
     )
-    kept = positions.join(words.select("token", F.col("token_index").alias("src")), "token")
+    kept = join_by_token(positions, words.select("token", F.col("token_index").alias("src")))
     in_sentence = Window.partitionBy(document, "sentence_no").orderBy("position")
     following = F.array(*(F.lead("src", distance).over(in_sentence) for distance in range(1, window + 1)))
     forward = kept.select("src", following.alias("following")).select("src", F.explode("following").alias("dst"))
     pairs = both_directions(forward.where(F.col("dst").isNotNull()))
     counts = pairs.groupBy("src", "dst").count().toDF("token_index", "other_index", "pair_count")
     weights = words.select("token_index", "token", F.log(F.col("occurrences") + smoothing).alias("weight"))
+    # A word is in at most one pair per other word, so these joins have no hot key.
+    weights = broadcast_if_small(weights, F.octet_length("token"))
     chance = F.log(F.col("pair_count") + smoothing) + F.log(F.lit((total or 0) + smoothing * size))
     return (
         counts.join(weights, "token_index")

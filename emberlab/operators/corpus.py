@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from emberlab.functions.expressions import once
 from emberlab.functions.text import is_blank, tokenize, trim_white_space
 from emberlab.functions.web import http_body
+from emberlab.models.tfidf import join_by_token
 from emberlab.operators.documents import extract_documents
-from emberlab.operators.partitioning import broadcast_if_small, spread_files
+from emberlab.operators.partitioning import spread_files
 
 MAX_PAYLOAD_BYTES = 5_000_000
 MIN_HTML_LENGTH = 101
@@ -43,8 +44,7 @@ def weigh_by_dictionary(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
     The stored `dictionary` has the `df` of frequent tokens; all others count as being in `MIN_DF` documents.
     """
     idf = F.log(F.lit(ASSUMED_DOCUMENTS)) - F.log(F.coalesce("df", F.lit(MIN_DF)))
-    looked_up = counts.join(broadcast_if_small(dictionary, F.octet_length("token")), "token", "left")
-    return looked_up.select(*counts.columns, (F.col("tf") * idf).alias("weight"))
+    return join_by_token(counts, dictionary, "left").select(*counts.columns, (F.col("tf") * idf).alias("weight"))
 
 
 def list_weights(weighted: DataFrame, document: Sequence[str]) -> DataFrame:

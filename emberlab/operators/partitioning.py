@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -15,9 +16,10 @@ from emberlab.session import parallelism
 _BROADCAST_SETTING = "spark.emberlab.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 2**20
 _BYTES_PER_ROW = 96
-# A hot key is never cut into pieces smaller than this; so many rows of a piece are looked at to find it.
-_LEAST_PIECE_ROWS = 128
-_PROBED_PIECE_ROWS = 64
+# A task's fair share counts as at least so many rows; so many rows of each share are looked at to find hot keys.
+_LEAST_SHARE = 128
+_PROBES_PER_SHARE = 64
+_PIECES_PER_SHARE = 3
 
 
 def spread(rows: DataFrame, *keys: ColumnLike) -> DataFrame:
@@ -42,39 +44,69 @@ def fits_broadcast(rows: DataFrame, size_in_bytes: int) -> bool:
     return size_in_bytes <= int(rows.sparkSession.conf.get(_BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def broadcast_if_small(rows: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
-    """Measure already stored `rows` and mark them for a broadcast join if they fit, else for a shuffle.
+def is_small(rows: DataFrame, variable_bytes: Column | int = 0) -> bool:
+    """Measure whether already stored `rows` fit a broadcast.
 
     `variable_bytes` is what a row holds in texts and arrays, beyond a few numbers.
     """
-    size = rows.agg(F.sum(F.lit(variable_bytes) + _BYTES_PER_ROW)).first()[0] or 0
-    return F.broadcast(rows) if fits_broadcast(rows, size) else rows.hint("merge")
+    return fits_broadcast(rows, rows.agg(F.sum(F.lit(variable_bytes) + _BYTES_PER_ROW)).first()[0] or 0)
+
+
+def broadcast_if_small(rows: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
+    """Mark stored `rows` for a broadcast join if they fit, else for a shuffle. For hot keys use `join_lookup`."""
+    return F.broadcast(rows) if is_small(rows, variable_bytes) else rows.hint("merge")
+
+
+def join_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], variable_bytes: Column | int = 0, how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, whose keys may be hot, with a stored `table`: by broadcast if it fits, else by `salted_join`."""
+    if is_small(table, variable_bytes):
+        return rows.join(F.broadcast(table), list(on), how)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    return salted_join(rows, table.hint("merge"), on, hashable, how)
 
 
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[ColumnLike], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that deals the hot keys of `rows` out to many tasks, whatever the session's settings.
+    """An inner or left join that deals the hot keys of `rows` out to many tasks, whatever the session's settings."""
+    return SaltedRows(rows, on, spread_by).join(table, how)
+
+
+class SaltedRows:
+    """Rows whose hot keys are known, ready for any number of joins `on` those keys.
 
     A key with more rows than one task's fair share is cut into pieces by the hash of `spread_by`, and its rows
-    in `table` are repeated for each piece. There are fewer such keys than tasks. A sample finds them; it decides
-    where rows go, never which rows come out. `rows` is read three times, so it should be stored.
+    in the other table are repeated for each piece. There are fewer such keys than tasks. A sample of a few dozen
+    hashes per task finds them; it decides where rows go, never which rows come out. That takes two scans, so
+    `rows` should be stored.
     """
-    spark, key = rows.sparkSession, F.xxhash64(*on)
-    piece_rows = max(rows.count() / parallelism(spark), _LEAST_PIECE_ROWS)
-    probed = rows.select(key.alias("_key")).sample(_PROBED_PIECE_ROWS / piece_rows, seed=0)
-    hot = dict(probed.groupBy("_key").count().where(F.col("count") > _PROBED_PIECE_ROWS).collect())
-    if not hot:
-        return rows.join(table, list(on), how)
-    counts = [math.ceil(count / _PROBED_PIECE_ROWS) for count in hot.values()]
-    hot_keys = F.broadcast(spark.createDataFrame(pa.table({"_key": list(hot), "_pieces": counts})))
-    pieces = F.coalesce("_pieces", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot_keys, key == F.col("_key"), "left").withColumn("_salt", salt).drop("_key", "_pieces")
+    def __init__(self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[ColumnLike]):
+        self._rows, self._on, self._spread_by = rows, list(on), spread_by
+        share = max(rows.count() / parallelism(rows.sparkSession), _LEAST_SHARE)
+        probed = rows.select(F.xxhash64(*on).alias("key")).sample(_PROBES_PER_SHARE / share, seed=0)
+        probes = Counter(probed.toArrow()["key"].to_pylist())
+        hot = [(key, count) for key, count in probes.items() if count > _PROBES_PER_SHARE]
+        # Pieces reach their tasks by a hash, so several per fair share are needed for an even load.
+        self._pieces = {key: _PIECES_PER_SHARE * math.ceil(count / _PROBES_PER_SHARE) for key, count in hot}
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        if not self._pieces:
+            return self._rows.join(table, self._on, how)
+        listed = pa.table({"_key": list(self._pieces), "_pieces": list(self._pieces.values())})
+        hot_keys, pieces = F.broadcast(table.sparkSession.createDataFrame(listed)), F.coalesce("_pieces", F.lit(1))
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), pieces))
-    return dealt.join(salted(table, F.explode(F.sequence(F.lit(0), pieces - 1))), [*on, "_salt"], how).drop("_salt")
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.join(hot_keys, F.xxhash64(*self._on) == F.col("_key"), "left")
+            return marked.withColumn("_salt", salt).drop("_key", "_pieces")
+
+        # Equal keys hash alike only if they have the same type.
+        alike = table.withColumns({name: F.col(name).cast(kind) for name, kind in self._rows.select(self._on).dtypes})
+        dealt = salted(self._rows, F.pmod(F.xxhash64(*self._spread_by), pieces))
+        repeated = salted(alike, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return dealt.join(repeated, [*self._on, "_salt"], how).drop("_salt")
 
 
 def split_range(rows: DataFrame, length: Column, piece: int = 4096) -> DataFrame:
@@ -82,9 +114,3 @@ def split_range(rows: DataFrame, length: Column, piece: int = 4096) -> DataFrame
     starts = F.when(length > 0, F.sequence(F.lit(0), length - 1, F.lit(piece)))
     pieces = rows.withColumn("start", F.explode(starts))
     return spread(pieces.withColumn("stop", F.least(F.col("start") + piece, length)), *pieces.columns)
-
-
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row as often as `times` says; the copies of a much repeated row are made by many tasks."""
-    pieces = split_range(rows, times)
-    return pieces.withColumn("copy", F.explode(F.sequence("start", F.col("stop") - 1))).select(*rows.columns)

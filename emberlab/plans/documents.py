@@ -10,7 +10,7 @@ from emberlab.functions.text import STOP_WORDS, token_counts, tokenize
 from emberlab.models.language import LanguageDetector
 from emberlab.models.tfidf import Vocabulary, count_tokens, document_frequencies
 from emberlab.operators.corpus import MIN_DF, list_weights, weigh_by_dictionary
-from emberlab.operators.partitioning import spread, spread_files
+from emberlab.operators.partitioning import spread_files
 from emberlab.operators.search import matches_above
 from emberlab.plans import job
 from emberlab.sources.files import read_dictionary, write_keyed_lines
@@ -24,10 +24,10 @@ def corpus_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.for_inputs(spark, data_dir, "documents")
 
     def count(path: str) -> None:
-        documents = read_table(spark, data_dir, "documents")
-        holdings = spread_files(documents).select(F.explode(F.array_distinct(tokenize("text"))).alias("token"))
+        counted = _counted_documents(spark, data_dir)
+        holdings = counted.select(F.explode("counts.token").alias("token"))
         write_keyed_lines(document_frequencies(holdings, MIN_DF), "token", "df", path)
-        workspace.report_figures("documents_read", documents=documents.count())
+        workspace.report_figures("documents_read", documents=counted.count())
 
     return read_dictionary(spark, workspace.publish("dictionary", count))
 
@@ -35,17 +35,15 @@ def corpus_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def corpus_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight every token of every document by tf-idf, and also keep the weights as one line per document."""
-    documents, dictionary = read_table(spark, data_dir, "documents"), corpus_document_frequency(spark, data_dir)
-
-    def weigh(rows: DataFrame) -> DataFrame:
-        """A document without tokens keeps one empty row, so that it gets its line too."""
-        return weigh_by_dictionary(rows.select("doc_id", F.inline_outer(token_counts(tokenize("text")))), dictionary)
+    # A document without tokens keeps one empty row, so that it gets its line too.
+    counts = _counted_documents(spark, data_dir).select("doc_id", F.inline_outer("counts"))
+    weighted = weigh_by_dictionary(counts, corpus_document_frequency(spark, data_dir))
 
     def write_lines(path: str) -> None:
-        write_keyed_lines(list_weights(weigh(spread(documents, "doc_id")), ["doc_id"]), "doc_id", "weights", path)
+        write_keyed_lines(list_weights(weighted, ["doc_id"]), "doc_id", "weights", path)
 
     Workspace.for_inputs(spark, data_dir, "documents").publish("tfidf_lines", write_lines)
-    return weigh(spread_files(documents)).where(F.col("token").isNotNull())
+    return weighted.where(F.col("token").isNotNull())
 
 
 @job
@@ -67,3 +65,13 @@ def simple_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = count_tokens(read_table(spark, data_dir, "benchmark"), ["item_id"], tokenize("text", STOP_WORDS))
     queries, vectors = vocabulary.vectors(asked, ["item_id"]), vocabulary.vectors(counts, ["doc_id"])
     return matches_above(queries, vectors, "item_id", "doc_id", min_score=0.2)
+
+
+def _counted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored `counts` of each document's tokens, from which the dictionary and all weights are derived."""
+
+    def tokenise() -> DataFrame:
+        documents = spread_files(read_table(spark, data_dir, "documents"))
+        return documents.select("doc_id", token_counts(tokenize("text")).alias("counts"))
+
+    return Workspace.for_inputs(spark, data_dir, "documents").table("token_counts", tokenise)
