@@ -1,3 +1,3 @@
 """Data-science jobs on Apache Spark: crawling, text search, graphs, models and experiments."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import threading
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
@@ -21,11 +22,18 @@ _SETTINGS = {
     # Split a hot join key even where the operator after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Short tasks reach their Python worker sooner over a Unix socket, whose path must be short.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": "/tmp"}
+
+# Every stream starts with these, unless its session says otherwise; they keep its state off the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _shipping = threading.Lock()
@@ -33,7 +41,8 @@ _shipping = threading.Lock()
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs run best under; `settings` adds to or overrides them."""
-    builder = SparkSession.builder.appName("emberlab").config(map={**_SETTINGS, **(settings or {})})
+    local = _LOCAL_SETTINGS if os.name == "posix" and (master or "").startswith("local") else {}
+    builder = SparkSession.builder.appName("emberlab").config(map={**_SETTINGS, **local, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     ship_package(spark)
     return spark

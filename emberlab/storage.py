@@ -1,7 +1,8 @@
 """Durable intermediate results in the cluster's shared folder.
 
-Nothing here deletes or overwrites. A result is written under a temporary name and renamed when it is
-complete, so whatever exists under its final name is whole and a stopped job resumes behind it.
+A named result is never deleted or overwritten. It is written under a temporary name, committed by a marker that
+names that attempt, and only then moved to its final name. Of several applications that race, all follow the one
+marker, and a move that stopped halfway, as it can on an object store, is finished by whoever asks for it next.
 """
 
 from __future__ import annotations
@@ -15,6 +16,11 @@ import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import Any
 
 import numpy as np
@@ -27,6 +33,7 @@ log = logging.getLogger(__name__)
 
 _choosing_folder = threading.Lock()
 _publishing: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,18 +54,52 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: readers prune columns and the planner learns the true size.
-
-    The table is read back through `spark`, by default the session of `rows`.
-    """
-    spark = spark or rows.sparkSession
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: readers prune columns and the planner learns the true size."""
+    spark = rows.sparkSession
     shared_folder(spark)
     path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
     rows.write.parquet(path)
+    _scratch_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the `with` block, remove the tables that this thread has made in it with `materialize`."""
+    made: list[str] = []
+    outer = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(outer)
+        for table in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize(build())`, without leaving behind the tables that `build` made on the way."""
+    with scratch(spark):
+        result = materialize(build())
+        kept = _scratch_tables.get().pop()
+    _scratch_tables.get([]).append(kept)
+    return result
+
+
+@cache
+def _edition() -> str:
+    """The version and a digest of the library's code, which holds the settings of every stored stage."""
+
+    def sources(folder: Traversable) -> Iterator[bytes]:
+        for entry in sorted(folder.iterdir(), key=lambda entry: entry.name):
+            if entry.is_dir():
+                yield from sources(entry)
+            elif entry.name.endswith(".py"):
+                yield entry.read_bytes()
+
+    return f"{__version__}-{hashlib.sha256(b''.join(sources(resources.files(__package__)))).hexdigest()[:12]}"
+
+
 class Workspace:
     """A folder of named results, each computed only if it is not there yet."""
 
@@ -71,12 +112,12 @@ class Workspace:
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, data_dir: str, *tables: str) -> Workspace:
-        """The workspace for results derived from `tables`. It changes whenever one of their files does."""
+        """The workspace for results derived from `tables`. It changes with their files and with this library."""
         data = cls(spark, data_dir)
         forms = (form for table in tables for form in (f"{table}.parquet", table) if data.has(form))
         stamps = sorted(stamp for form in forms for stamp in data._stamps(data._at(form)))
         digest = hashlib.sha256("\n".join(stamps).encode()).hexdigest()[:16]
-        return cls(spark, f"{shared_folder(spark)}/emberlab-{__version__}/{'+'.join(sorted(tables))}-{digest}")
+        return cls(spark, f"{shared_folder(spark)}/emberlab-{_edition()}/{'+'.join(sorted(tables))}-{digest}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -87,6 +128,9 @@ class Workspace:
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._files.globStatus(self._at(pattern)))
+
     def names(self) -> list[str]:
         """The complete results directly in this folder, in name order."""
         if not self.has("."):
@@ -101,13 +145,15 @@ class Workspace:
 
     def publish(self, name: str, write: Callable[[str], object]) -> str:
         """Have `write` fill a new folder unless `name` exists, and return the path of the finished result."""
+        marker = f"_attempts/winners/{name}.json"
         with _publishing[self.path(name)]:
-            if not self.has(name):
+            if not self.has(name) and not self.has(marker):
                 attempt = f"_attempts/{uuid.uuid4().hex}"
                 write(self.path(attempt))
                 self._files.mkdirs(self._at(attempt))
-                if not self.has(name):
-                    self.move(attempt, name)
+                self._nominate(attempt, marker)
+            if self.has(marker):
+                self._move_what_is_left(self.read_json(marker.removesuffix(".json")), name)
         return self.path(name)
 
     def bundle(self, name: str, fill: Callable[[Workspace], object]) -> Workspace:
@@ -156,6 +202,25 @@ class Workspace:
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))
 
+    def _nominate(self, attempt: str, marker: str) -> None:
+        """Put a whole marker in place unless there is one. A shared file system refuses to rename over a file."""
+        self.write_json(attempt, attempt)
+        self._files.mkdirs(self._at(marker).getParent())
+        if not self.has(marker):
+            self._files.rename(self._at(f"{attempt}.json"), self._at(marker))
+        if not self.has(marker):
+            raise OSError(f"cannot create {self.path(marker)}")
+
+    def _move_what_is_left(self, source: str, target: str) -> None:
+        self._files.mkdirs(self._at(target).getParent())
+        if not self.has(target):
+            self._files.rename(self._at(source), self._at(target))
+        elif self._files.isDirectory(self._at(source)):
+            for name in [status.getPath().getName() for status in self._files.listStatus(self._at(source))]:
+                self._move_what_is_left(f"{source}/{name}", f"{target}/{name}")
+        if not self.has(target):
+            raise OSError(f"cannot rename {self.path(source)} to {self.path(target)}")
+
     def _stamps(self, path) -> Iterator[str]:
         for status in self._files.listStatus(path):
             if status.isDirectory():
