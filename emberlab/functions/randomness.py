@@ -30,9 +30,14 @@ def random_index(count: Column | int, *keys: ColumnLike, purpose: str, seed: int
     return F.pmod(random_key(*keys, purpose=purpose, seed=seed), F.lit(count))
 
 
-def uniform_draws(keys: np.ndarray, step: int) -> np.ndarray:
-    """Inside a task: draw number `step` from [0, 1) of the SplitMix64 sequence that each key starts."""
+def random_bits(keys: np.ndarray, step: int = 0) -> np.ndarray:
+    """Inside a task: number `step` of the SplitMix64 sequence that each key starts. Different keys never collide."""
     bits = keys.astype(np.uint64) + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2**64)
     bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((bits ^ (bits >> np.uint64(31))) >> np.uint64(11)) / 2.0**53
+    return bits ^ (bits >> np.uint64(31))
+
+
+def uniform_draws(keys: np.ndarray, step: int) -> np.ndarray:
+    """Inside a task: `random_bits` as numbers from [0, 1)."""
+    return (random_bits(keys, step) >> np.uint64(11)) / 2.0**53

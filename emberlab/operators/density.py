@@ -133,6 +133,6 @@ def _link_cells(grid: _Grid, core: DataFrame) -> DataFrame:
 
 def _merge_clusters(cells: DataFrame, linked: DataFrame) -> DataFrame:
     links = materialize(linked.select(F.col("cluster_id").alias("src"), F.col("other_cluster_id").alias("dst")))
-    merged = connected_components(links, min_contractions=0).select(F.col("id").alias("cluster_id"), "component")
+    merged = connected_components(links).select(F.col("id").alias("cluster_id"), "component")
     renamed = cells.join(merged, "cluster_id", "left")
     return renamed.withColumn("cluster_id", F.coalesce("component", "cluster_id")).drop("component")

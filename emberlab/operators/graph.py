@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlab.functions.batches import to_numbers
-from emberlab.functions.randomness import random_key
 from emberlab.operators.ordering import number_rows
-from emberlab.storage import Workspace, materialize
+from emberlab.operators.partitioning import SaltedRows, is_small, salted_join, spread
+from emberlab.operators.union_find import unite
+from emberlab.storage import Workspace, materialize, materialize_result
 
 _ITERATIONS_PER_PLAN = 8
 
@@ -65,13 +62,13 @@ def neighbour_counts(edges: DataFrame) -> DataFrame:
 
 def pagerank(edges: DataFrame, iterations: int = 7, reset: float = 0.1) -> DataFrame:
     """(`id`, `pagerank`) from distinct edges stored in both directions; every node starts at 1."""
-    links = edges.select("src", "dst")
-    ranks = neighbour_counts(links).withColumn("pagerank", F.lit(1.0))
+    links = SaltedRows(edges.select("src", "dst"), ["src"], spread_by=["dst"])
+    ranks = neighbour_counts(edges).withColumn("pagerank", F.lit(1.0))
     for iteration in range(1, iterations + 1):
         shares = ranks.select(F.col("id").alias("src"), (F.col("pagerank") / F.col("neighbours")).alias("share"))
         # A node receives as many shares as it has neighbours, which saves a join with the degrees.
         ranks = (
-            links.join(shares, "src")
+            links.join(shares)
             .groupBy(F.col("dst").alias("id"))
             .agg(F.count("*").alias("neighbours"), (reset + (1 - reset) * F.sum("share")).alias("pagerank"))
         )
@@ -80,54 +77,18 @@ def pagerank(edges: DataFrame, iterations: int = 7, reset: float = 0.1) -> DataF
     return ranks.select("id", "pagerank")
 
 
-def connected_components(links: DataFrame, finish_below: int = 1_000_000, min_contractions: int = 1) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """(`id`, `component`, `component_size`) for the ends of (`src`, `dst`) links; a component is named by
     its smallest id.
-
-    Randomised contraction (Bögeholz, Brand and Todor): every node merges into the first of its closed
-    neighbourhood in a random order, which shrinks the graph by a constant factor whatever its diameter or
-    hubs. Once at most `finish_below` links remain, one task resolves them.
     """
-    remaining = links.select("src", "dst")
-    levels: list[DataFrame] = []
-    while len(levels) < min_contractions or remaining.count() > finish_below:
-        levels.append(materialize(_leaders(remaining, seed=len(levels))))
-        merged = _look_up(remaining, levels[-1], "id", "leader", {"one": "src", "other": "dst"})
-        ends = F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst")
-        remaining = materialize(merged.where(F.col("one") != F.col("other")).select(*ends).distinct())
-    roots = remaining.repartition(1).mapInArrow(_resolve_components, "id long, root long")
-    for level in reversed(levels):
-        found = level.join(roots.withColumnRenamed("id", "leader"), "leader", "left")
-        roots = found.select("id", F.coalesce("root", "leader").alias("root"))
-    roots = materialize(roots)
+    roots = materialize_result(links.sparkSession, lambda: unite(spread(links.select("src", "dst"), "src", "dst")))
     names = roots.groupBy("root").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
-    return roots.join(names, "root").drop("root")
+    return salted_join(roots, names, ["root"], ["id"]).drop("root")
 
 
-def _look_up(rows: DataFrame, table: DataFrame, key: str, value: str, wanted: dict[str, str]) -> DataFrame:
+def _look_up(rows: DataFrame, nodes: DataFrame, key: str, value: str, wanted: dict[str, str]) -> DataFrame:
+    small = is_small(nodes, F.octet_length("name"))
     for name, given in wanted.items():
-        rows = rows.join(table.select(F.col(key).alias(given), F.col(value).alias(name)), given)
+        table = nodes.select(F.col(key).alias(given), F.col(value).alias(name))
+        rows = rows.join(F.broadcast(table), given) if small else salted_join(rows, table, [given], rows.columns)
     return rows
-
-
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    def priority(node):
-        return random_key(node, purpose="contraction", seed=seed)
-
-    first = both_directions(links).groupBy("src").agg(F.min_by("dst", priority("dst")).alias("dst"))
-    leader = F.when(priority("dst") < priority("src"), F.col("dst")).otherwise(F.col("src"))
-    return first.select(F.col("src").alias("id"), leader.alias("leader"))
-
-
-def _resolve_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the larger root of every link under the smaller and shorten paths, until no link joins two."""
-    links = [np.array([to_numbers(batch["src"]), to_numbers(batch["dst"])]) for batch in batches]
-    if not links:
-        return
-    ids, ends = np.unique(np.hstack(links), return_inverse=True)
-    root = np.arange(len(ids))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"id": ids, "root": ids[root]})

@@ -2,47 +2,50 @@
 
 The mean squared distance between two clusters is the squared distance of their means plus both variances,
 so no table of pair distances is needed. Merging all clusters that are each other's nearest at once gives
-the same tree as always merging the closest two (Murtagh 1983).
+the same tree as always merging the closest two (Murtagh 1983). A merged cluster is never nearer than both its
+parts were, so after such a wave only the clusters whose nearest neighbour took part in it search again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlab.functions.batches import to_matrix, to_numbers
 from emberlab.functions.vectors import squared_distance
 from emberlab.operators.neighbours import NeighbourSearch
 from emberlab.operators.ordering import number_rows
-from emberlab.storage import checkpoint, materialize
+from emberlab.operators.partitioning import join_lookup
+from emberlab.storage import materialize, materialize_result
 
-_MERGES = "left_id long, right_id long, height double, member_count long"
-_SMALL_WAVE = 1000
+_CLUSTER = ("id", "size", "variance", "mean")
 
 
-def average_linkage(rows: DataFrame, top_clusters: int = 16_384) -> DataFrame:
+def average_linkage(rows: DataFrame) -> DataFrame:
     """The merge tree of (`id`, `vector`) rows: one row of `left_id`, `right_id`, `height` and `member_count`
     per merge, where a cluster is named by its smallest id.
 
-    Near the root few pairs merge at a time. When the waves have become that small and at most `top_clusters`
-    clusters are left, one task joins those.
+    It takes at least as many waves as the tree is deep.
     """
+    return materialize_result(rows.sparkSession, lambda: _merge_in_waves(rows))
+
+
+def _merge_in_waves(rows: DataFrame) -> DataFrame:
     distinct = rows.groupBy(F.col("vector").alias("mean")).agg(F.min("id").alias("id"), F.count("*").alias("size"))
-    clusters = materialize(distinct.withColumn("variance", F.lit(0.0)))
-    merges = [_merges_of_copies(rows, clusters)]
-    while True:
-        clusters = materialize(_merge_mutual_neighbours(clusters))
-        merges.append(clusters.where(F.col("right_id").isNotNull()).select("id", "right_id", "height", "size"))
-        left, merged = clusters.agg(F.count("*"), F.count("right_id")).first()
-        if left <= top_clusters and merged < _SMALL_WAVE:
-            break
-    top = clusters.select("id", "size", "variance", "mean").repartition(1).mapInArrow(_merge_top, _MERGES)
-    return reduce(DataFrame.union, merges, top)
+    unknown = {"variance": F.lit(0.0), "nearest": F.lit(None).cast("long"), "height": F.lit(0.0)}
+    clusters = materialize(distinct.withColumns(unknown))
+    merges, remaining = [_merges_of_copies(rows, clusters)], clusters.count()
+    while remaining > 1:
+        wave = _merge_mutual_neighbours(_with_nearest(clusters))
+        if (left := wave.count()) == remaining:
+            wave, left = _merge_mutual_neighbours(_pair_the_closest(wave)), remaining - 1
+        merged = wave.where("right_id IS NOT NULL")
+        merges.append(merged.select("id", "right_id", "height", "size"))
+        changed = merged.select(F.explode(F.array("id", "right_id")).alias("nearest"), F.lit(True).alias("changed"))
+        marked, remaining = join_lookup(wave, changed, ["nearest"], how="left"), left
+        clusters = marked.withColumn("nearest", F.when(F.col("changed").isNull(), F.col("nearest")))
+    return reduce(DataFrame.union, merges).toDF("left_id", "right_id", "height", "member_count")
 
 
 def _merges_of_copies(rows: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -53,66 +56,44 @@ def _merges_of_copies(rows: DataFrame, clusters: DataFrame) -> DataFrame:
     return numbered.select("left_id", "id", F.lit(0.0), F.col("earlier") + 2)
 
 
-def _merge_mutual_neighbours(clusters: DataFrame) -> DataFrame:
-    """The clusters after one wave of merges; the new ones have the `right_id` and `height` of theirs."""
+def _with_nearest(clusters: DataFrame) -> DataFrame:
+    """Fill in `nearest`, and the distance to it as `height`, for the clusters that lack it."""
+    searching = clusters.where("nearest IS NULL")
     # With each side's deviation in a coordinate of its own, the linkage is a plain squared distance.
     deviation, zero = F.sqrt("variance"), F.lit(0.0)
-    queries = clusters.select("id", F.concat("mean", F.array(deviation, zero)).alias("vector"))
+    queries = searching.select("id", F.concat("mean", F.array(deviation, zero)).alias("vector"))
     corpus = clusters.select("id", F.concat("mean", F.array(zero, deviation)).alias("vector"))
-    nearest = NeighbourSearch(1, exclude_self=True, decimals=13).run(queries, corpus)
-    ends = F.least("id", "neighbour").alias("id"), F.greatest("id", "neighbour").alias("right_id")
-    votes = nearest.groupBy(*ends).agg(F.min("squared_distance").alias("height"), F.count("*").alias("votes"))
-    proposed = checkpoint(votes)
-    pairs = proposed.where(F.col("votes") == 2)
-    if pairs.isEmpty():
-        # Rounding can turn tied distances into a ring without any mutual pair.
-        pairs = proposed.orderBy("height", "id", "right_id").limit(1)
-
-    plain = clusters.select("id", "size", "variance", "mean")
-    partners = pairs.join(plain.toDF("right_id", "right_size", "right_variance", "right_mean"), "right_id")
-    survivors = plain.join(pairs.select(F.col("right_id").alias("id")), "id", "left_anti")
-    size, share = F.col("size") + F.col("right_size"), F.col("share")
-    between = share * (1 - share) * squared_distance("mean", "right_mean")
-    merged = {
-        "size": size,
-        "variance": (1 - share) * F.col("variance") + share * F.col("right_variance") + between,
-        "mean": F.zip_with("mean", "right_mean", lambda left, right: left + share * (right - left)),
-    }
-    paired = survivors.join(partners, "id", "left").withColumn("share", F.col("right_size") / size)
-    updated = (F.coalesce(value, name).alias(name) for name, value in merged.items())
-    return paired.select("id", *updated, "right_id", "height")
-
-
-def _merge_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow a chain of nearest neighbours until two are each other's, merge them, and go on from there."""
-    received = list(batches)
-    if sum(map(len, received)) < 2:
-        return
-    clusters = pa.Table.from_batches(received).sort_by("id")
-    ids, sizes, variances = (to_numbers(clusters[name]).copy() for name in ("id", "size", "variance"))
-    means = to_matrix(clusters["mean"]).copy()
-    squares = (means**2).sum(axis=1) + variances
-
-    def nearest(own: int) -> tuple[int, float]:
-        rough = squares - 2 * (means @ means[own])
-        rough[own] = np.inf
-        close = np.flatnonzero(rough <= rough.min() + 1e-12 * (abs(rough.min()) + squares[own]))
-        exact = ((means[close] - means[own]) ** 2).sum(axis=1) + (variances[close] + variances[own])
-        return close[exact.argmin()], exact.min()
-
-    chain, merges = [], []
-    while len(merges) < len(ids) - 1:
-        chain = chain or [0]
-        other, height = nearest(chain[-1])
-        if chain[-2:-1] != [other]:
-            chain.append(other)
-            continue
-        left, right = sorted(chain[-2:])
-        chain = [each for each in chain if each not in (left, right)]
-        total, gap = sizes[left] + sizes[right], means[right] - means[left]
-        share = sizes[right] / total
-        variances[left] += share * (variances[right] - variances[left] + (1 - share) * (gap @ gap))
-        means[left] += share * gap
-        sizes[left], squares[left], squares[right] = total, means[left] @ means[left] + variances[left], np.inf
-        merges.append({"left_id": ids[left], "right_id": ids[right], "height": height, "member_count": total})
-    yield pa.RecordBatch.from_pylist(merges)
+    found = searching.join(NeighbourSearch(1, exclude_self=True, decimals=13).among_distinct(queries, corpus), "id")
+    known = clusters.where("nearest IS NOT NULL").select(*_CLUSTER, "nearest", "height")
+    return known.union(found.select(*_CLUSTER, "neighbour", "squared_distance"))
+
+
+def _pair_the_closest(clusters: DataFrame) -> DataFrame:
+    """Rounding can turn tied distances into a ring without any mutual pair; this makes the closest one mutual."""
+    closest = clusters.orderBy("height", F.least("id", "nearest"), F.greatest("id", "nearest")).first()
+    nearest = F.when(F.col("id") == closest.nearest, closest.id).otherwise(F.col("nearest"))
+    return clusters.withColumn("nearest", nearest)
+
+
+def _merge_mutual_neighbours(clusters: DataFrame) -> DataFrame:
+    """The stored clusters after one wave of merges; a new one has the `right_id` and `height` of its merge."""
+    members = F.sort_array(F.collect_list(F.struct(*_CLUSTER, "nearest", "height"))).alias("members")
+    proposals = clusters.groupBy(F.least("id", "nearest"), F.greatest("id", "nearest")).agg(members)
+    pairs = proposals.select(F.get("members", 0).alias("left"), F.get("members", 1).alias("right"))
+    left, right = F.col("left"), F.col("right")
+    share = right["size"] / (left["size"] + right["size"])
+    between = share * (1 - share) * squared_distance(left["mean"], right["mean"])
+
+    def merged(name: str, value: Column) -> Column:
+        return F.when(right.isNull(), left[name]).otherwise(value).alias(name)
+
+    after = pairs.select(
+        "left.id",
+        merged("size", left["size"] + right["size"]),
+        merged("variance", (1 - share) * left["variance"] + share * right["variance"] + between),
+        merged("mean", F.zip_with(left["mean"], right["mean"], lambda one, other: one + share * (other - one))),
+        "left.nearest",
+        "left.height",
+        right["id"].alias("right_id"),
+    )
+    return materialize(after)

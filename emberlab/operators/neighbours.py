@@ -24,10 +24,9 @@ from emberlab.functions.batches import per_batch, slices, squared_distances, to_
 from emberlab.functions.randomness import random_index
 from emberlab.models.kmeans import fit_kmeans, nearest_centres
 from emberlab.operators.ordering import top_per_group
-from emberlab.operators.partitioning import fits_broadcast, spread
+from emberlab.operators.partitioning import broadcast_if_small, fits_broadcast, spread
 from emberlab.storage import checkpoint, materialize
 
-_MAX_CELLS = 2048
 _PAIRS_PER_PRODUCT = 2**21
 
 
@@ -49,7 +48,11 @@ class NeighbourSearch:
         """(`id`, `neighbour`, `place`, `squared_distance`, `dot`, `cosine`); a zero vector has no cosine."""
         # Of many equal vectors only those with the smallest ids can be anybody's neighbours.
         hashed = corpus.withColumn("hash", F.xxhash64("vector"))
-        corpus = checkpoint(top_per_group(hashed, ["hash", "vector"], ["id"], self.count + 1).select("id", "vector"))
+        thinned = top_per_group(hashed, ["hash", "vector"], ["id"], self.count + 1).select("id", "vector")
+        return self.among_distinct(queries, checkpoint(thinned))
+
+    def among_distinct(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
+        """`run` for a corpus that is cheap to read and has no large group of equal vectors."""
         id_type, neighbour_type = (table.schema["id"].dataType.simpleString() for table in (queries, corpus))
         measures = "place int, squared_distance double, dot double, cosine double"
         schema = f"id {id_type}, neighbour {neighbour_type}, {measures}"
@@ -115,7 +118,8 @@ class NeighbourSearch:
         return spread(queries, "id").mapInArrow(search, schema)
 
     def _search_by_cells(self, queries: DataFrame, corpus: DataFrame, rows: int, schema: str) -> DataFrame:
-        cell_count = min(_MAX_CELLS, 4 * math.ceil(rows / self.block_rows))
+        # Beyond the square root of the rows, finding a query's cells would cost more than searching them.
+        cell_count = min(4 * math.ceil(rows / self.block_rows), math.isqrt(rows) + 1)
         (cells,) = fit_kmeans(corpus, "vector", [cell_count], starts=1, max_iterations=4)
 
         def locate(vectors: pa.Array) -> pa.Array:
@@ -131,8 +135,10 @@ class NeighbourSearch:
             radii[cell] = radius
 
         def other_cells(vectors: pa.Array, homes: pa.Array, reaches: pa.Array) -> pa.Array:
-            within = _cells_within(to_matrix(vectors), to_numbers(homes), to_numbers(reaches), cells.centres, radii)
-            return pa.array([np.flatnonzero(row) for row in within], pa.list_(pa.int32()))
+            probes = to_matrix(vectors), to_numbers(homes), to_numbers(reaches)
+            bands = slices(len(vectors), 1 + _PAIRS_PER_PRODUCT // len(radii))
+            within = (_cells_within(*(each[band] for each in probes), cells.centres, radii) for band in bands)
+            return pa.array([np.flatnonzero(row) for rows in within for row in rows], pa.list_(pa.int32()))
 
         at_home = queries.withColumn("cell", cells.nearest("vector"))
         first = materialize(self._best(self._search_cells(at_home, corpus, schema)))
@@ -149,8 +155,7 @@ class NeighbourSearch:
         pieces = F.ceil(F.count("*") / self.block_rows)
         lanes = visits.groupBy("cell").agg(pieces.alias("lanes"))
         grid = lanes.join(corpus.groupBy("cell").agg(pieces.alias("blocks")), "cell")
-        # One row per cell, of which there are at most _MAX_CELLS.
-        grid = F.broadcast(checkpoint(grid))
+        grid = broadcast_if_small(checkpoint(grid))
 
         def dealt(rows: DataFrame, one_of: str, each_of: str):
             tiled = rows.join(grid, "cell").select(
