@@ -1,14 +1,13 @@
 """Gradient-boosted trees from histograms that tasks build and Spark adds up.
 
-MLlib's booster runs a job for every level of every tree, so a thousand trees take thousands of scans, and
-it has no leaf limit, feature sampling per tree or Newton steps. Here trees overlap in a pipeline: each
-pass deepens all unfinished trees of all models by one level. A tree's upper splits therefore see the
-residuals of a few trees earlier, while its last splits and its leaf values see the current ones.
+Every tree is fitted to what all earlier trees left, one level per pass over the rows, and the models of a
+cross-validation share those passes. MLlib's booster has no leaf limit, no feature sampling per tree, no Newton
+steps or penalties, and takes its split points from a sample.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,22 +22,18 @@ from emberlab.models.training import Block, TrainingRows
 from emberlab.storage import Workspace
 
 _BINS = 32
-_BINNING_SAMPLE = 10_000
 _NO_SPLIT = 255
-# Trees finished in the same pass correct the same residuals; their learning rates add up to this at most.
-_JOINT_STEP = 0.3
-# However small the learning rate, the residuals are renewed at least this often in the course of a fit.
-_LEAST_STEPS = 16
 # Finished trees are evaluated anew in each pass until they are added to the stored margins.
-_PASSES_BETWEEN_REWRITES = 24
+_TREES_BETWEEN_REWRITES = 25
 
 
 @dataclass(frozen=True)
 class Boosting:
     """Settings of one ensemble. `loss` is 'logistic' for labels 0 and 1, or 'squared'.
 
-    `features` limits the model to those positions of the feature array. Without `overlap` every tree waits
-    for the one before it, which is the textbook method and takes `trees` times `depth` passes.
+    `features` limits the model to those positions of the feature array. A tree draws `feature_share` of them,
+    and each of its levels `level_feature_share` of those. `l1` and `l2` penalise leaf values, and a split must
+    lower the loss by more than `min_gain`.
     """
 
     trees: int
@@ -48,14 +43,20 @@ class Boosting:
     max_leaves: int | None = None
     row_share: float = 1.0
     feature_share: float = 1.0
+    level_feature_share: float = 1.0
+    l1: float = 0.0
     l2: float = 1.0
+    min_gain: float = 0.0
     min_child_weight: float = 1.0
     features: range | None = None
-    overlap: bool = True
 
     def __post_init__(self) -> None:
         if self.loss not in ("logistic", "squared"):
             raise ValueError(f"unknown loss {self.loss!r}")
+        if min(self.trees, self.depth) < 1 or min(self.l1, self.l2, self.min_gain, self.min_child_weight) < 0:
+            raise ValueError("an ensemble needs a tree of one level at least, and no penalty may be negative")
+        if not all(0 < share <= 1 for share in (self.row_share, self.feature_share, self.level_feature_share)):
+            raise ValueError("shares of rows and features must be above 0 and at most 1")
 
     def base_margin(self, count: int, label_sum: float) -> float:
         """The best constant prediction, from which the first tree starts."""
@@ -128,35 +129,47 @@ def fit_boosted_trees(
     width: int,
     models: Sequence[tuple[Boosting, Column]],
     seed: int = DEFAULT_SEED,
+    go_on: Callable[[list[BoostedTrees]], bool] | None = None,
 ) -> list[BoostedTrees]:
-    """Fit one ensemble per (settings, subset) on `rows`, which have `width` `features` and a `label`."""
+    """Fit one ensemble per (settings, subset) on `rows`, which have `width` `features` and a `label`.
+
+    `go_on` is shown the ensembles whenever each has gained a tree, and ends the training by returning false.
+    """
     subsets = F.array(*(subset for _, subset in models))
     columns = {"features": "features", "label": F.col("label").cast("double"), "subsets": subsets}
-    with TrainingRows(rows.where(F.array_contains(subsets, True)), key, columns, seed) as training:
-        if not training.count:
-            return [_Ensemble(settings, 0, np.full((width, 1), np.inf), 0.0, seed).fitted() for settings, _ in models]
-        edges = _bin_edges(training.sample(_BINNING_SAMPLE)["features"])
-        counts, sums = training.total(lambda block, _: [block["subsets"].sum(0), block["label"] @ block["subsets"]])
+    used = rows.where(F.array_contains(subsets, True))
+    edges = _bin_edges(used, width)
+
+    def label_sums(block: Block, _) -> list[np.ndarray]:
+        return [block["subsets"].sum(0), block["label"] @ block["subsets"]]
+
+    with TrainingRows(used, key, columns, seed) as training:
+        counts, sums = training.total(label_sums, size=2 * len(models)) or np.zeros((2, len(models)))
         ensembles = [
             _Ensemble(settings, number, edges, settings.base_margin(counts[number], sums[number]), seed)
             for number, (settings, _) in enumerate(models)
         ]
         training.rewrite(lambda block: _binned(block, edges, [ensemble.base for ensemble in ensembles]))
-        _grow(training, ensembles)
+        for number in range(max(settings.trees for settings, _ in models) if training.count else 0):
+            _add_trees(training, ensembles, number)
+            if go_on and not go_on([ensemble.fitted() for ensemble in ensembles]):
+                break
     return [ensemble.fitted() for ensemble in ensembles]
 
 
-def _grow(training: TrainingRows, ensembles: list[_Ensemble]) -> None:
-    passes = 0
-    while running := [ensemble for ensemble in ensembles if ensemble.plant()]:
-        histograms = training.total(lambda block, sent: [each.histograms(block) for each in sent], running)
+def _add_trees(training: TrainingRows, ensembles: list[_Ensemble], number: int) -> None:
+    """Grow tree `number` of every ensemble that has so many."""
+    if number and number % _TREES_BETWEEN_REWRITES == 0:
+        training.rewrite(lambda block: {**block, "margins": [each.margins(block) for each in ensembles]})
+        for ensemble in ensembles:
+            ensemble.recent = []
+    for ensemble in ensembles:
+        ensemble.growing = _Tree(number) if number < ensemble.settings.trees else None
+    while running := [ensemble for ensemble in ensembles if ensemble.growing]:
+        size = sum(len(each.bin_owner) << each.growing.level for each in running)
+        histograms = training.total(lambda block, sent: [each.histograms(block) for each in sent], running, size=size)
         for ensemble, measured in zip(running, histograms, strict=True):
-            ensemble.deepen(measured)
-        passes += 1
-        if passes % _PASSES_BETWEEN_REWRITES == 0:
-            training.rewrite(lambda block: {**block, "margins": [each.margins(block) for each in ensembles]})
-            for ensemble in ensembles:
-                ensemble.recent = []
+            ensemble.deepen(measured.astype(float))
 
 
 @dataclass
@@ -164,7 +177,6 @@ class _Tree:
     """A tree in the making; `level` levels of splits are decided. An unsplit node sends all rows left."""
 
     number: int
-    usable_bins: np.ndarray
     level: int = 0
     feature: np.ndarray = field(default_factory=lambda: np.zeros(0, int))
     threshold: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint8))
@@ -181,41 +193,27 @@ class _Ensemble:
         bin_counts = np.isfinite(edges[self.columns]).sum(axis=1) + 1
         self.first_bins = np.cumsum(bin_counts) - bin_counts
         self.bin_owner = np.repeat(np.arange(len(self.columns)), bin_counts)
-        self.growing: list[_Tree] = []
+        self.growing: _Tree | None = None
         self.recent: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.finished: list[_Tree] = []
 
     def __getstate__(self) -> dict:
         """Tasks need only the finished trees that are not yet part of the stored margins."""
-        return {**vars(self), "finished": []}
-
-    def plant(self) -> bool:
-        """Start as many trees as may begin in this pass; false once the ensemble is complete."""
-        settings, started = self.settings, len(self.finished) + len(self.growing)
-        side_by_side = max(1, min(round(_JOINT_STEP / settings.learning_rate), settings.trees // _LEAST_STEPS))
-        wanted = side_by_side if settings.overlap else int(not self.growing)
-        for number in range(started, min(started + wanted, settings.trees)):
-            ranks = np.random.default_rng([self.seed, number]).permutation(len(self.columns))
-            usable = ranks < max(1, round(settings.feature_share * len(ranks)))
-            self.growing.append(_Tree(number, usable[self.bin_owner]))
-        return bool(self.growing)
+        return {**vars(self), "finished": [], "edges": None}
 
     def margins(self, block: Block) -> np.ndarray:
         steps = (value.take(_descend(block["bins"], *splits)) for *splits, value in self.recent)
         return sum(steps, block["margins"][self.number])
 
     def histograms(self, block: Block) -> np.ndarray:
-        """Sums of gradient and curvature, shaped (2, open nodes of all growing trees, bins)."""
-        bins, member, share = block["bins"], block["subsets"][:, self.number], self.settings.row_share
-        draws = (uniform_draws(block["draw"], tree.number) for tree in self.growing)
-        samples = [np.flatnonzero(member & (draw < share)) for draw in draws]
-        *firsts, node_count = np.cumsum([0] + [1 << tree.level for tree in self.growing])
-        reached = (_descend(bins, tree.feature, tree.threshold) for tree in self.growing)
-        nodes = np.concatenate([first + own[rows] for first, own, rows in zip(firsts, reached, samples, strict=True)])
-        rows = np.concatenate(samples)
+        """Sums of gradient and curvature, shaped (2, open nodes of the growing tree, bins)."""
+        tree, bins, node_count = self.growing, block["bins"], 1 << self.growing.level
+        drawn = uniform_draws(block["draw"], tree.number) < self.settings.row_share
+        rows = np.flatnonzero(block["subsets"][:, self.number] & drawn)
+        nodes = _descend(bins, tree.feature, tree.threshold)[rows].astype(np.int64)
         weights = [each[rows] for each in self.settings.derivatives(self.margins(block), block["label"])]
         totals = np.array([np.bincount(nodes, each, node_count) for each in weights])
-        parts, places = [], np.empty_like(nodes)
+        parts = []
         for column, size in zip(self.columns, np.bincount(self.bin_owner), strict=True):
             if size == 2:
                 # Mostly indicators, which few rows have: count those and take the rest from the totals.
@@ -223,41 +221,30 @@ class _Ensemble:
                 upper = np.array([np.bincount(nodes[marked], each[marked], node_count) for each in weights])
                 parts += [totals - upper, upper]
             else:
-                (bins[column] * node_count).take(rows, out=places, mode="clip")
-                places += nodes
+                places = bins[column].take(rows) * np.int64(node_count) + nodes
                 parts.append(np.array([np.bincount(places, each, size * node_count) for each in weights]))
         return np.hstack(parts).reshape(2, -1, node_count).transpose(0, 2, 1).astype(np.float32, order="C")
 
-    def deepen(self, histograms: np.ndarray) -> None:
-        borders = np.cumsum([1 << tree.level for tree in self.growing])[:-1]
-        for tree, measured in zip(self.growing, np.split(histograms, borders, axis=1), strict=True):
-            self._split_level(tree, measured.astype(float))
-        complete = [tree for tree in self.growing if tree.level == self.settings.depth]
-        self.growing = self.growing[len(complete) :]
-        self.finished += complete
-        self.recent += [(tree.feature, tree.threshold, tree.value) for tree in complete]
-
-    def fitted(self) -> BoostedTrees:
-        parts = ("feature", "threshold", "gain", "value")
-        stacked = (np.array([getattr(tree, part) for tree in self.finished]) for part in parts)
-        return BoostedTrees(self.edges, np.array(self.base), *stacked)
-
-    def _split_level(self, tree: _Tree, histogram: np.ndarray) -> None:
-        settings = self.settings
+    def deepen(self, histogram: np.ndarray) -> None:
+        """Split the open nodes of the growing tree, and finish it at its full depth."""
+        tree, settings = self.growing, self.settings
         running = histogram.cumsum(axis=2)
         left = running - (running - histogram)[:, :, self.first_bins[self.bin_owner]]
         whole = np.add.reduceat(histogram, self.first_bins, axis=2)[:, :, self.bin_owner]
         right = whole - left
 
+        def pull(sums: np.ndarray) -> np.ndarray:
+            return np.clip(sums[0], -settings.l1, settings.l1) - sums[0]
+
         def step(sums: np.ndarray) -> np.ndarray:
-            return -sums[0] / (np.maximum(sums[1], 1e-12) + settings.l2)
+            return pull(sums) / (np.maximum(sums[1], 1e-12) + settings.l2)
 
-        gains = (whole[0] * step(whole) - left[0] * step(left) - right[0] * step(right)) / 2
-        gains *= tree.usable_bins & (np.minimum(left[1], right[1]) >= settings.min_child_weight)
+        gains = (pull(left) * step(left) + pull(right) * step(right) - pull(whole) * step(whole)) / 2
+        gains *= self._drawn_features()[self.bin_owner] & (np.minimum(left[1], right[1]) >= settings.min_child_weight)
         nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
         gain = gains[nodes, best]
         room = (settings.max_leaves or 1 << settings.depth) - 1 - np.count_nonzero(tree.gain)
-        splits = (gain > 1e-9) & (np.argsort(np.argsort(-gain, kind="stable")) < room)
+        splits = (gain > settings.min_gain + 1e-9) & (np.argsort(np.argsort(-gain, kind="stable")) < room)
         owner = self.bin_owner[best]
         to_left = np.where(splits, left[:, nodes, best], whole[:, nodes, best])
         threshold = np.where(splits, best - self.first_bins[owner], _NO_SPLIT).astype(np.uint8)
@@ -267,16 +254,42 @@ class _Ensemble:
         children = np.column_stack([step(to_left), step(whole[:, nodes, best] - to_left)])
         tree.value = settings.learning_rate * children.ravel()
         tree.level += 1
+        if tree.level == settings.depth:
+            self.growing = None
+            self.finished.append(tree)
+            self.recent.append((tree.feature, tree.threshold, tree.value))
 
+    def fitted(self) -> BoostedTrees:
+        parts = ("feature", "threshold", "gain", "value")
+        stacked = (np.array([getattr(tree, part) for tree in self.finished]) for part in parts)
+        return BoostedTrees(self.edges, np.array(self.base), *stacked)
 
-def _bin_edges(sample: np.ndarray) -> np.ndarray:
-    """Per feature, the upper borders of bins with about equally many rows, padded with infinity."""
-    edges = np.full((sample.shape[1], _BINS - 1), np.inf)
-    for borders, values in zip(edges, sample.T, strict=True):
-        cuts = np.unique(values)[:-1]
-        if len(cuts) >= _BINS:
-            cuts = np.unique(np.quantile(values, np.arange(1, _BINS) / _BINS, method="lower"))
-        borders[: len(cuts)] = cuts
+    def _drawn_features(self) -> np.ndarray:
+        """Which features the open level may split on."""
+        chosen, tree = np.arange(len(self.columns)), self.growing
+        for share, draw in ((self.settings.feature_share, 0), (self.settings.level_feature_share, tree.level + 1)):
+            shuffled = np.random.default_rng([self.seed, tree.number, draw]).permutation(chosen)
+            chosen = shuffled[: max(1, round(share * len(chosen)))]
+        return np.isin(np.arange(len(self.columns)), chosen)
+
+
+def _bin_edges(rows: DataFrame, width: int) -> np.ndarray:
+    """Per feature, the upper borders of its bins, padded with infinity.
+
+    A feature with few values gets a bin for each. Any other is cut at the quantiles of a sketch of all rows, and
+    above its exact minimum, so that whatever varies can be split.
+    """
+    values = rows.select(F.posexplode("features").alias("feature", "value")).groupBy("feature")
+    quantiles = F.approx_percentile("value", [step / _BINS for step in range(1, _BINS)])
+    frequent = F.expr(f"approx_top_k(value, {_BINS}, {8 * _BINS})")
+    described = values.agg(F.count("*"), F.min("value"), F.max("value"), quantiles, frequent)
+    edges = np.full((width, _BINS), np.inf)
+    for feature, count, least, most, cuts, common in described.collect():
+        is_complete = sum(times for _, times in common) == count
+        cuts = np.unique([least, *([value for value, _ in common] if is_complete else cuts)])
+        # A greatest value that many rows have gets a bin of its own.
+        cuts = cuts[:-1] if is_complete else np.minimum(cuts, np.nextafter(most, -np.inf))
+        edges[feature, : len(cuts)] = cuts
     return edges
 
 

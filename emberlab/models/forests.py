@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlab.functions.randomness import DEFAULT_SEED
-from emberlab.operators.partitioning import task_count
 from emberlab.storage import Workspace, checkpoint
 
+# The greatest depth that MLlib allows.
+UNLIMITED_DEPTH = 30
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -32,11 +35,13 @@ class Forest:
     seed: int = DEFAULT_SEED
 
     def fit(self, rows: DataFrame, key: Sequence[str]) -> FittedForest:
-        """MLlib draws its samples by position, so the rows are first put in an order that `key` fixes."""
+        """MLlib draws its samples by position, so the rows are first put in an order that `key` fixes, and in
+        a number of partitions that depends on their count alone.
+        """
         count = rows.count()
         if not count:
             return FittedForest(None)
-        ordered = rows.repartition(task_count(rows.sparkSession, count, 10_000), *key).sortWithinPartitions(*key)
+        ordered = rows.repartition(2 + math.isqrt(count // 2500), *key).sortWithinPartitions(*key)
         examples = checkpoint(
             ordered.select(array_to_vector(F.col("features")).alias("_vector"), F.col("label").cast("double"))
         )

@@ -5,6 +5,7 @@ All of them, and their errors on held-out rows, depend on the data through means
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from emberlab.functions.batches import SparseRows, per_batch
 from emberlab.functions.expressions import ColumnLike, constant_array
 from emberlab.functions.vectors import dot
 from emberlab.models.scaling import LEAST_DEVIATION
-from emberlab.models.training import Block, TrainingRows
+from emberlab.models.training import Block, NotConverged, total_in_one_scan
 
 # Directions with less than this share of the largest variance count as collinear.
 _COLLINEAR = 1e-11
@@ -130,20 +131,21 @@ class Components:
 
 
 def measure_moments(
-    rows: DataFrame, key: Sequence[str], features: ColumnLike, label: ColumnLike, width: int, subsets: Sequence[Column]
+    rows: DataFrame, features: ColumnLike, label: ColumnLike, width: int, subsets: Sequence[Column]
 ) -> list[Moments]:
     """The moments of each subset of the rows, which have `width` features."""
 
-    def measure(block: Block, _) -> list[Moments]:
+    def measure(block: Block) -> list[Moments]:
         matrix = np.column_stack([block["features"], block["label"]])
         return [Moments.of(matrix[member]) for member in block["subsets"].T]
 
-    with TrainingRows(rows, key, {"features": features, "label": label, "subsets": F.array(*subsets)}) as training:
-        return training.total(measure) or [Moments.of(np.zeros((0, width + 1)))] * len(subsets)
+    columns = {"features": features, "label": label, "subsets": F.array(*subsets)}
+    measured = total_in_one_scan(rows, columns, measure, size=len(subsets) * (width + 2) ** 2)
+    return measured or [Moments.of(np.zeros((0, width + 1)))] * len(subsets)
 
 
 def minimise_with_l1(
-    curvature: np.ndarray, slope: np.ndarray, penalties: np.ndarray, start: np.ndarray, max_steps: int = 3000
+    curvature: np.ndarray, slope: np.ndarray, penalties: np.ndarray, start: np.ndarray, max_steps: int = 20_000
 ) -> np.ndarray:
     """Solve a stack of problems: minimise w'·curvature·w / 2 + slope·w + penalties·|w|.
 
@@ -162,4 +164,6 @@ def minimise_with_l1(
         overshot = ((ahead - weights) * (weights - previous) / step).sum(axis=1, keepdims=True) > 0
         age = np.where(overshot, 0, age + 1)
         ahead = weights + age / (age + 3) * (weights - previous)
+    else:
+        warnings.warn(NotConverged(f"an L1 problem was still moving after {max_steps} steps"), stacklevel=2)
     return weights

@@ -6,6 +6,7 @@ sparse features use `fit_sparse_logistic`.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from emberlab.functions.batches import from_matrix, per_batch, row_products, to_matrix, to_numbers
 from emberlab.functions.expressions import ColumnLike
 from emberlab.models.least_squares import LinearFunction, minimise_with_l1
-from emberlab.models.training import Block, TrainingRows
+from emberlab.models.training import Block, NotConverged, TrainingRows
 
 LOSSES = ("logistic", "squared_hinge", "squared_epsilon")
 PENALTIES = ("l1", "l2")
@@ -107,9 +108,11 @@ def fit_linear_models(
             if not running:
                 break
             trials = [(search.objective, search.subset, search.trial) for search in running]
-            measured = zip(running, *training.total(_measure, trials), strict=True)
+            measured = zip(running, *training.total(_measure, trials, size=len(trials) * (width + 2) ** 2), strict=True)
             _propose([search for search, *statistics in measured if search.accepts(*statistics)], tolerance)
             running = [search for search in running if not search.done]
+    if running:
+        warnings.warn(NotConverged(f"{len(running)} linear models needed over {max_passes} passes"), stacklevel=2)
     weights = np.array([search.best for search in searches]).reshape(len(objectives), len(subsets), -1)
     return LinearModels(weights, feature_map)
 

@@ -1,6 +1,6 @@
 """Neural network classifiers, trained by parameter averaging.
 
-Each task runs mini-batch gradient descent on its own rows from the same starting point; the average of
+Mini-batch gradient descent runs on each shard of the rows from the same starting point; the average of
 the results starts the next pass. MLlib's perceptron has neither tanh units nor convolutions.
 """
 
@@ -11,10 +11,10 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,35 +22,23 @@ from emberlab.functions.batches import from_matrix, per_batch, slices, to_matrix
 from emberlab.functions.randomness import DEFAULT_SEED
 from emberlab.models.layers import Convolution, Dense, Shape
 from emberlab.models.training import Block, TrainingRows
-from emberlab.operators.partitioning import task_count
 from emberlab.storage import Workspace
 
-# Copies that see more rows than this between two averages drift too far apart.
-_ROWS_BETWEEN_AVERAGES = 40_000
-
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train, and after how many epochs the tasks' copies are averaged."""
+    """How long and how fast to train. A copy of the network learns from each shard of about `shard_rows` rows,
+    and the copies are averaged after `epochs_per_average` epochs. Nothing of this depends on the cluster.
+    """
 
     epochs: int
     learning_rate: float
     batch_size: int = 32
     momentum: float = 0.9
+    shard_rows: int = 1024
     epochs_per_average: int = 1
     seed: int = DEFAULT_SEED
 
-    @property
-    def least_rows_per_task(self) -> int:
-        return 16 * self.batch_size
-
-    def lasting(self, steps: int, rows: DataFrame) -> Schedule:
-        """This schedule with more epochs if `rows` are too few to give every task that many gradient steps."""
-        count = rows.count()
-        batches = count / task_count(rows.sparkSession, count, self.least_rows_per_task) / self.batch_size
-        epochs = max(self.epochs, math.ceil(steps / max(batches, 1)))
-        return replace(self, epochs=epochs, epochs_per_average=math.ceil(epochs / 4))
-
 
 @dataclass(frozen=True)
 class Network:
@@ -70,17 +58,16 @@ class Network:
         """
         network = self if self.parameters else self._initialised(schedule.seed)
         columns = {"features": F.col("features").cast("array<float>"), "label": F.col("label").cast("int")}
-        with TrainingRows(rows, key, columns, schedule.seed, schedule.least_rows_per_task) as training:
-            parts = math.ceil(training.count / training.tasks / _ROWS_BETWEEN_AVERAGES)
+        with TrainingRows(rows, key, columns, schedule.seed, shard_rows=schedule.shard_rows) as training:
             to_do = range(self.epochs_done + 1, schedule.epochs + 1)
-            for run in slices(len(to_do), 1 if parts > 1 else schedule.epochs_per_average):
+            for run in slices(len(to_do), schedule.epochs_per_average):
                 reported = to_do[run] if every_epoch else to_do[run][-1:]
                 stages = [network.parameters] * len(reported)
-                for part in range(parts):
-                    descend = partial(_descend, schedule=schedule, epochs=to_do[run], reported=reported)
-                    if totals := training.total_by_task(descend, network, part, parts):
-                        stages = list(zip(*(total / np.float32(totals[0]) for total in totals[1:]), strict=True))
-                        network = replace(network, parameters=stages[-1])
+                train_shards = partial(_train_shards, schedule=schedule, epochs=to_do[run], reported=reported)
+                size = len(reported) * sum(parameter.size for parameter in network.parameters)
+                if totals := training.total_by_task(train_shards, network, size=size):
+                    stages = list(zip(*((total / totals[0]).astype(np.float32) for total in totals[1:]), strict=True))
+                    network = replace(network, parameters=stages[-1])
                 for epoch, parameters in zip(reported, stages, strict=True):
                     yield replace(network, parameters=parameters, epochs_done=epoch)
 
@@ -156,17 +143,39 @@ def predict_with_each(networks: Sequence[Network], rows: DataFrame, name: str) -
     return rows.withColumn(name, per_batch(class_probabilities, "array<double>")("features"))
 
 
-def _descend(blocks: Iterator[Block], network: Network, schedule: Schedule, epochs: range, reported: range) -> list:
-    """One task's training. Returns its row count, then each parameter at the reported epochs times that count."""
-    own = list(blocks)
-    if not own:
-        return []
-    features, labels = (np.concatenate([block[name] for block in own]) for name in ("features", "label"))
+def _train_shards(
+    blocks: Iterator[Block], network: Network, schedule: Schedule, epochs: range, reported: range
+) -> list[np.ndarray]:
+    """A task's row count, then each parameter at the reported epochs, summed over its shards by their row counts."""
+    pieces = (
+        (shard, block["features"][block["shard"] == shard], block["label"][block["shard"] == shard])
+        for block in blocks
+        for shard in np.unique(block["shard"])
+    )
+    totals = []
+    for shard, own in groupby(pieces, key=lambda piece: piece[0]):
+        features, labels = map(np.concatenate, zip(*(piece[1:] for piece in own), strict=True))
+        stages = _descend(network, features, labels, shard, schedule, epochs, reported)
+        weighted = [len(labels), *(len(labels) * np.array(each, float) for each in zip(*stages, strict=True))]
+        totals = [total + part for total, part in zip(totals, weighted, strict=True)] if totals else weighted
+    return totals
+
+
+def _descend(
+    network: Network,
+    features: np.ndarray,
+    labels: np.ndarray,
+    shard: int,
+    schedule: Schedule,
+    epochs: range,
+    reported: range,
+) -> list[list[np.ndarray]]:
+    """Mini-batch gradient descent on one shard. Returns the parameters after each reported epoch."""
     network = replace(network, parameters=[parameter.copy() for parameter in network.parameters])
     velocities = [np.zeros_like(parameter) for parameter in network.parameters]
     stages = []
     for epoch in epochs:
-        generator = np.random.default_rng([schedule.seed, epoch, TaskContext.get().partitionId()])
+        generator = np.random.default_rng([schedule.seed, epoch, shard])
         order = generator.permutation(len(labels))
         for batch in (order[part] for part in slices(len(order), schedule.batch_size)):
             steps = network.gradients(features[batch], labels[batch], schedule.learning_rate / schedule.batch_size)
@@ -175,5 +184,5 @@ def _descend(blocks: Iterator[Block], network: Network, schedule: Schedule, epoc
                 velocity += step
                 parameter -= velocity
         if epoch in reported:
-            stages.append([parameter * np.float32(len(labels)) for parameter in network.parameters])
-    return [len(labels), *map(np.array, zip(*stages, strict=True))]
+            stages.append([parameter.copy() for parameter in network.parameters])
+    return stages

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlab.models.boosting import BoostedTrees
+from emberlab.models.boosting import BoostedTrees, Boosting, fit_boosted_trees
 from emberlab.models.forests import Forest
 from emberlab.models.least_squares import LinearFunction, Moments, measure_moments
 from emberlab.models.linear import FeatureMap, LinearModels, Objective, fit_linear_models
@@ -33,10 +33,10 @@ class FoldMoments:
     held_out: list[Moments]
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: Sequence[str], width: int, split: Split) -> FoldMoments:
+    def measure(cls, rows: DataFrame, width: int, split: Split) -> FoldMoments:
         subsets = split.training_subsets()
         held_out = [split.held_out_from().eqNullSafe(number) for number in range(len(subsets))]
-        moments = measure_moments(rows, key, "features", "label", width, subsets + held_out)
+        moments = measure_moments(rows, "features", "label", width, subsets + held_out)
         return cls(moments[: len(subsets)], moments[len(subsets) :])
 
     def projected(self, directions: np.ndarray) -> FoldMoments:
@@ -95,3 +95,27 @@ def held_out_margins(models: Sequence[BoostedTrees], rows: DataFrame, split: Spl
         for number, model in enumerate(models)
     )
     return checkpoint(reduce(DataFrame.union, parts).drop("features"))
+
+
+def boost_until_stale(
+    rows: DataFrame, key: Sequence[str], width: int, settings: Boosting, split: Split, patience: int
+) -> list[tuple[float, float]]:
+    """Boost one ensemble per fold until `patience` trees in a row have not raised the mean validation AUC.
+
+    Returns the mean training and validation AUC after each tree. Every fold must hold both classes.
+    """
+    if patience < 1:
+        raise ValueError(f"the patience must be one tree at least, not {patience}")
+    training, curve = rows.where("is_train"), []
+
+    def go_on(models: list[BoostedTrees]) -> bool:
+        margins = F.posexplode(F.array(*(model.margin("features") for model in models))).alias("model", "margin")
+        scored = training.select("label", "fold", margins).withColumn("held_out", F.col("fold") == F.col("model"))
+        areas = auc(scored, "label", "margin", ["model", "held_out"]).groupBy("held_out").agg(F.avg("raw_auc"))
+        # Rounded, so that the order of a sum does not pass for progress.
+        curve.append(tuple(round(area, 12) for _, area in sorted(areas.collect())))
+        return len(curve) - 1 - np.argmax([validation for _, validation in curve]) < patience
+
+    folds = [(settings, subset) for subset in split.training_subsets()[:-1]]
+    fit_boosted_trees(training, key, width, folds, go_on=go_on)
+    return curve

@@ -8,6 +8,7 @@ the entries for the columns that it uses, so a frequent column travels once per
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from emberlab.functions.projection import random_projection
 from emberlab.functions.randomness import DEFAULT_SEED, random_index
 from emberlab.functions.vectors import indicator_vector, times_matrix
 from emberlab.models.least_squares import Components
-from emberlab.models.training import Block, TrainingRows
+from emberlab.models.training import Block, NotConverged, TrainingRows, total_in_one_scan
 from emberlab.operators.partitioning import fits_broadcast, spread
 from emberlab.session import parallelism
 from emberlab.storage import Workspace, materialize
@@ -76,7 +77,7 @@ def fit_svd(
     width: int,
     dimensions: int,
     tolerance: float = 2e-3,
-    max_iterations: int = 12,
+    max_iterations: int = 50,
     seed: int = DEFAULT_SEED,
 ) -> Basis:
     """The leading right singular vectors of the uncentred matrix in the sparse column `vector`.
@@ -117,6 +118,8 @@ def _iterate(space: _BroadcastTrials | _JoinedTrials, dimensions: int, tolerance
             break
         # Shifting by half the smallest eigenvalue in the subspace speeds up a flat spectrum (Feng et al.).
         spanning = images - np.linalg.eigvalsh(within)[0] / 2 * trials if iteration else images
+    else:
+        warnings.warn(NotConverged(f"the singular vectors needed over {iterations} iterations"), stacklevel=3)
     return space.basis(_orthonormal(improved, gram))
 
 
@@ -147,7 +150,7 @@ class _BroadcastTrials:
         def column_squares(block: Block, _) -> list[np.ndarray]:
             return [np.bincount(block["vector"].indices, block["vector"].values ** 2, width)]
 
-        (squares,) = training.total(column_squares)
+        (squares,) = training.total(column_squares, size=width)
         self.training, self.width, self.used = training, width, np.flatnonzero(squares)
         noise = np.random.default_rng(seed).standard_normal((len(self.used), count))
         self.held = np.sqrt(squares[self.used, None]) * noise
@@ -162,7 +165,8 @@ class _BroadcastTrials:
 
         trials = self.held @ mix
         # Single precision halves the traffic; the directions are made orthonormal in double precision.
-        self.held = np.hstack([trials, *self.training.total_by_task(multiply, (self.used, trials.astype(np.float32)))])
+        images = self.training.total_by_task(multiply, (self.used, trials.astype(np.float32)), size=trials.size)
+        self.held = np.hstack([trials, *images])
 
     def basis(self, mix: np.ndarray) -> Basis:
         return self._over_all_columns(self.held @ mix)
@@ -174,7 +178,7 @@ class _BroadcastTrials:
                 gram[np.ix_(columns, columns)] += tile.T @ tile
             return [gram]
 
-        (gram,) = self.training.total_by_task(whole_gram, self.used)
+        (gram,) = self.training.total_by_task(whole_gram, self.used, size=len(self.used) ** 2)
         return self._over_all_columns(_leading(gram, dimensions).directions)
 
     def _over_all_columns(self, directions: np.ndarray) -> Basis:
@@ -188,12 +192,14 @@ class _JoinedTrials:
 
     def __init__(self, blocks: _RowBlocks, count: int, seed: int):
         noise = random_projection(indicator_vector(F.array("index")), count, seed)
-        self.blocks = blocks
+        self.blocks, self.count = blocks, count
         self.held = materialize(blocks.needs.select("index").distinct().withColumn("entries", noise))
 
     def gram(self) -> np.ndarray:
-        with TrainingRows(self.held, ["index"], {"entries": "entries"}) as rows:
-            return rows.total(lambda block, _: [block["entries"].T @ block["entries"]])[0]
+        def measure(block: Block) -> list[np.ndarray]:
+            return [block["entries"].T @ block["entries"]]
+
+        return total_in_one_scan(self.held, {"entries": "entries"}, measure, size=(2 * self.count) ** 2)[0]
 
     def advance(self, mix: np.ndarray) -> None:
         trials = self.basis(mix).table

@@ -2,7 +2,8 @@
 
 Every fit in this package has the same shape: tasks reduce their rows to statistics whose size depends on
 the model alone, Spark adds those up, and the sum decides the next step. Since a pass costs one scan however
-much is measured in it, all folds and all settings of a grid are fitted in the same passes.
+much is measured in it, all folds and all settings of a grid are fitted in the same passes. As in MLlib, the
+passes run on a cached RDD: a fit may take thousands, and planning a query for each would add half to their cost.
 """
 
 from __future__ import annotations
@@ -11,25 +12,24 @@ import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from emberlab.functions.batches import SparseRows, to_matrix, to_numbers
 from emberlab.functions.expressions import ColumnLike, column
-from emberlab.functions.randomness import DEFAULT_SEED, random_key, uniform
+from emberlab.functions.randomness import DEFAULT_SEED, random_key
 from emberlab.operators.partitioning import task_count
-from emberlab.storage import checkpoint
+from emberlab.session import ship_package
+from emberlab.storage import shared_folder
 
 Block = dict[str, Any]
 Statistics = list[Any]
 
-_BLOCKS = StructType().add("number", "integer").add("content", "binary")
 # A model up to this size travels with the task instead of as a broadcast.
 _INLINE_BYTES = 2**19
 # Partial sums are added in a tree with this many branches, until they are few and small enough to collect.
@@ -37,11 +37,18 @@ _FAN_IN = 16
 _COLLECTED_BYTES = 512 * 2**20
 
 
+class NotConverged(RuntimeWarning):
+    """A fit reached its limit of iterations first. Turn this warning into an error to refuse such fits."""
+
+
 class TrainingRows:
     """Rows in a repeatable random order, cached as blocks of NumPy arrays. Use it in a `with` statement.
 
     A block maps each name of `columns` to an array with one entry per row, and `draw` to random bits that
     depend on the row's unique `key`. `rows` is read twice, so it should be stored or cheap to compute.
+
+    With `shard_rows`, the key alone also puts each row in a `shard` of about that many, whose rows follow each
+    other in one task.
     """
 
     def __init__(
@@ -51,15 +58,19 @@ class TrainingRows:
         columns: dict[str, ColumnLike],
         seed: int = DEFAULT_SEED,
         least_rows_per_task: int = 2000,
+        shard_rows: int | None = None,
     ):
-        draw = random_key(*key, purpose="training order", seed=seed)
-        self.spark = rows.sparkSession
-        self._rows = rows.select(draw.alias("draw"), *(column(of).alias(name) for name, of in columns.items()))
         self.count = rows.count()
-        self.tasks = task_count(self.spark, self.count, least_rows_per_task)
-        shuffled = self._rows.repartition(self.tasks, "draw").sortWithinPartitions("draw")
-        packed = shuffled.mapInArrow(lambda batches: _pack(map(_to_block, batches)), _BLOCKS)
-        self._blocks = checkpoint(packed).persist()
+        self.tasks = task_count(rows.sparkSession, self.count, shard_rows or least_rows_per_task)
+        drawn = _selected(rows, {**columns, "draw": random_key(*key, purpose="training order", seed=seed)})
+        if shard_rows:
+            shard = F.pmod("draw", F.lit(max(1, self.count // shard_rows))).cast("int")
+            dealt = drawn.withColumn("shard", shard).repartitionById(self.tasks, "shard")
+            shuffled = dealt.sortWithinPartitions("shard", "draw")
+        else:
+            shuffled = drawn.repartition(self.tasks, "draw").sortWithinPartitions("draw")
+        shared_folder(rows.sparkSession)
+        self._blocks = _kept(_from_blocks(shuffled, iter))
 
     def __enter__(self) -> TrainingRows:
         return self
@@ -67,54 +78,81 @@ class TrainingRows:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def sample(self, size: int, weight: str | None = None) -> Block:
-        """`size` rows, or all if there are fewer, as one block. Chances are equal or follow a `weight` >= 1."""
-        priority = uniform("draw", purpose="sample") / (F.col(weight) if weight else 1)
-        # Without the filter, every task would send its own `size` best rows.
-        likely = self._rows.where(priority < (2 * size + 100) / self.count)
-        return _to_block(likely.orderBy(priority).limit(size).toArrow().combine_chunks().to_batches()[0])
-
     def rewrite(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by `change(block)`."""
-        previous = self._blocks
-        changed = previous.mapInArrow(lambda batches: _pack(map(change, _unpack(batches))), _BLOCKS)
-        self._blocks = checkpoint(changed).persist()
+        previous, self._blocks = self._blocks, _kept(self._blocks.map(change))
         previous.unpersist()
 
-    def total(self, measure: Callable[[Block, Any], Statistics], model: Any = None) -> Statistics:
-        """The element-wise sum of `measure(block, model)` over all blocks; empty if there are no rows."""
-        return self.total_by_task(lambda blocks, sent: _add(measure(block, sent) for block in blocks), model)
+    def total(self, measure: Callable[[Block, Any], Statistics], model: Any = None, *, size: int) -> Statistics:
+        """The element-wise sum of `measure(block, model)` over all blocks; empty if there are no rows.
+
+        `size` is how many numbers the statistics hold at most; it decides how many partial sums may be collected.
+        """
+        return self.total_by_task(lambda blocks, sent: _add(measure(each, sent) for each in blocks), model, size=size)
 
     def total_by_task(
-        self, measure: Callable[[Iterator[Block], Any], Statistics], model: Any = None, part: int = 0, parts: int = 1
+        self, measure: Callable[[Iterator[Block], Any], Statistics], model: Any = None, *, size: int
     ) -> Statistics:
-        """Like `total`, but `measure` sees all blocks of a task, or one of `parts` shares of them."""
+        """Like `total`, but `measure` sees all blocks of a task."""
         content = pickle.dumps(model, pickle.HIGHEST_PROTOCOL)
-        large = self.spark.sparkContext.broadcast(content) if len(content) > _INLINE_BYTES else None
+        large = self._blocks.context.broadcast(content) if len(content) > _INLINE_BYTES else None
         small = None if large else content
 
-        def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # A worker collects garbage between tasks; walking its libraries again would delay every pass.
-            if not gc.get_freeze_count():
-                gc.freeze()
-            statistics = measure(_unpack(batches), pickle.loads(small or large.value))
-            return _pack([statistics], TaskContext.get().partitionId())
-
-        def add_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _pack([_add(_unpack(batches))], TaskContext.get().partitionId())
-
-        blocks = self._blocks.where(F.col("number") % parts == part) if parts > 1 else self._blocks
-        sums, tasks = blocks.mapInArrow(measure_task, _BLOCKS), self.tasks
-        while tasks > max(1, min(2 * _FAN_IN, _COLLECTED_BYTES // len(content))):
-            tasks = math.ceil(tasks / _FAN_IN)
-            sums = sums.repartition(tasks, "number").sortWithinPartitions("number").mapInArrow(add_task, _BLOCKS)
+        def measure_task(blocks: Iterator[Block]) -> list[Statistics]:
+            _freeze_libraries()
+            return [measure(blocks, pickle.loads(small or large.value))]
+
         try:
-            return _add(_unpack(sums.toArrow().to_batches()))
+            return _gather(self._blocks.mapPartitions(measure_task), self.tasks, size)
         finally:
             if large:
                 large.destroy()
 
 
+def total_in_one_scan(
+    rows: DataFrame, columns: dict[str, ColumnLike], measure: Callable[[Block], Statistics], *, size: int
+) -> Statistics:
+    """`TrainingRows.total` for a fit of a single pass: the rows are neither shuffled nor stored."""
+    sums = _from_blocks(_selected(rows, columns), lambda blocks: [_add(map(measure, blocks))])
+    return _gather(sums, sums.getNumPartitions(), size)
+
+
+def _from_blocks(rows: DataFrame, derive: Callable[[Iterator[Block]], Iterable[Any]]) -> RDD:
+    """What `derive` makes of the blocks of each task. The rows reach Python as Arrow batches."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for item in derive(map(_to_block, batches)):
+            yield pa.record_batch({"content": [pickle.dumps(item, pickle.HIGHEST_PROTOCOL)]})
+
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(pack, "content binary").rdd.map(lambda row: pickle.loads(row.content))
+
+
+@cache
+def _freeze_libraries() -> None:
+    """A worker collects garbage between tasks; walking its libraries again would delay every pass."""
+    gc.freeze()
+
+
+def _kept(blocks: RDD) -> RDD:
+    """Cached, and checkpointed against the loss of executors."""
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    blocks.count()
+    return blocks
+
+
+def _gather(sums: RDD, count: int, size: int) -> Statistics:
+    while count > max(1, min(2 * _FAN_IN, _COLLECTED_BYTES // max(8 * size, 1))):
+        count = math.ceil(count / _FAN_IN)
+        grouped = sums.mapPartitionsWithIndex(lambda task, own: ((task // _FAN_IN, each) for each in own))
+        sums = grouped.partitionBy(count, int).values().mapPartitions(lambda parts: [_add(parts)])
+    return _add(sums.collect())
+
+
+def _selected(rows: DataFrame, columns: dict[str, ColumnLike]) -> DataFrame:
+    return rows.select(*(column(of).alias(name) for name, of in columns.items()))
+
+
 def _to_block(batch: pa.RecordBatch) -> Block:
     def convert(values: pa.Array):
         if pa.types.is_map(values.type):
@@ -124,16 +162,6 @@ def _to_block(batch: pa.RecordBatch) -> Block:
     return {name: convert(batch[name]) for name in batch.schema.names}
 
 
-def _pack(items: Iterable[Any], first_number: int = 0) -> Iterator[pa.RecordBatch]:
-    for number, item in enumerate(items, first_number):
-        content = pickle.dumps(item, pickle.HIGHEST_PROTOCOL)
-        yield pa.record_batch({"number": pa.array([number], pa.int32()), "content": [content]})
-
-
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-    return (pickle.loads(content.as_buffer()) for batch in batches for content in batch["content"])
-
-
 def _add(parts: Iterable[Statistics]) -> Statistics:
     def both(left: Statistics, right: Statistics) -> Statistics:
         return [a + b for a, b in zip(left, right, strict=True)] if left and right else left or right

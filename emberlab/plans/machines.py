@@ -105,7 +105,7 @@ def machine_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     Each run's coordinates on them are stored as `principal_coordinates`.
     """
     workspace, runs = machine_workspace(spark, data_dir), dense_runs(spark, data_dir)
-    (raw,) = measure_moments(runs.rows, ["run_id"], "features", F.lit(0.0), len(runs.names), [F.lit(True)])
+    (raw,) = measure_moments(runs.rows, "features", F.lit(0.0), len(runs.names), [F.lit(True)])
     scaling = raw.standardisation()
     components = raw.projected(scaling).principal_components()
     counts = {str(share): components.count_reaching(share) for share in VARIANCE_SHARES}
@@ -126,7 +126,7 @@ def machine_svd_variance(spark: SparkSession, data_dir: str, dimensions: int = 1
     runs = dense_runs(spark, data_dir)
     width = len(runs.names) - len(NUMBERS)
     indicators = F.slice("features", len(NUMBERS) + 1, width)
-    (moments,) = measure_moments(runs.rows, ["run_id"], indicators, F.lit(0.0), width, [F.lit(True)])
+    (moments,) = measure_moments(runs.rows, indicators, F.lit(0.0), width, [F.lit(True)])
     found = moments.singular_directions()
     figures = zip(range(1, dimensions + 1), np.sqrt(moments.count * found.variances), found.cumulative_shares())
     return summary_table(spark, figures, "direction int, singular_value double, cumulative_share double")

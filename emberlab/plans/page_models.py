@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from emberlab.functions.batches import to_matrix
 from emberlab.functions.expressions import sigmoid
 from emberlab.models.boosting import BoostedTrees, Boosting, fit_boosted_trees
-from emberlab.models.forests import Forest
+from emberlab.models.forests import UNLIMITED_DEPTH, Forest
 from emberlab.models.kernels import KernelFeatures, gaussian_kernel, polynomial_kernel
 from emberlab.models.layers import Dense
 from emberlab.models.linear import Objective, fit_linear_models
 from emberlab.models.networks import Network, Schedule, predict_with_each
 from emberlab.models.scaling import standardise_on_training
-from emberlab.models.selection import compare_linear_classifiers, held_out_predictions
+from emberlab.models.selection import boost_until_stale, compare_linear_classifiers, held_out_predictions
 from emberlab.models.text_match import TEXT_FEATURES
 from emberlab.operators.encoding import feature_vector
 from emberlab.operators.metrics import across_folds, auc, learning_curve
@@ -26,6 +26,7 @@ from emberlab.plans import job
 from emberlab.plans.pages import PAGE_FEATURES, PAGE_SPLIT, hit_workspace, stored_model_matrix
 from emberlab.plans.ranking import fit_matcher_on, stored_page_terms
 from emberlab.session import concurrently
+from emberlab.sources.tables import summary_table
 from emberlab.storage import checkpoint
 
 HIT_KEY = ("query_text", "url")
@@ -39,7 +40,9 @@ LINEAR_GRID = tuple(
 KERNELS = {"poly2": polynomial_kernel(2), "poly3": polynomial_kernel(3), "rbf": gaussian_kernel(1.0)}
 KERNEL_GRID = tuple(Objective("squared_hinge", c) for c in (0.001, 0.01, 0.1))
 KERNEL_LANDMARKS = 256
-PAGE_FOREST = Forest(trees=100, depth=8, features_per_split=3, row_share=0.7, impurity="entropy", least_rows_per_leaf=4)
+PAGE_FOREST = Forest(
+    trees=100, depth=UNLIMITED_DEPTH, features_per_split=3, row_share=0.7, impurity="entropy", least_rows_per_leaf=4
+)
 PAGE_BOOSTING = {
     "plain": Boosting(trees=12, depth=6, learning_rate=0.3, features=range(len(PAGE_FEATURES))),
     "text": Boosting(trees=18, depth=3, learning_rate=0.01, row_share=0.7, feature_share=0.5),
@@ -128,6 +131,33 @@ def page_boosted_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+@job
+def page_boosting_early_stop(
+    spark: SparkSession,
+    data_dir: str,
+    max_trees: int = 20,
+    patience: int = 3,
+    l1: float = 0.0,
+    min_gain: float = 0.0,
+    level_feature_share: float = 1.0,
+) -> DataFrame:
+    """Choose the number of boosted trees by watching the validation folds and stopping early, then refit and test.
+
+    There are no rows if a fold or the test set lacks a class.
+    """
+    settings = Boosting(max_trees, 6, 0.3, l1=l1, min_gain=min_gain, level_feature_share=level_feature_share)
+    rows, width = checkpoint(_examples(stored_model_matrix(spark, data_dir))), len(PAGE_FEATURES)
+    schema = "round_no int, train_auc double, validation_auc double, is_best boolean, test_auc double"
+    if rows.select(PAGE_SPLIT.held_out_from(), "label").dropna().distinct().count() < 2 * (PAGE_SPLIT.folds + 1):
+        return summary_table(spark, [], schema)
+    curve = dict(enumerate(boost_until_stale(rows, HIT_KEY, width, settings, PAGE_SPLIT, patience), 1))
+    best = max(curve, key=lambda trees: curve[trees][1])
+    (final,) = fit_boosted_trees(rows, HIT_KEY, width, [(replace(settings, trees=best), F.col("is_train"))])
+    test_auc = auc(rows.where(~F.col("is_train")), "label", final.margin("features")).first().raw_auc
+    table = [(trees, *areas, trees == best, test_auc if trees == best else None) for trees, areas in curve.items()]
+    return summary_table(spark, table, schema)
+
+
 @job
 def page_neural_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test hits with a network of 30 sigmoid units, and report a learning curve over 101 epochs."""

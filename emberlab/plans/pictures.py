@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from emberlab.operators.metrics import multiclass_metrics
 from emberlab.operators.partitioning import spread_files
 from emberlab.operators.pictures import augment, grey_values, read_pictures
 from emberlab.operators.splits import Split
-from emberlab.plans import job
+from emberlab.plans import Job, job
 from emberlab.session import concurrently
 from emberlab.sources.labelled_files import select_digits, select_pets
 from emberlab.sources.tables import read_table
@@ -28,8 +27,7 @@ DENSE_NETWORKS = {
     "one_layer": Network((DIGIT_SIDE**2,), [Dense(1000, "tanh"), Dense(10)]),
     "two_layers": Network((DIGIT_SIDE**2,), [Dense(1000, "tanh"), Dense(2000, "tanh"), Dense(10)]),
 }
-DENSE_SCHEDULE = Schedule(epochs=2, learning_rate=0.03, batch_size=64)
-DENSE_STEPS = 40
+DENSE_SCHEDULE = Schedule(epochs=6, learning_rate=0.03, batch_size=64, shard_rows=512, epochs_per_average=2)
 
 DIGIT_CONVOLUTIONS = Network(
     (DIGIT_SIDE, DIGIT_SIDE, 1),
@@ -46,8 +44,8 @@ PET_CONVOLUTIONS = Network(
         Dense(len(PET_CLASSES)),
     ],
 )
-CONVOLUTION_SCHEDULE = Schedule(epochs=2, learning_rate=0.01, batch_size=16)
-CONVOLUTION_STEPS = 100
+DIGIT_SCHEDULE = Schedule(epochs=6, learning_rate=0.01, batch_size=16, shard_rows=256, epochs_per_average=2)
+PET_SCHEDULE = Schedule(epochs=24, learning_rate=0.01, batch_size=16, shard_rows=256, epochs_per_average=4)
 
 
 @job
@@ -78,10 +76,9 @@ def digit_dense_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise the test digits with fully connected networks of one and of two hidden layers."""
     digits = _digits(spark, data_dir)
     training = digits.where("is_train")
-    schedule = DENSE_SCHEDULE.lasting(DENSE_STEPS, training)
 
     def recognise(name: str) -> DataFrame:
-        trained = DENSE_NETWORKS[name].fit(training, ["file_path"], schedule)
+        trained = DENSE_NETWORKS[name].fit(training, ["file_path"], DENSE_SCHEDULE)
         return _classify(trained, digits, name)
 
     steps = (partial(recognise, name) for name in DENSE_NETWORKS)
@@ -96,16 +93,15 @@ def image_conv_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = _workspace(spark, data_dir)
 
-    def recognise(name: str, network: Network, load: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    def recognise(name: str, network: Network, schedule: Schedule, load: Job) -> DataFrame:
         pictures = load(spark, data_dir)
         training = pictures.where("is_train")
-        schedule = CONVOLUTION_SCHEDULE.lasting(CONVOLUTION_STEPS, training)
         trained = network.fit_resumably(training, ["file_path"], schedule, workspace.child(f"{name}_network"))
         return _classify(trained, pictures, name)
 
     steps = (
-        partial(recognise, "digits", DIGIT_CONVOLUTIONS, _digits),
-        partial(recognise, "pets", PET_CONVOLUTIONS, _pets),
+        partial(recognise, "digits", DIGIT_CONVOLUTIONS, DIGIT_SCHEDULE, _digits),
+        partial(recognise, "pets", PET_CONVOLUTIONS, PET_SCHEDULE, _pets),
     )
     return _judged(spark, data_dir, "convolutional_networks", concurrently(spark, *steps))
 

@@ -41,7 +41,7 @@ RUN_BOOSTING = Boosting(trees=100, depth=6, learning_rate=0.3, loss="squared")
 def run_time_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a mean baseline, least squares, ridge and lasso; least squares also gets a test error."""
     runs, width = _examples(spark, data_dir, shuffled=True)
-    folds = FoldMoments.measure(runs, RUN_KEY, width, RUN_SPLIT)
+    folds = FoldMoments.measure(runs, width, RUN_SPLIT)
     settings = [("mean", 0), ("ols", 0), ("ridge", 10), *(("lasso", strength) for strength in LASSO_STRENGTHS)]
     fitted = [
         [each.baseline(), each.ridge(), each.ridge(10), *each.lasso(LASSO_STRENGTHS)] for each in folds.training[:-1]
@@ -62,7 +62,7 @@ def run_time_svr(spark: SparkSession, data_dir: str) -> DataFrame:
     models, folds = concurrently(
         spark,
         lambda: fit_linear_models(runs, RUN_KEY, width, SVR_GRID, RUN_SPLIT.training_subsets()[:-1]),
-        lambda: FoldMoments.measure(runs, RUN_KEY, width, RUN_SPLIT),
+        lambda: FoldMoments.measure(runs, width, RUN_SPLIT),
     )
     rows = [
         (each.c, each.epsilon, *folds.errors([models.function(number, fold) for fold in range(RUN_SPLIT.folds)]))
@@ -75,7 +75,7 @@ def run_time_svr(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_time_reduced_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what principal components, truncated SVD and random projection cost least squares in accuracy."""
     runs, width = _examples(spark, data_dir, shuffled=True)
-    folds = FoldMoments.measure(runs, RUN_KEY, width, RUN_SPLIT)
+    folds = FoldMoments.measure(runs, width, RUN_SPLIT)
     components = folds.training[-1].principal_components()
     reductions = {
         "none": np.eye(width),
@@ -95,7 +95,7 @@ def run_time_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, width = _examples(spark, data_dir, shuffled=True)
 
     def boosted() -> dict[str, DataFrame]:
-        (moments,) = measure_moments(runs, RUN_KEY, "features", "label", width, [F.col("is_train")])
+        (moments,) = measure_moments(runs, "features", "label", width, [F.col("is_train")])
         directions = moments.singular_directions().directions[:, :REDUCED_DIMENSIONS]
         rows = checkpoint(runs.withColumn("features", F.concat("features", times_matrix("features", directions))))
         full_width, test = width + directions.shape[1], rows.where(~F.col("is_train"))
@@ -150,7 +150,7 @@ def run_time_centroid_features(spark: SparkSession, data_dir: str) -> DataFrame:
         subsets = [RUN_SPLIT.training_subsets()[number], RUN_SPLIT.held_out_from().eqNullSafe(number)]
         (clusters,) = fit_kmeans(runs.where(subsets[0]), "features", [60], starts=1, max_iterations=10)
         distances = distances_to("features", clusters.centres)
-        training, held_out = measure_moments(runs, RUN_KEY, distances, "label", len(clusters.centres), subsets)
+        training, held_out = measure_moments(runs, distances, "label", len(clusters.centres), subsets)
         model = training.ridge()
         return distances, model, held_out.rmse(model)
 
