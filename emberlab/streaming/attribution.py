@@ -26,18 +26,19 @@ class ClickAttribution(HoldingConsumer):
     batches since then are read. Spark's stream-stream join would instead keep all events of a list in one
     task, pair every click with every impression, and never emit the last day of a finished log.
 
-    The files must follow the order of receipt to within an hour; the watermark drops rows further out of order.
+    The files should follow the order of receipt. An event that is so far out of order that its impression may be
+    written already cannot change that any more; it is recorded as overdue.
     """
 
     def prepare(self, events: DataFrame) -> DataFrame:
         times = micros("event_time").alias("time"), micros("received_at").alias("received")
-        timed = events.select("event_id", "event_kind", "search_uuid", "ranker", *times)
-        marked = timed.withColumn("receipt", F.timestamp_micros("received")).withWatermark("receipt", "1 hour")
-        return marked.dropDuplicates(["event_id", "receipt"]).drop("receipt")
+        return events.select("event_id", "event_kind", "search_uuid", "ranker", *times)
 
     def advance(self, batch: DataFrame, state: State, commit: Workspace) -> State:
         is_late = F.col("received") - F.col("time") > LATENESS
-        late, last_receipt, last_event = batch.agg(F.count_if(is_late), F.max("received"), F.max("time")).first()
+        is_overdue = F.col("time") - F.when(is_click(), CLICK_WINDOW).otherwise(0) < state.get("settled", _NEVER)
+        commit.write("left_out", batch.where(is_late | is_overdue).select("event_id", is_late.alias("is_late")))
+        last_receipt, last_event = batch.agg(F.max("received"), F.max("time")).first()
         events = commit.write("events", batch.where(~is_late).drop("received"))
         # All impressions before the time `settled` are written; `open` lists the batches with later events.
         settled, still_open = state.get("settled", _NEVER), dict(state.get("open", {}))
@@ -45,11 +46,7 @@ class ClickAttribution(HoldingConsumer):
             settled = max(settled, last_receipt - CLICK_WINDOW - LATENESS)
             still_open[state["commit"]] = last_event
             self._settle(events.unionByName(self._open_events(state)), F.col("time") < settled, state, commit)
-        return {
-            "settled": settled,
-            "open": {name: last for name, last in still_open.items() if last >= settled},
-            "late_events": state.get("late_events", 0) + late,
-        }
+        return {"settled": settled, "open": {name: last for name, last in still_open.items() if last >= settled}}
 
     def release(self, state: State, commit: Workspace) -> None:
         self._settle(self._open_events(state), F.lit(True), state, commit)
@@ -57,14 +54,17 @@ class ClickAttribution(HoldingConsumer):
     def result(self) -> DataFrame:
         return self.committed("impressions", _IMPRESSIONS)
 
-    def late_events(self) -> int:
-        return self.state().get("late_events", 0)
+    def left_out(self) -> dict[str, int]:
+        """How many distinct events were late, and how many others were overdue."""
+        events = self.committed("left_out", "event_id long, is_late boolean").distinct()
+        counts = events.selectExpr("count_if(is_late) AS late_events", "count_if(NOT is_late) AS overdue_events")
+        return counts.first().asDict()
 
     def _open_events(self, state: State) -> DataFrame:
         return self.committed("events", _EVENTS, list(state.get("open", {})))
 
     def _settle(self, events: DataFrame, is_due: Column, state: State, commit: Workspace) -> None:
-        recent = events.where(F.col("time") >= state.get("settled", _NEVER))
+        recent = events.where(F.col("time") >= state.get("settled", _NEVER)).distinct()
         commit.write("impressions", count_clicks(recent.where(is_impression() & is_due), recent.where(is_click())))
 
 

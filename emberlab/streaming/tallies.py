@@ -1,8 +1,8 @@
-"""Running counts per result list, for statistics that must stay right however late an event arrives.
+"""Counts per result list, for statistics that must stay right however late an event arrives.
 
-State is one small row per result list, so a batch costs only as much as the lists it touches, and the
-clicks of a robot are added up before the shuffle. Since no lateness is too great, that state is never
-dropped; keep it in RocksDB on a cluster.
+Each batch commits what it adds: plain counts per list, hour of receipt, kind of event and ranker. The clicks of a
+robot are thus added up before any shuffle. A batch then needs its own counts and the earlier ones of the lists it
+touches. Since no lateness is too great, it looks for those in all earlier counts; prefer large batches.
 """
 
 from __future__ import annotations
@@ -11,54 +11,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlab.operators.feedback import is_click, is_exploration
-from emberlab.streaming.feed import hour_of, micros
+from emberlab.operators.partitioning import broadcast_if_small
+from emberlab.storage import Workspace
+from emberlab.streaming.feed import FeedbackConsumer, hour_of, micros
 
-# Spark's frequent-items aggregate counts exactly as long as a list has fewer different rankers than this.
-_MAX_RANKERS = 100_000
-# That aggregate takes no structs, so an item is one letter for the kind of event followed by the ranker.
-_CLICK, _SHOWN = "c", "s"
-# How far the clock may step back between two batches, as when the job restarts on another machine.
-_CLOCK_SKEW = "10 minutes"
+_COUNTS = "search_uuid string, hour long, is_click boolean, ranker string, count long"
 
 
-def tally_lists(events: DataFrame) -> DataFrame:
-    """Count the clicks and explored impressions of each list by ranker.
+def distinct_feedback(events: DataFrame) -> DataFrame:
+    """The stream's clicks and explored impressions, each once, as `search_uuid`, `hour`, `is_click` and `ranker`."""
+    columns = "search_uuid", hour_of(micros("received_at")).alias("hour"), is_click().alias("is_click"), "ranker"
+    counted = events.where(is_click() | is_exploration()).select("event_id", *columns)
+    return counted.dropDuplicates(["event_id"]).drop("event_id")
 
-    Every event counts twice: in its list's running tally, where `batch_time` and `hour` are null, and in a
-    tally of this batch and its hour of receipt, which the watermark then drops. Each batch thus emits both
-    the new totals and what it added to them.
-    """
-    distinct = events.where(is_click() | is_exploration()).drop("query_text").dropDuplicates(["event_id"])
-    is_fresh = F.col("is_fresh")
-    keyed = distinct.withColumn("is_fresh", F.explode(F.lit([False, True]))).select(
-        "search_uuid",
-        F.when(is_fresh, F.current_timestamp()).alias("batch_time"),
-        F.when(is_fresh, hour_of(micros("received_at"))).alias("hour"),
-        F.concat(F.when(is_click(), _CLICK).otherwise(_SHOWN), "ranker").alias("item"),
-    )
-    tally = F.expr(f"approx_top_k(item, {_MAX_RANKERS}, {_MAX_RANKERS})")
-    lists = keyed.withWatermark("batch_time", _CLOCK_SKEW).groupBy("search_uuid", "batch_time", "hour")
-    return lists.agg(tally.alias("tally"), F.count("*").alias("events")).drop("batch_time")
-
-
-def list_changes(tallies: DataFrame) -> DataFrame:
-    """Unpack one batch of `tally_lists` into rows of `search_uuid`, `hour`, `is_click`, `ranker` and `count`."""
-    counted = F.aggregate("tally", F.lit(0).cast("long"), lambda total, entry: total + entry["count"])
-    exact = F.when(counted == F.col("events"), F.col("tally")).otherwise(F.raise_error("a list has too many rankers"))
-    return tallies.select("search_uuid", "hour", F.inline(exact)).select(
-        "search_uuid",
-        "hour",
-        F.col("item").startswith(_CLICK).alias("is_click"),
-        F.substr("item", F.lit(2)).alias("ranker"),
-        "count",
-    )
+
+def tally_lists(feedback: DataFrame, consumer: FeedbackConsumer, commit: Workspace) -> DataFrame:
+    """Commit the `count`s of a batch, and return them with the earlier totals of their lists, where `hour` is null."""
+    earlier = consumer.committed("counts", _COUNTS)
+    fresh = commit.write("counts", feedback.groupBy("search_uuid", "hour", "is_click", "ranker").count())
+    if not earlier.inputFiles():
+        return fresh
+    touched = broadcast_if_small(fresh.select("search_uuid"), F.octet_length("search_uuid"))
+    totals = earlier.join(touched, "search_uuid", "left_semi").groupBy("search_uuid", "is_click", "ranker")
+    return fresh.unionByName(totals.agg(F.sum("count").alias("count")), allowMissingColumns=True)
 
 
 def click_statistic_changes(tallies: DataFrame) -> DataFrame:
     """What a batch adds to each `ranker`'s explored `impressions`, their `clicks` and their `squared_clicks`."""
-    now, before = _counts_now_and_before()
+    now, before = F.col("count"), _count_before()
     clicks_now, clicks_before = (_per_list(F.col("is_click"), count).cast("decimal(12,0)") for count in (now, before))
-    changes = list_changes(tallies).select(
+    changes = tallies.select(
         "is_click",
         "ranker",
         (now - before).alias("impressions"),
@@ -74,23 +56,16 @@ def new_rewards(tallies: DataFrame) -> DataFrame:
 
     A click is a reward from the hour in which both it and an explored impression of its list have arrived.
     """
-    now, before = _counts_now_and_before()
     is_shown = ~F.col("is_click")
     first_shown = F.min(F.when(is_shown, F.col("hour"))).over(Window.partitionBy("search_uuid"))
-    was_shown = _per_list(is_shown, before) > 0
-    clicks = list_changes(tallies).withColumns({"was_shown": was_shown, "first_shown": first_shown})
-    opened = F.when(~F.col("was_shown"), F.col("first_shown"))
-    fresh = F.struct(F.greatest("hour", opened).alias("hour"), (now - before).alias("rewards"))
-    waiting = F.struct(opened.alias("hour"), before.alias("rewards"))
-    rewarded = clicks.where(F.col("is_click") & (F.col("was_shown") | F.col("first_shown").isNotNull()))
-    dated = rewarded.select("ranker", F.inline(F.array(fresh, waiting))).dropna(subset="hour")
-    return dated.groupBy("hour", "ranker").agg(F.sum("rewards").alias("rewards")).where(F.col("rewards") > 0)
-
-
-def _counts_now_and_before() -> tuple[Column, Column]:
-    """Terms that add up, over a list's rows, to its counts after and before the batch."""
-    is_total, count = F.col("hour").isNull(), F.col("count")
-    return F.when(is_total, count).otherwise(0), F.when(is_total, count).otherwise(-count)
+    opened_now = F.when(first_shown.isNotNull(), F.greatest("hour", first_shown))
+    hour = F.when(_per_list(is_shown, _count_before()) > 0, F.col("hour")).otherwise(opened_now)
+    rewarded = tallies.withColumn("hour", hour).where("is_click AND hour IS NOT NULL")
+    return rewarded.groupBy("hour", "ranker").agg(F.sum("count").alias("rewards"))
+
+
+def _count_before() -> Column:
+    return F.when(F.col("hour").isNull(), F.col("count")).otherwise(0)
 
 
 def _per_list(wanted: Column, count: Column) -> Column:
