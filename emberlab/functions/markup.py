@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Set
+from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
 START, TEXT, END = "start", "text", "end"
 Event = tuple[str, str, str]
@@ -26,17 +28,22 @@ _TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
 _SCOPE = frozenset("button caption object table td template th".split())
 _CONTAINERS = (_BLOCKS | _SCOPE) - {"address", "div", "p"}
 
-# As in browsers, elements nested deeper than this become siblings; their text is kept.
-_MAX_DEPTH = 512
+# Formatting that another tag cuts short is taken up again with the next text, but not across the border of a cell.
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_CELLS = _SCOPE - {"button", "table"}
+_UNFORMATTED = _BLOCKS | _TABLE_PARTS | _FRAME | frozenset("col colgroup link meta script style template title".split())
+# Directly inside the former elements only the latter may stand; anything else moves in front of the table.
+_TABLE_FRAME = frozenset("table tbody tfoot thead tr".split())
+_TABLE_CONTENT = _TABLE_PARTS | frozenset("col colgroup script style template".split())
 
 # A start tag ends the open elements of the first set, looking no further out than one of the second.
 _IMPLIED_ENDS = {
-    "a": ({"a"}, _BLOCKS | _SCOPE),
     "li": ({"li"}, _CONTAINERS),
     "dd": ({"dd", "dt"}, _CONTAINERS),
     "dt": ({"dd", "dt"}, _CONTAINERS),
     "option": ({"option"}, {"select"}),
     "optgroup": ({"option"}, {"select"}),
+    "table": (_TABLE, _CELLS),
     "td": ({"td", "th"}, _TABLE),
     "th": ({"td", "th"}, _TABLE),
     "tr": ({"tr"}, _TABLE),
@@ -66,26 +73,24 @@ def events(html: str) -> Iterator[Event]:
 
     Every start but that of html, head and body gets its end. Comments, scripts and styles give no text.
     """
-    open_tags: list[str] = []
-    position, text = 0, ""
+    tree, position = _Tree(), 0
     while found := _MARKUP.search(html, position):
-        text += _decode(html[position : found.start()])
+        tree.add_text(_decode(html[position : found.start()]))
         position = found.end()
         slash, name, attribute_text, complete = found.groups()
         tag = name.lower() if complete else ""
-        caused = _apply_tag(open_tags, tag, attribute_text, is_end=bool(slash)) if tag else []
-        # A comment ends a text, but a tag that has no effect does not.
-        if text and (caused or not tag):
-            yield TEXT, "", text
-            text = ""
-        yield from caused
-        if tag in _RAW_TEXT_END and not slash:
-            end = _RAW_TEXT_END[tag].search(html, position).start()
-            text = "" if tag in ("script", "style") else _decode(html[position:end])
-            position = end
-    if text := text + _decode(html[position:]):
-        yield TEXT, "", text
-    yield from ((END, tag, "") for tag in reversed(open_tags))
+        if not tag:
+            tree.add_comment()
+        elif slash and tag != "br":
+            tree.end(tag)
+        else:
+            tree.start(tag, attribute_text)
+            if tag in _RAW_TEXT_END:
+                end = _RAW_TEXT_END[tag].search(html, position).start()
+                tree.add_text("" if tag in ("script", "style") else _decode(html[position:end]))
+                position = end
+    tree.add_text(_decode(html[position:]))
+    return tree.events()
 
 
 def attribute(attribute_text: str, name: str) -> str:
@@ -110,49 +115,144 @@ def _decode(text: str) -> str:
     return unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
 
 
-def _apply_tag(open_tags: list[str], tag: str, attribute_text: str, is_end: bool) -> list[Event]:
-    """Update the open elements for one tag, and return the events that it causes."""
-    if is_end and tag != "br":
-        return [(END, open_tags.pop(), "")] if open_tags[-1:] == [tag] else _end_out_of_turn(open_tags, tag)
-    if tag in _TABLE_PARTS and "table" not in open_tags:
-        return []
-    caused = [*_implied_by_start(open_tags, tag), (START, tag, attribute_text)]
-    if tag in _VOID or len(open_tags) >= _MAX_DEPTH:
-        caused.append((END, tag, ""))
-    elif tag not in _FRAME:
-        open_tags.append(tag)
-    return caused
-
-
-def _implied_by_start(open_tags: list[str], tag: str) -> list[Event]:
-    implied = _close(open_tags, *_IMPLIED_ENDS[tag]) if tag in _IMPLIED_ENDS else []
-    if tag in _BLOCKS and "p" in open_tags:
-        implied += _close(open_tags, {"p"}, _SCOPE)
-    if tag in HEADINGS and open_tags and open_tags[-1] in HEADINGS:
-        implied.append((END, open_tags.pop(), ""))
-    if tag in ("td", "th") and open_tags[-1] in ("table", "tbody", "thead", "tfoot"):
-        open_tags.append("tr")
-        implied.append((START, "tr", ""))
-    return implied
-
-
-def _end_out_of_turn(open_tags: list[str], tag: str) -> list[Event]:
-    if tag in _TABLE_PARTS or tag == "table":
-        return _close(open_tags, {tag}, _TABLE)
-    if tag == "p":
-        return _close(open_tags, {"p"}, _SCOPE) or [(START, "p", ""), (END, "p", "")]
-    if tag == "li":
-        return _close(open_tags, {"li"}, _SCOPE | {"ol", "ul"})
-    if tag in _BLOCKS or tag in _SCOPE:
-        return _close(open_tags, HEADINGS if tag in HEADINGS else {tag}, _SCOPE)
-    return _close(open_tags, {tag}, _BLOCKS | _SCOPE)
-
-
-def _close(open_tags: list[str], wanted: Set[str], barriers: Set[str]) -> list[Event]:
-    """End the innermost wanted element, and all inside it, unless a barrier lies in between."""
-    for depth in range(len(open_tags) - 1, -1, -1):
-        if open_tags[depth] in wanted:
-            return [(END, open_tags.pop(), "") for _ in range(len(open_tags) - depth)]
-        if open_tags[depth] in barriers:
-            break
-    return []
+@dataclass(slots=True)
+class _Element:
+    """An open element. Its events go to `output`; a table also has a list for what moves `in_front` of it."""
+
+    tag: str
+    attribute_text: str
+    output: list
+    in_front: list | None = None
+    formatting_outside: dict[str, str] | None = None
+    is_ended: bool = False
+
+
+class _Tree:
+    """HTML5's tree construction, reduced to its effect on events. No step searches the open elements: the depths
+    of each tag are kept, so the time is linear however deep a page nests.
+    """
+
+    def __init__(self) -> None:
+        self._open = [_Element("", "", [])]
+        self._depths: dict[str, list[int]] = {}
+        self._cut_short: dict[str, str] = {}
+
+    def add_text(self, text: str) -> None:
+        if not text or (self._open[-1].tag in _TABLE_FRAME and text.isspace()):
+            return
+        if self._open[-1].tag not in _RAW_TEXT_END:
+            self._resume_formatting()
+        self._output("").append((TEXT, "", text))
+
+    def add_comment(self) -> None:
+        self._open[-1].output.append(None)
+
+    def start(self, tag: str, attribute_text: str) -> None:
+        if tag in _TABLE_PARTS and "table" not in self._depths:
+            return
+        if tag == "a":
+            self.end(tag)
+        if tag in _IMPLIED_ENDS:
+            self._close(*_IMPLIED_ENDS[tag])
+        if tag in _BLOCKS and "p" in self._depths:
+            self._close({"p"}, _SCOPE)
+        if tag in HEADINGS and self._open[-1].tag in HEADINGS:
+            self._close_from(len(self._open) - 1)
+        if tag in _TABLE_PARTS:
+            self._close_from(self._innermost(_TABLE_FRAME) + 1)
+            if tag in ("td", "th") and self._open[-1].tag != "tr":
+                self._push("tr", "")
+        if tag not in _UNFORMATTED:
+            self._resume_formatting()
+        self._push(tag, attribute_text)
+
+    def end(self, tag: str) -> None:
+        if self._cut_short.pop(tag, None) is not None:
+            return
+        if self._open[-1].tag == tag:
+            self._close_from(len(self._open) - 1)
+        elif tag in _TABLE_PARTS or tag == "table":
+            self._close({tag}, _TABLE)
+        elif tag == "p":
+            if not self._close({tag}, _SCOPE):
+                self._add_empty(tag, "")
+        elif tag == "li":
+            self._close({tag}, _SCOPE | {"ol", "ul"})
+        elif tag in _BLOCKS or tag in _SCOPE:
+            self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE)
+        elif tag in self._depths and not self._close({tag}, _BLOCKS | _SCOPE) and tag in _FORMATTING:
+            self._end_inside_block(self._depths[tag][-1])
+
+    def events(self) -> Iterator[Event]:
+        """All events in page order. Texts that only a tag without effect kept apart are one."""
+        self._close_from(1)
+        for is_text, run in groupby(_flattened(self._open[0].output), lambda event: event and event[0] == TEXT):
+            yield from [(TEXT, "", "".join(event[2] for event in run))] if is_text else filter(None, run)
+
+    def _output(self, tag: str) -> list:
+        current = self._open[-1]
+        is_stray = current.tag in _TABLE_FRAME and tag not in _TABLE_CONTENT
+        return self._open[self._depths["table"][-1]].in_front if is_stray else current.output
+
+    def _add_empty(self, tag: str, attribute_text: str) -> None:
+        self._output(tag).extend([(START, tag, attribute_text), (END, tag, "")])
+
+    def _push(self, tag: str, attribute_text: str) -> None:
+        if tag in _VOID:
+            self._add_empty(tag, attribute_text)
+            return
+        element = _Element(tag, attribute_text, self._output(tag))
+        if tag == "table":
+            element.in_front = []
+            element.output.append(element.in_front)
+        elif tag in _CELLS:
+            element.formatting_outside, self._cut_short = self._cut_short, {}
+        element.output.append((START, tag, attribute_text))
+        if tag not in _FRAME:
+            self._depths.setdefault(tag, []).append(len(self._open))
+            self._open.append(element)
+
+    def _resume_formatting(self) -> None:
+        while self._cut_short:
+            self._push(*self._cut_short.popitem())
+
+    def _end_inside_block(self, depth: int) -> None:
+        """Formatting that began outside the current block leaves a copy in it, and ends when the block does."""
+        element = self._open[depth]
+        if not element.is_ended and depth > self._innermost(_SCOPE):
+            element.is_ended = True
+            self._add_empty(element.tag, element.attribute_text)
+
+    def _innermost(self, tags: Set[str]) -> int:
+        return max([self._depths[tag][-1] for tag in tags if tag in self._depths], default=0)
+
+    def _close(self, wanted: Set[str], barriers: Set[str]) -> bool:
+        """End the innermost wanted element, and all inside it, unless a barrier lies in between."""
+        depth = self._innermost(wanted)
+        if is_reached := depth > 0 and depth >= self._innermost(barriers):
+            self._close_from(depth)
+        return is_reached
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth or self._open[-1].is_ended:
+            element = self._open.pop()
+            element.output.append((END, element.tag, ""))
+            self._depths[element.tag].pop()
+            if not self._depths[element.tag]:
+                del self._depths[element.tag]
+            if element.formatting_outside is not None:
+                self._cut_short = element.formatting_outside
+            elif element.tag in _FORMATTING and len(self._open) > depth and not element.is_ended:
+                self._cut_short[element.tag] = element.attribute_text
+
+
+def _flattened(output: list) -> Iterator[Event | None]:
+    levels = [iter(output)]
+    while levels:
+        for item in levels[-1]:
+            if isinstance(item, list):
+                levels.append(iter(item))
+                break
+            yield item
+        else:
+            levels.pop()
