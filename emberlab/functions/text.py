@@ -27,6 +27,36 @@ NAMED_TAG = r"</?\w+(\s.+?)?>"
 # Typographic signs and the ASCII character that stands for each group.
 _PLAIN_SIGNS = {"“”„«»": '"', "‘’": "'", "–—": "-"}
 
+# The ASCII form of typographic, invisible and control signs. Those that cannot be told apart in print are escaped.
+_ASCII_FORMS = {
+    " ": "\x04\x08\t\n\x0b\f\r\x0e\x0f\x12\x15\x17\x19\x9b\xa0\u038d\u200b\u202f\u2060\ufeff\ufffd",
+    '"': "«»ʺ“”„‟″‶〃〝〞\u030b\u030e",
+    "'": "´ʹʼˈ‘’‛′‴‷\u0301",
+    "-": "\xad\u2010\u2011\u2012\u2013\u2014\u2015\u2212",
+    "/": "÷⁄∕\u0338",
+    "\\": "\u20e5\u2216",
+    "|": "ǀ‖∣❘\u05c0",
+    "!": "ǃ❢\ue100",
+    "^": "˄ˆ‸⌃\u0302",
+    "`": "ˋ‵\u0300",
+    "_": "ˍ‗\u0331\u0332",
+    "~": "˜⁓∼〜\u0303",
+    ":": "\u0589\u05c3\u2236",
+    "%": "\u066a\u2052",
+    "*": "⁎∗✱\u066d",
+    "<": "‹≤≦⟨\u3008\u2329",
+    ">": "›≥≧⟩\u3009\u232a",
+    "...": "…",
+    "?!": "⁈",
+    ",": "\u201a",
+    "?": "‽",
+    "#": "♯",
+    "[": "⟦",
+    "]": "〛",
+    "{": "⦃",
+    "}": "⦄",
+}
+
 _ENTITY = re.compile(r"&(?:#0*([0-9]{1,7})|#[xX]0*([0-9a-fA-F]{1,6})|([A-Za-z0-9]+));")
 
 
@@ -95,6 +125,16 @@ def plain_punctuation(text: ColumnLike) -> Column:
     return F.replace(F.translate(text, "".join(_PLAIN_SIGNS), plain), F.lit("…"), F.lit("..."))
 
 
+def plain_ascii(text: ColumnLike) -> Column:
+    """Typographic, invisible and control signs as ASCII, and named HTML 4 entities decoded; neither twice."""
+    forms = str.maketrans({sign: form for form, signs in _ASCII_FORMS.items() for sign in signs})
+
+    def simplify(value: str) -> str:
+        return _ENTITY.sub(lambda entity: _entity_character(entity) if entity[3] else entity[0], value.translate(forms))
+
+    return per_value(simplify, "string")(text)
+
+
 def decode_entities(text: ColumnLike) -> Column:
     """Decode numeric and named HTML 4 entities once; unknown ones stay as they are."""
     return per_value(lambda value: _ENTITY.sub(_entity_character, value), "string")(text)

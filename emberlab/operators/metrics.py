@@ -70,6 +70,13 @@ def binary_metrics(
 
 def multiclass_metrics(rows: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy, and precision, recall and F1 averaged over the classes for which they are defined."""
+    accuracy = F.try_divide(F.sum("tp"), F.sum(F.col("tp") + F.col("fn"))).alias("accuracy")
+    means = (F.avg(name).alias(name) for name in ("precision", "recall", "f1"))
+    return class_metrics(rows, label, predicted, by).groupBy(*by).agg(accuracy, *means)
+
+
+def class_metrics(rows: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
+    """For each `class` its counts `tp`, `fp` and `fn`, and its `precision`, `recall` and `f1`."""
     confusion = rows.groupBy(*by, label, predicted).count().withColumn("right", F.col(label) == F.col(predicted))
     sides = confusion.unpivot([*by, "right", "count"], [label, predicted], "side", "class")
 
@@ -79,11 +86,7 @@ def multiclass_metrics(rows: DataFrame, label: str, predicted: str, by: Sequence
     classes = sides.groupBy(*by, "class").agg(
         count(label, True).alias("tp"), count(predicted, False).alias("fp"), count(label, False).alias("fn")
     )
-    rates = _retrieval_rates(F.col("tp"), F.col("fp"), F.col("fn"))
-    return classes.groupBy(*by).agg(
-        F.try_divide(F.sum("tp"), F.sum(F.col("tp") + F.col("fn"))).alias("accuracy"),
-        *(F.avg(rate).alias(name) for name, rate in rates.items()),
-    )
+    return classes.withColumns(_retrieval_rates(F.col("tp"), F.col("fp"), F.col("fn")))
 
 
 def rmse(rows: DataFrame, label: ColumnLike, prediction: ColumnLike, by: Sequence[str] = ()) -> DataFrame:

@@ -28,6 +28,23 @@ def clean_lemma_sentences(tokens: DataFrame, stop_words: Collection[str] = STOP_
     return kept.groupBy("text_id", "sentence_no").agg(F.array_join(in_order["lemma"], " ").alias("lemmas"))
 
 
+def index_lemmas(tokens: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
+    """The rows whose token is neither punctuation nor a stop word, with their lemma in lower case as `term`."""
+    return tokens.where(is_word("token") & ~F.col("token").isin(*stop_words)).withColumn("term", F.lower("lemma"))
+
+
+def key_uniquely(rows: DataFrame, key: str, value: str, strict: bool = False) -> DataFrame:
+    """Per `key`: its `entry_count` of distinct values, null among them, whether it `is_unique`, and if so its `value`.
+
+    No entry wins a conflict. If `strict`, a key with several values raises an error that names it.
+    """
+    entries = rows.select(key, value).distinct().groupBy(key).agg(F.count("*").alias("entry_count"), F.min(value))
+    keyed = entries.toDF(key, "entry_count", value).withColumn("is_unique", F.col("entry_count") == 1)
+    if strict and (conflict := keyed.where("NOT is_unique").orderBy(key).first()):
+        raise ValueError(f"the {key} {conflict[key]!r} has {conflict.entry_count} different values of {value}")
+    return keyed.select(key, "entry_count", "is_unique", F.when(F.col("is_unique"), F.col(value)).alias(value))
+
+
 def group_entities(tokens: DataFrame) -> DataFrame:
     """Neighbouring tokens with the same entity tag as one `phrase`; untagged tokens stay alone."""
     tag = F.coalesce("ner_tag", F.lit(NO_ENTITY))

@@ -1,110 +1,152 @@
-"""Tagging plain text with lemmas, word classes and entity tags.
+"""Tagging plain text with lemmas, word classes and entity tags, by decision lists (Yarowsky) from tagged texts.
 
-A word gets the tags it most often has in a lexicon learned from tagged texts. Words outside the lexicon,
-and all words if there is none, are tagged by their shape and English ending.
+A rule says what a token is in some context: the word itself, its shape and ending, or those of its neighbours.
+Rules are learned by counting, and each token follows the most reliable rule that fits it. A lemma is learned as
+an edit of the word's ending, so it carries over to words that were never seen.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlab.functions.expressions import once
-from emberlab.functions.text import is_blank, is_word
-from emberlab.operators.ordering import first_per_group
-from emberlab.operators.partitioning import broadcast_if_small
+from emberlab.functions.text import is_blank
+from emberlab.operators.partitioning import is_small, salted_join
 from emberlab.operators.tagged_text import NO_ENTITY
 
 TAGS = ("lemma", "pos_tag", "ner_tag")
 
-_SENTENCE_END = r"(?<=[.!?]) +|\n"
-_TOKEN = r"[0-9]+(?:[.,][0-9]+)++|[\p{L}\p{M}\p{N}_]+|'s\b|\.\.\.|\S"
-
-# The closed word classes of English by their Penn Treebank tags.
-_CLOSED_CLASSES = {
-    "CC": "and but nor or",
-    "DT": "a all an any each every no some such that the these this those",
-    "EX": "there",
-    "IN": "about after as at before between by for from if in into of on over through under with without",
-    "MD": "can could may might must shall should will would",
-    "POS": "'s",
-    "PRP": "he her him i it me she them they us we you",
-    "PRP$": "his its my our their your",
-    "RB": "also not then very",
-    "TO": "to",
-    "VB": "be do have",
-    "VBD": "did had was were",
-    "VBP": "am are",
-    "VBZ": "does has is",
-    "WDT": "what which",
-}
-_IRREGULAR_LEMMAS = {"be": "am are is was were", "do": "did does", "have": "had has"}
-
-# Endings of open word classes as (endings, tag, what the lemma has instead); the first that fits decides.
-_ENDINGS = (
-    ("ies", "NNS", "y"),
-    ("ing", "VBG", ""),
-    ("ed", "VBD", ""),
-    ("ly", "RB", None),
-    ("able ful ible ive less ous", "JJ", None),
-    ("ify ize", "VB", None),
-    ("ss us", "NN", None),
-    ("s", "NNS", ""),
+# Each context lists the traits that it looks at. The empty one fits every token.
+WORD_CONTEXTS = ((), ("shape",), ("shape", "end1"), ("shape", "end2"), ("shape", "end3"), ("shape", "end4"), ("token",))
+SENTENCE_CONTEXTS = (
+    *WORD_CONTEXTS,
+    ("shape", "end2", "before_shape", "after_shape"),
+    ("shape", "before_shape", "after_shape", "beyond_shape"),
+    ("shape", "end1", "after_word"),
+    ("shape", "end1", "before_end"),
+    ("shape", "after_shape", "beyond_word"),
 )
-_SHORTEST_STEM = 3
 
+_NEIGHBOURS = {"before": -1, "after": 1, "beyond": 2}
+# Titles and other abbreviations whose full stop does not end a sentence.
+_ABBREVIATIONS = r"Dr|Jr|Mr|Mrs|Ms|Prof|Sr|St|vs"
+_SENTENCE_END = rf"(?<=[.!?])(?<!\b(?:{_ABBREVIATIONS})\.) +|\n"
+_TOKEN = rf"[0-9]+(?:[.,][0-9]+)++|(?:{_ABBREVIATIONS})\.|[\p{{L}}\p{{M}}\p{{N}}_]+|'s\b|\.\.\.|\S"
+# A rule is trusted as if it had failed so often beside its record: one about a word, and one about many words.
+_WORD_DOUBT, _PATTERN_DOUBT = 0.2, 1.0
+_RULE_BYTES = 64
 
-def learn_lexicon(tagged: DataFrame) -> DataFrame:
-    """Every `token` of the tagged texts with its most frequent complete combination of tags."""
-    counts = tagged.dropna(subset=list(TAGS)).groupBy("token", *TAGS).count()
-    return first_per_group(counts, ["token"], [F.desc("count"), *TAGS]).drop("count")
 
+def split_tokens(texts: DataFrame, keep: Sequence[str], text: str) -> DataFrame:
+    """The `keep` columns, `sentence_no` and `token_no` from 1, each `token`, and its neighbours in the sentence.
 
-def split_tokens(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """(`key`, `sentence_no`, `token_no`, `token`), numbered from 1. A line end always ends a sentence."""
+    A line end always ends a sentence.
+    """
     sentences = F.filter(F.split(text, _SENTENCE_END), lambda sentence: ~is_blank(sentence))
-    tokens = F.regexp_extract_all("sentence", F.lit(_TOKEN), 0)
-    return (
-        texts.select(key, F.posexplode(sentences).alias("sentence_no", "sentence"))
-        .select(key, "sentence_no", F.posexplode(tokens).alias("token_no", "token"))
-        .withColumns({name: F.col(name) + 1 for name in ("sentence_no", "token_no")})
-    )
+    split = texts.select(*keep, F.posexplode(sentences).alias("sentence_no", "sentence"))
+    split = split.select(*keep, "sentence_no", once(F.regexp_extract_all("sentence", F.lit(_TOKEN), 0)).alias("tokens"))
 
+    def placed(token: Column, at: Column) -> Column:
+        neighbours = (F.get("tokens", at + step).alias(name) for name, step in _NEIGHBOURS.items())
+        return F.struct((at + 1).alias("token_no"), token.alias("token"), *neighbours)
 
-def tag_tokens(tokens: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
-    """Add `lemma`, `pos_tag` and `ner_tag` to rows of `token` and `token_no`. The lexicon must be stored."""
-    words, tags = tokens.withColumn("word", once(F.lower("token"))), _guess_tags()
-    if lexicon is not None:
-        entries = broadcast_if_small(lexicon, 2 * F.octet_length("token"))
-        words = words.join(entries.select("token", F.struct(*TAGS).alias("known")), "token", "left")
-        tags = F.coalesce("known", tags)
-    return words.select(*tokens.columns, F.inline(F.array(tags)))
+    return split.select(*keep, (F.col("sentence_no") + 1).alias("sentence_no"), F.inline(F.transform("tokens", placed)))
 
 
-def _guess_tags() -> Column:
-    token, word = F.col("token"), F.col("word")
+def with_neighbours(tokens: DataFrame) -> DataFrame:
+    """Add to the rows of tagged texts the neighbours that `split_tokens` gives."""
+    sentence = Window.partitionBy("text_id", "sentence_no").orderBy("token_no")
+    return tokens.withColumns({name: F.lead("token", step).over(sentence) for name, step in _NEIGHBOURS.items()})
 
-    def tags(lemma: Column, word_class: Column | str, entity: str = NO_ENTITY) -> Column:
-        return F.struct(*(F.lit(value).alias(name) for name, value in zip(TAGS, (lemma, word_class, entity))))
 
-    def listed_under(lists: dict[str, str]) -> Column:
-        return F.coalesce(*(F.when(word.isin(words.split()), name) for name, words in lists.items()))
+def learn_rules(tagged: DataFrame, contexts: Sequence[tuple[str, ...]] = SENTENCE_CONTEXTS) -> DataFrame:
+    """For each `context` that occurs in tagged texts, the `trust` and the `answer` of its rule for each of `TAGS`.
 
-    closed_words = " ".join(_CLOSED_CLASSES.values()).split()
-    closed_lemma = F.coalesce(listed_under(_IRREGULAR_LEMMAS), word)
-    guess = (
-        F.when(word.isin(closed_words), tags(closed_lemma, listed_under(_CLOSED_CLASSES)))
-        .when(token.isin(".", "!", "?"), tags(token, "."))
-        .when(~is_word(token), tags(token, F.when(token == ",", ",").otherwise("SYM")))
-        .when(token.rlike(r"\A[0-9.,]+\z"), tags(token, "CD", "NUMBER"))
-        .when((F.col("token_no") > 1) & token.rlike(r"\A\p{Lu}"), tags(token, "NNP", "NAME"))
+    A rule about a word counts its occurrences. Any other counts different words, so that a frequent irregular
+    word does not decide how unknown ones are tagged. Null tags teach nothing.
+    """
+    tags = F.create_map(*(part for name in TAGS for part in (F.lit(name), F.col(name))))
+    examples = (
+        _with_traits(with_neighbours(tagged))
+        .withColumn("lemma", once(_lemma_edit()))
+        .select("token", *TAGS, F.posexplode(F.array(*_context_keys(contexts))).alias("kind", "context"))
+        .select("token", "kind", "context", F.explode(tags).alias("tag", "answer"))
     )
-    for endings, word_class, replacement in _ENDINGS:
-        tests = (word.endswith(end) & (F.length(word) >= len(end) + _SHORTEST_STEM) for end in endings.split())
-        fits = reduce(or_, tests)
-        base = F.left(word, F.length(word) - len(endings))
-        guess = guess.when(fits, tags(word if replacement is None else F.concat(base, F.lit(replacement)), word_class))
-    return guess.otherwise(tags(word, "NN"))
+    about_word = F.col("kind").isin([number for number, traits in enumerate(contexts) if "token" in traits])
+    by_word = examples.dropna().groupBy("context", about_word.alias("about_word"), "tag", "answer", "token").count()
+    votes = by_word.groupBy("context", "about_word", "tag", "answer").agg(F.expr("sum(IF(about_word, count, 1)) votes"))
+    best = F.max(F.struct("votes", "answer"))
+    trust = best["votes"] / (F.sum("votes") + F.when(F.col("about_word"), _WORD_DOUBT).otherwise(_PATTERN_DOUBT))
+    # The lemma of a known word goes before all patterns.
+    trust += (F.col("about_word") & (F.col("tag") == "lemma")).cast("int")
+    rule = F.struct(trust.alias("trust"), best["answer"].alias("answer"))
+    rules = votes.groupBy("context", "about_word", "tag").agg(rule.alias("rule"))
+    return rules.groupBy("context").pivot("tag", list(TAGS)).agg(F.max("rule"))
+
+
+@dataclass(frozen=True)
+class Tagger:
+    """Applies the stored `rules` that were learned for `contexts`."""
+
+    rules: DataFrame
+    contexts: Sequence[tuple[str, ...]] = SENTENCE_CONTEXTS
+
+    def tag(self, tokens: DataFrame) -> DataFrame:
+        """Replace the neighbours of distinct rows by `TAGS`. Without any rule a word is its own lemma and a noun."""
+        kept, rows = [name for name in tokens.columns if name not in _NEIGHBOURS], _with_traits(tokens)
+        keys = _context_keys(self.contexts)
+        if is_small(self.rules, _RULE_BYTES):
+            rules = F.broadcast(self.rules.select("context", F.struct(*TAGS)))
+            names = [f"rule{number}" for number in range(len(keys))]
+            for name, key in zip(names, keys, strict=True):
+                rows = rows.withColumn("context", key).join(rules.toDF("context", name), "context", "left")
+            best = rows.select(*kept, *(F.array_max(F.array(*(f"{name}.{tag}" for name in names))) for tag in TAGS))
+        else:
+            asked = rows.select(*kept, F.explode(F.array(*keys)).alias("context"))
+            best = salted_join(asked, self.rules, ["context"], kept, "left").groupBy(*kept).agg(*map(F.max, TAGS))
+        lemma, word_class, entity = (F.col(f"{tag}.answer") for tag in TAGS)
+        defaults = F.col("token"), F.lit("NN"), F.lit(NO_ENTITY)
+        answers = map(F.coalesce, (_edited(lemma), word_class, entity), defaults)
+        return best.toDF(*kept, *TAGS).withColumns(dict(zip(TAGS, answers, strict=True)))
+
+
+def _with_traits(tokens: DataFrame) -> DataFrame:
+    def shape(name: str) -> Column:
+        kinds = {"capital": r"\A\p{Lu}", "word": r"\A\p{L}", "number": r"\A\p{N}", "sign": ""}
+        return F.coalesce(*(F.when(F.col(name).rlike(start), kind) for kind, start in kinds.items()))
+
+    traits = {
+        "token": F.col("token"),
+        "shape": shape("token"),
+        **{f"end{length}": F.lower(F.right("token", F.lit(length))) for length in (1, 2, 3, 4)},
+        **{f"{name}_shape": shape(name) for name in _NEIGHBOURS},
+        **{f"{name}_word": F.col(name) for name in _NEIGHBOURS},
+        "before_end": F.lower(F.right("before", F.lit(3))),
+    }
+    struct = F.struct(*(F.coalesce(trait, F.lit("")).alias(name) for name, trait in traits.items()))
+    return tokens.withColumn("traits", once(struct))
+
+
+def _context_keys(contexts: Sequence[tuple[str, ...]]) -> list[Column]:
+    return [F.xxhash64(F.lit(" ".join(names)), *(f"traits.{name}" for name in names)) for names in contexts]
+
+
+def _lemma_edit() -> Column:
+    """How `lemma` is made from `token`, as 'lower-cased or not, characters cut off, characters added'."""
+    is_lower = F.col("lemma") == F.lower("lemma")
+    word = F.when(is_lower, F.lower("token")).otherwise(F.col("token"))
+    differs = F.zip_with(F.split(word, ""), F.split("lemma", ""), lambda one, other: ~one.eqNullSafe(other))
+    shared = (F.array_position(F.array_append(differs, True), True) - 1).cast("int")
+    edit = F.concat_ws(" ", is_lower, F.length(word) - shared, F.substr("lemma", shared + 1))
+    return F.when(F.col("lemma").isNotNull(), edit)
+
+
+def _edited(edit: Column) -> Column:
+    """The token after an edit; null if nothing would be left of it."""
+    is_lower, cut, added = (F.split(edit, " ", 3)[part] for part in range(3))
+    word = F.when(is_lower.cast("boolean"), F.lower("token")).otherwise(F.col("token"))
+    return F.nullif(F.concat(F.left(word, F.length(word) - cut.cast("int")), added), F.lit(""))

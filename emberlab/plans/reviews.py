@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from emberlab.functions.expressions import sigmoid
 from emberlab.functions.stemming import stem
-from emberlab.functions.text import ANY_TAG, STOP_WORDS, strip_tags, tokenize
+from emberlab.functions.text import ANY_TAG, STOP_WORDS, plain_ascii, strip_tags, tokenize
 from emberlab.functions.vectors import sparse_or_empty
 from emberlab.models.sparse_logistic import fit_sparse_logistic
-from emberlab.models.tfidf import Vocabulary, count_tokens
+from emberlab.models.tfidf import Vocabulary, count_tokens, join_by_token
 from emberlab.operators.metrics import auc
-from emberlab.operators.partitioning import broadcast_if_small, spread_files
+from emberlab.operators.partitioning import spread_files
 from emberlab.plans import job
 from emberlab.sources.labelled_files import select_reviews
 from emberlab.sources.tables import read_table
@@ -25,6 +25,12 @@ def review_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_reviews(spread_files(read_table(spark, data_dir, "labelled_files")))
 
 
+@job
+def review_unicode_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace typographic, invisible and control signs in the reviews by ASCII, and decode named entities."""
+    return review_files_load(spark, data_dir).select("file_path", plain_ascii("content").alias("plain_text"))
+
+
 @job
 def review_stem_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the words of the reviews to Porter stems and count each stem's occurrences, forms and reviews."""
@@ -56,5 +62,5 @@ def _stem_counts(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     tokens = tokenize(strip_tags("content", ANY_TAG), STOP_WORDS)
     words = materialize(count_tokens(reviews, ["file_path", "is_train"], tokens))
     stems = checkpoint(words.select("token").distinct().withColumn("stem", stem("token")))
-    stemmed = words.join(broadcast_if_small(stems, 2 * F.octet_length("token")), "token")
+    stemmed = join_by_token(words, stems)
     return stemmed.groupBy("file_path", "is_train", "stem").agg(F.sum("tf").alias("tf")), stems

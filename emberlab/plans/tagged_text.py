@@ -2,30 +2,95 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberlab.operators.tagged_text import clean_lemma_sentences, find_noun_phrases, group_entities, profile_tags
-from emberlab.operators.tagging import learn_lexicon, split_tokens, tag_tokens
+from emberlab.models.tfidf import document_frequencies, join_by_token
+from emberlab.operators.metrics import class_metrics
+from emberlab.operators.partitioning import spread
+from emberlab.operators.splits import Split
+from emberlab.operators.tagged_text import (
+    clean_lemma_sentences,
+    find_noun_phrases,
+    group_entities,
+    index_lemmas,
+    key_uniquely,
+    profile_tags,
+)
+from emberlab.operators.tagging import (
+    SENTENCE_CONTEXTS,
+    TAGS,
+    WORD_CONTEXTS,
+    Tagger,
+    learn_rules,
+    split_tokens,
+    with_neighbours,
+)
 from emberlab.plans import job
 from emberlab.plans.pages import page_documents
 from emberlab.sources.tables import read_table
-from emberlab.storage import Workspace
+from emberlab.storage import Workspace, materialize
+
+_CONTEXTS = {"sentence": SENTENCE_CONTEXTS, "word": WORD_CONTEXTS}
+_TOKEN_KEY = ["text_id", "sentence_no", "token_no"]
 
 
 @job
 def page_token_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the stored pages into sentences and tokens, and give each a lemma, word class and entity tag by rule."""
-    return tag_tokens(split_tokens(page_documents(spark, data_dir), "url", "body_text"))
+    """Split the stored pages into sentences and tokens with lemma, word class and entity tag, by learned rules."""
+    return _tagger(spark, data_dir).tag(split_tokens(page_documents(spark, data_dir), ["url"], "body_text"))
 
 
 @job
 def page_lexicon_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag the stored pages with a lexicon learned from already tagged texts, and by rule where it is silent."""
-    lexicon = Workspace.for_inputs(spark, data_dir, "tagged_tokens").table(
-        "lexicon", lambda: learn_lexicon(read_table(spark, data_dir, "tagged_tokens"))
-    )
-    return tag_tokens(split_tokens(page_documents(spark, data_dir), "url", "body_text"), lexicon)
+    """Tag the stored pages by each word and its ending alone, so that a word has the same tags wherever it stands."""
+    return _tagger(spark, data_dir, "word").tag(split_tokens(page_documents(spark, data_dir), ["url"], "body_text"))
+
+
+@job
+def tagger_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the page tagger on four fifths of the tagged texts and judge it on the others, by tag and entity type."""
+    tokens = read_table(spark, data_dir, "tagged_tokens")
+    texts = Split(test_share=0.2).at_random(tokens.select("text_id").distinct(), ["text_id"])
+    training, held_out = (tokens.join(texts.where("is_train"), "text_id", how) for how in ("left_semi", "left_anti"))
+    hidden = with_neighbours(held_out.select(*_TOKEN_KEY, "token", F.struct(*TAGS).alias("given")))
+    predicted = (F.col(name).alias(f"predicted_{name.removesuffix('_tag')}") for name in TAGS)
+    tagged = Tagger(materialize(learn_rules(training))).tag(hidden)
+    judged = materialize(tagged.select(*_TOKEN_KEY, "token", "given.*", *predicted))
+
+    workspace = Workspace.for_inputs(spark, data_dir, "tagged_tokens")
+    accuracies = "avg(int(lemma = predicted_lemma)) AS lemmas", "avg(int(pos_tag = predicted_pos)) AS word_classes"
+    workspace.report("tagger_accuracy", lambda: judged.selectExpr(*accuracies))
+    entities = judged.dropna(subset="ner_tag")
+    workspace.report("tagger_entities", lambda: class_metrics(entities, "ner_tag", "predicted_ner"))
+    return judged
+
+
+@job
+def page_lemma_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the stored pages by their lemmas, unless a complete index exists; titles are stored as lemmas too."""
+
+    def build(index: Workspace) -> None:
+        pages = page_documents(spark, data_dir)
+        titles = index_lemmas(_tagger(spark, data_dir).tag(split_tokens(pages, ["url"], "title")))
+        in_order = F.sort_array(F.collect_list(F.struct("sentence_no", "token_no", "term")))["term"]
+        titles = titles.groupBy("url").agg(F.array_join(in_order, " ").alias("title"))
+        index.write("documents", pages.select("url").join(titles, "url", "left").fillna(""))
+
+        terms = index_lemmas(page_token_tagging(spark, data_dir)).select("url", F.col("term").alias("token"))
+        counts = spread(terms, "url").groupBy("url", "token").agg(F.count("*").alias("tf"))
+        counts = materialize(counts.withColumn("page_length", F.sum("tf").over(Window.partitionBy("url"))))
+        postings = join_by_token(counts, materialize(document_frequencies(counts))).withColumnRenamed("token", "term")
+        index.write("postings", postings.select("url", "term", "tf", "page_length", "df").sortWithinPartitions("term"))
+
+    workspace = Workspace.for_inputs(spark, data_dir, "page_store", "tagged_tokens")
+    return workspace.bundle("lemma_index", build).read("postings")
+
+
+@job
+def token_unique_lookup(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Key the word classes by token and mark the tokens that have several; if `strict`, such a token is an error."""
+    return key_uniquely(read_table(spark, data_dir, "tagged_tokens"), "token", "pos_tag", strict)
 
 
 @job
@@ -62,3 +127,11 @@ def tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the words of each word class: counts, mean length and the ten longest and shortest words."""
     profile = profile_tags(tag_token_counts(spark, data_dir))
     return profile.select("pos_tag", "place", "token_count", "distinct_tokens", "mean_length", "longest", "shortest")
+
+
+def _tagger(spark: SparkSession, data_dir: str, scope: str = "sentence") -> Tagger:
+    def learn() -> DataFrame:
+        return learn_rules(read_table(spark, data_dir, "tagged_tokens"), _CONTEXTS[scope])
+
+    rules = Workspace.for_inputs(spark, data_dir, "tagged_tokens").table(f"{scope}_rules", learn)
+    return Tagger(rules, _CONTEXTS[scope])
