@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlab.functions.batches import from_matrix, per_batch, per_value
+from emberlab.functions.expressions import once
 from emberlab.functions.randomness import DEFAULT_SEED, uniform
 
 TRANSFORMS = {
@@ -20,15 +21,17 @@ TRANSFORMS = {
 
 _HEADER = r"\AP5\n([0-9]+) ([0-9]+)\n255\n"
 _CROP_SHARES = (0.35, 0.6)
+_COPIES = "array<struct<transform:string, cropped:boolean, box:array<int>, image:binary>>"
 
 
 def read_pictures(files: DataFrame, content: str = "file_bytes") -> DataFrame:
     """Add `width`, `height`, the row-major `pixels`, and `is_valid`: whether the size matches the header."""
-    start = F.decode(F.substring(content, 1, 64), "ISO-8859-1")
-    width, height = (F.regexp_extract(start, _HEADER, group).try_cast("int") for group in (1, 2))
-    pixels = F.substr(content, F.length(F.regexp_extract(start, _HEADER, 0)) + 1)
+    headed = files.withColumn("_header", once(F.regexp_extract(F.decode(content, "ISO-8859-1"), _HEADER, 0)))
+    width, height = (F.regexp_extract("_header", _HEADER, group).try_cast("int") for group in (1, 2))
+    pixels = F.substr(content, F.length("_header") + 1)
     is_valid = F.length(pixels).eqNullSafe(width.cast("long") * height)
-    return files.withColumns({"width": width, "height": height, "pixels": pixels, "is_valid": is_valid})
+    parsed = headed.withColumns({"width": width, "height": height, "pixels": pixels, "is_valid": is_valid})
+    return parsed.drop("_header")
 
 
 def augment(pictures: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -37,28 +40,29 @@ def augment(pictures: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFram
     Adds `transform`, `cropped`, the `box` [left, top, width, height] in the source, and the new `image`.
     """
 
-    def crop(side: str) -> tuple[Column, Column]:
+    def crop(transform: str, side: str) -> tuple[Column, Column]:
         least, most = _CROP_SHARES
-        offset = F.floor(F.col(side) / 2 * uniform(key, "transform", purpose=f"{side} offset", seed=seed))
-        length = F.floor(F.col(side) * (least + (most - least) * uniform(key, "transform", purpose=side, seed=seed)))
-        return offset, F.least(length, F.col(side) - offset)
-
-    def redraw(job: dict) -> bytes:
-        left, top, width, height = job["box"]
-        source = np.frombuffer(job["pixels"], np.uint8).reshape(-1, job["width"])
-        result = TRANSFORMS[job["transform"]](source[top : top + height, left : left + width])
-        return b"P5\n%d %d\n255\n" % result.shape[::-1] + result.tobytes()
-
-    (left, width), (top, height) = crop("width"), crop("height")
-    whole = F.array(F.lit(0), F.lit(0), "width", "height")
-    box = F.when(F.col("cropped"), F.array(left, top, width, height)).otherwise(whole)
-    return (
-        pictures.where(F.col("is_valid") & (F.least("width", "height") >= 3))
-        .withColumn("transform", F.explode(F.lit(list(TRANSFORMS))))
-        .withColumn("cropped", F.explode(F.lit([False, True])))
-        .withColumn("box", box.cast("array<int>"))
-        .withColumn("image", per_value(redraw, "binary")(F.struct("pixels", "width", "box", "transform")))
-    )
+        start, size = (uniform(key, F.lit(transform), purpose=of, seed=seed) for of in (f"{side} offset", side))
+        offset = F.floor(F.col(side) / 2 * start)
+        return offset, F.least(F.floor(F.col(side) * (least + (most - least) * size)), F.col(side) - offset)
+
+    def order(transform: str, cropped: bool) -> Column:
+        (left, width), (top, height) = crop(transform, "width"), crop(transform, "height")
+        box = F.array(left, top, width, height) if cropped else F.array(F.lit(0), F.lit(0), "width", "height")
+        fields = {"transform": transform, "cropped": cropped, "box": box.cast("array<int>")}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    def redraw(picture: dict) -> list[dict]:
+        source = np.frombuffer(picture["pixels"], np.uint8).reshape(-1, picture["width"])
+        for copy in picture["copies"]:
+            left, top, width, height = copy["box"]
+            result = TRANSFORMS[copy["transform"]](source[top : top + height, left : left + width])
+            copy["image"] = b"P5\n%d %d\n255\n" % result.shape[::-1] + result.tobytes()
+        return picture["copies"]
+
+    orders = F.array(*(order(transform, cropped) for transform in TRANSFORMS for cropped in (False, True)))
+    copies = per_value(redraw, _COPIES)(F.struct("pixels", "width", orders.alias("copies")))
+    return pictures.where(F.col("is_valid") & (F.least("width", "height") >= 3)).select("*", F.inline(copies))
 
 
 def grey_values(side: int) -> Column:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark import SparkFiles
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 URL_SETTING = "spark.emberlab.jdbc.url"
 
@@ -23,10 +23,10 @@ class Database:
     connections: int = 4
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> Database:
+    def of_session(cls, spark: SparkSession, local_name: str) -> Database:
         """The database named by `spark.emberlab.jdbc.url`.
 
-        Without that setting, a local session gets a new in-memory Derby database that only its own
+        Without that setting, a local session gets the in-memory Derby database `local_name`, which only its own
         process sees.
         """
         if url := spark.conf.get(URL_SETTING, None):
@@ -34,26 +34,29 @@ class Database:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         spark._jvm.System.setProperty("derby.stream.error.file", f"{SparkFiles.getRootDirectory()}/derby.log")
-        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        return cls(spark, f"jdbc:derby:memory:{local_name};create=true")
 
-    def load(self, rows: DataFrame, table: str, batch_size: int = 50, attempts: int = 3) -> None:
-        """Create `table` and insert the rows in batches, unless it already exists.
+    def load(self, rows: DataFrame, table: str, split_by: str, batch_size: int = 50, attempts: int = 3) -> None:
+        """Create `table` and insert the rows in batches, unless it already exists with just these rows.
 
-        Each task commits once, but one whose executor is lost just then is run again. The row count shows
-        that, and a table made by this call is then filled anew. One found incomplete is left to its owner.
+        Each task commits once, but one whose executor is lost just then is run again. Reading the table back
+        shows that, and a table made by this call is then filled anew. One found with other rows is left to its
+        owner. The readers share the rows by the remainder of `split_by`, an integer column without nulls.
         """
-        writer, expected = rows.write.options(batchsize=batch_size, numPartitions=self.connections), rows.count()
+        writer, expected = rows.write.options(batchsize=batch_size, numPartitions=self.connections), _checksum(rows)
         for attempt in range(attempts):
+            is_own = True
             try:
                 writer.jdbc(self.url, table, "overwrite" if attempt else "errorifexists", self.properties)
             except AnalysisException as error:
                 if "already exists" not in str(error):
                     raise
-                break
-            if self._row_count(table) == expected:
+                is_own = False
+            if (stored := _checksum(self._read(table, "1 = 1", split_by))) == expected:
                 return
-        if (stored := self._row_count(table)) != expected:
-            raise RuntimeError(f"table {table} holds {stored} rows where {expected} were to be loaded")
+            if not is_own:
+                break
+        raise RuntimeError(f"table {table} holds {stored[0]} rows that are not the {expected[0]} to be loaded")
 
     def select_equal(self, table: str, column: str, text: str, split_by: str) -> DataFrame:
         """The rows whose `column` is exactly `text`, selected by the database.
@@ -61,13 +64,18 @@ class Database:
         The tasks share the rows by the remainder of `split_by`, an integer column without nulls. LIKE stands
         in for =, which ignores trailing spaces in some databases and is not defined for long texts in others.
         """
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         pattern = re.sub(r"([!%_])", r"!\1", text).replace("'", "''")
-        matches = f"{dialect.quoteIdentifier(column)} LIKE '{pattern}' ESCAPE '!'"
-        remainder = f"ABS(MOD({dialect.quoteIdentifier(split_by)}, {self.connections}))"
-        shares = [f"{matches} AND {remainder} = {share}" for share in range(self.connections)]
+        return self._read(table, f"{self._quoted(column)} LIKE '{pattern}' ESCAPE '!'", split_by)
+
+    def _read(self, table: str, condition: str, split_by: str) -> DataFrame:
+        remainder = f"ABS(MOD({self._quoted(split_by)}, {self.connections}))"
+        shares = [f"{condition} AND {remainder} = {share}" for share in range(self.connections)]
         return self.spark.read.jdbc(self.url, table, predicates=shares, properties=self.properties)
 
-    def _row_count(self, table: str) -> int:
-        counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
-        return self.spark.read.jdbc(self.url, counted, properties=self.properties).first()[0]
+    def _quoted(self, column: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes."""
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)"))).first())

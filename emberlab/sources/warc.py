@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -26,8 +27,9 @@ _HEADERS = {
 }
 _TEXT_COLUMNS = ("archive_file", *_HEADERS, "problem")
 _BATCH_BYTES = 16 * 2**20
-_LONGEST_LINE = 2**24
-_LARGEST_PAYLOAD = 2**30
+_PIECE_BYTES = 2**24
+# Spark holds a row, and Arrow a column of a batch, in under 2 GiB.
+_LARGEST_VALUE = 2**31 - 2 * _BATCH_BYTES
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,30 +63,37 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
 
 def parse_records(stream: BinaryIO) -> Iterator[dict]:
     """The records of one uncompressed stream. After damage, reading resumes at the next record header."""
-    in_step = True
-    while line := stream.readline(_LONGEST_LINE):
-        if line.startswith(b"WARC/1."):
+    in_step = starts_line = True
+    while line := stream.readline(_PIECE_BYTES):
+        if starts_line and line.startswith(b"WARC/1."):
             record = _parse_record(stream)
             in_step = "problem" not in record
             yield record
         elif line.strip() and in_step:
             in_step = False
             yield {"problem": "bytes outside any record"}
+        starts_line = line.endswith(b"\n")
 
 
 def _parse_record(stream: BinaryIO) -> dict:
     headers = {}
-    while line := stream.readline(_LONGEST_LINE).strip():
+    while line := stream.readline().strip():
         name, _, value = line.partition(b":")
         headers[name.lower()] = value.strip().decode(errors="replace")
     record = {column: headers.get(name) for column, name in _HEADERS.items()}
-    length = headers.get(b"content-length", "")
-    if not length.isdecimal() or float(length) > _LARGEST_PAYLOAD:
+    if not (stated := re.fullmatch("0*([0-9]{1,19})", headers.get(b"content-length", ""))):
         return {**record, "problem": "no usable Content-Length"}
-    payload = stream.read(int(length))
-    if len(payload) < int(length) or stream.readline(_LONGEST_LINE).strip():
+    length = missing = int(stated[1])
+    pieces = []
+    while piece := stream.read(min(missing, _PIECE_BYTES)):
+        missing -= len(piece)
+        if length <= _LARGEST_VALUE:
+            pieces.append(piece)
+    if missing or stream.readline(_PIECE_BYTES).strip():
         return {**record, "problem": "the payload does not have the stated length"}
-    return {**record, "payload": payload}
+    if length > _LARGEST_VALUE:
+        return {**record, "problem": f"the payload of {length} bytes is larger than a row of Spark can be"}
+    return {**record, "payload": b"".join(pieces)}
 
 
 def _read_file(path: str) -> Iterator[dict]:
