@@ -1,5 +1,6 @@
 """Slow but obviously right versions of what the library computes, and comparisons against them."""
 
+import json
 import math
 import re
 from collections import Counter
@@ -37,6 +38,14 @@ def assert_same_rows(actual: pd.DataFrame, expected, tolerance=1e-9):
         assert np.allclose(values, wanted, atol=tolerance) if values.dtype.kind == "f" else (values == wanted).all()
 
 
+def lines(folder):
+    return [line for file in sorted(folder.glob("[pf]*")) for line in file.read_text().splitlines()]
+
+
+def report(folder, name):
+    return pd.DataFrame(map(json.loads, lines(folder / "reports" / name)))
+
+
 def tokens(text, stop_words=STOP_WORDS):
     return [word for word in re.split("[^a-z0-9_]", (text or "").lower()) if len(word) > 2 and word not in stop_words]
 

@@ -66,18 +66,23 @@ def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))
 
 
-@pytest.fixture(scope="session")
+def tables_for(module, config):
+    """A test module whose bounds need a certain size names its own `TABLES`."""
+    return str(Path(os.environ["TEST_DATA_DIR"], getattr(module, "TABLES", config.getoption("--tables"))))
+
+
+@pytest.fixture(scope="module")
 def data_dir(request):
-    return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables")))
+    return tables_for(request.module, request.config)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def table(data_dir):
     """An input table as a pandas frame."""
     return lambda name: pq.read_table(f"{data_dir}/{name}.parquet").to_pandas()
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def sql(data_dir):
     """Run DuckDB SQL over the input tables."""
     connection = duckdb.connect()
@@ -86,25 +91,32 @@ def sql(data_dir):
     return lambda text: connection.sql(text).to_arrow_table().to_pandas()
 
 
-@pytest.fixture(scope="session", autouse=True)
-def result(request):
-    """The result of a job as a pandas frame.
+@pytest.fixture(scope="module")
+def stored(spark, data_dir):
+    """The folder of the workspace for some input tables."""
+    return lambda *tables: Path(Workspace.for_inputs(spark, data_dir, *tables).root)
 
-    The `JOBS` of the selected test modules start at once and run in the background, in a session of their own,
-    because one job on small tables leaves most cores idle.
+
+@pytest.fixture(scope="session", autouse=True)
+def start_job(request):
+    """The `JOBS` of the selected test modules start at once and run in the background, each in a session of its
+    own, because one job on small tables leaves most cores idle.
     """
-    wanted = dict.fromkeys(name for item in request.session.items for name in getattr(item.module, "JOBS", ()))
-    if not wanted:
-        yield None
-        return
-    session, tables = request.getfixturevalue("spark").newSession(), request.getfixturevalue("data_dir")
-    jobs, pool = all_jobs(), ThreadPoolExecutor(3)
+    pool = ThreadPoolExecutor(5)
 
     @cache
-    def start(name):
-        return pool.submit(lambda: jobs[name](session, tables).toArrow().to_pandas())
-
-    for name in wanted:
-        start(name)
-    yield lambda name: start(name).result().copy()
+    def start(name, tables):
+        job, session = all_jobs()[name], request.getfixturevalue("spark").newSession()
+        return pool.submit(lambda: job(session, tables).toArrow().to_pandas())
+
+    for module in dict.fromkeys(item.module for item in request.session.items):
+        for name in getattr(module, "JOBS", ()):
+            start(name, tables_for(module, request.config))
+    yield start
     pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def result(start_job, data_dir):
+    """The result of a job as a pandas frame."""
+    return lambda name: start_job(name, data_dir).result().copy()
