@@ -25,6 +25,8 @@ _SHORTEST_STEM, _LONGEST_STEM = 3, 8
 # A cue occurs in so many toxic documents, so many times as often there as in others, and so far beyond chance.
 _LEAST_DOCUMENTS, _LEAST_LIFT, _LEAST_DEVIATIONS = 2, 3.0, 3.0
 _STEPS, _RATE, _START_BIAS, _PENALTY = 600, 0.3, -7.0, 0.1
+# The chance of a toxic label that no sentence explains. Without it, wrong labels would be blamed on sheer length.
+_LEAK = 0.003
 _BAG = "n_sentences long, sentences array<int>, cues array<int>"
 _VERDICT = "score double, toxic_sentences array<struct<start:int, stop:int, score:double>>"
 
@@ -85,7 +87,7 @@ class ToxicityModel:
             margins = bias + np.bincount(holders, weights[cues.values], len(owners))
             # Minus the logarithm of the chance that all sentences of a document are clean.
             hazard = np.bincount(owners, np.logaddexp(0, margins), len(bags)) + without_cues * np.logaddexp(0, bias)
-            blame = weight / weight.min() * np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-12, 50)), 1)
+            blame = weight / weight.min() * np.where(toxic, -1 / np.expm1(np.minimum(hazard + _LEAK, 50)), 1)
             slopes = blame[owners] * logistic(margins)
             by_cue = np.bincount(cues.values, slopes[holders], len(weights))
             return np.append(slopes.sum() + blame @ without_cues * logistic(bias), by_cue + _PENALTY)
