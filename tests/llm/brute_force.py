@@ -6,10 +6,18 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, groupby
 
+from emberlab.storage import materialize
+from tests.brute_force import components as connected
+from tests.brute_force import frame
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BENCHMARK_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
+def documents(spark, rows):
+    return materialize(frame(spark, rows, "doc_id long, text string"))
+
+
 def prose(seed, words, syllables="ka lo mi tu re sa no vi é ñu"):
     """Invented words, made up for the tests."""
     chance = random.Random(seed)
@@ -34,14 +42,13 @@ def shingles(sequence, width):
 
 def components(sets, threshold):
     """For each key of `sets` the smallest key that links reach."""
-    least, smallest = Fraction(str(threshold)), {key: key for key in sets}
-    for (one, left), (other, right) in combinations(sets.items(), 2):
-        if smallest[one] != smallest[other] and left and min(len(left), len(right)) > 0.5 * max(len(left), len(right)):
-            shared = len(left & right)
-            if shared and Fraction(shared, len(left) + len(right) - shared) >= least:
-                low, high = sorted((smallest[one], smallest[other]))
-                smallest = {key: low if value == high else value for key, value in smallest.items()}
-    return smallest
+    least, holders = Fraction(str(threshold)), defaultdict(list)
+    for key, members in sets.items():
+        for member in members:
+            holders[member].append(key)
+    shared = Counter(pair for keys in holders.values() for pair in combinations(keys, 2))
+    links = [(a, b) for (a, b), both in shared.items() if both >= least * (len(sets[a]) + len(sets[b]) - both)]
+    return {key: key for key in sets} | connected(links)
 
 
 def near_duplicates(texts, width, threshold):
