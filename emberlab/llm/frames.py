@@ -7,14 +7,14 @@ from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from emberlab.llm.ragged import chunks
 from emberlab.session import default_settings, ship_package
-from emberlab.storage import materialize
+from emberlab.storage import materialize, materialize_result
 
 Fields = Mapping[str, np.ndarray | pa.Array]
 
@@ -28,6 +28,13 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`store(build())`, after which the tables that `build` stored are removed."""
+    ship_package(spark)
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        return materialize_result(spark, build)
+
+
 def text_of(name: str = "text") -> Column:
     """The text column with null as empty."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -43,18 +50,19 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return documents.select(*(value.alias(name) for name, value in identity().items()), text_of().alias("text"))
 
 
-def first_of_repeats(documents: DataFrame) -> DataFrame:
-    """One row for each document."""
-    name = _unused_name()
-    return documents.withColumn(name, _key()).dropDuplicates([name]).drop(name)
-
+def with_findings(
+    documents: DataFrame, findings: DataFrame, result: Callable[[Column], Column] | None = None, repeats: bool = True
+) -> DataFrame:
+    """Add the fields of the struct `result(found)`, where `found` is the document's row of `findings` or null.
 
-def with_findings(documents: DataFrame, findings: DataFrame, result: Callable[[Column], Column]) -> DataFrame:
-    """Add the fields of the struct `result(found)`, where `found` is the document's row of `findings` or null."""
+    By default these are the findings' own columns. Without `repeats`, each document keeps just one row.
+    """
     key, name = _unused_name(), _unused_name()
-    keyed = findings.select(F.struct(*identity()).alias(key), F.struct("*").alias(name))
-    joined = documents.withColumn(key, _key()).join(keyed, key, "left")
-    return with_fields(joined, result(F.col(name))).drop(key, name)
+    # Inside a struct, null ids equal each other.
+    keyed = documents.withColumn(key, F.struct(*(value.alias(field) for field, value in identity().items())))
+    found = findings.select(F.struct(*identity()).alias(key), F.struct("*").alias(name))
+    joined = (keyed if repeats else keyed.dropDuplicates([key])).join(found, key, "left")
+    return with_fields(joined, result(F.col(name)) if result else F.col(name).dropFields(*identity())).drop(key, name)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -85,10 +93,5 @@ def per_chunk(function: Callable[..., Fields], schema: str) -> Callable[..., Col
     return F.arrow_udf(apply, spark_type)
 
 
-def _key() -> Column:
-    """The identity as one join key, inside which nulls equal each other."""
-    return F.struct(*(value.alias(name) for name, value in identity().items()))
-
-
 def _unused_name() -> str:
     return f"_{uuid.uuid4().hex}"

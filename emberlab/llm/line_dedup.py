@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlab.functions.expressions import let
-from emberlab.llm.frames import identified_texts, store, text_of, with_findings
+from emberlab.llm.frames import identified_texts, store, store_result, text_of, with_findings
 from emberlab.llm.linking import Similarity, similar_classes
 from emberlab.llm.ragged import Ragged, chunks
 from emberlab.llm.shared_keys import Records, with_shared_key
@@ -45,13 +45,18 @@ def remove_repeated_lines(
     if not 0 < threshold <= 1 or min(shingle_chars, bands, band_rows, tile_size) < 1:
         raise ValueError("the threshold must be in (0, 1] and all sizes positive")
     signer = LineSigner(shingle_chars, bands, band_rows)
+    kept = store_result(documents.sparkSession, lambda: _kept_lines(documents, signer, threshold, tile_size))
+    return with_findings(documents, kept, lambda found: let(_lines(), lambda lines: _rewrite(lines, found)))
+
+
+def _kept_lines(documents: DataFrame, signer: LineSigner, threshold: float, tile_size: int) -> DataFrame:
+    """For each document the `line_nos` of the lines that are the first of their component."""
     lines = store(_distinct_lines(documents))
     texts = lines.select("id", "text")
     buckets = store(with_shared_key(texts, signer.band_keys, "key long, id long", lines.count() * bands))
     classes = similar_classes(buckets, texts, Similarity(signer.shingles, threshold), tile_size)
     firsts = lines.join(classes, "id", "left").groupBy(F.coalesce("root", "id")).agg(F.min("first").alias("first"))
-    kept = firsts.select("first.*").groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("line_nos"))
-    return with_findings(documents, store(kept), lambda found: let(_lines(), lambda lines: _rewrite(lines, found)))
+    return firsts.select("first.*").groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("line_nos"))
 
 
 @dataclass(frozen=True)

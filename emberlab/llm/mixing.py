@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from emberlab.functions.expressions import constant_array
 from emberlab.functions.randomness import DEFAULT_SEED, random_key
-from emberlab.llm.frames import first_of_repeats, identity, store, text_of, with_findings
+from emberlab.llm.frames import identity, store, text_of, with_findings
 from emberlab.llm.words import scramble
 from emberlab.operators.ordering import number_rows
 from emberlab.operators.partitioning import salted_join
@@ -70,7 +70,7 @@ def plan_mixture(
 def mixed_corpus(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document as often as `plan` takes it, with its `size`, its number of `copies` and a `copy_no` from 1."""
     totals = plan.groupBy("doc_id", "version").agg(F.max("size").alias("size"), F.sum("copies").alias("copies"))
-    planned = with_findings(first_of_repeats(documents), totals, lambda row: row.dropFields("doc_id", "version"))
+    planned = with_findings(documents, totals, repeats=False)
     return planned.where("copies > 0").withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlab.llm.frames import Fields, identified_texts, per_chunk, store, with_findings
+from emberlab.llm.frames import Fields, identified_texts, per_chunk, store, store_result, with_findings
 from emberlab.llm.linking import Screen, Similarity, similar_classes
 from emberlab.llm.ragged import Ragged
 from emberlab.llm.shared_keys import Records, with_shared_key
@@ -31,19 +31,29 @@ _NO_VALUE = np.iinfo(np.int64).max
 
 
 def mark_near_duplicates(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, sketch_size: int = 64, tile_size: int = 512
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    sketch_size: int = 64,
+    tile_size: int = 512,
+    repeats: bool = True,
 ) -> DataFrame:
     """Add `n_shingles`, `component_id` (the smallest id that links reach) and `kept` (it is the document's own).
 
     Words are the runs between ASCII white space, with A-Z in lower case. A text of fewer than `shingle_words`
     words is one shingle. Documents are linked if the Jaccard similarity of their shingle sets is at least
     `threshold`. A null or wordless text has no shingles and no links, and a row without an id has a null
-    component; all these are kept. Repeated rows get the same result. `tile_size` bounds the texts that a task
-    compares at once and does not change the result.
+    component; all these are kept. Repeated rows get the same result, or become one row without `repeats`.
+    `tile_size` bounds the texts that a task compares at once and does not change the result.
     """
     if not 0 < threshold <= 1 or min(shingle_words, sketch_size, tile_size) < 1:
         raise ValueError("the threshold must be in (0, 1] and all sizes positive")
     sketcher = BottomK(shingle_words, threshold, sketch_size)
+    found = store_result(documents.sparkSession, lambda: _components(documents, sketcher, tile_size))
+    return with_findings(documents, found, repeats=repeats)
+
+
+def _components(documents: DataFrame, sketcher: BottomK, tile_size: int) -> DataFrame:
     texts = identified_texts(documents).withColumn("digest", F.unhex(F.sha2("text", 256)))
     sketch = per_chunk(sketcher.sketch, "n_shingles long, sketch array<long>")("text")
     sketched = store(texts.select("doc_id", "version", "digest", F.inline(F.array(sketch))))
@@ -56,7 +66,8 @@ def mark_near_duplicates(
 
     lists = store(_inverted_lists(originals, sketcher))
     wanted = originals.join(lists, "id", "left_semi").join(texts, ["doc_id", "digest"]).select("id", "text").distinct()
-    classes = similar_classes(lists, wanted, Similarity(sketcher.shingles, threshold, sketcher.screen), tile_size)
+    similarity = Similarity(sketcher.shingles, sketcher.threshold, sketcher.screen)
+    classes = similar_classes(lists, wanted, similarity, tile_size)
 
     rooted = store(originals.join(classes, "id", "left").selectExpr("digest", "doc_id", "coalesce(root, id) AS root"))
     firsts = rooted.groupBy("root").agg(F.min("doc_id").alias("first_id"))
@@ -64,8 +75,7 @@ def mark_near_duplicates(
     component = F.when(takes_part, F.col("first_id")).otherwise(F.col("doc_id")).alias("component_id")
     found = salted_join(sketched, components, ["digest"], ["doc_id"], "left")
     found = found.select("doc_id", "version", "n_shingles", component).dropDuplicates(["doc_id", "version"])
-    found = found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return with_findings(documents, store(found), lambda row: row.dropFields("doc_id", "version"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlab.functions.batches import slices
-from emberlab.llm.frames import Fields, identified_texts, per_chunk, store, text_of, with_findings
+from emberlab.llm.frames import Fields, identified_texts, per_chunk, store, store_result, text_of, with_findings
 from emberlab.llm.ragged import CHUNK_BYTES, Ragged, chunks, matrix_rows, starts_run
 from emberlab.llm.shared_keys import Records, with_shared_key
 from emberlab.llm.suffix_sorting import common_prefixes, multikey_quicksort
@@ -57,7 +57,13 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100, bucket_siz
     """
     if not 1 <= length < 2**15 or bucket_size < 1:
         raise ValueError("the length must be from 1 to 32767, and buckets must not be empty")
-    array, texts = SparseSuffixes(length), identified_texts(documents).where("doc_id IS NOT NULL")
+    spans = store_result(documents.sparkSession, lambda: _later_spans(documents, SparseSuffixes(length), bucket_size))
+    return with_findings(documents, spans, lambda row: per_chunk(_cut, _RESULT)(text_of(), row["spans"]))
+
+
+def _later_spans(documents: DataFrame, array: SparseSuffixes, bucket_size: int) -> DataFrame:
+    """For each document the `spans`, which may overlap, of the windows that also start earlier."""
+    texts = identified_texts(documents).where("doc_id IS NOT NULL")
     expected = 2 * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (array.reach + 2)
     anchors = with_shared_key(texts, array.anchors, f"key long, {_ANCHOR}", expected)
     listed = anchors.groupBy("doc_id", "version").agg(F.collect_list(F.struct(*_ANCHOR_FIELDS[2:])).alias("anchors"))
@@ -70,8 +76,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100, bucket_siz
     turn = F.rank().over(Window.partitionBy("undecided").orderBy("doc_id", "version", "start"))
     across = found.where("undecided IS NOT NULL").withColumn("turn", turn).where("turn > 1").drop("turn")
     removed = found.where("undecided IS NULL").union(across).groupBy("doc_id", "version")
-    spans = store(removed.agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    return with_findings(documents, spans, lambda row: per_chunk(_cut, _RESULT)(text_of(), row["spans"]))
+    return removed.agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 @dataclass(frozen=True)
