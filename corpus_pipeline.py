@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlab.llm.decontamination import find_contamination
-from emberlab.llm.frames import first_of_repeats, store
+from emberlab.llm.frames import store
 from emberlab.llm.jobs import MIXTURE
 from emberlab.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
 from emberlab.llm.line_dedup import remove_repeated_lines
@@ -47,7 +47,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies, and one of any repeated rows."""
-    return first_of_repeats(_unwrapped(mark_near_duplicates(_wrapped(docs)).where("kept")))
+    return _unwrapped(mark_near_duplicates(_wrapped(docs), repeats=False).where("kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
