@@ -32,10 +32,12 @@ def random_index(count: Column | int, *keys: ColumnLike, purpose: str, seed: int
 
 def random_bits(keys: np.ndarray, step: int = 0) -> np.ndarray:
     """Inside a task: number `step` of the SplitMix64 sequence that each key starts. Different keys never collide."""
-    bits = keys.astype(np.uint64) + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return bits ^ (bits >> np.uint64(31))
+    bits = keys.astype(np.uint64)
+    bits += np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> shift
+        bits *= np.uint64(multiplier)
+    return bits ^ (bits >> 31)
 
 
 def uniform_draws(keys: np.ndarray, step: int) -> np.ndarray:
