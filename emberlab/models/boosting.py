@@ -166,10 +166,10 @@ def _add_trees(training: TrainingRows, ensembles: list[_Ensemble], number: int)
     for ensemble in ensembles:
         ensemble.growing = _Tree(number) if number < ensemble.settings.trees else None
     while running := [ensemble for ensemble in ensembles if ensemble.growing]:
-        size = sum(len(each.bin_owner) << each.growing.level for each in running)
+        size = sum(2 * len(each.bin_owner) << each.growing.level for each in running)
         histograms = training.total(lambda block, sent: [each.histograms(block) for each in sent], running, size=size)
         for ensemble, measured in zip(running, histograms, strict=True):
-            ensemble.deepen(measured.astype(float))
+            ensemble.deepen(measured)
 
 
 @dataclass
@@ -223,7 +223,7 @@ class _Ensemble:
             else:
                 places = bins[column].take(rows) * np.int64(node_count) + nodes
                 parts.append(np.array([np.bincount(places, each, size * node_count) for each in weights]))
-        return np.hstack(parts).reshape(2, -1, node_count).transpose(0, 2, 1).astype(np.float32, order="C")
+        return np.hstack(parts).reshape(2, -1, node_count).transpose(0, 2, 1)
 
     def deepen(self, histogram: np.ndarray) -> None:
         """Split the open nodes of the growing tree, and finish it at its full depth."""
@@ -241,7 +241,8 @@ class _Ensemble:
 
         gains = (pull(left) * step(left) + pull(right) * step(right) - pull(whole) * step(whole)) / 2
         gains *= self._drawn_features()[self.bin_owner] & (np.minimum(left[1], right[1]) >= settings.min_child_weight)
-        nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
+        # Of gains that differ by rounding alone the first wins, so the order of the rows does not matter.
+        nodes, best = np.arange(len(gains)), (gains >= (1 - 1e-9) * gains.max(axis=1, keepdims=True)).argmax(axis=1)
         gain = gains[nodes, best]
         room = (settings.max_leaves or 1 << settings.depth) - 1 - np.count_nonzero(tree.gain)
         splits = (gain > settings.min_gain + 1e-9) & (np.argsort(np.argsort(-gain, kind="stable")) < room)

@@ -16,7 +16,7 @@ from functools import cache, reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,7 +122,7 @@ def _from_blocks(rows: DataFrame, derive: Callable[[Iterator[Block]], Iterable[A
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for item in derive(map(_to_block, batches)):
-            yield pa.record_batch({"content": [pickle.dumps(item, pickle.HIGHEST_PROTOCOL)]})
+            yield pa.record_batch({"content": [cloudpickle.dumps(item)]})
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(pack, "content binary").rdd.map(lambda row: pickle.loads(row.content))

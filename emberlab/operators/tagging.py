@@ -77,14 +77,16 @@ def learn_rules(tagged: DataFrame, contexts: Sequence[tuple[str, ...]] = SENTENC
         .select("token", "kind", "context", F.explode(tags).alias("tag", "answer"))
     )
     about_word = F.col("kind").isin([number for number, traits in enumerate(contexts) if "token" in traits])
-    by_word = examples.dropna().groupBy("context", about_word.alias("about_word"), "tag", "answer", "token").count()
-    votes = by_word.groupBy("context", "about_word", "tag", "answer").agg(F.expr("sum(IF(about_word, count, 1)) votes"))
+    is_default = F.col("kind").isin([number for number, traits in enumerate(contexts) if not traits])
+    by_word = examples.dropna().groupBy("kind", "context", "tag", "answer", "token").count()
+    vote = F.when(about_word, F.col("count")).otherwise(1)
+    votes = by_word.groupBy("kind", "context", "tag", "answer").agg(F.sum(vote).alias("votes"))
     best = F.max(F.struct("votes", "answer"))
-    trust = best["votes"] / (F.sum("votes") + F.when(F.col("about_word"), _WORD_DOUBT).otherwise(_PATTERN_DOUBT))
-    # The lemma of a known word goes before all patterns.
-    trust += (F.col("about_word") & (F.col("tag") == "lemma")).cast("int")
+    share = best["votes"] / (F.sum("votes") + F.when(about_word, _WORD_DOUBT).otherwise(_PATTERN_DOUBT))
+    # The lemma of a known word goes before all patterns, and the rule that fits every token after them.
+    trust = F.when(about_word & (F.col("tag") == "lemma"), 1.0).when(is_default, 0.0).otherwise(share)
     rule = F.struct(trust.alias("trust"), best["answer"].alias("answer"))
-    rules = votes.groupBy("context", "about_word", "tag").agg(rule.alias("rule"))
+    rules = votes.groupBy("kind", "context", "tag").agg(rule.alias("rule"))
     return rules.groupBy("context").pivot("tag", list(TAGS)).agg(F.max("rule"))
 
 
