@@ -49,7 +49,7 @@ _ATTRIBUTE_VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|\S*)""")
 # What a paragraph's container and the ancestors above it get of its points.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
-_SIBLING_SHARE, _LEAST_SIBLING_SCORE = 0.2, 10
+_SIBLING_SHARE, _LEAST_SIBLING_SCORE, _LONG_PARAGRAPH = 0.2, 10, 80
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.33, 0.75
 
 
@@ -225,7 +225,7 @@ def _score(boxes: list[_Box]) -> None:
 
 def _whole_article(best: _Box) -> _Box:
     """The article element around the best container; else what it is merely a list, table or wrapping of."""
-    if article := next((box for box in (best, *best.ancestors()) if box.tag in _ARTICLES), None):
+    if article := next((box for box in (best, *best.ancestors()) if box.tag == "article"), None):
         return article
     is_part = _INNER_CONTAINERS | _PARAGRAPHS
     while best.parent and (best.tag in is_part or (best.parent.chars == best.chars and best.tag != "td")):
@@ -237,12 +237,13 @@ def _continues(sibling: _Box, best: _Box) -> bool:
     """Whether a sibling of the best container belongs to the article too."""
     if sibling.link_density > _PROSE_LINK_DENSITY:
         return False
-    score = sibling.all_points * (1 - sibling.link_density)
     alike = sibling.tag == best.tag and sibling.names == best.names
     if best.tag in _ARTICLES:
-        return sibling.tag == "h1" or (alike and score >= _SIBLING_SHARE * best.all_points)
+        return sibling.tag == "h1" or (alike and sibling.all_points >= _SIBLING_SHARE * best.all_points)
     if sibling.text or sibling.tag in _PARAGRAPHS | _INNER_CONTAINERS:
-        return sibling.tag in HEADINGS or not best.is_content or sibling.chars > 80
+        return sibling.tag in HEADINGS or not best.is_content or sibling.chars > _LONG_PARAGRAPH
     if sibling.is_content or (alike and (best.names or best.tag == "section")):
         return True
-    return score >= max(_LEAST_SIBLING_SCORE, _SIBLING_SHARE * best.score)
+    # Comments and teasers have no paragraph of their own, only items with a link each.
+    is_thread = sibling.links > 1 and sibling.points <= _SHARES[1] * sibling.all_points + 1e-9
+    return not is_thread and sibling.score >= max(_LEAST_SIBLING_SCORE, _SIBLING_SHARE * best.score)
