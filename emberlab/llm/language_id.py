@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlab.functions.randomness import random_bits
 from emberlab.llm.frames import Fields, per_chunk, text_of, with_fields
 from emberlab.llm.learning import descend, labelled_sample
 from emberlab.llm.ragged import Ragged, starts_run
-from emberlab.llm.words import HashSet, Words, row_hashes, scramble, symbol_hashes, window_hashes
+from emberlab.llm.words import HashSet, Words, row_hashes, symbol_hashes, window_hashes
 
 UNDETERMINED = "und"
 
@@ -89,7 +90,7 @@ class LanguageModel:
         words, vocabulary = Words.of_letters(texts).numbered()
         languages, codes = np.unique(np.array(labels, object)[words.lengths > 0], return_inverse=True)
         if not (count := len(languages)):
-            return cls((), Lexicon(HashSet(scramble(codes)), codes), np.zeros((0, _FEATURES)), np.zeros((0, 0)))
+            return cls((), Lexicon(HashSet(random_bits(codes)), codes), np.zeros((0, _FEATURES)), np.zeros((0, 0)))
         order = _spliced_order(len(words.values))
         sequence, truth = words.values[order], np.repeat(codes, words.lengths[words.lengths > 0])[order]
         chains = _chains(Ragged.of_lengths(sequence, [len(sequence)]))
@@ -176,7 +177,7 @@ def _word_features(vocabulary: Ragged, lexicon: Lexicon) -> tuple[np.ndarray, np
     """Pairs of a word and one of its hashed features, as two arrays."""
     each_word, places = np.arange(len(vocabulary)), vocabulary.places
     to_end = np.repeat(vocabulary.lengths, vocabulary.lengths) - places
-    found = [(each_word, scramble(lexicon.look_up(vocabulary)))]
+    found = [(each_word, random_bits(lexicon.look_up(vocabulary)))]
     for length in _NGRAM_LENGTHS:
         starts = np.flatnonzero(to_end >= length)
         found.append((vocabulary.rows[starts], window_hashes(vocabulary.values, length)[starts]))
@@ -203,5 +204,5 @@ def _chains(words: Ragged) -> Ragged:
 
 def _spliced_order(word_count: int) -> np.ndarray:
     """An order of the words that keeps random stretches together and shuffles the stretches."""
-    stretch = np.cumsum(scramble(np.arange(word_count)) % _SPLICED_WORDS == 0)
-    return np.argsort(scramble(stretch, seed=1), kind="stable")
+    stretch = np.cumsum(random_bits(np.arange(word_count)) % _SPLICED_WORDS == 0)
+    return np.argsort(random_bits(stretch, 1), kind="stable")

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlab.functions.expressions import constant_array
-from emberlab.functions.randomness import DEFAULT_SEED, random_key
+from emberlab.functions.randomness import DEFAULT_SEED, random_bits, random_key
 from emberlab.llm.frames import identity, store, text_of, with_findings
-from emberlab.llm.words import scramble
 from emberlab.operators.ordering import number_rows
 from emberlab.operators.partitioning import salted_join
 from emberlab.sources.tables import summary_table
@@ -97,7 +96,7 @@ def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -
     reachable, last_bundle = np.arange(2 * budget + 1) == 0, np.zeros(2 * budget + 1, np.int32)
     usable = np.flatnonzero((lengths > 0) & (lengths <= 2 * budget))
     bundles = [(index, n) for index in usable for n in _doublings(min(counts[index], 2 * budget // lengths[index]))]
-    for number in np.argsort(scramble(np.arange(len(bundles)), seed)):
+    for number in np.argsort(random_bits(np.arange(len(bundles)), seed)):
         if reachable[budget]:
             break
         words = lengths[bundles[number][0]] * bundles[number][1]

@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlab.functions.randomness import random_bits
 from emberlab.llm.frames import Fields, per_chunk, text_of, with_fields
 from emberlab.llm.learning import descend, labelled_sample, logistic
 from emberlab.llm.ragged import Ragged, chunks, starts_run
-from emberlab.llm.words import HashSet, Words, scramble, symbol_hashes
+from emberlab.llm.words import HashSet, Words, symbol_hashes
 
 _SENTENCE_ENDS = [ord(sign) for sign in ".!?\n。！？"]
 _SHORTEST_STEM, _LONGEST_STEM = 3, 8
@@ -126,7 +127,7 @@ def _word_features(vocabulary: Ragged) -> Ragged:
     totals = np.cumsum(np.append(np.uint64(0), symbol_hashes(vocabulary.values, vocabulary.places)))
     beginnings = vocabulary.holding(totals[1:] - np.repeat(totals[vocabulary.offsets[:-1]], vocabulary.lengths))
     stems = beginnings.where((vocabulary.places >= _SHORTEST_STEM - 1) & (vocabulary.places < _LONGEST_STEM))
-    whole = scramble(beginnings.values[vocabulary.offsets[1:] - 1])
+    whole = random_bits(beginnings.values[vocabulary.offsets[1:] - 1])
     return Ragged.of_lengths(np.insert(stems.values, stems.offsets[1:], whole), stems.lengths + 1)
 
 
