@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from emberlab.llm.learning import logistic
+from emberlab.storage import Workspace
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,13 @@ class FlatTrees:
             nodes = self.left[nodes] + (np.take_along_axis(features, self.feature[nodes], 1) > self.threshold[nodes])
         return logistic(self.base + self.value[nodes].sum(axis=1))
 
+    def save(self, folder: Workspace) -> None:
+        folder.write_arrays("flat_trees", vars(self))
+
+    @classmethod
+    def load(cls, folder: Workspace) -> FlatTrees:
+        return cls(**folder.read_arrays("flat_trees"))
+
 
 def fit_trees(
     features: np.ndarray, labels: np.ndarray, weights: np.ndarray, directions: np.ndarray, settings: Boosting

@@ -19,6 +19,7 @@ from emberlab.llm.frames import Fields, per_chunk, text_of, with_fields
 from emberlab.llm.learning import descend, labelled_sample
 from emberlab.llm.ragged import Ragged, starts_run
 from emberlab.llm.words import HashSet, Words, row_hashes, symbol_hashes, window_hashes
+from emberlab.storage import Workspace
 
 UNDETERMINED = "und"
 
@@ -113,6 +114,17 @@ class LanguageModel:
         best = descend(gradient, np.zeros((count, _FEATURES + count)), _STEPS, rates).astype(np.float32)
         return cls(tuple(languages), lexicon, best[:, :_FEATURES], best[:, _FEATURES:])
 
+    def save(self, folder: Workspace) -> None:
+        lexicon = {"words": self.lexicon.words.hashes, "word_languages": self.lexicon.languages}
+        folder.write_arrays("language_model", {**lexicon, "weights": self.weights, "transitions": self.transitions})
+        folder.write_json("languages", self.languages)
+
+    @classmethod
+    def load(cls, folder: Workspace) -> LanguageModel:
+        saved = folder.read_arrays("language_model")
+        lexicon = Lexicon(HashSet(saved["words"]), saved["word_languages"])
+        return cls(tuple(folder.read_json("languages")), lexicon, saved["weights"], saved["transitions"])
+
     def predict(self, texts: pa.Array) -> Fields:
         words = Words.of_letters(texts)
         numbers, vocabulary = words.numbered()

@@ -20,6 +20,7 @@ from emberlab.llm.frames import Fields, per_chunk, text_of, with_fields
 from emberlab.llm.learning import descend, labelled_sample, logistic
 from emberlab.llm.ragged import Ragged, chunks, starts_run
 from emberlab.llm.words import HashSet, Words, symbol_hashes
+from emberlab.storage import Workspace
 
 _SENTENCE_ENDS = [ord(sign) for sign in ".!?\n。！？"]
 _SHORTEST_STEM, _LONGEST_STEM = 3, 8
@@ -98,6 +99,14 @@ class ToxicityModel:
         used = np.flatnonzero(best[1:])
         return ToxicityModel(HashSet(self.cues.hashes[used]), best[1:][used], best[0])
 
+    def save(self, folder: Workspace) -> None:
+        folder.write_arrays("toxicity_model", {"cues": self.cues.hashes, "weights": self.weights, "bias": self.bias})
+
+    @classmethod
+    def load(cls, folder: Workspace) -> ToxicityModel:
+        saved = folder.read_arrays("toxicity_model")
+        return cls(HashSet(saved["cues"]), saved["weights"], float(saved["bias"]))
+
     def predict(self, texts: pa.Array) -> Fields:
         words = Words.of_letters(texts)
         sentences, holders, cues = self._read(words)
