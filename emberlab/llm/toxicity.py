@@ -26,7 +26,8 @@ _SENTENCE_ENDS = [ord(sign) for sign in ".!?\n。！？"]
 _SHORTEST_STEM, _LONGEST_STEM = 3, 8
 # A cue occurs in so many toxic documents, so many times as often there as in others, and so far beyond chance.
 _LEAST_DOCUMENTS, _LEAST_LIFT, _LEAST_DEVIATIONS = 2, 3.0, 3.0
-_STEPS, _RATE, _START_BIAS, _PENALTY = 600, 0.3, -7.0, 0.1
+_STEPS, _RATE, _START_BIAS = 600, 0.3, -7.0
+_L1_PENALTY, _L2_PENALTY = 0.05, 0.01
 # The chance of a toxic label that no sentence explains. Without it, wrong labels would be blamed on sheer length.
 _LEAK = 0.003
 _BAG = "n_sentences long, sentences array<int>, cues array<int>"
@@ -91,8 +92,8 @@ class ToxicityModel:
             hazard = np.bincount(owners, np.logaddexp(0, margins), len(bags)) + without_cues * np.logaddexp(0, bias)
             blame = weight / weight.min() * np.where(toxic, -1 / np.expm1(np.minimum(hazard + _LEAK, 50)), 1)
             slopes = blame[owners] * logistic(margins)
-            by_cue = np.bincount(cues.values, slopes[holders], len(weights))
-            return np.append(slopes.sum() + blame @ without_cues * logistic(bias), by_cue + _PENALTY)
+            by_cue = np.bincount(cues.values, slopes[holders], len(weights)) + _L1_PENALTY + _L2_PENALTY * weights
+            return np.append(slopes.sum() + blame @ without_cues * logistic(bias), by_cue)
 
         start = np.append(self.bias, self.weights)
         best = descend(gradient, start, _STEPS, _RATE, floor=np.append(-np.inf, np.zeros(len(self.weights))))
