@@ -53,7 +53,7 @@ def _kept_lines(documents: DataFrame, signer: LineSigner, threshold: float, tile
     """For each document the `line_nos` of the lines that are the first of their component."""
     lines = store(_distinct_lines(documents))
     texts = lines.select("id", "text")
-    buckets = store(with_shared_key(texts, signer.band_keys, "key long, id long", lines.count() * bands))
+    buckets = store(with_shared_key(texts, signer.band_keys, "key long, id long", lines.count() * signer.bands))
     classes = similar_classes(buckets, texts, Similarity(signer.shingles, threshold), tile_size)
     firsts = lines.join(classes, "id", "left").groupBy(F.coalesce("root", "id")).agg(F.min("first").alias("first"))
     return firsts.select("first.*").groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("line_nos"))
