@@ -17,11 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlab.functions.expressions import let
+from emberlab.functions.randomness import random_bits
 from emberlab.llm.frames import identified_texts, store, store_result, text_of, with_findings
 from emberlab.llm.linking import Similarity, similar_classes
 from emberlab.llm.ragged import Ragged, chunks
 from emberlab.llm.shared_keys import Records, with_shared_key
-from emberlab.llm.words import lower_characters, scramble, shingle_hashes, shingle_numbers
+from emberlab.llm.words import lower_characters, shingle_hashes, shingle_numbers
+
+# Signing reads the same hashes a hundred times, so it takes less text at once than other steps.
+_SIGNED_BYTES = 2**16
 
 
 def remove_repeated_lines(
@@ -72,14 +76,14 @@ class LineSigner:
 
     def band_keys(self, batch: pa.RecordBatch) -> Iterator[Records]:
         # Multiplying by an odd number permutes the 32-bit hashes.
-        multipliers = scramble(np.arange(self.bands * self.band_rows)).astype(np.uint32) | 1
-        for rows in chunks(batch["text"]):
+        multipliers = random_bits(np.arange(self.bands * self.band_rows)).astype(np.uint32) | 1
+        for rows in chunks(batch["text"], _SIGNED_BYTES):
             shingles = shingle_hashes(_characters(batch["text"][rows]), self.shingle_chars)
             hashes, starts = shingles.values.astype(np.uint32), shingles.offsets[:-1]
             signatures = np.array([np.minimum.reduceat(hashes * each, starts) for each in multipliers])
-            keys = scramble(np.arange(self.bands))[:, None]
+            keys = random_bits(np.arange(self.bands))[:, None]
             for minima in signatures.reshape(self.band_rows, self.bands, -1):
-                keys = scramble(keys ^ minima)
+                keys = random_bits(keys ^ minima)
             yield {"key": keys.ravel().view(np.int64), "id": np.tile(batch["id"][rows].to_numpy(), self.bands)}
 
 
@@ -92,7 +96,8 @@ def _lines() -> Column:
 
 
 def _is_filled(line: Column) -> Column:
-    return line.rlike(r"[^\x20\x09-\x0D]")
+    """Most lines show by their first character that they are not blank."""
+    return (F.ascii(line) > 0x20) | line.rlike(r"[^\x20\x09-\x0D]")
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:

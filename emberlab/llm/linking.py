@@ -57,12 +57,16 @@ def similar_classes(buckets: DataFrame, texts: DataFrame, similarity: Similarity
     members = _group_members(buckets, texts)
     sizes = members.groupBy("group").agg(_blocks(F.col("places"), tile_size).alias("blocks"), F.min("id").alias("host"))
     large = store(sizes.where("blocks > 1"))
-    links = store(_links_in_tiles(_tiles_with_guests(members, large), similarity))
-    classes = unite(links)
+    classes = unite(store(_links_in_tiles(_tiles_with_guests(members, large), similarity)))
     if large.isEmpty():
         return classes
     more = store(_links_in_tiles(_tiles_for_strays(members, large, classes, tile_size), similarity))
-    return classes if more.isEmpty() else unite(links.union(more))
+    if more.isEmpty():
+        return classes
+    # These links join roots, and texts that had no class yet.
+    merged = unite(more)
+    renamed = salted_join(classes, merged.toDF("root", "new_root"), ["root"], ["id"], "left")
+    return renamed.select("id", F.coalesce("new_root", "root").alias("root")).union(merged).distinct()
 
 
 def _group_members(buckets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -144,7 +148,7 @@ def _comparison(texts: pa.Array, similarity: Similarity) -> Callable[[int, np.nd
     sets = similarity.shingles(texts).as_sets()
     screen = similarity.screen(texts) if similarity.screen else None
     least, whole = Fraction(similarity.threshold).limit_denominator(10_000).as_integer_ratio()
-    holders = np.bincount(sets.values)
+    members, holders = [sets[row] for row in range(len(sets))], np.bincount(sets.values)
     shareable, held = sets.sums(holders[sets.values] > 1), np.zeros(len(holders), bool)
 
     def reaching(row: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -156,10 +160,9 @@ def _comparison(texts: pa.Array, similarity: Similarity) -> Callable[[int, np.nd
             others = others[screen(row, others)]
         if not len(others):
             return others
-        theirs = sets.take(others)
-        held[sets[row]] = True
-        shared = theirs.sums(held[theirs.values])
-        held[sets[row]] = False
+        held[members[row]] = True
+        shared = np.array([np.count_nonzero(held[members[other]]) for other in others.tolist()])
+        held[members[row]] = False
         return reaching(row, others, shared)
 
     return similar

@@ -135,5 +135,5 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    return bounded_slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
+    return bounded_slices(pc.binary_length(texts).to_numpy(), limit)

@@ -9,12 +9,12 @@ from functools import cache, cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 
-from emberlab.llm.ragged import Ragged, matrix_rows
+from emberlab.functions.randomness import random_bits
+from emberlab.llm.ragged import Ragged
 
-# The increment and the two multipliers of SplitMix64.
-_GOLDEN, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+# An odd number without any pattern in its bits: 2 ** 64 divided by the golden ratio.
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def byte_class(pattern: bytes) -> np.ndarray:
@@ -125,19 +125,9 @@ class HashSet:
         return likely[equal], nearest[equal]
 
 
-def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A one-to-one mix of 64 bits."""
-    bits = values.astype(np.uint64)
-    bits += np.uint64((seed + 1) * _GOLDEN % 2**64)
-    for shift, multiplier in ((30, _FIRST), (27, _SECOND)):
-        bits ^= bits >> shift
-        bits *= np.uint64(multiplier)
-    return bits ^ (bits >> 31)
-
-
 def symbol_hashes(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
     """A hash of each symbol at its place; their sum is a hash of the sequence."""
-    return scramble(places << 32 | symbols)
+    return random_bits(places << 32 | symbols)
 
 
 def row_hashes(rows: Ragged) -> np.ndarray:
@@ -149,29 +139,44 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     hashes, reached = values.astype(np.uint64), 1
     while reached < width:
         step = min(reached, width - reached)
-        hashes = hashes[:-step] * np.uint64(pow(_GOLDEN, reached, 2**64)) + hashes[step:]
+        hashes = hashes[:-step] * np.uint64(pow(_MULTIPLIER, reached, 2**64)) + hashes[step:]
         reached += step
-    return scramble(hashes, width)
+    return random_bits(hashes, width)
 
 
 def shingle_hashes(rows: Ragged, width: int) -> Ragged:
     """Hashes of each row's windows of `width` values. A shorter row that is not empty is one window."""
-    values, whole, counts = _padded(rows, width)
+    values, whole, counts = _padded(rows, width, np.iinfo(rows.values.dtype).max)
     return Ragged.of_lengths(window_hashes(values, width)[whole], counts)
 
 
 def shingle_numbers(rows: Ragged, width: int) -> Ragged:
-    """Like `shingle_hashes`, but small numbers that are equal exactly if the windows are."""
-    values, whole, counts = _padded(rows, width)
-    return Ragged.of_lengths(matrix_rows(sliding_window_view(values, width)[whole]).distinct_rows()[0], counts)
+    """Like `shingle_hashes` for small values, but numbers from 0 that are equal exactly if the windows are.
+
+    A window is read as the digits of a number, which is replaced by its rank before it could overflow.
+    """
+    base = int(rows.values.max(initial=0)) + 2
+    values, whole, counts = _padded(rows, width, base - 1)
+    numbers, bound = np.zeros(len(whole), np.int64), 1
+    for place in range(width):
+        if bound * base > 2**63:
+            numbers, bound = _ranks(numbers), len(numbers)
+        numbers *= base
+        numbers += values[place : place + len(whole)]
+        bound *= base
+    return Ragged.of_lengths(_ranks(numbers[whole]), counts)
+
+
+def _ranks(numbers: np.ndarray) -> np.ndarray:
+    return np.unique(numbers, return_inverse=True)[1]
 
 
-def _padded(rows: Ragged, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _padded(rows: Ragged, width: int, filler: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The values with short rows filled up, which of their windows lie inside a row, and how many each row has."""
     filled = rows.lengths > 0
     lengths = np.maximum(rows.lengths, width) * filled
     gaps = np.append(np.repeat(rows.offsets[1:], lengths - rows.lengths), [len(rows.values)] * width)
-    values = np.insert(rows.values, gaps, np.iinfo(rows.values.dtype).max)
+    values = np.insert(rows.values, gaps, filler)
     whole = np.ones(len(values) - width + 1, bool)
     whole[np.cumsum(lengths)[filled, None] - np.arange(1, width)] = False
     whole[-1] = False
