@@ -48,7 +48,7 @@ _ATTRIBUTE_VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|\S*)""")
 
 # What a paragraph's container and the ancestors above it get of its points.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_CONTENT_BONUS = 25
+_CONTENT_BONUS, _HEADLINE_FACTOR = 25, 2
 _SIBLING_SHARE, _LEAST_SIBLING_SCORE, _LONG_PARAGRAPH = 0.2, 10, 80
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.33, 0.75
 
@@ -78,6 +78,7 @@ class _Box:
     links: int = 0
     points: float = 0.0
     all_points: float = 0.0
+    has_headline: bool = False
 
     @property
     def link_density(self) -> float:
@@ -89,7 +90,8 @@ class _Box:
 
     @property
     def score(self) -> float:
-        return (self.points + _CONTENT_BONUS * self.is_content) * (1 - self.link_density)
+        points = self.points * (_HEADLINE_FACTOR if self.has_headline else 1)
+        return (points + _CONTENT_BONUS * self.is_content) * (1 - self.link_density)
 
     def ancestors(self) -> Iterator[_Box]:
         box = self
@@ -144,7 +146,8 @@ def _read_boxes(html: str) -> list[_Box]:
         else:
             if tag in _BOXES or (tag == "br" and after_break):
                 end_block()
-            names, hidden = _describe(data)
+            # The id of a heading or of an inline element mostly just repeats its words.
+            names, hidden = _describe(data, tag in _BOXES and tag not in HEADINGS)
             if hidden or tag in _SILENT or (tag not in _BOXES and names & _FURNITURE_WORDS and current.tag != "pre"):
                 silenced = 1
             elif tag in _BOXES:
@@ -160,10 +163,11 @@ def _read_boxes(html: str) -> list[_Box]:
 
 
 @lru_cache(maxsize=1024)
-def _describe(attribute_text: str) -> tuple[frozenset[str], bool]:
+def _describe(attribute_text: str, with_id: bool) -> tuple[frozenset[str], bool]:
     """The words in an element's class, id and role, and whether it is hidden."""
     lower = attribute_text.lower()
-    named = " ".join(attribute(attribute_text, name) for name in ("class", "id", "role") if name in lower)
+    naming = ("class", "role", "id") if with_id else ("class", "role")
+    named = " ".join(attribute(attribute_text, name) for name in naming if name in lower)
     hidden = "hidden" in lower and "hidden" in _ATTRIBUTE_VALUE.sub(" ", lower).split()
     styled_away = "style" in lower and _HIDDEN_STYLE.search(attribute(attribute_text, "style")) is not None
     return frozenset(map(str.lower, _NAME_WORD.findall(_REMARK.sub("", named)))), hidden or styled_away
@@ -220,6 +224,8 @@ def _score(boxes: list[_Box]) -> None:
             paragraph = box.parent if box.parent.tag in _PARAGRAPHS else box
             for share, ancestor in zip(_SHARES, paragraph.ancestors(), strict=False):
                 ancestor.points += share * box.all_points
+        elif box.tag == "h1" and box.chars and box.parent.parent:
+            box.parent.has_headline = True
         box.parent.all_points += box.all_points
 
 
