@@ -38,7 +38,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     drawn = known.join(F.broadcast(spark.createDataFrame(classes)), "label").withColumn("draw", draw)
     drawn = drawn.where("draw < 1").orderBy("draw", "label").limit(max_rows)
     texts = identified_texts(documents).join(F.broadcast(drawn), "doc_id").withColumn("text", F.make_valid_utf8("text"))
-    distinct = spread(texts, "text").groupBy("text", "label", "count").agg(F.min("draw").alias("draw"))
+    distinct = spread(texts.groupBy("text", "label", "count").agg(F.min("draw").alias("draw")), "draw")
     sample = store(distinct.withColumns({"bytes": F.octet_length("text"), "row": F.monotonically_increasing_id()}))
 
     sizes = sample.drop("text").toArrow().to_pandas().sort_values(["draw", "bytes"])
