@@ -25,7 +25,7 @@ from emberlab.llm.shared_keys import Records, with_shared_key
 from emberlab.llm.words import lower_characters, shingle_hashes, shingle_numbers
 
 # Signing reads the same hashes a hundred times, so it takes less text at once than other steps.
-_SIGNED_BYTES = 2**16
+_SIGNED_BYTES = 2**17
 
 
 def remove_repeated_lines(
@@ -59,7 +59,8 @@ def _kept_lines(documents: DataFrame, signer: LineSigner, threshold: float, tile
     texts = lines.select("id", "text")
     buckets = store(with_shared_key(texts, signer.band_keys, "key long, id long", lines.count() * signer.bands))
     classes = similar_classes(buckets, texts, Similarity(signer.shingles, threshold), tile_size)
-    firsts = lines.join(classes, "id", "left").groupBy(F.coalesce("root", "id")).agg(F.min("first").alias("first"))
+    leading = lines.join(classes, "id").groupBy("root").agg(F.min("first").alias("first")).drop("root")
+    firsts = lines.join(classes, "id", "left_anti").select("first").union(leading)
     return firsts.select("first.*").groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("line_nos"))
 
 
@@ -75,17 +76,25 @@ class LineSigner:
         return shingle_numbers(_characters(lines), self.shingle_chars)
 
     def band_keys(self, batch: pa.RecordBatch) -> Iterator[Records]:
-        # Multiplying by an odd number permutes the 32-bit hashes.
-        multipliers = random_bits(np.arange(self.bands * self.band_rows)).astype(np.uint32) | 1
         for rows in chunks(batch["text"], _SIGNED_BYTES):
-            shingles = shingle_hashes(_characters(batch["text"][rows]), self.shingle_chars)
-            hashes, starts = shingles.values.astype(np.uint32), shingles.offsets[:-1]
-            signatures = np.array([np.minimum.reduceat(hashes * each, starts) for each in multipliers])
             keys = random_bits(np.arange(self.bands))[:, None]
-            for minima in signatures.reshape(self.band_rows, self.bands, -1):
+            for minima in self._signatures(batch["text"][rows]).reshape(self.bands, self.band_rows, -1).swapaxes(0, 1):
                 keys = random_bits(keys ^ minima)
             yield {"key": keys.ravel().view(np.int64), "id": np.tile(batch["id"][rows].to_numpy(), self.bands)}
 
+    def _signatures(self, lines: pa.Array) -> np.ndarray:
+        """[hash function, line]. Multiplying by an odd number permutes the 32-bit hashes of the shingles, and the
+        maximum under one permutation is the minimum under the reversed one.
+        """
+        size, shingles = self.bands * self.band_rows, shingle_hashes(_characters(lines), self.shingle_chars, np.uint32)
+        extremes, permuted = np.empty((2, (size + 1) // 2, len(lines)), np.uint32), np.empty_like(shingles.values)
+        multipliers = random_bits(np.arange(extremes.shape[1])).astype(np.uint32) | 1
+        for multiplier, least, greatest in zip(multipliers, *extremes, strict=True):
+            np.multiply(shingles.values, multiplier, out=permuted)
+            np.minimum.reduceat(permuted, shingles.offsets[:-1], out=least)
+            np.maximum.reduceat(permuted, shingles.offsets[:-1], out=greatest)
+        return extremes.reshape(-1, len(lines))[:size]
+
 
 def _characters(lines: pa.Array) -> Ragged:
     return lower_characters(pc.ascii_trim_whitespace(lines))

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -132,38 +132,37 @@ def _links_in_tiles(entries: DataFrame, similarity: Similarity) -> DataFrame:
 def _link_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for tiles in _whole_tiles(batches):
         similar = _comparison(tiles["text"], similarity)
-        asks, labels, links = tiles["asks"].to_pylist(), tiles["label"].to_numpy().copy(), []
-        for start, stop in pairwise(_tile_borders(tiles)):
+        asks, labels, links = tiles["asks"].to_pylist(), tiles["label"].to_pylist(), []
+        for start, stop in pairwise(_tile_borders(tiles).tolist()):
             for row in filter(asks.__getitem__, range(start, stop - 1)):
-                later = labels[row + 1 : stop]
-                reached = set(labels[similar(row, row + 1 + np.flatnonzero(later != labels[row]))].tolist())
-                for label in reached:
-                    links.append((labels[row], label))
-                    later[later == label] = labels[row]
+                own = labels[row]
+                apart = [other for other in range(row + 1, stop) if labels[other] != own]
+                if reached := {labels[other] for other in similar(row, apart)}:
+                    links += [(own, label) for label in reached]
+                    labels[row:stop] = [own if label in reached else label for label in labels[row:stop]]
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
 
 
-def _comparison(texts: pa.Array, similarity: Similarity) -> Callable[[int, np.ndarray], np.ndarray]:
+def _comparison(texts: pa.Array, similarity: Similarity) -> Callable[[int, list[int]], list[int]]:
     """A function that picks, out of other rows of `texts`, those that are similar to one row."""
     sets = similarity.shingles(texts).as_sets()
     screen = similarity.screen(texts) if similarity.screen else None
     least, whole = Fraction(similarity.threshold).limit_denominator(10_000).as_integer_ratio()
-    members, holders = [sets[row] for row in range(len(sets))], np.bincount(sets.values)
-    shareable, held = sets.sums(holders[sets.values] > 1), np.zeros(len(holders), bool)
-
-    def reaching(row: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        return others[whole * shared >= least * (sets.lengths[row] + sets.lengths[others] - shared)]
-
-    def similar(row: int, others: np.ndarray) -> np.ndarray:
-        others = reaching(row, others, np.minimum(shareable[row], shareable[others]))
-        if screen and len(others):
-            others = others[screen(row, others)]
-        if not len(others):
-            return others
-        held[members[row]] = True
-        shared = np.array([np.count_nonzero(held[members[other]]) for other in others.tolist()])
-        held[members[row]] = False
-        return reaching(row, others, shared)
+    members, sizes, holders = [sets[row] for row in range(len(sets))], sets.lengths.tolist(), np.bincount(sets.values)
+    shareable, held = sets.sums(holders[sets.values] > 1).tolist(), np.zeros(len(holders), bool)
+
+    def is_enough(shared: int, one: int, other: int) -> bool:
+        return whole * shared >= least * (sizes[one] + sizes[other] - shared)
+
+    def similar(row: int, others: list[int]) -> list[int]:
+        others = [other for other in others if is_enough(min(shareable[row], shareable[other]), row, other)]
+        if screen and others:
+            others = list(compress(others, screen(row, np.array(others))))
+        if others:
+            held[members[row]] = True
+            others = [other for other in others if is_enough(np.count_nonzero(held[members[other]]), row, other)]
+            held[members[row]] = False
+        return others
 
     return similar
 
@@ -179,7 +178,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.concat_batches([*unfinished, batch])
         borders = _tile_borders(rows)[:-1]
         sizes = np.add.reduceat(pc.binary_length(rows["text"]).to_numpy(), borders)
-        for part in bounded_slices(sizes[:-1], CHUNK_BYTES):
+        for part in bounded_slices(sizes[:-1], CHUNK_BYTES // 8):
             yield rows[borders[part.start] : borders[part.stop]]
         unfinished = [rows[borders[-1] :]]
     yield from unfinished

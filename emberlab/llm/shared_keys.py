@@ -40,8 +40,9 @@ def with_shared_key(
         for load in _loads((part for batch in batches for part in records(batch)), layout):
             load, witness = _mark_repeats(load)
             shard = np.where(witness, load["key"], np.arange(len(load))) % shards
-            used, counts = np.unique(shard, return_counts=True)
-            packed = Ragged.of_lengths(load.take(np.argsort(shard)).view(np.uint8), counts * layout.itemsize)
+            order, counts = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable"), np.bincount(shard)
+            used = np.flatnonzero(counts)
+            packed = Ragged.of_lengths(load.take(order).view(np.uint8), counts[used] * layout.itemsize)
             yield pa.record_batch({"shard": used, "records": packed.as_binaries().cast(pa.binary())})
 
     def keep_shared(shard: pa.Table) -> pa.Table:

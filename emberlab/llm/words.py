@@ -134,20 +134,26 @@ def row_hashes(rows: Ragged) -> np.ndarray:
     return rows.reduce(np.add, symbol_hashes(rows.values, rows.places), np.uint64)
 
 
-def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every `width` consecutive values; each step joins two windows to one of up to twice the width."""
-    hashes, reached = values.astype(np.uint64), 1
+def window_hashes(values: np.ndarray, width: int, bits: type = np.uint64) -> np.ndarray:
+    """A hash of every `width` consecutive values; each step joins two windows to one of up to twice the width.
+
+    32 `bits` are much cheaper, and enough where a collision only makes a candidate.
+    """
+    hashes, reached, modulus = values.astype(bits), 1, np.iinfo(bits).max + 1
     while reached < width:
         step = min(reached, width - reached)
-        hashes = hashes[:-step] * np.uint64(pow(_MULTIPLIER, reached, 2**64)) + hashes[step:]
+        hashes = hashes[:-step] * bits(pow(_MULTIPLIER, reached, modulus)) + hashes[step:]
         reached += step
-    return random_bits(hashes, width)
+    if bits is np.uint64:
+        return random_bits(hashes, width)
+    hashes = (hashes ^ hashes >> 16) * bits(_MULTIPLIER % modulus)
+    return hashes ^ hashes >> 15
 
 
-def shingle_hashes(rows: Ragged, width: int) -> Ragged:
+def shingle_hashes(rows: Ragged, width: int, bits: type = np.uint64) -> Ragged:
     """Hashes of each row's windows of `width` values. A shorter row that is not empty is one window."""
     values, whole, counts = _padded(rows, width, np.iinfo(rows.values.dtype).max)
-    return Ragged.of_lengths(window_hashes(values, width)[whole], counts)
+    return Ragged.of_lengths(window_hashes(values, width, bits)[whole], counts)
 
 
 def shingle_numbers(rows: Ragged, width: int) -> Ragged:
