@@ -15,7 +15,7 @@ from emberlab.plans import all_jobs, archive
 from emberlab.session import create_session
 from emberlab.sources.delimited import write_headerless_tsv
 from emberlab.sources.tables import RAW_READERS
-from emberlab.storage import Workspace
+from emberlab.storage import Workspace, scratch
 
 _WRITERS = {
     "parquet": lambda rows, path: rows.write.parquet(path),
@@ -96,11 +96,13 @@ def _run_job(options: argparse.Namespace) -> None:
     known = list(inspect.signature(function).parameters)[2:]
     if unknown := [name for name in parameters if name not in known]:
         options.error(f"{options.job} has no parameter {unknown[0]}; it takes: {', '.join(known) or 'none'}")
-    result = function(_session(options), options.data, **parameters)
-    if options.output:
-        _WRITERS[options.format](result, options.output)
-    else:
-        result.show(truncate=60)
+    spark = _session(options)
+    with scratch(spark):
+        result = function(spark, options.data, **parameters)
+        if options.output:
+            _WRITERS[options.format](result, options.output)
+        else:
+            result.show(truncate=60)
 
 
 def _import_files(options: argparse.Namespace) -> None:

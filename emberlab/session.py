@@ -8,6 +8,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from pathlib import Path
 from typing import Any
 
@@ -85,5 +86,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that their Spark jobs share the cluster."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inherit(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [future.result() for future in futures]

@@ -66,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
-    """At the end of the `with` block, remove the tables that this thread has made in it with `materialize`."""
+    """At the end of the `with` block, remove the tables made in it with `materialize`, also by concurrent steps."""
     made: list[str] = []
     outer = _scratch_tables.set(made)
     try:
@@ -144,12 +144,16 @@ class Workspace:
             raise OSError(f"cannot rename {self.path(source)} to {self.path(target)}")
 
     def publish(self, name: str, write: Callable[[str], object]) -> str:
-        """Have `write` fill a new folder unless `name` exists, and return the path of the finished result."""
+        """Have `write` fill a new folder unless `name` exists, and return the path of the finished result.
+
+        The tables that `write` makes with `materialize` are removed when it ends.
+        """
         marker = f"_attempts/winners/{name}.json"
         with _publishing[self.path(name)]:
             if not self.has(name) and not self.has(marker):
                 attempt = f"_attempts/{uuid.uuid4().hex}"
-                write(self.path(attempt))
+                with scratch(self.spark):
+                    write(self.path(attempt))
                 self._files.mkdirs(self._at(attempt))
                 self._nominate(attempt, marker)
             if self.has(marker):
