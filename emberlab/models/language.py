@@ -7,14 +7,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlab.functions.batches import per_batch, to_numbers
+from emberlab.operators.ordering import number_and_count
+from emberlab.storage import materialize
 
 UNKNOWN = "unk"
-MAX_LANGUAGES = 500
 
+_GUESS = "struct<cost:double, language:string>"
 _BUCKET_BITS = 15
 _BUCKETS = 2**_BUCKET_BITS
 # ASCII bytes other than lower-case letters all read as a space.
@@ -23,10 +25,10 @@ _LETTERS_ONLY = bytes(code if code > 127 or chr(code).islower() else ord(" ") fo
 
 @dataclass(frozen=True)
 class LanguageDetector:
-    """`log_chances[language, bucket]` is how likely a trigram of that language falls into the bucket."""
+    """`profiles` is a stored table of `count` rows: a `language`, its `number`, and its trigram counts as `cells`."""
 
-    languages: list[str]
-    log_chances: np.ndarray
+    profiles: DataFrame
+    count: int
 
     @classmethod
     def fit(cls, rows: DataFrame, text: str, language: str) -> LanguageDetector:
@@ -35,29 +37,38 @@ class LanguageDetector:
         partial = labelled.mapInArrow(_count_trigrams, "language string, bucket long, count double")
         totals = partial.groupBy("language", "bucket").agg(F.sum("count").alias("count"))
         profiles = totals.groupBy("language").agg(F.collect_list(F.struct("bucket", "count")).alias("cells"))
-        found = profiles.orderBy("language").limit(MAX_LANGUAGES + 1).toArrow()
-        if len(found) > MAX_LANGUAGES:
-            raise ValueError(f"column {language} names more than {MAX_LANGUAGES} languages")
-        counts = np.zeros((len(found), _BUCKETS))
-        for profile, cells in zip(counts, found["cells"], strict=True):
+        return cls(*number_and_count(profiles, ["language"], "number"))
+
+    def predict(self, rows: DataFrame, text: str, name: str, block_size: int = 500) -> DataFrame:
+        """Add `name`: the likeliest language, the first by name on a tie, or 'unk' for a text without any letter.
+
+        Crawled pages can declare any number of languages, so these reach the tasks in blocks of `block_size`, at
+        128 KiB a language. Each block costs a scan of the rows; its size does not change the result.
+        """
+        guessed = rows.withColumn("_guess", F.lit(None).cast(_GUESS))
+        for first in range(0, self.count, block_size):
+            guess = self._best_guess(F.lower(text).cast("binary"), first, first + block_size - 1)
+            guessed = (materialize(guessed) if first else guessed).withColumn("_guess", F.least("_guess", guess))
+        likeliest = F.when(F.col(text).rlike(r"\p{L}"), F.col("_guess.language"))
+        return guessed.withColumn(name, F.coalesce(likeliest, F.lit(UNKNOWN))).drop("_guess")
+
+    def _best_guess(self, text: Column, first: int, last: int) -> Column:
+        """The likeliest of the languages with these numbers, after its `cost`: minus the text's log likelihood."""
+        block = self.profiles.where(F.col("number").between(first, last)).toArrow().sort_by("number")
+        counts = np.zeros((len(block), _BUCKETS))
+        for profile, cells in zip(counts, block["cells"], strict=True):
             profile[to_numbers(cells.values.field("bucket"))] = to_numbers(cells.values.field("count"))
         # Mixing in a uniform profile treats languages with little and with much training text alike.
         smoothed = 0.9 * counts / counts.sum(axis=1, keepdims=True) + 0.1 / _BUCKETS
-        return cls(found["language"].to_pylist(), np.log(smoothed).astype(np.float32))
-
-    def predict(self, rows: DataFrame, text: str, name: str) -> DataFrame:
-        """Add `name`: the likeliest language, or 'unk' for a text without any letter."""
-        if not self.languages:
-            return rows.withColumn(name, F.lit(UNKNOWN))
-        sent = rows.sparkSession.sparkContext.broadcast(self)
+        sent = self.profiles.sparkSession.sparkContext.broadcast(-np.log(smoothed).astype(np.float32))
+        languages = block["language"].to_pylist()
 
         def likeliest_language(texts: pa.Array) -> pa.Array:
-            detector = sent.value
-            scores = (detector.log_chances.take(_trigrams(each or b""), axis=1).sum(1) for each in texts.to_pylist())
-            return pa.array([detector.languages[score.argmax()] for score in scores], pa.string())
+            costs = (sent.value.take(_trigrams(each or b""), axis=1).sum(1, float) for each in texts.to_pylist())
+            guesses = [(each.min(), languages[each.argmin()]) for each in costs]
+            return pa.array(guesses, pa.struct({"cost": pa.float64(), "language": pa.string()}))
 
-        likeliest = per_batch(likeliest_language, "string")(F.lower(text).cast("binary"))
-        return rows.withColumn(name, F.when(F.col(text).rlike(r"\p{L}"), likeliest).otherwise(UNKNOWN))
+        return per_batch(likeliest_language, _GUESS)(text)
 
 
 def _trigrams(text: bytes) -> np.ndarray:
