@@ -7,12 +7,13 @@ last return the columns they were given. To run it: `spark-submit corpus_pipelin
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlab.llm.decontamination import find_contamination
-from emberlab.llm.frames import store
+from emberlab.llm.frames import store_result
 from emberlab.llm.jobs import MIXTURE
 from emberlab.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
 from emberlab.llm.line_dedup import remove_repeated_lines
@@ -21,6 +22,7 @@ from emberlab.llm.near_duplicates import mark_near_duplicates
 from emberlab.operators.partitioning import spread_files
 from emberlab.session import create_session
 from emberlab.sources.tables import read_table
+from emberlab.storage import Workspace, scratch
 
 LEAST_LANGUAGE_SHARE = 0.5
 
@@ -71,10 +73,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply the stages to `documents`. Each result is written to the shared folder as Parquet and read again.
+
+    A result is removed as soon as the next one is complete, so the folder never holds more than two of them.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return store_result(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
+
+
+def run_resumable(sf_dir: str, folder: Workspace) -> DataFrame:
+    """Like `run`, but every result stays in `folder`, and a run that was interrupted goes on behind the last one.
+
+    `reports/` tells how many documents and characters each stage kept. Other input needs another folder.
+    """
+    docs = read_table(folder.spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = folder.table(name, partial(stage, folder.spark, docs, sf_dir))
+        folder.report(name, partial(docs.selectExpr, "count(*) AS documents", "sum(length(text)) AS characters"))
     return docs
 
 
@@ -94,5 +115,11 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the mixed corpus")
-    options = parser.parse_args()
-    run(create_session(), options.tables).write.parquet(options.output)
+    parser.add_argument("--stages", help="a shared folder that keeps each stage's result, so that a rerun resumes")
+    options, session = parser.parse_args(), create_session()
+    with scratch(session):
+        if options.stages:
+            mix = run_resumable(options.tables, Workspace(session, options.stages))
+        else:
+            mix = run(session, options.tables)
+        mix.write.parquet(options.output)
