@@ -65,7 +65,8 @@ def _later_spans(documents: DataFrame, array: SparseSuffixes, bucket_size: int)
     """For each document the `spans`, which may overlap, of the windows that also start earlier."""
     texts = identified_texts(documents).where("doc_id IS NOT NULL")
     expected = 2 * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (array.reach + 2)
-    anchors = with_shared_key(texts, array.anchors, f"key long, {_ANCHOR}", expected)
+    in_order = texts.sortWithinPartitions("doc_id", "version")
+    anchors = with_shared_key(in_order, array.anchors, f"key long, {_ANCHOR}", expected)
     listed = anchors.groupBy("doc_id", "version").agg(F.collect_list(F.struct(*_ANCHOR_FIELDS[2:])).alias("anchors"))
     anchored = texts.join(store(listed.withColumn("anchors", F.sort_array("anchors"))), ["doc_id", "version"])
     suffixes = store(anchored.mapInArrow(array.suffixes, f"bytes binary, {_ANCHOR}"))

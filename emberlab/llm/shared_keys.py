@@ -31,6 +31,9 @@ def with_shared_key(
     `schema` lists the integer fields of a record, and `expected` says about how many records there are.
     A task that sees a key several times knows already that it is shared. It sends one witness to the key's
     shard and deals the others out evenly, so a hot key fills no shard.
+
+    Records are dealt by their position. `rows` must therefore be stored, or sorted within their partitions, so
+    that a task that runs again after the loss of an executor sends each record where it went before.
     """
     fields = [(field.name, field.type.to_pandas_dtype()) for field in to_arrow_schema(StructType.fromDDL(schema))]
     layout = np.dtype([*fields, ("known", bool)])
@@ -38,8 +41,7 @@ def with_shared_key(
 
     def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for load in _loads((part for batch in batches for part in records(batch)), layout):
-            load, witness = _mark_repeats(load)
-            shard = np.where(witness, load["key"], np.arange(len(load))) % shards
+            load, shard = deal(load, shards)
             order, counts = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable"), np.bincount(shard)
             used = np.flatnonzero(counts)
             packed = Ragged.of_lengths(load.take(order).view(np.uint8), counts[used] * layout.itemsize)
@@ -52,6 +54,16 @@ def with_shared_key(
     return rows.mapInArrow(deal_out, "shard long, records binary").groupBy("shard").applyInArrow(keep_shared, schema)
 
 
+def deal(load: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The records by key, and the shard of each. The witness of a key is its earliest record, since the order in
+    which a sort leaves ties differs between processors.
+    """
+    load, places = _mark_repeats(load)
+    starts = np.flatnonzero(starts_run(load["key"]))
+    earliest = np.repeat(np.minimum.reduceat(places, starts), np.diff(starts, append=len(load)))
+    return load, np.where(places == earliest, load["key"], places) % shards
+
+
 def _loads(parts: Iterable[Records], layout: np.dtype) -> Iterator[np.ndarray]:
     waiting, count = [], 0
     for part in parts:
@@ -67,8 +79,9 @@ def _loads(parts: Iterable[Records], layout: np.dtype) -> Iterator[np.ndarray]:
 
 
 def _mark_repeats(load: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The records by key with `known` set on repeated keys, and which record is the first of its key."""
-    load = load.take(np.argsort(load["key"]))
+    """The records by key with `known` set on repeated keys, and where each of them stood before."""
+    places = np.argsort(load["key"])
+    load = load.take(places)
     first = starts_run(load["key"])
     load["known"] |= ~(first & np.roll(first, -1))
-    return load, first
+    return load, places
