@@ -10,25 +10,29 @@ from pyspark.sql import functions as F
 
 from emberlab.functions.expressions import constant_array, is_finite, parse_decimal
 from emberlab.functions.text import trim_white_space
-from emberlab.functions.vectors import times_matrix
+from emberlab.functions.vectors import collect_sparse, times_matrix
 from emberlab.models.least_squares import measure_moments
 from emberlab.models.scaling import Scaler
+from emberlab.models.svd import fit_svd
 from emberlab.operators.encoding import category_features, feature_vector, merge_rare_categories
-from emberlab.operators.partitioning import spread_files
+from emberlab.operators.ordering import number_and_count
+from emberlab.operators.partitioning import fits_broadcast, join_lookup, spread_files
 from emberlab.operators.splits import Split
 from emberlab.operators.statistics import approximate_percentiles, value_frequencies
 from emberlab.plans import job
 from emberlab.session import concurrently
 from emberlab.sources.schemas import RUN_CATEGORIES, RUN_MEASUREMENTS, RUN_NUMBERS_AS_TEXT
 from emberlab.sources.tables import found_types, read_table, summary_table
-from emberlab.storage import Workspace
+from emberlab.storage import Workspace, materialize
 
 NUMBERS = (*RUN_MEASUREMENTS, *RUN_NUMBERS_AS_TEXT)
 MIN_CATEGORY_RUNS = 50
-MAX_DENSE_INDICATORS = 4096
 VARIANCE_SHARES = (0.95, 0.99, 0.999)
 RUN_SPLIT = Split(test_share=0.3, folds=3)
 
+# So many indicators make a model of a few MiB, which is sent to the tasks whatever the broadcast limit.
+_ALWAYS_DENSE = 1024
+
 
 @dataclass(frozen=True)
 class DenseRuns:
@@ -50,13 +54,25 @@ def clean_runs(runs: DataFrame) -> DataFrame:
     return parsed.select("run_id", "run_seconds", numbers.alias("numbers"), indicators.alias("indicators"))
 
 
+def sparse_indicators(runs: DataFrame) -> tuple[DataFrame, int]:
+    """(`run_id`, `vector`) with the `indicators` of cleaned runs, however many there are, and the vectors' width."""
+    names, width = number_and_count(_indicator_names(runs), ["name"], "index")
+    cells = runs.select("run_id", F.explode("indicators").alias("name"))
+    indexed = join_lookup(cells, names, ["name"], F.octet_length("name"))
+    return materialize(indexed.groupBy("run_id").agg(collect_sparse("index", F.lit(1.0)).alias("vector"))), width
+
+
 def dense_runs(spark: SparkSession, data_dir: str) -> DenseRuns:
-    """The stored model matrix with one array element per feature."""
+    """The stored model matrix with one array element per feature.
+
+    Exact components and least squares need a square matrix of that width, which must fit the broadcast limit.
+    """
     runs = _stored_runs(spark, data_dir)
-    found = runs.select(F.explode("indicators")).distinct().limit(MAX_DENSE_INDICATORS + 1).collect()
-    if len(found) > MAX_DENSE_INDICATORS:
-        raise ValueError(f"more than {MAX_DENSE_INDICATORS} frequent categories are too many for a dense matrix")
-    names = sorted(name for (name,) in found)
+    found = materialize(_indicator_names(runs))
+    count = found.count()
+    if count > _ALWAYS_DENSE and not fits_broadcast(runs, 8 * count**2):
+        raise ValueError(f"{count} frequent categories need spark.emberlab.broadcastBytes of {8 * count**2} or more")
+    names = sorted(name for (name,) in found.collect())
     known = constant_array(names, "string")
     flags = F.transform(known, lambda name: F.array_contains("indicators", name).cast("double"))
     rows = runs.select("run_id", F.col("run_seconds").alias("label"), F.concat("numbers", flags).alias("features"))
@@ -123,15 +139,20 @@ def machine_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def machine_svd_variance(spark: SparkSession, data_dir: str, dimensions: int = 100) -> DataFrame:
     """Show what share of the unscaled category indicators each leading direction of a truncated SVD keeps."""
-    runs = dense_runs(spark, data_dir)
-    width = len(runs.names) - len(NUMBERS)
-    indicators = F.slice("features", len(NUMBERS) + 1, width)
-    (moments,) = measure_moments(runs.rows, indicators, F.lit(0.0), width, [F.lit(True)])
-    found = moments.singular_directions()
-    figures = zip(range(1, dimensions + 1), np.sqrt(moments.count * found.variances), found.cumulative_shares())
+    vectors, width = sparse_indicators(_stored_runs(spark, data_dir))
+    basis = fit_svd(vectors, ["run_id"], width, dimensions)
+    reduced = basis.project(vectors, ["run_id"], "vector", "coordinates")
+    (moments,) = measure_moments(reduced, "coordinates", F.lit(0.0), basis.dimensions, [F.lit(True)])
+    # Directions beyond the rank keep nothing, and a run's squared length is its number of categories.
+    kept = np.pad(moments.singular_directions().variances, (0, min(dimensions, width) - basis.dimensions))
+    figures = zip(range(1, dimensions + 1), np.sqrt(moments.count * kept), np.cumsum(kept) / len(RUN_CATEGORIES))
     return summary_table(spark, figures, "direction int, singular_value double, cumulative_share double")
 
 
+def _indicator_names(runs: DataFrame) -> DataFrame:
+    return runs.select(F.explode("indicators").alias("name")).distinct()
+
+
 def _number_in(name: str) -> Column:
     return parse_decimal(trim_white_space(name))
 
