@@ -3,6 +3,7 @@
 An iteration multiplies some trial directions by the matrix and its transpose. While the directions fit a
 broadcast, that is one scan without a shuffle. Otherwise they stay a table, and each block of rows is sent just
 the entries for the columns that it uses, so a frequent column travels once per block and not once per row.
+A `CellMatrix` also cuts its rows into pieces, for matrices in which one row can hold most columns.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from emberlab.functions.batches import SparseRows, from_matrix, per_batch, to_ma
 from emberlab.functions.expressions import once
 from emberlab.functions.projection import random_projection
 from emberlab.functions.randomness import DEFAULT_SEED, random_index
-from emberlab.functions.vectors import indicator_vector, times_matrix
+from emberlab.functions.vectors import collect_sparse, indicator_vector, times_matrix
 from emberlab.models.least_squares import Components
 from emberlab.models.training import Block, NotConverged, TrainingRows, total_in_one_scan
 from emberlab.operators.partitioning import fits_broadcast, spread
@@ -88,7 +90,7 @@ def fit_svd(
     count, cells = rows.agg(F.count("*"), F.sum(F.size(F.array_remove(F.map_values("vector"), 0.0)))).first()
     if not cells:
         return Basis(0, np.zeros((width, 0)))
-    trials = dimensions + max(10, dimensions // 2)
+    trials = _trial_count(dimensions)
     if not fits_broadcast(rows, width * max(8 * dimensions, 4 * trials)):
         blocks = _RowBlocks(rows.select(*key, "vector"), key, "vector")
         return _iterate(_JoinedTrials(blocks, trials, seed), dimensions, tolerance, max_iterations)
@@ -100,6 +102,70 @@ def fit_svd(
         return _iterate(space, dimensions, tolerance, max_iterations)
 
 
+class CellMatrix:
+    """A sparse matrix of `width` columns, given as `cells` of a row number, a column number and a non-zero value.
+
+    Rows are held in pieces of at most `piece_width` columns, so no value or group grows with the width. Products
+    are tables of (`index`, `entries`) for the rows that have a cell.
+    """
+
+    def __init__(self, cells: DataFrame, width: int, piece_width: int = 100_000):
+        self.width, self.piece_width = width, piece_width
+        pieces = cells.toDF("row", "index", "value").groupBy("row", F.expr(f"index DIV {piece_width} AS piece"))
+        self.pieces = materialize(pieces.agg(collect_sparse("index", "value").alias("vector")))
+
+    def randomly_projected(self, dimensions: int) -> DataFrame:
+        return self._added_up(self.pieces.withColumn("entries", random_projection("vector", dimensions)))
+
+    def singular_coordinates(self, dimensions: int, tolerance: float = 2e-3, max_iterations: int = 50) -> DataFrame:
+        """The rows' coordinates on the leading right singular vectors, as `fit_svd` finds them."""
+        if self.width <= self.piece_width or self.pieces.isEmpty():
+            basis = fit_svd(self.pieces, ["row"], self.width, dimensions, tolerance, max_iterations)
+            return self._added_up(basis.project(self.pieces, ["row"], "vector", "entries"))
+        trials = _JoinedTrials(self, _trial_count(dimensions), DEFAULT_SEED)
+        return self.times(_iterate(trials, dimensions, tolerance, max_iterations).table)
+
+    def times(self, table: DataFrame) -> DataFrame:
+        """The product with a stored `table` of (`index`, `entries`)."""
+        return self._added_up(self._blocks.times(table, len(table.first()["entries"]), "entries"))
+
+    def images(self, table: DataFrame) -> DataFrame:
+        return self._transposed.times(materialize(self.times(table))).toDF("index", "image")
+
+    @property
+    def needs(self) -> DataFrame:
+        return self._blocks.needs
+
+    @cached_property
+    def _blocks(self) -> _RowBlocks:
+        return _RowBlocks(self.pieces, ["row", "piece"], "vector")
+
+    @cached_property
+    def _transposed(self) -> CellMatrix:
+        cells = self.pieces.select("row", F.explode("vector")).select("key", "row", "value")
+        return CellMatrix(cells, self.pieces.agg(F.max("row")).first()[0] + 1, self.piece_width)
+
+    def _added_up(self, products: DataFrame) -> DataFrame:
+        parts = products.select(F.col("row").cast("long").alias("index"), "entries")
+        return _sum_by_index(parts, "entries", self.pieces.count())
+
+
+def _trial_count(dimensions: int) -> int:
+    return dimensions + max(10, dimensions // 2)
+
+
+def _sum_by_index(parts: DataFrame, name: str, count: int) -> DataFrame:
+    """The sum of the arrays `name` for each `index` of about `count` rows."""
+
+    def add(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by("index")
+        indices, starts = np.unique(to_numbers(bucket["index"]), return_index=True)
+        return pa.table({"index": indices, name: from_matrix(np.add.reduceat(to_matrix(bucket[name]), starts))})
+
+    dealt = parts.withColumn("bucket", random_index(count // _VECTORS_PER_SUM + 1, "index", purpose="sum"))
+    return dealt.groupBy("bucket").applyInArrow(add, f"index long, {name} array<double>")
+
+
 def _iterate(space: _BroadcastTrials | _JoinedTrials, dimensions: int, tolerance: float, iterations: int) -> Basis:
     """A space holds trial directions beside their images. Only their small Gram matrix is seen here, and new
     directions are named by how they mix the ones held.
@@ -190,7 +256,7 @@ class _BroadcastTrials:
 class _JoinedTrials:
     """Directions as a table of (`index`, `entries`)."""
 
-    def __init__(self, blocks: _RowBlocks, count: int, seed: int):
+    def __init__(self, blocks: _RowBlocks | CellMatrix, count: int, seed: int):
         noise = random_projection(indicator_vector(F.array("index")), count, seed)
         self.blocks, self.count = blocks, count
         self.held = materialize(blocks.needs.select("index").distinct().withColumn("entries", noise))
@@ -245,15 +311,7 @@ class _RowBlocks:
             images = _images([cells], to_matrix(sent["entries"]))
             return pa.table({"index": sent["index"], "image": from_matrix(images)})
 
-        def add(parts: pa.Table) -> pa.Table:
-            parts = parts.sort_by("index")
-            indices, starts = np.unique(to_numbers(parts["index"]), return_index=True)
-            sums = np.add.reduceat(to_matrix(parts["image"]), starts)
-            return pa.table({"index": indices, "image": from_matrix(sums)})
-
-        bucket = random_index(math.ceil(self.needs.count() / _VECTORS_PER_SUM), "index", purpose="sum")
-        parts = self._with_entries(table).applyInArrow(multiply, schema).withColumn("bucket", bucket)
-        return parts.groupBy("bucket").applyInArrow(add, schema)
+        return _sum_by_index(self._with_entries(table).applyInArrow(multiply, schema), "image", self.needs.count())
 
     def _with_entries(self, table: DataFrame):
         sent = self.needs.join(table, "index").toDF("index", "destination", "entries")
