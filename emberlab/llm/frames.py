@@ -57,7 +57,7 @@ def with_findings(
 
     By default these are the findings' own columns. Without `repeats`, each document keeps just one row.
     """
-    key, name = _unused_name(), _unused_name()
+    key, name = unused_name(), unused_name()
     # Inside a struct, null ids equal each other.
     keyed = documents.withColumn(key, F.struct(*(value.alias(field) for field, value in identity().items())))
     found = findings.select(F.struct(*identity()).alias(key), F.struct("*").alias(name))
@@ -71,7 +71,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     The struct passes through a generator, so a later filter on its fields does not compute it a second time.
     """
     ship_package(rows.sparkSession)
-    name = _unused_name()
+    name = unused_name()
     computed = rows.withColumn(name, F.explode(F.array(struct)))
     return computed.drop(*computed.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
@@ -93,5 +93,5 @@ def per_chunk(function: Callable[..., Fields], schema: str) -> Callable[..., Col
     return F.arrow_udf(apply, spark_type)
 
 
-def _unused_name() -> str:
+def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlab.llm.decontamination import find_contamination
+from emberlab.llm.hard_negatives import mine_hard_negatives
 from emberlab.llm.language_id import fit_language_model, identify_languages
 from emberlab.llm.learning import in_fold
 from emberlab.llm.line_dedup import remove_repeated_lines
 from emberlab.llm.main_text import extract_main_text
 from emberlab.llm.mixing import plan_mixture
 from emberlab.llm.near_duplicates import mark_near_duplicates
+from emberlab.llm.packing import cut_into_pieces, pack_documents, place_pieces
+from emberlab.llm.prefix_trie import build_prefix_trie
 from emberlab.llm.quality import RULE_DIRECTIONS, apply_quality_rules, fit_quality_model, score_quality
 from emberlab.llm.repeated_passages import remove_repeated_passages
 from emberlab.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -20,6 +25,7 @@ from emberlab.plans import job
 from emberlab.sources.tables import read_table
 
 MIXTURE = {"weights": (5, 2, 1), "budget_share": 1.5, "max_copies": 2}
+TOKENIZER = "word_bpe_49k.json"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +110,40 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_classified(0.3))
 
 
+@job
+def packing_layout(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, capacity: int = 2048
+) -> DataFrame:
+    """Give every piece of every tokenised document its place in a training sequence, with a checksum of its ids."""
+    pieces = cut_into_pieces(read_documents(spark, data_dir), tokenizer_file or _default_tokenizer(), capacity)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+@job
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, capacity: int = 2048
+) -> DataFrame:
+    """Tokenise all documents and pack them into training sequences."""
+    return pack_documents(read_documents(spark, data_dir), tokenizer_file or _default_tokenizer(), capacity)
+
+
+@job
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct beginning of a conversation with its last turn and the text that sharing it saves."""
+    trie = build_prefix_trie(read_table(spark, data_dir, "conversations"))
+    return trie.nodes.join(trie.turns, "turn_ref", "left").drop("node", "turn_ref")
+
+
+@job
+def training_triplets(spark: SparkSession, data_dir: str, anchors: str = "vec_id % 50 = 0") -> DataFrame:
+    """Find for the embeddings that meet the condition `anchors` their closest positives and hard negatives."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.expr(anchors))
+
+
+def _default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def _held_out() -> Column:
     return in_fold(5, 0)
 

@@ -1,5 +1,6 @@
 """The corpus operators as plain loops over small inputs, and made-up prose to feed them."""
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -127,3 +128,65 @@ def source_targets(sizes, weights, budget_share, max_copies):
             return capped | {source: level * weights[source] for source in free}
         capped |= over
     return capped
+
+
+def packed_lengths(lengths, capacity):
+    """The lengths in each sequence when the pieces are placed one by one."""
+    waiting, sequences = sorted(lengths, reverse=True), []
+    while waiting and 3 * waiting[0] > capacity:
+        sequences.append([waiting.pop(0)])
+        partners = [length for length in waiting if capacity / 3 < length <= capacity - sequences[-1][0]]
+        if partners:
+            sequences[-1].append(partners[0])
+            waiting.remove(partners[0])
+    for length in waiting:
+        if not any(sum(each) + length <= capacity for each in sequences):
+            sequences.append([])
+        max((each for each in sequences if sum(each) + length <= capacity), key=sum).append(length)
+    return sorted(sequences)
+
+
+def prefix_trie(turns, branches=()):
+    """Per node its smallest member, depth, parent's smallest member, members, children, leaves, saved characters,
+    and the members that end there. Every conversation is spelled out.
+    """
+    original = defaultdict(list)
+    filled = [(conv_id, turn is not None, turn, role or "", text or "") for conv_id, turn, role, text in turns]
+    for conv_id, _, _, role, text in sorted(row for row in filled if row[0] is not None):
+        original[conv_id].append((role, text))
+    rebuilt = dict(original)
+    rebuilt.update({conv_id: original[base][:head] + original[conv_id][head:] for conv_id, base, head in branches})
+    members = defaultdict(list)
+    for conv_id, path in sorted(rebuilt.items()):
+        for depth in range(len(path) + 1):
+            members[tuple(path[:depth])].append(conv_id)
+    children, leaves, saved = Counter(node[:-1] for node in members if node), Counter(), Counter()
+    for node, own in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(own) - 1) * len(node[-1][1]) if node else 0
+    return [
+        (own[0], len(node), members[node[:-1]][0] if node else None, len(own), children[node], leaves[node])
+        + (saved[node], [conv_id for conv_id in own if len(rebuilt[conv_id]) == len(node)])
+        for node, own in members.items()
+    ]
+
+
+def hard_negatives(vectors, is_anchor, positives=5, negatives=3):
+    """Each window is searched on its own, in Python's integers."""
+    usable = {
+        vec_id: (label, [math.floor(256 * value) for value in vector])
+        for vec_id, vector, label in vectors
+        if None not in (vec_id, vector, label) and all(value is not None and math.isfinite(value) for value in vector)
+    }
+    found = []
+    for anchor in filter(is_anchor, usable):
+        own, point = usable[anchor]
+        scores = {vec_id: sum(a * b for a, b in zip(point, vector)) for vec_id, (_, vector) in usable.items()}
+        ranked = sorted(usable.keys() - {anchor}, key=lambda vec_id: (-scores[vec_id], vec_id))
+        for positive in [vec_id for vec_id in ranked if usable[vec_id][0] == own][:positives]:
+            low, high = 50 * scores[positive], 95 * scores[positive]
+            inside = [vec_id for vec_id in ranked if usable[vec_id][0] != own and low <= 100 * scores[vec_id] <= high]
+            for rank, negative in enumerate(inside[:negatives], 1):
+                found.append((anchor, positive, rank, negative, scores[positive], scores[negative]))
+    return sorted(found)
