@@ -1,6 +1,6 @@
-"""Preparing text corpora for language-model training: extraction, filtering, deduplication and mixing.
+"""Preparing text corpora for language-model training: extraction, filtering, deduplication, mixing and packing.
 
-The operators take a DataFrame with an integer `doc_id` and a string `text`, and share these rules:
+The operators on documents take a DataFrame with an integer `doc_id` and a string `text`, and share these rules:
 
 - One row comes out for each row that goes in. Other columns are never read; where an operator hands them on,
   one that is named like a result is replaced by it.
@@ -10,4 +10,6 @@ The operators take a DataFrame with an integer `doc_id` and a string `text`, and
 - Between equal candidates the smaller id wins. A row without an id has no place in that order, so the
   deduplicators leave it as it is and compare nothing with it.
 - An empty table gives an empty table with the usual columns.
+
+Packing, the trie of conversations and the mining of hard negatives return other rows, and state their own rules.
 """

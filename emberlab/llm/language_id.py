@@ -27,8 +27,8 @@ _FEATURES = 2**17
 _NGRAM_LENGTHS = (1, 2, 3)
 _AFFIX_LENGTHS = (2, 4)
 _LEAST_LEXICON_COUNT = 3
-# A text is labelled in consecutive chains of at most so many words, which lets many chains advance in one step.
-_CHAIN_WORDS = 64
+# Messages set out from every so many words at once, and count as equal if they agree to this share.
+_WORDS_BETWEEN_STARTS, _SAME_MESSAGE = 64, 1e-6
 # Training text is spliced from the labelled documents in stretches of about so many words.
 _SPLICED_WORDS = 24
 _STEPS, _WEIGHT_RATE, _TRANSITION_RATE, _PENALTY = 40, 0.05, 0.25, 1.0
@@ -38,8 +38,8 @@ _PREDICTION = "lang_pred string, score double, lang_spans array<struct<start:int
 def fit_language_model(labelled: DataFrame, max_rows: int = 1000, max_bytes: int = 2**21) -> LanguageModel:
     """Learn from `text` and non-null `lang` of a sample of at most `max_rows` documents and `max_bytes` of text.
 
-    The languages share both bounds equally, so raise them for many languages. Word labels come from splicing
-    documents of known language. Without a labelled word the model knows no language.
+    The languages share both bounds equally, so raise them for many languages; each gets one document at least. Word
+    labels come from splicing documents of known language. Without a labelled word the model knows no language.
     """
     sample = labelled_sample(labelled, labelled.select("doc_id", F.col("lang").alias("label")), max_rows, max_bytes)
     rows = sample.toArrow().sort_by([(name, "ascending") for name in ("draw", "label", "text")])
@@ -49,8 +49,9 @@ def fit_language_model(labelled: DataFrame, max_rows: int = 1000, max_bytes: int
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, `score` (its expected share of the words) and `lang_spans` (in characters, from 0).
 
-    Words are runs of letters. A null text, one without a letter, and any text under a model without languages
-    is `und` with score 0 and no spans. Of tied languages the first by name wins. Only the text is read.
+    Words are runs of letters with their combining marks, and a text of any length is one chain. A null text, one
+    without a letter, and any text under a model without languages is `und` with score 0 and no spans. Of tied
+    languages the first by name wins. Only the text is read.
     """
     return with_fields(documents, per_chunk(model.predict, _PREDICTION)(F.make_valid_utf8(text_of())))
 
@@ -94,7 +95,7 @@ class LanguageModel:
             return cls((), Lexicon(HashSet(random_bits(codes)), codes), np.zeros((0, _FEATURES)), np.zeros((0, 0)))
         order = _spliced_order(len(words.values))
         sequence, truth = words.values[order], np.repeat(codes, words.lengths[words.lengths > 0])[order]
-        chains = _chains(Ragged.of_lengths(sequence, [len(sequence)]))
+        chains = Ragged.of_lengths(sequence, [len(sequence)])
 
         seen_words, seen_pairs = np.zeros((count, len(vocabulary))), np.zeros((count, count))
         following = np.flatnonzero(chains.places > 0)
@@ -106,7 +107,7 @@ class LanguageModel:
         def gradient(parameters: np.ndarray) -> np.ndarray:
             scores = _spread_sums(parameters[:, :_FEATURES], features, owners, len(vocabulary))
             field = Lattice.solve(scores, parameters[:, _FEATURES:], chains)
-            surplus = np.array([np.bincount(sequence, row) for row in field.word_marginals()]) - seen_words
+            surplus = np.array([np.bincount(sequence, row) for row in field.marginals]) - seen_words
             slopes = _spread_sums(surplus, owners, features, _FEATURES), field.expected_transitions() - seen_pairs
             return np.hstack(slopes) + _PENALTY * parameters
 
@@ -133,7 +134,7 @@ class LanguageModel:
             return {name: [value] * len(texts) for name, value in unknown.items()}
         owners, features = _word_features(vocabulary, self.lexicon)
         scores = _spread_sums(self.weights, features, owners, len(vocabulary))
-        marginals = Lattice.solve(scores, self.transitions, _chains(numbers)).word_marginals()
+        marginals = Lattice.solve(scores, self.transitions, numbers).marginals
         shares = np.array([numbers.sums(row) for row in marginals]) / np.maximum(numbers.lengths, 1)
         names, labels = pa.array([*self.languages, UNDETERMINED]), marginals.argmax(axis=0)
         opens = starts_run(numbers.rows, labels)
@@ -149,7 +150,7 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class Lattice:
-    """The result of forward-backward on many chains at once, indexed [label, position, chain]."""
+    """The result of forward-backward on many chains at once, indexed [label, word] in the order of the chains."""
 
     chains: Ragged
     moves: np.ndarray
@@ -159,32 +160,39 @@ class Lattice:
     @classmethod
     def solve(cls, scores: np.ndarray, transitions: np.ndarray, chains: Ragged) -> Lattice:
         """`scores[label, word]` and `transitions` are log potentials; `chains` holds numbers of words."""
-        grid = np.zeros((chains.lengths.max(), len(chains)), np.intp)
-        grid[chains.places, chains.rows] = chains.values
-        evidence = np.exp(np.maximum(scores - scores.max(axis=0), -30), dtype=np.float32).take(grid, axis=1)
-        moves = np.exp(transitions - transitions.max(), dtype=np.float32)
-        forward, backward = evidence / evidence.sum(axis=0), np.ones_like(evidence)
-        for place in range(1, len(grid)):
-            reached = (moves.T @ forward[:, place - 1]) * evidence[:, place]
-            forward[:, place] = reached / reached.sum(axis=0)
-        for place in range(len(grid) - 1, 0, -1):
-            ahead = moves @ (backward[:, place] * evidence[:, place])
-            backward[:, place - 1] = np.where(place < chains.lengths, ahead / ahead.sum(axis=0), 1)
-        joint = forward * backward
-        return cls(chains, moves, forward, joint / joint.sum(axis=0))
-
-    def word_marginals(self) -> np.ndarray:
-        """[label, word] for all words in the order of the chains."""
-        slots = self.chains.places * len(self.chains) + self.chains.rows
-        return self.marginals.reshape(len(self.moves), -1).take(slots, axis=1)
+        evidence = np.exp(np.maximum(scores - scores.max(axis=0), -30), dtype=np.float32).take(chains.values, axis=1)
+        moves, opens = np.exp(transitions - transitions.max(), dtype=np.float32), chains.places == 0
+        forward = evidence * _messages(evidence, moves.T, np.roll(opens, -1), 1)
+        joint = forward * _messages(evidence, moves, opens, -1)
+        return cls(chains, moves, forward / forward.sum(axis=0), joint / joint.sum(axis=0))
 
     def expected_transitions(self) -> np.ndarray:
-        real = np.arange(1, self.forward.shape[1])[:, None] < self.chains.lengths
-        before = self.forward[:, :-1].reshape(len(self.moves), -1)
-        after = (self.marginals[:, 1:] * real).reshape(len(self.moves), -1)
+        before, after = self.forward[:, :-1], (self.marginals * (self.chains.places > 0))[:, 1:]
         return self.moves * (before @ (after / (self.moves.T @ before)).T)
 
 
+def _messages(evidence: np.ndarray, moves: np.ndarray, is_last: np.ndarray, step: int) -> np.ndarray:
+    """For each word, what all words of its chain that come before it, walking by `step`, say about its label.
+
+    One message walking a long chain would be slow. So others set out ahead of it, knowing nothing, and all advance
+    together. Each overwrites what it finds until it finds itself: from there on the one ahead has done its work.
+    """
+    starts = np.roll(is_last, step)
+    starts[::_WORDS_BETWEEN_STARTS] = True
+    at, arrived = np.flatnonzero(starts), np.zeros_like(evidence)
+    message = arrived[:, at] = np.ones((len(moves), len(at)), evidence.dtype)
+    goes_on = ~is_last[at]
+    while goes_on.any():
+        at = at[goes_on]
+        message = moves @ (message.compress(goes_on, axis=1) * evidence.take(at, axis=1))
+        message /= message.sum(axis=0)
+        at += step
+        goes_on = (np.abs(message - arrived.take(at, axis=1)) > _SAME_MESSAGE * message).any(axis=0) & ~is_last[at]
+        for stored, row in zip(arrived, message, strict=True):
+            stored[at] = row
+    return arrived
+
+
 def _word_features(vocabulary: Ragged, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a word and one of its hashed features, as two arrays."""
     each_word, places = np.arange(len(vocabulary)), vocabulary.places
@@ -206,14 +214,6 @@ def _spread_sums(matrix: np.ndarray, sources: np.ndarray, targets: np.ndarray, w
     return np.array([np.bincount(targets, row.take(sources), width) for row in matrix])
 
 
-def _chains(words: Ragged) -> Ragged:
-    """Each text cut into the fewest, equally long chains."""
-    counts = -(-words.lengths // _CHAIN_WORDS)
-    cuts = Ragged.of_lengths(np.repeat(counts, counts), counts)
-    starts = words.offsets[cuts.rows] + cuts.places * words.lengths[cuts.rows] // cuts.values
-    return Ragged(words.values, np.append(starts, len(words.values)))
-
-
 def _spliced_order(word_count: int) -> np.ndarray:
     """An order of the words that keeps random stretches together and shuffles the stretches."""
     stretch = np.cumsum(random_bits(np.arange(word_count)) % _SPLICED_WORDS == 0)

@@ -23,28 +23,33 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     """(`text`, `label`, `weight`, `draw`) of at most `max_rows` whole documents with at most `max_bytes` of text.
 
     `labels` has (`doc_id`, `label`); nulls in either are ignored. Every class has an equal share of both bounds,
-    so rare classes are seen, and `weight` restores the proportions of the classes. Equal texts of one class count
-    once. The sample depends on the ids alone; ordering by `draw` and `text` makes it the same in every run.
+    so rare classes are seen, and `weight` restores the proportions of the classes. No class is lost: one whose
+    drawn documents all exceed its share of the bytes keeps the shortest. Equal texts of one class count once. The
+    sample depends on the ids alone; ordering by `draw` and `text` makes it the same in every run.
     """
     known = labels.select(F.col("doc_id").cast("long"), "label").dropna().distinct()
     known = store(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
-    classes = known.groupBy("label").count().limit(max_rows + 1).toArrow()
+    luck = uniform("doc_id", purpose="training sample")
+    classes = known.groupBy("label").agg(F.count("*").alias("count"), F.min(luck).alias("luckiest"))
+    classes = classes.limit(max_rows + 1).toArrow()
     if len(classes) > max_rows:
         raise ValueError(f"there are more classes than the {max_rows} rows of the sample")
     spark, shares = documents.sparkSession, max(len(classes), 1)
 
     # A class is thinned to about its share of the rows; the limit makes the total, and so the broadcast, certain.
-    draw = uniform("doc_id", purpose="training sample") * F.col("count") / (max_rows // shares)
+    draw = luck * F.col("count") / (max_rows // shares)
     drawn = known.join(F.broadcast(spark.createDataFrame(classes)), "label").withColumn("draw", draw)
-    drawn = drawn.where("draw < 1").orderBy("draw", "label").limit(max_rows)
+    leads = luck == F.col("luckiest")
+    drawn = drawn.where(leads | (draw < 1)).orderBy(~leads, "draw", "label").limit(max_rows)
     texts = identified_texts(documents).join(F.broadcast(drawn), "doc_id").withColumn("text", F.make_valid_utf8("text"))
     distinct = spread(texts.groupBy("text", "label", "count").agg(F.min("draw").alias("draw")), "draw")
     sample = store(distinct.withColumns({"bytes": F.octet_length("text"), "row": F.monotonically_increasing_id()}))
 
     sizes = sample.drop("text").toArrow().to_pandas().sort_values(["draw", "bytes"])
     if max_bytes is not None:
-        sizes = sizes[sizes["bytes"] <= max_bytes // shares]
-        sizes = sizes[sizes.groupby("label")["bytes"].cumsum() <= max_bytes // shares]
+        sizes["allowed"] = sizes.groupby("label")["bytes"].transform("min").clip(lower=max_bytes // shares)
+        sizes = sizes[sizes["bytes"] <= sizes["allowed"]]
+        sizes = sizes[sizes.groupby("label")["bytes"].cumsum() <= sizes["allowed"]]
     weights = sizes["count"] / sizes.groupby("label")["row"].transform("size")
     chosen = summary_table(spark, zip(sizes["row"], weights, strict=True), "row long, weight double")
     return sample.join(F.broadcast(chosen), "row").select("text", "label", "weight", "draw")

@@ -35,17 +35,17 @@ _VERDICT = "score double, toxic_sentences array<struct<start:int, stop:int, scor
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_rows: int = 16_000, max_bytes: int = 2**26, max_cues: int = 4096
+    documents: DataFrame, labels: DataFrame, max_rows: int = 16_000, max_bytes: int = 2**26
 ) -> ToxicityModel:
     """Learn from a sample of at most `max_rows` labelled documents with at most `max_bytes` of text.
 
     `labels` has `doc_id` and `toxic`, 0 or 1; nulls are ignored. Spark counts all words and stems of the sample
-    by class and keeps the `max_cues` most typical of toxic documents. Only where those occur is collected.
+    by class and keeps as cues all that are typical of toxic documents. Only where those occur is collected.
     Without both classes there are no cues, and every text scores 0.
     """
     toxic = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
     sample = labelled_sample(documents, toxic, max_rows, max_bytes)
-    cues = _select_cues(sample, max_cues)
+    cues = _select_cues(sample)
     if not len(cues.hashes):
         return ToxicityModel(cues, np.zeros(0), -np.inf)
     untrained = ToxicityModel(cues, np.zeros(len(cues.hashes)), _START_BIAS)
@@ -58,6 +58,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Listed are the sentences that score 0.5 or more, and the worst of a document that does so as a whole.
     A null text or one without a letter has no sentence and scores 0. Only the text is read.
+
+    Every sentence adds its small chance, so the score never falls as a text goes on, and a clean text as long as a
+    book can pass 0.5. Judge such texts by the scores of their `toxic_sentences`.
     """
     return with_fields(documents, per_chunk(model.predict, _VERDICT)(F.make_valid_utf8(text_of())))
 
@@ -141,8 +144,8 @@ def _word_features(vocabulary: Ragged) -> Ragged:
     return Ragged.of_lengths(np.insert(stems.values, stems.offsets[1:], whole), stems.lengths + 1)
 
 
-def _select_cues(sample: DataFrame, limit: int) -> HashSet:
-    """The features that lean most towards toxic documents, by a test of two proportions."""
+def _select_cues(sample: DataFrame) -> HashSet:
+    """The features that lean towards toxic documents, by a test of two proportions."""
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
         return HashSet(np.zeros(0, np.uint64))
@@ -152,8 +155,7 @@ def _select_cues(sample: DataFrame, limit: int) -> HashSet:
     deviations = (toxic - share * total) / F.sqrt(total * share * (1 - share))
     leaning = toxic / sizes[True] >= _LEAST_LIFT * (total - toxic) / sizes[False]
     typical = counts.where((toxic >= _LEAST_DOCUMENTS) & leaning & (deviations >= _LEAST_DEVIATIONS))
-    best = typical.orderBy(deviations.desc(), "feature").limit(limit).toArrow()
-    return HashSet(np.sort(best["feature"].to_numpy().view(np.uint64)))
+    return HashSet(np.sort(typical.select("feature").toArrow()["feature"].to_numpy().view(np.uint64)))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -15,6 +16,7 @@ from emberlab.llm.ragged import Ragged
 
 # An odd number without any pattern in its bits: 2 ** 64 divided by the golden ratio.
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_FIRST_MARK = 0x300
 
 
 def byte_class(pattern: bytes) -> np.ndarray:
@@ -50,14 +52,23 @@ class Words:
     @classmethod
     def of(cls, text: Ragged, alphabet: np.ndarray) -> Words:
         """The longest runs of the symbols that `alphabet` marks."""
-        inside = alphabet.take(text.values)
-        starts, stops = runs(text.holding(inside))
-        return cls(text, starts, Ragged.of_lengths(text.values.compress(inside), stops - starts.values))
+        return cls._of_runs(text, alphabet.take(text.values))
 
     @classmethod
     def of_letters(cls, texts: pa.Array) -> Words:
-        """The runs of Unicode letters in lower case; positions count characters."""
-        return cls.of(lower_characters(texts), letters())
+        """The runs of Unicode letters with their combining marks, in lower case; positions count characters."""
+        text = lower_characters(texts)
+        inside = letters().take(text.values)
+        others = np.unique(text.values[~inside & (text.values >= _FIRST_MARK)]).tolist()
+        if marks := [point for point in others if unicodedata.category(chr(point)).startswith("M")]:
+            is_attached = np.isin(text.values, marks) & (text.places > 0)
+            inside = inside[np.maximum.accumulate(np.arange(len(inside)) * ~is_attached)]
+        return cls._of_runs(text, inside)
+
+    @classmethod
+    def _of_runs(cls, text: Ragged, inside: np.ndarray) -> Words:
+        starts, stops = runs(text.holding(inside))
+        return cls(text, starts, Ragged.of_lengths(text.values.compress(inside), stops - starts.values))
 
     def extents(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each word starts and stops, counted from the start of its own text."""

@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, groupby
 
+import numpy as np
+
 from emberlab.storage import materialize
 from tests.brute_force import components as connected
 from tests.brute_force import frame
@@ -190,3 +192,36 @@ def hard_negatives(vectors, is_anchor, positives=5, negatives=3):
             for rank, negative in enumerate(inside[:negatives], 1):
                 found.append((anchor, positive, rank, negative, scores[positive], scores[negative]))
     return sorted(found)
+
+
+def all_counts(text):
+    words, base = WORD.findall(text), "n_words word_chars n_symbols n_dup_lines n_repeat_words".split()
+    signs = {"capitals": "[A-Z]", "digits": "[0-9]", "exclamations": "[!?]", "stops": "[.]", "commas": "[,;:]"}
+    return {
+        **dict(zip(base, base_counts(text))),
+        **{f"n_{name}": len(re.findall(pattern, text)) for name, pattern in signs.items()},
+        "n_letters": sum(sign.isalpha() or not sign.isascii() for sign in text),
+        "n_distinct_words": len(set(words)),
+        "n_stutters": sum(word == following for word, following in zip(words, words[1:])),
+        "n_lines": sum(bool(WORD.search(line)) for line in text.split("\n")),
+    }
+
+
+def chain_marginals(scores, transitions):
+    """Forward-backward over one chain, word by word."""
+    forward, backward = [scores[:, 0]], [np.zeros(len(scores))]
+    for column in scores.T[1:]:
+        forward.append(np.logaddexp.reduce(forward[-1][:, None] + transitions, axis=0) + column)
+    for column in scores.T[:0:-1]:
+        backward.append(np.logaddexp.reduce(transitions + column + backward[-1], axis=1))
+    return np.exp(np.array(forward) + backward[::-1] - np.logaddexp.reduce(forward[-1]))
+
+
+def noisy_or(text, bias, word_weights, stem_weights):
+    """The chance of each sentence that has a word, and that at least one of them is toxic."""
+    chances = []
+    for words in filter(None, (re.findall(r"[^\W\d_]+", part) for part in re.split("[.!?\n]", text.lower()))):
+        stems = [word[:length] for word in words for length in range(3, min(len(word), 8) + 1)]
+        weights = [word_weights.get(word, 0) for word in words] + [stem_weights.get(stem, 0) for stem in stems]
+        chances.append(1 / (1 + math.exp(-bias - sum(weights))))
+    return chances, 1 - math.prod(1 - chance for chance in chances)
