@@ -1,8 +1,9 @@
 """The main text of web pages, by scoring the element tree.
 
-Elements that their tag or name gives away as page furniture are pruned. Each remaining paragraph passes points
-for its length and its commas to its ancestors, less the further up they are, and a container's score is
-discounted by the share of its text that is links. The best container and its fitting siblings are the article.
+Each paragraph passes points for its length and its commas to its ancestors, less the further up they are, and a
+container's score is discounted by the share of its text that is links. The best container and its fitting siblings
+are the article. Tags and names that suggest page furniture lower the *trust* in an element, which weighs its points:
+to nothing where they leave no doubt, else so that prose can make up for them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from emberlab.llm.frames import text_of, with_fields
 
 _PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption hr legend li p pre summary".split())
 _INNER_CONTAINERS = frozenset("blockquote details dl figure ol table tbody tfoot thead tr ul".split())
+_TABLE_PARTS = frozenset("tbody td tfoot th thead tr".split())
 _ARTICLES = frozenset(("article", "main"))
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _BOXES = _PARAGRAPHS | _INNER_CONTAINERS | _ARTICLES | _FURNITURE | {"center", "div", "hgroup", "section", "td", "th"}
@@ -38,10 +41,13 @@ _FURNITURE_WORDS = frozenset(
     "promo recommended related replies reply respond share sharing side sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
+# Furniture words that also name parts of articles, and words that only tell where an element is or what it wraps.
+_AMBIGUOUS_WORDS = frozenset("discussion reply side social".split())
+_LAYOUT_WORDS = frozenset("area bar block bottom box container left list right section site top wrap wrapper".split())
 _HEADER_WORDS = frozenset(("header", "head"))
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# Classes such as `has-sidebar` or `tag-cookies` say nothing about the element itself.
-_REMARK = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+# Classes such as `has-sidebar`, `tag-cookies` or `comments-open` say nothing about the element itself.
+_REMARK = re.compile(r"(?:category|has|no|tag|with)[-_].*|.*[-_](?:allowed|closed|disabled|enabled|free|open)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ATTRIBUTE_VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|\S*)""")
@@ -51,6 +57,8 @@ _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS, _HEADLINE_FACTOR = 25, 2
 _SIBLING_SHARE, _LEAST_SIBLING_SCORE, _LONG_PARAGRAPH = 0.2, 10, 80
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.33, 0.75
+_DOUBTFUL = 0.25
+_SENTENCE_ENDS = tuple(".!?…。！？")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -72,13 +80,17 @@ class _Box:
     tag: str
     parent: _Box | None
     names: frozenset[str] = frozenset()
+    trust: float = 1.0
     text: str = ""
     chars: int = 0
     link_chars: int = 0
     links: int = 0
+    prose_blocks: int = 0
+    headlines: int = 0
     points: float = 0.0
     all_points: float = 0.0
     has_headline: bool = False
+    has_own_prose: bool = False
 
     @property
     def link_density(self) -> float:
@@ -91,7 +103,12 @@ class _Box:
     @property
     def score(self) -> float:
         points = self.points * (_HEADLINE_FACTOR if self.has_headline else 1)
-        return (points + _CONTENT_BONUS * self.is_content) * (1 - self.link_density)
+        return (points + _CONTENT_BONUS * self.is_content * self.trust) * (1 - self.link_density)
+
+    @property
+    def is_thread(self) -> bool:
+        """Comments and teasers have no paragraph of their own, only items with a link each."""
+        return self.links > 1 and not self.has_own_prose
 
     def ancestors(self) -> Iterator[_Box]:
         box = self
@@ -100,7 +117,7 @@ class _Box:
 
 
 def main_text(html: str) -> str:
-    boxes = _prune(_read_boxes(html))
+    boxes = _trusted(_read_boxes(html))
     _score(boxes)
     best = max((box for box in boxes if box.points), key=lambda box: box.score, default=None)
     if best is None:
@@ -147,11 +164,11 @@ def _read_boxes(html: str) -> list[_Box]:
             if tag in _BOXES or (tag == "br" and after_break):
                 end_block()
             # The id of a heading or of an inline element mostly just repeats its words.
-            names, hidden = _describe(data, tag in _BOXES and tag not in HEADINGS)
-            if hidden or tag in _SILENT or (tag not in _BOXES and names & _FURNITURE_WORDS and current.tag != "pre"):
+            names, trust, hidden = _describe(data, tag in _BOXES and tag not in HEADINGS)
+            if hidden or tag in _SILENT or (tag not in _BOXES and not trust and current.tag != "pre"):
                 silenced = 1
             elif tag in _BOXES:
-                boxes.append(current := _Box(tag, current, names))
+                boxes.append(current := _Box(tag, current, names, trust))
             elif tag == "br":
                 pieces.append(" ")
                 after_break = True
@@ -163,64 +180,126 @@ def _read_boxes(html: str) -> list[_Box]:
 
 
 @lru_cache(maxsize=1024)
-def _describe(attribute_text: str, with_id: bool) -> tuple[frozenset[str], bool]:
-    """The words in an element's class, id and role, and whether it is hidden."""
+def _describe(attribute_text: str, with_id: bool) -> tuple[frozenset[str], float, bool]:
+    """The words in an element's class, id and role, the trust that they leave, and whether it is hidden."""
     lower = attribute_text.lower()
-    naming = ("class", "role", "id") if with_id else ("class", "role")
-    named = " ".join(attribute(attribute_text, name) for name in naming if name in lower)
+    names = [
+        (kind, frozenset(map(str.lower, _NAME_WORD.findall(name))))
+        for kind in (("class", "role", "id") if with_id else ("class", "role"))
+        if kind in lower
+        for name in attribute(attribute_text, kind).split()
+        if not _REMARK.fullmatch(name)
+    ]
+    named_as_content = any(words and words <= _CONTENT_WORDS for _, words in names)
+
+    def trust(kind: str, words: frozenset[str]) -> float:
+        """An id such as `related-work` often just repeats the heading of a section."""
+        if not (hints := words & _FURNITURE_WORDS):
+            return 1.0
+        says_more = words - hints - _LAYOUT_WORDS - _CONTENT_WORDS
+        return _DOUBTFUL if hints <= _AMBIGUOUS_WORDS or (says_more and (kind == "id" or named_as_content)) else 0.0
+
     hidden = "hidden" in lower and "hidden" in _ATTRIBUTE_VALUE.sub(" ", lower).split()
     styled_away = "style" in lower and _HIDDEN_STYLE.search(attribute(attribute_text, "style")) is not None
-    return frozenset(map(str.lower, _NAME_WORD.findall(_REMARK.sub("", named)))), hidden or styled_away
+    all_words = frozenset(word for _, words in names for word in words)
+    return all_words, min(starmap(trust, names), default=1.0), hidden or styled_away
 
 
 def _add_up(boxes: list[_Box]) -> None:
     for box in boxes:
         if not box.text:
-            box.chars = box.link_chars = box.links = 0
+            box.chars = box.link_chars = box.links = box.prose_blocks = 0
+            box.headlines = int(box.tag == "h1")
+        elif box.link_density <= _PROSE_LINK_DENSITY and box.parent.tag not in HEADINGS:
+            box.prose_blocks = int(box.chars > _LONG_PARAGRAPH or box.text.endswith(_SENTENCE_ENDS))
     for box in reversed(boxes[1:]):
-        box.parent.chars += box.chars
-        box.parent.link_chars += box.link_chars
-        box.parent.links += box.links
+        parent = box.parent
+        parent.chars += box.chars
+        parent.link_chars += box.link_chars
+        parent.links += box.links
+        parent.prose_blocks += box.prose_blocks
+        parent.headlines += box.headlines
+        if box.prose_blocks and (box.text or box.tag == "p"):
+            parent.has_own_prose = True
 
 
-def _prune(boxes: list[_Box]) -> list[_Box]:
-    """The boxes without furniture. Of an article's own header the headings stay."""
+def _trusted(boxes: list[_Box]) -> list[_Box]:
+    """Pass the trust in each box on to its children, and return the boxes that keep some.
+
+    Of an article's own header the headings and the prose stay, and so does a list of links that follows its prose.
+    """
     _add_up(boxes)
-    root, wrappers = boxes[0], _page_wrappers(boxes)
-    kept, in_article, in_header = {root: None}, set(), set()
+    _weigh_by_structure(boxes)
+    in_article, in_header, after_prose, cited = set(), set(), set(), set()
     for box in boxes[1:]:
         parent = box.parent
-        if parent not in kept:
+        box.trust *= parent.trust
+        if not box.trust:
             continue
-        if box not in wrappers:
-            is_header = box.tag == "header" or bool(box.names & _HEADER_WORDS)
-            is_menu = box.links > 1 and box.link_density > _MENU_LINK_DENSITY and "p" not in (box.tag, parent.tag)
-            if is_header and parent in in_article and not box.names & _FURNITURE_WORDS:
-                in_header.add(box)
-            elif is_header or is_menu or box.tag in _FURNITURE or box.names & _FURNITURE_WORDS:
-                continue
-        if parent in in_header and box.tag not in HEADINGS:
-            in_header.add(box)
-        if parent in in_article or box.is_content:
+        if parent in in_article or box.is_content or (box.headlines and box.has_own_prose):
             in_article.add(box)
-        if not (box.text and box in in_header):
-            kept[box] = None
-    return list(kept)
+        if parent in cited or (box.tag in _INNER_CONTAINERS and not after_prose.isdisjoint((parent, parent.parent))):
+            cited.add(box)
+        elif box.links > 1 and box.link_density > _MENU_LINK_DENSITY and "p" not in (box.tag, parent.tag):
+            box.trust = 0.0
+        if box.tag == "header" or (box.names & _HEADER_WORDS and box.tag not in _TABLE_PARTS | HEADINGS):
+            in_header.add(box)
+            box.trust *= parent in in_article
+        elif parent in in_header and box.tag not in HEADINGS:
+            in_header.add(box)
+            box.trust *= bool(box.prose_blocks or not box.text)
+        elif box.tag == "p" and box.prose_blocks and parent in in_article:
+            after_prose.add(parent)
+    return [box for box in boxes if box.trust]
+
+
+def _weigh_by_structure(boxes: list[_Box]) -> None:
+    """A doubtful name is forgiven only for prose, and any name for the article itself and what wraps the page."""
+    for box in boxes[1:]:
+        if box.tag in _FURNITURE and box.tag != "header":
+            box.trust = 0.0
+        elif box.tag in _ARTICLES and box.headlines and box.prose_blocks:
+            box.trust = 1.0
+        elif box.trust < 1:
+            is_story = box.headlines and box.prose_blocks > 1
+            box.trust = _DOUBTFUL if is_story else box.trust * bool(box.prose_blocks and not box.is_thread)
+    for box in _page_wrappers(boxes):
+        box.trust, box.names = 1.0, box.names - _HEADER_WORDS
+    _distrust_nested_articles(boxes)
 
 
 def _page_wrappers(boxes: list[_Box]) -> set[_Box]:
-    """The elements around the page's landmark that hold most of its text: no furniture, whatever they are called."""
+    """The elements around the page's landmark that hold most of its text."""
     landmarks = (box for tag in ("main", "h1", "article") for box in boxes if box.tag == tag)
-    landmark = next((box for box in landmarks if not box.names & _FURNITURE_WORDS), boxes[0])
+    landmark = next((box for box in landmarks if box.trust), boxes[0])
     large = (box for box in landmark.ancestors() if 2 * box.chars > boxes[0].chars)
     return {box for box in large if box.tag == "form" or box.tag not in _FURNITURE}
 
 
+def _distrust_nested_articles(boxes: list[_Box]) -> None:
+    """Articles inside one with prose of its own are comments on it. So is a part of it that has no other prose."""
+    outermost: dict[_Box, _Box] = {}
+    for box in boxes:
+        if box.parent in outermost or box.tag == "article":
+            outermost[box] = outermost.get(box.parent, box)
+    nested_prose: dict[_Box, int] = {}
+    for box, article in reversed(outermost.items()):
+        if box is not article and box.tag == "article" and not box.headlines:
+            nested_prose[box] = box.prose_blocks
+        if box is not article and box in nested_prose:
+            nested_prose[box.parent] = nested_prose.get(box.parent, 0) + nested_prose[box]
+    for box, blocks in nested_prose.items():
+        article = outermost[box]
+        if blocks == box.prose_blocks and not box.headlines and nested_prose[article] < article.prose_blocks:
+            box.trust = 0.0
+
+
 def _score(boxes: list[_Box]) -> None:
     _add_up(boxes)
     for box in reversed(boxes[1:]):
         if box.text:
             box.all_points = min(box.chars / 25, 1) + min(box.chars / 100, 3) + sum(map(box.text.count, ",，、"))
+            box.all_points *= box.trust
             paragraph = box.parent if box.parent.tag in _PARAGRAPHS else box
             for share, ancestor in zip(_SHARES, paragraph.ancestors(), strict=False):
                 ancestor.points += share * box.all_points
@@ -250,6 +329,4 @@ def _continues(sibling: _Box, best: _Box) -> bool:
         return sibling.tag in HEADINGS or not best.is_content or sibling.chars > _LONG_PARAGRAPH
     if sibling.is_content or (alike and (best.names or best.tag == "section")):
         return True
-    # Comments and teasers have no paragraph of their own, only items with a link each.
-    is_thread = sibling.links > 1 and sibling.points <= _SHARES[1] * sibling.all_points + 1e-9
-    return not is_thread and sibling.score >= max(_LEAST_SIBLING_SCORE, _SIBLING_SHARE * best.score)
+    return not sibling.is_thread and sibling.score >= max(_LEAST_SIBLING_SCORE, _SIBLING_SHARE * best.score)
