@@ -58,7 +58,7 @@ def _kept_lines(documents: DataFrame, signer: LineSigner, threshold: float, tile
     lines = store(_distinct_lines(documents))
     texts = lines.select("id", "text")
     buckets = store(with_shared_key(texts, signer.band_keys, "key long, id long", lines.count() * signer.bands))
-    classes = similar_classes(buckets, texts, Similarity(signer.shingles, threshold), tile_size)
+    classes = similar_classes(buckets, texts, Similarity(signer.shingles, signer.hashes, threshold), tile_size)
     leading = lines.join(classes, "id").groupBy("root").agg(F.min("first").alias("first")).drop("root")
     firsts = lines.join(classes, "id", "left_anti").select("first").union(leading)
     return firsts.select("first.*").groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("line_nos"))
@@ -75,6 +75,10 @@ class LineSigner:
     def shingles(self, lines: pa.Array) -> Ragged:
         return shingle_numbers(_characters(lines), self.shingle_chars)
 
+    def hashes(self, lines: pa.Array) -> Ragged:
+        hashes = shingle_hashes(_characters(lines), self.shingle_chars)
+        return hashes.holding(hashes.values.view(np.int64))
+
     def band_keys(self, batch: pa.RecordBatch) -> Iterator[Records]:
         for rows in chunks(batch["text"], _SIGNED_BYTES):
             keys = random_bits(np.arange(self.bands))[:, None]

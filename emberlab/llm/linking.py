@@ -5,8 +5,9 @@
 2. A group is cut into *tiles* of bounded size. A task compares the texts of a tile exactly, skips those that are
    connected already, and returns a spanning forest. A few texts join every tile of their group and tie the
    forests together, so the work on a group of near copies is linear in its size.
-3. Texts that remain outside the main class of a group with several tiles are compared with all of the group.
-   No link is lost; only a large group of texts that are alike, yet not enough so, costs quadratic arithmetic.
+3. *Strays* remain outside the main class of a group with several tiles. A few are compared with all of the group.
+   If there are many, as among the lines of one template, exact bounds first regroup the texts by their rarest
+   shingles. Either way no link is lost.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from emberlab.functions.randomness import random_index
 from emberlab.llm.frames import store
+from emberlab.llm.prefix_filter import prefix_buckets
 from emberlab.llm.ragged import CHUNK_BYTES, Ragged, bounded_slices, starts_run
 from emberlab.operators.partitioning import salted_join, spread
 from emberlab.operators.union_find import unite
@@ -35,16 +37,20 @@ Screen = Callable[[int, np.ndarray], np.ndarray]
 _BYTES_PER_PLACE = 2048
 # The texts that join every tile of their group fill about one place in so many.
 _PLACES_PER_GUEST = 32
+# Up to so many tiles of strays, comparing them with their whole group is cheaper than regrouping.
+_FEW_STRAY_BLOCKS = 4
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Two texts are linked if the Jaccard similarity of their `shingles`, given as exact numbers, reaches `threshold`.
 
-    `screen(texts)` may give a cheap test of one text against others that tells which are worth comparing.
+    `hashes` gives the same shingles as numbers that agree between tasks. `screen(texts)` may give a cheap test of one
+    text against others that tells which are worth comparing.
     """
 
     shingles: Callable[[pa.Array], Ragged]
+    hashes: Callable[[pa.Array], Ragged]
     threshold: float
     screen: Callable[[pa.Array], Screen] | None = None
 
@@ -55,12 +61,17 @@ def similar_classes(buckets: DataFrame, texts: DataFrame, similarity: Similarity
     `buckets` is a stored table of distinct (`key`, `id`), and `texts` has (`id`, `text`).
     """
     members = _group_members(buckets, texts)
-    sizes = members.groupBy("group").agg(_blocks(F.col("places"), tile_size).alias("blocks"), F.min("id").alias("host"))
-    large = store(sizes.where("blocks > 1"))
+    large = store(_group_sizes(members, tile_size).where("blocks > 1"))
     classes = unite(store(_links_in_tiles(_tiles_with_guests(members, large), similarity)))
     if large.isEmpty():
         return classes
-    more = store(_links_in_tiles(_tiles_for_strays(members, large, classes, tile_size), similarity))
+    crowd, strays = _with_classes(members, large, classes, tile_size)
+    are_few = F.col("stray_blocks") <= _FEW_STRAY_BLOCKS
+    tiles = _tiles_for_strays(crowd, strays.where(are_few))
+    if not strays.where(~are_few).isEmpty():
+        scattered = salted_join(crowd, strays.where(~are_few), ["group"], ["id"])
+        tiles = tiles.union(_tiles_after_regrouping(scattered, classes, similarity, tile_size))
+    more = store(_links_in_tiles(tiles, similarity))
     if more.isEmpty():
         return classes
     # These links join roots, and texts that had no class yet.
@@ -82,8 +93,8 @@ def _group_members(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     return candidates.select(F.explode("groups").alias("group"), "id", "text", "places")
 
 
-def _blocks(places: Column, tile_size: int) -> Column:
-    return F.ceil(F.sum(places) / tile_size)
+def _group_sizes(members: DataFrame, tile_size: int) -> DataFrame:
+    return members.groupBy("group").agg(F.ceil(F.sum("places") / tile_size).alias("blocks"), F.min("id").alias("host"))
 
 
 def _own_block(blocks: Column) -> Column:
@@ -102,16 +113,29 @@ def _tiles_with_guests(members: DataFrame, large: DataFrame) -> DataFrame:
     return placed.select(F.xxhash64("group", "block"), F.lit(True), "id", "text")
 
 
-def _tiles_for_strays(members: DataFrame, large: DataFrame, classes: DataFrame, tile_size: int) -> DataFrame:
-    """Each block of the texts outside their group's main class, together with each block of the group."""
-    crowd = salted_join(members, large, ["group"], ["id"]).join(classes, "id", "left")
+def _with_classes(
+    members: DataFrame, sizes: DataFrame, classes: DataFrame, tile_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members of the groups in `sizes` with their `root`; and per group with strays, `main` and `stray_blocks`."""
+    crowd = salted_join(members, sizes, ["group"], ["id"]).join(classes, "id", "left")
     crowd = store(crowd.withColumn("root", F.coalesce("root", "id")))
     by_class = crowd.groupBy("group", "root").agg(F.sum("places").alias("places"))
     split = by_class.groupBy("group").agg(
         F.max(F.struct("places", "root"))["root"].alias("main"),
         F.ceil((F.sum("places") - F.max("places")) / tile_size).alias("stray_blocks"),
     )
-    crowd = salted_join(crowd, split.where("stray_blocks > 0"), ["group"], ["id"])
+    return crowd, store(split.where("stray_blocks > 0"))
+
+
+def _tiles_after_regrouping(crowd: DataFrame, classes: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
+    texts = store(crowd.select("id", "root", "text").distinct())
+    members = _group_members(store(prefix_buckets(texts, similarity.hashes, similarity.threshold)), texts.drop("root"))
+    return _tiles_for_strays(*_with_classes(members, _group_sizes(members, tile_size), classes, tile_size))
+
+
+def _tiles_for_strays(crowd: DataFrame, strays: DataFrame) -> DataFrame:
+    """Each block of the texts outside their group's main class, together with each block of the group."""
+    crowd = salted_join(crowd, strays, ["group"], ["id"])
     blocks, stray_blocks = F.col("blocks"), F.col("stray_blocks")
 
     def entry(stray_block: Column, block: Column, asks: bool) -> Column:

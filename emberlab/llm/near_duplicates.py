@@ -66,7 +66,7 @@ def _components(documents: DataFrame, sketcher: BottomK, tile_size: int) -> Data
 
     lists = store(_inverted_lists(originals, sketcher))
     wanted = originals.join(lists, "id", "left_semi").join(texts, ["doc_id", "digest"]).select("id", "text").distinct()
-    similarity = Similarity(sketcher.shingles, sketcher.threshold, sketcher.screen)
+    similarity = Similarity(sketcher.shingles, sketcher.hashes, sketcher.threshold, sketcher.screen)
     classes = similar_classes(lists, wanted, similarity, tile_size)
 
     rooted = store(originals.join(classes, "id", "left").selectExpr("digest", "doc_id", "coalesce(root, id) AS root"))
@@ -98,9 +98,12 @@ class BottomK:
     def shingles(self, texts: pa.Array) -> Ragged:
         return shingle_numbers(Words.of(ascii_lower(texts), NOT_SPACE).numbered()[0], self.shingle_words)
 
-    def sketch(self, texts: pa.Array) -> Fields:
+    def hashes(self, texts: pa.Array) -> Ragged:
         hashes = shingle_hashes(Words.of(ascii_lower(texts), NOT_SPACE).hashed(), self.shingle_words)
-        sets = hashes.holding(hashes.values.view(np.int64)).as_sets()
+        return hashes.holding(hashes.values.view(np.int64))
+
+    def sketch(self, texts: pa.Array) -> Fields:
+        sets = self.hashes(texts).as_sets()
         return {"n_shingles": sets.lengths, "sketch": sets.where(sets.places < self.size).as_lists()}
 
     def screen(self, texts: pa.Array) -> Screen:
