@@ -1,7 +1,8 @@
 """From raw documents to a training mix: language ID, line dedup, near-dedup, decontamination and mixing.
 
 Each stage takes the session, all that the stage before it kept, and the folder of the input tables. All but the
-last return the columns they were given. To run it: `spark-submit corpus_pipeline.py TABLES OUTPUT`.
+last return the columns they were given, and an empty table passes through all of them. To run it:
+`spark-submit corpus_pipeline.py TABLES OUTPUT`.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from emberlab.sources.tables import read_table
 from emberlab.storage import Workspace, scratch
 
 LEAST_LANGUAGE_SHARE = 0.5
+LEAST_SHARE_LEFT = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,15 +42,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _unwrapped(accepted, lang=F.coalesce("given.lang", "lang_pred"))
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that occurred before, and drop the documents that lose all their lines. Empty texts stay."""
-    cleaned = remove_repeated_lines(_wrapped(docs))
-    remaining = cleaned.where("n_removed_lines = 0 OR n_removed_lines < n_lines")
+def drop_repeated_lines(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, least_share_left: float = LEAST_SHARE_LEFT
+) -> DataFrame:
+    """Take out lines that occurred before, and bring `n_chars` up to date. Null and empty texts stay.
+
+    A document is dropped if no more than `least_share_left` remains of both its lines and its characters. That is the
+    stub of a copy, which the next stage could no longer tell from a short original.
+    """
+    cleaned = remove_repeated_lines(_wrapped(docs).withColumn("chars_before", F.length("text")))
+    keeps_lines = F.col("n_lines") - F.col("n_removed_lines") > least_share_left * F.col("n_lines")
+    keeps_text = F.length("text") > least_share_left * F.col("chars_before")
+    remaining = cleaned.where((F.col("n_removed_lines") == 0) | keeps_lines | keeps_text)
     return _unwrapped(remaining, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies, and one of any repeated rows."""
+    """Keep the first document of each group of near copies, and one of any repeated rows.
+
+    Near copies share 0.8 of their five-word shingles, the operator's default. Null and empty texts all stay.
+    """
     return _unwrapped(mark_near_duplicates(_wrapped(docs), repeats=False).where("kept"))
 
 
@@ -59,7 +72,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time that the mix takes a document, with `size`, `copies` and `copy_no` added."""
+    """One row for each time that the mix takes a document, with `size`, `copies` and `copy_no` added.
+
+    These replace columns of the same names. Null and empty texts have size 0, and a null source is a source too.
+    """
     return mixed_corpus(docs, plan_mixture(spread_files(docs), **MIXTURE))
 
 
