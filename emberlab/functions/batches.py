@@ -89,6 +89,20 @@ class SparseRows(NamedTuple):
         """The same rows with each index replaced by its place in the ascending `columns`."""
         return self._replace(indices=np.searchsorted(columns, self.indices))
 
+    def cells(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, index and value of every cell."""
+        own = slice(self.offsets[0], self.offsets[-1])
+        return np.repeat(np.arange(self.row_count), np.diff(self.offsets)), self.indices[own], self.values[own]
+
+    def only(self, columns: np.ndarray) -> SparseRows:
+        """Like `among`, but without the cells of other columns."""
+        kept = np.flatnonzero(np.isin(self.indices, columns))
+        return SparseRows(np.searchsorted(kept, self.offsets), self.indices[kept], self.values[kept]).among(columns)
+
+    def dot(self, vector: np.ndarray) -> np.ndarray:
+        rows, indices, values = self.cells()
+        return np.bincount(rows, values * vector[indices], self.row_count)
+
     def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         cells = slice(*self.offsets[number : number + 2])
         return self.indices[cells], self.values[cells]

@@ -1,43 +1,48 @@
 """Gradient-boosted trees from histograms that tasks build and Spark adds up.
 
-Every tree is fitted to what all earlier trees left, one level per pass over the rows, and the models of a
-cross-validation share those passes. MLlib's booster has no leaf limit, no feature sampling per tree, no Newton
-steps or penalties, and takes its split points from a sample.
+Every tree is fitted to what all earlier trees left. A pass over the rows counts only the smaller child of every new
+split, since the sibling is the parent's rest, and the models of a cross-validation share the passes. MLlib's booster
+has no leaf limit, no sparse histograms, no feature sampling per tree, no Newton steps or penalties, and takes its split
+points from a sample.
+
+A tree takes one pass per level, unless it has a *draft*: the same tree, grown ahead of its turn beside earlier ones,
+on margins that are a few trees old. Its first pass then counts all nodes of the draft at once, with the true
+gradients, and further passes are needed only below a split that turns out differently. Drafts thus decide what is
+counted when, and never which tree comes out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from typing import Any, NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
-from emberlab.functions.batches import from_matrix, per_batch, to_matrix
-from emberlab.functions.expressions import ColumnLike, sigmoid
 from emberlab.functions.randomness import DEFAULT_SEED, uniform_draws
+from emberlab.models.histograms import Binning, Histogram, Penalties
 from emberlab.models.training import Block, TrainingRows
-from emberlab.storage import Workspace
-
-_BINS = 32
-_NO_SPLIT = 255
-# Finished trees are evaluated anew in each pass until they are added to the stored margins.
-_TREES_BETWEEN_REWRITES = 25
+from emberlab.models.trees import Growth, Node, Tree, TreeEnsemble
 
 
 @dataclass(frozen=True)
 class Boosting:
     """Settings of one ensemble. `loss` is 'logistic' for labels 0 and 1, or 'squared'.
 
-    `features` limits the model to those positions of the feature array. A tree draws `feature_share` of them,
-    and each of its levels `level_feature_share` of those. `l1` and `l2` penalise leaf values, and a split must
-    lower the loss by more than `min_gain`.
+    A tree is limited by its `depth`, by `max_leaves`, which makes it grow best first, or by both. It reads `column`,
+    or only its positions `features`. A tree draws `feature_share` of them, and each of its levels
+    `level_feature_share` of those. `l1` and `l2` penalise leaf values, and a split must lower the loss by more than
+    `min_gain`. Keeping `drafts` of the next two or three trees pays at low learning rates.
     """
 
     trees: int
-    depth: int
+    depth: int | None
     learning_rate: float
     loss: str = "logistic"
     max_leaves: int | None = None
@@ -48,270 +53,338 @@ class Boosting:
     l2: float = 1.0
     min_gain: float = 0.0
     min_child_weight: float = 1.0
+    column: str = "features"
     features: range | None = None
+    drafts: int = 0
 
     def __post_init__(self) -> None:
-        if self.loss not in ("logistic", "squared"):
+        if self.loss not in _LOSSES:
             raise ValueError(f"unknown loss {self.loss!r}")
-        if min(self.trees, self.depth) < 1 or min(self.l1, self.l2, self.min_gain, self.min_child_weight) < 0:
-            raise ValueError("an ensemble needs a tree of one level at least, and no penalty may be negative")
+        limits = [limit for limit in (self.depth, self.max_leaves) if limit is not None]
+        if min(self.trees, *limits or [0]) < 1 or min(self.l1, self.l2, self.min_gain, self.min_child_weight) < 0:
+            raise ValueError("an ensemble needs a tree and a limit to its size, and no penalty may be negative")
         if not all(0 < share <= 1 for share in (self.row_share, self.feature_share, self.level_feature_share)):
             raise ValueError("shares of rows and features must be above 0 and at most 1")
 
-    def base_margin(self, count: int, label_sum: float) -> float:
-        """The best constant prediction, from which the first tree starts."""
-        if self.loss == "squared":
-            return label_sum / max(count, 1)
-        return float(np.log((label_sum + 0.5) / (count - label_sum + 0.5)))
 
-    def derivatives(self, margin: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient and curvature of each row's loss."""
-        if self.loss == "squared":
-            return margin - label, np.ones(len(label))
-        chance = (1 + np.tanh(margin / 2)) / 2
-        return chance - label, chance * (1 - chance)
+class Loss(ABC):
+    """What an ensemble minimises. `learns` marks the rows of a block that it is fitted on."""
 
+    @abstractmethod
+    def derivatives(self, block: Block, margins: np.ndarray, learns: np.ndarray) -> np.ndarray:
+        """Gradient and curvature of the loss for the rows that learn, shaped (2, rows)."""
 
-@dataclass(frozen=True)
-class BoostedTrees:
-    """A fitted ensemble. Each row of the arrays is one complete binary tree in heap order."""
+    @abstractmethod
+    def watch(self, block: Block, margins: np.ndarray, learns: np.ndarray) -> Any:
+        """A statistic of the model's quality that adds up over the blocks."""
+
+    def figures(self, watched: Any) -> np.ndarray:
+        """The quality on the rows that learn and on the others; NaN where there are none."""
+        sums, counts = watched
+        return sums / np.where(counts > 0, counts, np.nan)
 
-    edges: np.ndarray
-    base: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    gain: np.ndarray
-    value: np.ndarray
+    def before_tree(self, training: TrainingRows, ensemble: GrowingEnsemble) -> Loss:
+        """The loss with all that a block must know of the others to give the next derivatives."""
+        return self
 
-    def staged_margins(self, features: ColumnLike, tree_counts: Sequence[int]) -> Column:
-        """The margin of the first trees alone, for each of the given counts."""
 
-        def boosted_margins(vectors: pa.Array) -> pa.Array:
-            bins = _to_bins(to_matrix(vectors), self.edges)
-            margin = np.full(len(vectors), self.base)
-            stages = {}
-            for count, (feature, threshold, value) in enumerate(zip(self.feature, self.threshold, self.value), 1):
-                margin = margin + value.take(_descend(bins, feature, threshold))
-                if count in tree_counts:
-                    stages[count] = margin
-            return from_matrix(np.column_stack([stages.get(count, margin) for count in tree_counts]))
+class _SquaredLoss(Loss):
+    def base(self, count: int, label_sum: float) -> float:
+        return label_sum / max(count, 1)
 
-        return per_batch(boosted_margins, "array<double>")(features)
+    def derivatives(self, block: Block, margins: np.ndarray, learns: np.ndarray) -> np.ndarray:
+        errors = (margins - block["label"])[learns]
+        return np.array([errors, np.ones(len(errors))])
 
-    def margin(self, features: ColumnLike) -> Column:
-        """The prediction under squared loss, the log odds under logistic loss."""
-        return self.staged_margins(features, [len(self.value)])[0]
+    def watch(self, block: Block, margins: np.ndarray, learns: np.ndarray) -> np.ndarray:
+        return sums_by_side((margins - block["label"]) ** 2, learns)
 
-    def probability(self, features: ColumnLike) -> Column:
-        return sigmoid(self.margin(features))
 
-    def feature_gains(self) -> np.ndarray:
-        """By how much the splits on each feature lowered the loss."""
-        return self._per_feature(self.gain)
+class _LogisticLoss(Loss):
+    def base(self, count: int, label_sum: float) -> float:
+        return float(np.log((label_sum + 0.5) / (count - label_sum + 0.5)))
+
+    def derivatives(self, block: Block, margins: np.ndarray, learns: np.ndarray) -> np.ndarray:
+        chance = (1 + np.tanh(margins[learns] / 2)) / 2
+        return np.array([chance - block["label"][learns], chance * (1 - chance)])
 
-    def split_counts(self) -> np.ndarray:
-        return self._per_feature(self.threshold != _NO_SPLIT).astype(int)
+    def watch(self, block: Block, margins: np.ndarray, learns: np.ndarray) -> np.ndarray:
+        return sums_by_side(np.logaddexp(0, margins) - block["label"] * margins, learns)
 
-    def save(self, folder: Workspace) -> None:
-        folder.write_arrays("boosted_trees", vars(self))
 
-    @classmethod
-    def load(cls, folder: Workspace) -> BoostedTrees:
-        return cls(**folder.read_arrays("boosted_trees"))
+_LOSSES = {"squared": _SquaredLoss(), "logistic": _LogisticLoss()}
+# A histogram lists the bins that have curvature, so every row needs some.
+_LEAST_CURVATURE = 1e-16
+# Margins and gradients are stored for every tree of several passes, but only for one in so many drafted ones.
+_DRAFTED_TREES_PER_STORE = 8
 
-    def _per_feature(self, amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(self.feature.ravel().astype(int), amounts.ravel(), len(self.edges))
+
+def sums_by_side(values: np.ndarray, learns: np.ndarray) -> np.ndarray:
+    """The sums and the counts of the values that learn and of the others."""
+    return np.array([np.bincount(~learns, values, 2), np.bincount(~learns, minlength=2)], float)
 
 
 def fit_boosted_trees(
     rows: DataFrame,
     key: Sequence[str],
-    width: int,
+    width: int | Mapping[str, int],
     models: Sequence[tuple[Boosting, Column]],
     seed: int = DEFAULT_SEED,
-    go_on: Callable[[list[BoostedTrees]], bool] | None = None,
-) -> list[BoostedTrees]:
-    """Fit one ensemble per (settings, subset) on `rows`, which have `width` `features` and a `label`.
-
-    `go_on` is shown the ensembles whenever each has gained a tree, and ends the training by returning false.
+    go_on: Callable[[list[TreeEnsemble]], bool] | None = None,
+    watch: bool = False,
+) -> list[TreeEnsemble]:
+    """Fit one ensemble per (settings, subset) on `rows`, which have a `label` and `width` `features`.
+
+    Features are an array, or a map of the cells that are present; each split learns where the absent ones go. If
+    the models read different columns, `width` gives that of each. `go_on` is shown the ensembles whenever each has
+    gained a tree, and ends the training by returning false. With `watch`, an ensemble's `curve` has its mean loss
+    inside and outside its subset.
     """
+    widths = width if isinstance(width, Mapping) else {"features": width}
     subsets = F.array(*(subset for _, subset in models))
-    columns = {"features": "features", "label": F.col("label").cast("double"), "subsets": subsets}
+    columns = {**{name: name for name in widths}, "label": F.col("label").cast("double"), "subsets": subsets}
     used = rows.where(F.array_contains(subsets, True))
-    edges = _bin_edges(used, width)
+    binnings = {name: Binning.fit(used, name, count) for name, count in widths.items()}
 
     def label_sums(block: Block, _) -> list[np.ndarray]:
         return [block["subsets"].sum(0), block["label"] @ block["subsets"]]
 
-    with TrainingRows(used, key, columns, seed) as training:
+    with TrainingRows(rows if watch else used, key, columns, seed) as training:
         counts, sums = training.total(label_sums, size=2 * len(models)) or np.zeros((2, len(models)))
-        ensembles = [
-            _Ensemble(settings, number, edges, settings.base_margin(counts[number], sums[number]), seed)
-            for number, (settings, _) in enumerate(models)
-        ]
-        training.rewrite(lambda block: _binned(block, edges, [ensemble.base for ensemble in ensembles]))
-        for number in range(max(settings.trees for settings, _ in models) if training.count else 0):
-            _add_trees(training, ensembles, number)
-            if go_on and not go_on([ensemble.fitted() for ensemble in ensembles]):
-                break
-    return [ensemble.fitted() for ensemble in ensembles]
-
-
-def _add_trees(training: TrainingRows, ensembles: list[_Ensemble], number: int) -> None:
-    """Grow tree `number` of every ensemble that has so many."""
-    if number and number % _TREES_BETWEEN_REWRITES == 0:
-        training.rewrite(lambda block: {**block, "margins": [each.margins(block) for each in ensembles]})
-        for ensemble in ensembles:
-            ensemble.recent = []
-    for ensemble in ensembles:
-        ensemble.growing = _Tree(number) if number < ensemble.settings.trees else None
-    while running := [ensemble for ensemble in ensembles if ensemble.growing]:
-        size = sum(2 * len(each.bin_owner) << each.growing.level for each in running)
-        histograms = training.total(lambda block, sent: [each.histograms(block) for each in sent], running, size=size)
-        for ensemble, measured in zip(running, histograms, strict=True):
-            ensemble.deepen(measured)
-
-
-@dataclass
-class _Tree:
-    """A tree in the making; `level` levels of splits are decided. An unsplit node sends all rows left."""
-
-    number: int
-    level: int = 0
-    feature: np.ndarray = field(default_factory=lambda: np.zeros(0, int))
-    threshold: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint8))
-    gain: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    value: np.ndarray = field(default_factory=lambda: np.zeros(1))
-
-
-class _Ensemble:
-    """One model in the making. Its histograms lay the bins of all its features end to end."""
-
-    def __init__(self, settings: Boosting, number: int, edges: np.ndarray, base: float, seed: int):
-        self.settings, self.number, self.edges, self.base, self.seed = settings, number, edges, base, seed
-        self.columns = np.array(range(len(edges)) if settings.features is None else settings.features, int)
-        bin_counts = np.isfinite(edges[self.columns]).sum(axis=1) + 1
-        self.first_bins = np.cumsum(bin_counts) - bin_counts
-        self.bin_owner = np.repeat(np.arange(len(self.columns)), bin_counts)
-        self.growing: _Tree | None = None
-        self.recent: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        self.finished: list[_Tree] = []
-
-    def __getstate__(self) -> dict:
-        """Tasks need only the finished trees that are not yet part of the stored margins."""
-        return {**vars(self), "finished": [], "edges": None}
+        ensembles = []
+        for number, (settings, _) in enumerate(models):
+            loss, sparse = _LOSSES[settings.loss], isinstance(rows.schema[settings.column].dataType, MapType)
+            base = loss.base(counts[number], sums[number])
+            ensembles.append(GrowingEnsemble(settings, loss, binnings[settings.column], seed, number, base, sparse))
+        return boost(training, ensembles, go_on, watch)
+
+
+def boost(
+    training: TrainingRows,
+    ensembles: Sequence[GrowingEnsemble],
+    go_on: Callable[[list[TreeEnsemble]], bool] | None = None,
+    watch: bool = False,
+) -> list[TreeEnsemble]:
+    """Grow the ensembles on rows that have their columns, and `subsets` with a flag for each of them."""
+    binnings = {each.settings.column: each.binning for each in ensembles}
+    training.rewrite(partial(_binned, binnings=binnings, bases=[each.base for each in ensembles]))
+    while training.count and (running := [each for each in ensembles if len(each.trees) < each.settings.trees]):
+        _add_trees(training, running, watch)
+        if go_on and not go_on([each.fitted() for each in ensembles]):
+            break
+    if watch and training.count:
+        rounds = [each.next_round() for each in ensembles]
+        last = training.total(lambda block, sent: [each.watch(block) for each in sent], rounds, size=4 * len(rounds))
+        for ensemble, watched in zip(ensembles, last, strict=True):
+            ensemble.note(watched)
+    return [each.fitted() for each in ensembles]
+
+
+class GrowingEnsemble:
+    """One model in the making. It is fitted on the rows that have flag `number` in `subsets`."""
+
+    def __init__(
+        self,
+        settings: Boosting,
+        loss: Loss,
+        binning: Binning,
+        seed: int,
+        number: int = 0,
+        base: float = 0.0,
+        sparse: bool = False,
+    ):
+        self.settings, self.loss, self.binning, self.seed = settings, loss, binning, seed
+        self.number, self.base, self.sparse = number, base, sparse
+        self.rule = Penalties(settings.l1, settings.l2, settings.min_gain, settings.min_child_weight)
+        self.trees: list[Tree] = []
+        self.watched: Any = None
+        self.stored_trees = 0
+        self.growing: list[_GrowingTree] = []
+        self._curve: list[np.ndarray] = []
+
+    def next_round(self) -> Round:
+        return Round(self.number, self.settings.column, self.trees[self.stored_trees :], self.loss)
+
+    def start_tree(self) -> None:
+        """Make `growing` the next tree, followed by the drafts of those after it."""
+        number, drafts = len(self.trees), self.growing[1:]
+        ahead = range(number + len(drafts), min(number + self.settings.drafts + 1, self.settings.trees))
+        own, *later = *drafts, *(_GrowingTree(self, each, [Node("T")]) for each in ahead)
+        self.growing = [_GrowingTree(self, number, own.growth.explored()), *later]
+
+    def finish_tree(self) -> None:
+        rate = self.settings.learning_rate
+        self.trees.append(Tree.of(self.growing[0].growth.nodes(), lambda sums: rate * self.rule.step(sums)))
+
+    def note(self, watched: Any) -> None:
+        self.watched = watched
+        if self.trees:
+            self._curve.append(self.loss.figures(watched))
+
+    def drawn_features(self, tree_no: int, level: int | None = None) -> np.ndarray:
+        """The features that a tree, or one of its levels, may split on."""
+        settings = self.settings
+        chosen = np.arange(self.binning.width) if settings.features is None else np.array(settings.features, int)
+        draws = [(settings.feature_share, 0)] + ([] if level is None else [(settings.level_feature_share, level + 1)])
+        for share, draw in draws:
+            if share < 1:
+                shuffled = np.random.default_rng([self.seed, tree_no, draw]).permutation(chosen)
+                chosen = shuffled[: max(1, round(share * len(chosen)))]
+        return chosen
+
+    def fitted(self) -> TreeEnsemble:
+        return TreeEnsemble(self.binning, self.base, list(self.trees), np.array(self._curve).reshape(-1, 2))
+
+
+class Round(NamedTuple):
+    """What tasks need to know of an ensemble. Its `latest` trees are not yet part of the stored margins."""
+
+    model: int
+    column: str
+    latest: list[Tree]
+    loss: Loss
 
     def margins(self, block: Block) -> np.ndarray:
-        steps = (value.take(_descend(block["bins"], *splits)) for *splits, value in self.recent)
-        return sum(steps, block["margins"][self.number])
-
-    def histograms(self, block: Block) -> np.ndarray:
-        """Sums of gradient and curvature, shaped (2, open nodes of the growing tree, bins)."""
-        tree, bins, node_count = self.growing, block["bins"], 1 << self.growing.level
-        drawn = uniform_draws(block["draw"], tree.number) < self.settings.row_share
-        rows = np.flatnonzero(block["subsets"][:, self.number] & drawn)
-        nodes = _descend(bins, tree.feature, tree.threshold)[rows].astype(np.int64)
-        weights = [each[rows] for each in self.settings.derivatives(self.margins(block), block["label"])]
-        totals = np.array([np.bincount(nodes, each, node_count) for each in weights])
-        parts = []
-        for column, size in zip(self.columns, np.bincount(self.bin_owner), strict=True):
-            if size == 2:
-                # Mostly indicators, which few rows have: count those and take the rest from the totals.
-                marked = np.flatnonzero(bins[column].take(rows).view(bool))
-                upper = np.array([np.bincount(nodes[marked], each[marked], node_count) for each in weights])
-                parts += [totals - upper, upper]
-            else:
-                places = bins[column].take(rows) * np.int64(node_count) + nodes
-                parts.append(np.array([np.bincount(places, each, size * node_count) for each in weights]))
-        return np.hstack(parts).reshape(2, -1, node_count).transpose(0, 2, 1)
-
-    def deepen(self, histogram: np.ndarray) -> None:
-        """Split the open nodes of the growing tree, and finish it at its full depth."""
-        tree, settings = self.growing, self.settings
-        running = histogram.cumsum(axis=2)
-        left = running - (running - histogram)[:, :, self.first_bins[self.bin_owner]]
-        whole = np.add.reduceat(histogram, self.first_bins, axis=2)[:, :, self.bin_owner]
-        right = whole - left
-
-        def pull(sums: np.ndarray) -> np.ndarray:
-            return np.clip(sums[0], -settings.l1, settings.l1) - sums[0]
-
-        def step(sums: np.ndarray) -> np.ndarray:
-            return pull(sums) / (np.maximum(sums[1], 1e-12) + settings.l2)
-
-        gains = (pull(left) * step(left) + pull(right) * step(right) - pull(whole) * step(whole)) / 2
-        gains *= self._drawn_features()[self.bin_owner] & (np.minimum(left[1], right[1]) >= settings.min_child_weight)
-        # Of gains that differ by rounding alone the first wins, so the order of the rows does not matter.
-        nodes, best = np.arange(len(gains)), (gains >= (1 - 1e-9) * gains.max(axis=1, keepdims=True)).argmax(axis=1)
-        gain = gains[nodes, best]
-        room = (settings.max_leaves or 1 << settings.depth) - 1 - np.count_nonzero(tree.gain)
-        splits = (gain > settings.min_gain + 1e-9) & (np.argsort(np.argsort(-gain, kind="stable")) < room)
-        owner = self.bin_owner[best]
-        to_left = np.where(splits, left[:, nodes, best], whole[:, nodes, best])
-        threshold = np.where(splits, best - self.first_bins[owner], _NO_SPLIT).astype(np.uint8)
-        tree.feature = np.append(tree.feature, self.columns[owner])
-        tree.threshold = np.append(tree.threshold, threshold)
-        tree.gain = np.append(tree.gain, np.where(splits, gain, 0.0))
-        children = np.column_stack([step(to_left), step(whole[:, nodes, best] - to_left)])
-        tree.value = settings.learning_rate * children.ravel()
-        tree.level += 1
-        if tree.level == settings.depth:
-            self.growing = None
-            self.finished.append(tree)
-            self.recent.append((tree.feature, tree.threshold, tree.value))
-
-    def fitted(self) -> BoostedTrees:
-        parts = ("feature", "threshold", "gain", "value")
-        stacked = (np.array([getattr(tree, part) for tree in self.finished]) for part in parts)
-        return BoostedTrees(self.edges, np.array(self.base), *stacked)
-
-    def _drawn_features(self) -> np.ndarray:
-        """Which features the open level may split on."""
-        chosen, tree = np.arange(len(self.columns)), self.growing
-        for share, draw in ((self.settings.feature_share, 0), (self.settings.level_feature_share, tree.level + 1)):
-            shuffled = np.random.default_rng([self.seed, tree.number, draw]).permutation(chosen)
-            chosen = shuffled[: max(1, round(share * len(chosen)))]
-        return np.isin(np.arange(len(self.columns)), chosen)
-
-
-def _bin_edges(rows: DataFrame, width: int) -> np.ndarray:
-    """Per feature, the upper borders of its bins, padded with infinity.
-
-    A feature with few values gets a bin for each. Any other is cut at the quantiles of a sketch of all rows, and
-    above its exact minimum, so that whatever varies can be split.
-    """
-    values = rows.select(F.posexplode("features").alias("feature", "value")).groupBy("feature")
-    quantiles = F.approx_percentile("value", [step / _BINS for step in range(1, _BINS)])
-    frequent = F.expr(f"approx_top_k(value, {_BINS}, {8 * _BINS})")
-    described = values.agg(F.count("*"), F.min("value"), F.max("value"), quantiles, frequent)
-    edges = np.full((width, _BINS), np.inf)
-    for feature, count, least, most, cuts, common in described.collect():
-        is_complete = sum(times for _, times in common) == count
-        cuts = np.unique([least, *([value for value, _ in common] if is_complete else cuts)])
-        # A greatest value that many rows have gets a bin of its own.
-        cuts = cuts[:-1] if is_complete else np.minimum(cuts, np.nextafter(most, -np.inf))
-        edges[feature, : len(cuts)] = cuts
-    return edges
-
+        return sum((tree.predict(block[self.column]) for tree in self.latest), block["progress"][self.model].margins)
+
+    def watch(self, block: Block, margins: np.ndarray | None = None) -> Any:
+        learns = block["subsets"][:, self.model]
+        return self.loss.watch(block, self.margins(block) if margins is None else margins, learns)
+
+    def progress(self, block: Block) -> _Progress:
+        if not self.latest and (stored := block["progress"][self.model]).weights is not None:
+            return stored
+        margins = self.margins(block)
+        weights = self.loss.derivatives(block, margins, block["subsets"][:, self.model])
+        np.maximum(weights[1], _LEAST_CURVATURE, out=weights[1])
+        return _Progress(margins, weights)
+
+
+class _Progress(NamedTuple):
+    """A block's part in one ensemble: all margins, and gradient and curvature of the rows that it learns from."""
+
+    margins: np.ndarray
+    weights: np.ndarray | None = None
+
+
+class _Request(NamedTuple):
+    """Asks for the histograms of those nodes of a growing `tree` whose entry in `numbers` is not negative."""
+
+    tree_no: int
+    row_share: float
+    tree: Tree
+    numbers: np.ndarray
+    features: np.ndarray | None
+
+    def answer(self, block: Block, start: Round, weights: np.ndarray) -> tuple[Histogram, np.ndarray]:
+        """The histogram, and the totals of all rows that the tree has drawn."""
+        cells, rows = block[start.column], np.flatnonzero(block["subsets"][:, start.model])
+        if self.row_share < 1:
+            drawn = uniform_draws(block["draw"].take(rows), self.tree_no) < self.row_share
+            rows, weights = rows.compress(drawn), weights.compress(drawn, axis=1)
+        nodes = self.numbers.take(self.tree.leaves(cells, rows))
+        asked = np.flatnonzero(nodes >= 0)
+        counted = rows.take(asked), nodes.take(asked), weights.take(asked, axis=1)
+        return cells.histogram(*counted, self.features), weights.sum(axis=1)
+
+
+class _GrowingTree:
+    """Tree `number` of an ensemble, or its draft. The first pass counts the leaves of the nodes in `guess`."""
+
+    def __init__(self, ensemble: GrowingEnsemble, number: int, guess: list[Node]):
+        self.ensemble, self.number, self._guess = ensemble, number, guess
+        self.growth = Growth(ensemble.settings.max_leaves, ensemble.settings.depth)
+        self.counted = [node for node in guess if not node.children or node.children[0] not in guess]
+        self._parents: list[Node] = []
+        self._histograms: dict[Node, Histogram] = {}
+        self._features = None if ensemble.sparse else ensemble.drawn_features(number)
+
+    @property
+    def size(self) -> int:
+        """How many numbers the next histogram holds at most."""
+        return 3 * len(self.counted) * (self.ensemble.binning.edges.size + self.ensemble.binning.width)
+
+    def request(self) -> _Request:
+        nodes, counted = self._guess or self.growth.nodes(), {node: at for at, node in enumerate(self.counted)}
+        numbers = np.array([counted.get(node, -1) for node in nodes])
+        return _Request(self.number, self.ensemble.settings.row_share, Tree.of(nodes), numbers, self._features)
+
+    def deepen(self, histogram: Histogram, totals: np.ndarray) -> None:
+        """Find all splits that the answer to the last request allows, and choose the nodes to count next."""
+        known = dict(zip(self.counted, histogram.by_node(len(self.counted), self.ensemble.binning.width), strict=True))
+        if self._guess:
+            self.growth.root.totals = totals
+            self._follow_guess(known)
+        else:
+            for parent, child in zip(self._parents, self.counted, strict=True):
+                known[parent.children[child is parent.children[0]]] = self._histograms.pop(parent) - known[child]
+            self._examine(known)
+        self.counted = [min(node.children, key=lambda child: child.totals[1]) for node in self._parents]
+
+    def _follow_guess(self, known: dict[Node, Histogram]) -> None:
+        """A node's *twin* is the guessed one that holds the same rows."""
+        for node in reversed(self._guess):
+            if node not in known:
+                known[node] = known[node.children[0]] + known[node.children[1]]
+        twins, self._guess = {self.growth.root: self._guess[0]}, []
+        while twins:
+            self._examine({node: known[twin] for node, twin in twins.items()})
+            agreed = [node for node in self._parents if node in twins and twins[node].split == node.split]
+            pairs = (pair for node in agreed for pair in zip(node.children, twins[node].children, strict=True))
+            twins = {child: twin for child, twin in pairs if twin in known}
+
+    def _examine(self, histograms: dict[Node, Histogram]) -> None:
+        ensemble, width = self.ensemble, self.ensemble.binning.width
+        for level, group in groupby(histograms, key=lambda node: len(node.path) - 1):
+            nodes, allowed = list(group), np.zeros(width, bool)
+            allowed[ensemble.drawn_features(self.number, level)] = True
+            whole = Histogram.side_by_side([histograms[node] for node in nodes], width)
+            totals = np.array([node.totals for node in nodes]).T
+            best = whole.best_splits(totals, width, ensemble.rule, allowed, ensemble.sparse)
+            for number, node in enumerate(nodes):
+                node.settle(*best.get(number, ()))
+        self._histograms.update(histograms)
+        self._parents = self.growth.open_splits()
+
+
+def _add_trees(training: TrainingRows, ensembles: list[GrowingEnsemble], watch: bool) -> None:
+    for ensemble in ensembles:
+        ensemble.loss = ensemble.loss.before_tree(training, ensemble)
+        ensemble.start_tree()
+    if not all(each.settings.drafts and len(each.trees) % _DRAFTED_TREES_PER_STORE for each in ensembles):
+        training.advance(partial(_with_progress, rounds={each.number: each.next_round() for each in ensembles}))
+        for ensemble in ensembles:
+            ensemble.stored_trees = len(ensemble.trees)
+    while any(each.growing[0].counted for each in ensembles):
+        asking = {each: [tree for tree in each.growing if tree.counted] for each in ensembles}
+        asking = {each: trees for each, trees in asking.items() if trees}
+        requests = [(each.next_round(), [tree.request() for tree in trees]) for each, trees in asking.items()]
+        size = sum(tree.size for trees in asking.values() for tree in trees)
+        answers = iter(training.total(partial(_measure, watch=watch), requests, size=size))
+        for ensemble, trees in asking.items():
+            if watch:
+                ensemble.note(next(answers))
+            for tree in trees:
+                tree.deepen(next(answers), next(answers))
+        watch = False
+    for ensemble in ensembles:
+        ensemble.finish_tree()
 
-def _to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Bin numbers, shaped (features, rows)."""
-    return np.array([np.searchsorted(*feature) for feature in zip(edges, features.T, strict=True)], np.uint8)
 
+def _binned(block: Block, binnings: dict[str, Binning], bases: list[float]) -> Block:
+    progress = [_Progress(np.full(len(block["draw"]), base)) for base in bases]
+    return {**block, **{name: binning(block[name]) for name, binning in binnings.items()}, "progress": progress}
 
-def _binned(block: Block, edges: np.ndarray, bases: list[float]) -> Block:
-    bins = _to_bins(block.pop("features"), edges)
-    return {**block, "bins": bins, "margins": [np.full(bins.shape[1], base) for base in bases]}
 
+def _with_progress(block: Block, rounds: dict[int, Round]) -> Block:
+    kept = enumerate(block["progress"])
+    return {**block, "progress": [rounds[model].progress(block) if model in rounds else old for model, old in kept]}
 
-def _descend(bins: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
-    """Which node below the given splits each row reaches, counted from the left.
 
-    Works from the lowest splits up, because comparing whole byte columns is far cheaper than a lookup per row.
-    """
-    reached = np.arange(len(feature) + 1, dtype=np.min_scalar_type(len(feature)))[:, None]
-    while len(reached) > 1:
-        level = slice(len(reached) // 2 - 1, len(reached) - 1)
-        goes_right = (bins[feature[level]] > threshold[level, None]).view(np.uint8)
-        reached = reached[::2] + goes_right * (reached[1::2] - reached[::2])
-    return np.broadcast_to(reached[0], bins.shape[1])
+def _measure(block: Block, requests: list[tuple[Round, list[_Request]]], watch: bool) -> list:
+    answers = []
+    for start, own in requests:
+        margins, weights = start.progress(block)
+        answers += [start.watch(block, margins)] if watch else []
+        answers += [part for request in own for part in request.answer(block, start, weights)]
+    return answers

@@ -23,7 +23,7 @@ UNLIMITED_DEPTH = 30
 class Forest:
     """Settings of a forest. The impurity 'variance' makes it a regression, 'gini' or 'entropy' a classifier.
 
-    MLlib limits trees by depth, so a limit of 2^d leaves is given as depth d.
+    MLlib limits trees by depth; for a limit to the leaves use `LeafLimitedForest`.
     """
 
     trees: int

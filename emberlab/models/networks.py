@@ -56,7 +56,7 @@ class Network:
 
         Yields the network whenever the copies are averaged, or as of `every_epoch`.
         """
-        network = self if self.parameters else self._initialised(schedule.seed)
+        network = self if self.parameters else self.initialised(schedule.seed)
         columns = {"features": F.col("features").cast("array<float>"), "label": F.col("label").cast("int")}
         with TrainingRows(rows, key, columns, schedule.seed, shard_rows=schedule.shard_rows) as training:
             to_do = range(self.epochs_done + 1, schedule.epochs + 1)
@@ -118,7 +118,7 @@ class Network:
         parameters = list(folder.read_arrays("network").values())
         return replace(self, parameters=parameters, epochs_done=folder.read_json("epochs_done"))
 
-    def _initialised(self, seed: int) -> Network:
+    def initialised(self, seed: int) -> Network:
         generator, shape, parameters = np.random.default_rng(seed), self.input_shape, []
         for layer in self.layers:
             (inputs, outputs), shape = layer.shapes(shape)

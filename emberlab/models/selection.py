@@ -10,10 +10,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlab.models.boosting import BoostedTrees, Boosting, fit_boosted_trees
+from emberlab.models.boosting import Boosting, fit_boosted_trees
 from emberlab.models.forests import Forest
 from emberlab.models.least_squares import LinearFunction, Moments, measure_moments
 from emberlab.models.linear import FeatureMap, LinearModels, Objective, fit_linear_models
+from emberlab.models.trees import TreeEnsemble
 from emberlab.operators.metrics import across_folds, auc
 from emberlab.operators.partitioning import spread
 from emberlab.operators.splits import Split
@@ -86,15 +87,17 @@ def held_out_predictions(forest: Forest, rows: DataFrame, key: Sequence[str], sp
     return reduce(DataFrame.union, concurrently(rows.sparkSession, *steps))
 
 
-def held_out_margins(models: Sequence[BoostedTrees], rows: DataFrame, split: Split) -> DataFrame:
+def held_out_margins(
+    models: Sequence[TreeEnsemble], rows: DataFrame, split: Split, features: str = "features"
+) -> DataFrame:
     """Replace each row's `features` by the `prediction` of the ensemble, one per training subset, that has
     not seen the row.
     """
     parts = (
-        rows.where(split.held_out_from() == number).withColumn("prediction", model.margin("features"))
+        rows.where(split.held_out_from() == number).withColumn("prediction", model.margin(features))
         for number, model in enumerate(models)
     )
-    return checkpoint(reduce(DataFrame.union, parts).drop("features"))
+    return checkpoint(reduce(DataFrame.union, parts).drop(features))
 
 
 def boost_until_stale(
@@ -108,7 +111,7 @@ def boost_until_stale(
         raise ValueError(f"the patience must be one tree at least, not {patience}")
     training, curve = rows.where("is_train"), []
 
-    def go_on(models: list[BoostedTrees]) -> bool:
+    def go_on(models: list[TreeEnsemble]) -> bool:
         margins = F.posexplode(F.array(*(model.margin("features") for model in models))).alias("model", "margin")
         scored = training.select("label", "fold", margins).withColumn("held_out", F.col("fold") == F.col("model"))
         areas = auc(scored, "label", "margin", ["model", "held_out"]).groupBy("held_out").agg(F.avg("raw_auc"))

@@ -4,6 +4,9 @@ An iteration multiplies some trial directions by the matrix and its transpose. W
 broadcast, that is one scan without a shuffle. Otherwise they stay a table, and each block of rows is sent just
 the entries for the columns that it uses, so a frequent column travels once per block and not once per row.
 A `CellMatrix` also cuts its rows into pieces, for matrices in which one row can hold most columns.
+
+`fit_svd` ends when the directions as a whole capture enough. `fit_exact_svd` goes on until every single one is right,
+by the locally optimal block method of Knyazev, which needs far fewer iterations for that.
 """
 
 from __future__ import annotations
@@ -16,12 +19,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from emberlab.functions.batches import SparseRows, from_matrix, per_batch, to_matrix, to_numbers
-from emberlab.functions.expressions import once
+from emberlab.functions.expressions import constant_array, once
 from emberlab.functions.projection import random_projection
 from emberlab.functions.randomness import DEFAULT_SEED, random_index
 from emberlab.functions.vectors import collect_sparse, indicator_vector, times_matrix
@@ -35,6 +38,9 @@ from emberlab.storage import Workspace, materialize
 _DIRECT_WIDTH = 1500
 # Directions with less than this share of the largest squared length lie outside the matrix's rank.
 _NEGLIGIBLE = 1e-12
+# Lengths that come from a Gram matrix are rounding noise below this share of the largest one.
+_NOISE = 1e-7
+_SPARE_DIRECTIONS = 10
 _CELLS_PER_BLOCK = 200_000
 _VECTORS_PER_SUM = 50_000
 
@@ -60,6 +66,12 @@ class Basis:
         separated = rows.withColumn(name, once(F.col(vector)))
         return separated.withColumn(name, per_batch(project_on_basis, "array<double>")(name))
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        if self.table is not None:
+            return self.table
+        indices = np.arange(len(self.matrix))
+        return spark.createDataFrame(pa.table({"index": indices, "entries": from_matrix(self.matrix)}))
+
     def save(self, folder: Workspace, name: str) -> None:
         if self.table is None:
             folder.write_arrays(name, {"dimensions": self.dimensions, "matrix": self.matrix})
@@ -87,7 +99,7 @@ def fit_svd(
     There are `dimensions` of them, or as many as the rank. Iteration ends when another step would add about
     the share `tolerance` to the sum of squares that they capture.
     """
-    count, cells = rows.agg(F.count("*"), F.sum(F.size(F.array_remove(F.map_values("vector"), 0.0)))).first()
+    count, cells = _count_rows_and_cells(rows)
     if not cells:
         return Basis(0, np.zeros((width, 0)))
     trials = _trial_count(dimensions)
@@ -102,6 +114,36 @@ def fit_svd(
         return _iterate(space, dimensions, tolerance, max_iterations)
 
 
+def fit_exact_svd(
+    rows: DataFrame,
+    key: Sequence[str],
+    width: int,
+    dimensions: int,
+    centred: bool = False,
+    tolerance: float = 1e-5,
+    max_iterations: int = 500,
+    seed: int = DEFAULT_SEED,
+) -> Basis:
+    """Like `fit_svd`, but the residual of each direction is below the share `tolerance` of its squared singular value.
+
+    With `centred`, the matrix is that of the rows minus their mean. The mean is taken off the products, not the rows.
+    """
+    count, cells = _count_rows_and_cells(rows)
+    if not cells:
+        return Basis(0, np.zeros((width, 0)))
+    block = dimensions + _SPARE_DIRECTIONS
+    if not fits_broadcast(rows, 8 * 3 * block * width):
+        sums = rows.select(F.explode("vector").alias("index", "value")).groupBy("index")
+        centre = materialize(sums.agg((F.sum("value") / math.sqrt(count)).alias("centre"))) if centred else None
+        space = _JoinedTrials(_RowBlocks(rows.select(*key, "vector"), key, "vector"), block, seed, centre)
+        return _refine(space, dimensions, tolerance, max_iterations)
+    with TrainingRows(rows, key, {"vector": "vector"}, seed, 8 * width * count // cells + 500) as training:
+        space = _BroadcastTrials(training, width, block, seed, np.float64, centred)
+        if len(space.used) <= max(_DIRECT_WIDTH, 3 * block):
+            return space.exact_basis(dimensions)
+        return _refine(space, dimensions, tolerance, max_iterations)
+
+
 class CellMatrix:
     """A sparse matrix of `width` columns, given as `cells` of a row number, a column number and a non-zero value.
 
@@ -150,6 +192,10 @@ class CellMatrix:
         return _sum_by_index(parts, "entries", self.pieces.count())
 
 
+def _count_rows_and_cells(rows: DataFrame) -> tuple[int, int | None]:
+    return rows.agg(F.count("*"), F.sum(F.size(F.array_remove(F.map_values("vector"), 0.0)))).first()
+
+
 def _trial_count(dimensions: int) -> int:
     return dimensions + max(10, dimensions // 2)
 
@@ -189,6 +235,31 @@ def _iterate(space: _BroadcastTrials | _JoinedTrials, dimensions: int, tolerance
     return space.basis(_orthonormal(improved, gram))
 
 
+def _refine(space: _BroadcastTrials | _JoinedTrials, dimensions: int, tolerance: float, iterations: int) -> Basis:
+    """Each iteration takes the best directions in the span of the last best ones, those before, and the residuals."""
+    gram = space.gram()
+    block, mix = len(gram), _orthonormal(np.eye(len(gram)), gram)
+    for _ in range(iterations):
+        space.advance(mix)
+        gram = space.gram()
+        trials, images = np.hsplit(np.eye(len(gram)), 2)
+        overlaps = trials.T @ gram @ trials
+        frame = _orthonormal(np.eye(len(overlaps)), overlaps)
+        found = Components.of(frame.T @ trials.T @ gram @ images @ frame)
+        values, (best, others) = found.variances[:block], np.hsplit(frame @ found.directions, [block])
+        residuals = images @ best - trials @ best * values
+        lengths = np.sqrt(np.abs(np.diag(residuals.T @ gram @ residuals)))
+        moving = lengths > tolerance * values + _NOISE * values[0]
+        if not moving[:dimensions].any():
+            break
+        left_behind = others @ np.linalg.svd(others.T @ overlaps[:, :block])[0][:, : moving.sum()]
+        ahead = _orthonormal(residuals[:, moving] / lengths[moving], gram)
+        mix = np.hstack([trials @ best, trials @ left_behind, ahead])
+    else:
+        warnings.warn(NotConverged(f"the singular vectors needed over {iterations} iterations"), stacklevel=3)
+    return space.basis(trials @ best[:, : min(dimensions, np.count_nonzero(values > _NEGLIGIBLE * values[0]))])
+
+
 def _leading(gram: np.ndarray, count: int) -> Components:
     found = Components.of(gram)
     count = min(count, np.count_nonzero(found.variances > _NEGLIGIBLE * found.variances.max(initial=0.0)))
@@ -210,14 +281,26 @@ def _images(parts: Iterable[SparseRows], directions: np.ndarray) -> np.ndarray:
 
 
 class _BroadcastTrials:
-    """Directions as a local matrix over the `used` columns."""
+    """Directions as a local matrix over the `used` columns. The outer square of `centre` comes off the Gram matrix.
 
-    def __init__(self, training: TrainingRows, width: int, count: int, seed: int):
-        def column_squares(block: Block, _) -> list[np.ndarray]:
-            return [np.bincount(block["vector"].indices, block["vector"].values ** 2, width)]
+    Single `precision` halves the traffic; the directions are always made orthonormal in double precision.
+    """
 
-        (squares,) = training.total(column_squares, size=width)
-        self.training, self.width, self.used = training, width, np.flatnonzero(squares)
+    def __init__(
+        self,
+        training: TrainingRows,
+        width: int,
+        count: int,
+        seed: int,
+        precision: type = np.float32,
+        centred: bool = False,
+    ):
+        def column_sums(block: Block, _) -> list[np.ndarray]:
+            return [np.bincount(block["vector"].indices, block["vector"].values ** power, width) for power in (1, 2)]
+
+        sums, squares = training.total(column_sums, size=2 * width)
+        self.training, self.width, self.used, self.precision = training, width, np.flatnonzero(squares), precision
+        self.centre = centred * sums[self.used, None] / math.sqrt(training.count)
         noise = np.random.default_rng(seed).standard_normal((len(self.used), count))
         self.held = np.sqrt(squares[self.used, None]) * noise
 
@@ -230,9 +313,8 @@ class _BroadcastTrials:
             return [_images((block["vector"].among(used) for block in blocks), directions)]
 
         trials = self.held @ mix
-        # Single precision halves the traffic; the directions are made orthonormal in double precision.
-        images = self.training.total_by_task(multiply, (self.used, trials.astype(np.float32)), size=trials.size)
-        self.held = np.hstack([trials, *images])
+        (images,) = self.training.total_by_task(multiply, (self.used, trials.astype(self.precision)), size=trials.size)
+        self.held = np.hstack([trials, images - self.centre * (self.centre.T @ trials)])
 
     def basis(self, mix: np.ndarray) -> Basis:
         return self._over_all_columns(self.held @ mix)
@@ -245,7 +327,7 @@ class _BroadcastTrials:
             return [gram]
 
         (gram,) = self.training.total_by_task(whole_gram, self.used, size=len(self.used) ** 2)
-        return self._over_all_columns(_leading(gram, dimensions).directions)
+        return self._over_all_columns(_leading(gram - self.centre * self.centre.T, dimensions).directions)
 
     def _over_all_columns(self, directions: np.ndarray) -> Basis:
         matrix = np.zeros((self.width, directions.shape[1]))
@@ -254,22 +336,31 @@ class _BroadcastTrials:
 
 
 class _JoinedTrials:
-    """Directions as a table of (`index`, `entries`)."""
+    """Directions as a table of (`index`, `entries`), and any `centre` as one of (`index`, `centre`)."""
 
-    def __init__(self, blocks: _RowBlocks | CellMatrix, count: int, seed: int):
+    def __init__(self, blocks: _RowBlocks | CellMatrix, count: int, seed: int, centre: DataFrame | None = None):
         noise = random_projection(indicator_vector(F.array("index")), count, seed)
-        self.blocks, self.count = blocks, count
+        self.blocks, self.count, self.centre = blocks, count, centre
         self.held = materialize(blocks.needs.select("index").distinct().withColumn("entries", noise))
 
     def gram(self) -> np.ndarray:
         def measure(block: Block) -> list[np.ndarray]:
             return [block["entries"].T @ block["entries"]]
 
-        return total_in_one_scan(self.held, {"entries": "entries"}, measure, size=(2 * self.count) ** 2)[0]
+        return total_in_one_scan(self.held, {"entries": "entries"}, measure, size=(6 * self.count) ** 2)[0]
 
     def advance(self, mix: np.ndarray) -> None:
         trials = self.basis(mix).table
         both = trials.join(self.blocks.images(trials), "index")
+        if self.centre is not None:
+            (along,) = total_in_one_scan(
+                trials.join(self.centre, "index"),
+                {"centre": "centre", "entries": "entries"},
+                lambda block: [block["centre"] @ block["entries"]],
+                size=mix.shape[1],
+            )
+            centred = F.zip_with("image", constant_array(along), lambda image, share: image - F.col("centre") * share)
+            both = both.join(self.centre, "index").withColumn("image", centred)
         self.held = materialize(both.select("index", F.concat("entries", "image").alias("entries")))
 
     def basis(self, mix: np.ndarray) -> Basis:

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import gc
 import math
+import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache, reduce
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlab.functions.batches import SparseRows, to_matrix, to_numbers
@@ -25,7 +28,7 @@ from emberlab.functions.expressions import ColumnLike, column
 from emberlab.functions.randomness import DEFAULT_SEED, random_key
 from emberlab.operators.partitioning import task_count
 from emberlab.session import ship_package
-from emberlab.storage import shared_folder
+from emberlab.storage import release_checkpoint, shared_folder
 
 Block = dict[str, Any]
 Statistics = list[Any]
@@ -35,6 +38,8 @@ _INLINE_BYTES = 2**19
 # Partial sums are added in a tree with this many branches, until they are few and small enough to collect.
 _FAN_IN = 16
 _COLLECTED_BYTES = 512 * 2**20
+# After the loss of an executor, at most so many changes of the blocks are made again.
+_CHANGES_PER_CHECKPOINT = 12
 
 
 class NotConverged(RuntimeWarning):
@@ -48,7 +53,7 @@ class TrainingRows:
     depend on the row's unique `key`. `rows` is read twice, so it should be stored or cheap to compute.
 
     With `shard_rows`, the key alone also puts each row in a `shard` of about that many, whose rows follow each
-    other in one task.
+    other in one task. Rows that agree in the whole number `together` share a block, so there must not be too many.
     """
 
     def __init__(
@@ -59,29 +64,43 @@ class TrainingRows:
         seed: int = DEFAULT_SEED,
         least_rows_per_task: int = 2000,
         shard_rows: int | None = None,
+        together: Column | None = None,
     ):
         self.count = rows.count()
         self.tasks = task_count(rows.sparkSession, self.count, shard_rows or least_rows_per_task)
-        drawn = _selected(rows, {**columns, "draw": random_key(*key, purpose="training order", seed=seed)})
-        if shard_rows:
+        columns = {**columns, "draw": random_key(*key, purpose="training order", seed=seed)}
+        drawn = _selected(rows, columns if together is None else {**columns, "together": together})
+        if together is not None:
+            shuffled = drawn.repartition(self.tasks, "together").sortWithinPartitions("together", "draw")
+        elif shard_rows:
             shard = F.pmod("draw", F.lit(max(1, self.count // shard_rows))).cast("int")
             dealt = drawn.withColumn("shard", shard).repartitionById(self.tasks, "shard")
             shuffled = dealt.sortWithinPartitions("shard", "draw")
         else:
             shuffled = drawn.repartition(self.tasks, "draw").sortWithinPartitions("draw")
         shared_folder(rows.sparkSession)
-        self._blocks = _kept(_from_blocks(shuffled, iter))
+        self._blocks = self._safe = _kept(_from_blocks(shuffled, iter, iter if together is None else _whole_groups))
+        self._superseded: list[RDD] = []
+        self._changes = 0
 
     def __enter__(self) -> TrainingRows:
         return self
 
     def __exit__(self, *_) -> None:
-        self._blocks.unpersist()
+        for blocks in (*self._superseded, self._blocks):
+            blocks.unpersist()
+        release_checkpoint(self._safe)
 
     def rewrite(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by `change(block)`."""
-        previous, self._blocks = self._blocks, _kept(self._blocks.map(change))
-        previous.unpersist()
+        self._superseded.append(self._blocks)
+        self._blocks = _kept(self._blocks.map(change))
+        self._settle()
+
+    def advance(self, change: Callable[[Block], Block]) -> None:
+        """`rewrite` for state that changes often. The next pass makes the change, and only some are checkpointed."""
+        self._superseded.append(self._blocks)
+        self._blocks, self._changes = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK), self._changes + 1
 
     def total(self, measure: Callable[[Block, Any], Statistics], model: Any = None, *, size: int) -> Statistics:
         """The element-wise sum of `measure(block, model)` over all blocks; empty if there are no rows.
@@ -103,11 +122,39 @@ class TrainingRows:
             return [measure(blocks, pickle.loads(small or large.value))]
 
         try:
-            return _gather(self._blocks.mapPartitions(measure_task), self.tasks, size)
+            with self._pass() as blocks:
+                return _gather(blocks.mapPartitions(measure_task), self.tasks, size)
         finally:
             if large:
                 large.destroy()
 
+    def decide_by_key(
+        self, measure: Callable[[Block], Iterable[tuple[int, Any]]], decide: Callable[[int, Any], Any]
+    ) -> dict[int, Any]:
+        """For statistics too large to collect: tasks add them up by their number and return `decide(number, sum)`."""
+
+        def decide_task(sums: Iterable[tuple[int, Any]]) -> list[tuple[int, Any]]:
+            return [(number, decide(number, total)) for number, total in sums]
+
+        with self._pass() as blocks:
+            sums = blocks.flatMap(measure).reduceByKey(operator.add, self.tasks, int)
+            return dict(sums.mapPartitions(decide_task).collect())
+
+    @contextmanager
+    def _pass(self) -> Iterator[RDD]:
+        if self._changes >= _CHANGES_PER_CHECKPOINT:
+            self._blocks.checkpoint()
+        yield self._blocks
+        self._settle()
+
+    def _settle(self) -> None:
+        """The latest blocks are computed, so let go of what they no longer need."""
+        while self._superseded:
+            self._superseded.pop().unpersist()
+        if self._blocks.is_checkpointed and self._blocks is not self._safe:
+            release_checkpoint(self._safe)
+            self._safe, self._changes = self._blocks, 0
+
 
 def total_in_one_scan(
     rows: DataFrame, columns: dict[str, ColumnLike], measure: Callable[[Block], Statistics], *, size: int
@@ -117,17 +164,35 @@ def total_in_one_scan(
     return _gather(sums, sums.getNumPartitions(), size)
 
 
-def _from_blocks(rows: DataFrame, derive: Callable[[Iterator[Block]], Iterable[Any]]) -> RDD:
-    """What `derive` makes of the blocks of each task. The rows reach Python as Arrow batches."""
+def _from_blocks(
+    rows: DataFrame,
+    derive: Callable[[Iterator[Block]], Iterable[Any]],
+    cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+) -> RDD:
+    """What `derive` makes of the blocks of each task. Rows reach Python as Arrow batches, which may be `cut` anew."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for item in derive(map(_to_block, batches)):
+        for item in derive(map(_to_block, cut(batches))):
             yield pa.record_batch({"content": [cloudpickle.dumps(item)]})
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(pack, "content binary").rdd.map(lambda row: pickle.loads(row.content))
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that ascend in `together`, cut only where it changes."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        groups = to_numbers(batch["together"])
+        last = np.searchsorted(groups, groups[-1])
+        if last or (unfinished and unfinished[0]["together"][0].as_py() != groups[0]):
+            yield pa.concat_batches([*unfinished, batch[:last]])
+            unfinished = []
+        unfinished.append(batch[last:])
+    if unfinished:
+        yield pa.concat_batches(unfinished)
+
+
 @cache
 def _freeze_libraries() -> None:
     """A worker collects garbage between tasks; walking its libraries again would delay every pass."""

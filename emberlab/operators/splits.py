@@ -59,6 +59,14 @@ class Split:
         return F.when(F.col("row_no") < training, fold).cast("int")
 
 
+def deal_into_folds(rows: DataFrame, key: Sequence[str], folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add a random `fold` to every row. The sizes of the folds differ by one at most."""
+    if folds < 2:
+        raise ValueError(f"cross-validation needs at least two folds, not {folds}")
+    shuffled, _ = number_and_count(rows, [random_key(*key, purpose="folds", seed=seed), *key], "fold")
+    return shuffled.withColumn("fold", (F.col("fold") % folds).cast("int"))
+
+
 def sample_rows(rows: DataFrame, key: Sequence[str], count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """`count` different rows drawn uniformly and repeatably, or all if there are fewer."""
     return rows.orderBy(random_key(*key, purpose="sample", seed=seed), *key).limit(count)

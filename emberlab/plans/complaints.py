@@ -1,8 +1,10 @@
-"""Consumer complaints as sparse category rows: encoding, reduction to a few dimensions, and clustering."""
+"""Consumer complaints as sparse category rows: encoding, reduction to a few dimensions, clustering, and models
+of their outcomes that never make a row dense.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,23 +12,28 @@ from pyspark.sql import functions as F
 
 from emberlab.functions.expressions import constant_array
 from emberlab.functions.projection import random_projection
+from emberlab.functions.randomness import DEFAULT_SEED
 from emberlab.functions.vectors import distances_to, indicator_vector
+from emberlab.models.boosting import Boosting, fit_boosted_trees
 from emberlab.models.kmeans import Clustering, fit_kmeans, fit_xmeans
+from emberlab.models.sparse_pca import fit_sparse_pca
+from emberlab.models.sparse_ridge import fit_sparse_ridge
 from emberlab.models.svd import fit_svd
 from emberlab.operators.density import dbscan
 from emberlab.operators.encoding import hashed_buckets, one_hot_cells
 from emberlab.operators.partitioning import spread, spread_files
-from emberlab.operators.splits import sample_rows
+from emberlab.operators.splits import deal_into_folds, sample_rows
 from emberlab.operators.statistics import value_frequencies
 from emberlab.plans import job
 from emberlab.session import concurrently
 from emberlab.sources.files import write_keyed_lines
 from emberlab.sources.schemas import COMPLAINT_CATEGORIES, COMPLAINT_OUTCOMES
 from emberlab.sources.tables import read_table, summary_table
-from emberlab.storage import Workspace, checkpoint
+from emberlab.storage import Workspace, checkpoint, materialize
 
 HASH_BUCKETS = 50_000
 CLUSTER_DIMENSIONS = 30
+DELAY_BOOSTING = Boosting(trees=100, depth=6, learning_rate=0.3, column="vector")
 
 _KEY = ("complaint_id",)
 
@@ -80,11 +87,9 @@ def complaint_probe_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster all complaints into 15 groups by their categories, reduced to 30 dimensions."""
     workspace, rows = _workspace(spark, data_dir), _reduced(spark, data_dir, CLUSTER_DIMENSIONS)
-    saved = workspace.bundle("kmeans", lambda folder: fit_kmeans(rows, "coordinates", [15])[0].save(folder))
-    clusters = Clustering.load(saved)
-    workspace.report_figures(
-        "kmeans", distortion=clusters.distortion, sizes=clusters.sizes.tolist(), centres=clusters.centres.tolist()
-    )
+    fit = partial(fit_kmeans, rows, "coordinates", [15], keep_bounds=True)
+    clusters = Clustering.load(workspace.bundle("kmeans", lambda folder: fit()[0].save(folder)))
+    workspace.report_figures("kmeans", **{name: np.array(value).tolist() for name, value in vars(clusters).items()})
     return rows.select("complaint_id", "coordinates", clusters.nearest("coordinates").alias("cluster_no"))
 
 
@@ -125,6 +130,85 @@ def complaint_dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustered.select(F.col("id").alias("complaint_id"), "coordinates", "point_role", "cluster_id")
 
 
+@job
+def complaint_category_pca(spark: SparkSession, data_dir: str, dimensions: int = 30) -> DataFrame:
+    """Find the leading principal components of the centred categories, with a loading for every value however rare.
+
+    Each complaint's coordinates are stored, and the cumulative share of the variance is reported.
+    """
+    workspace, (rows, features) = _workspace(spark, data_dir), _one_hot_matrix(spark, data_dir)
+    found, count = fit_sparse_pca(rows, _KEY, features.count(), dimensions), rows.count()
+    described = features.withColumn("mean", F.try_divide("row_count", F.lit(count)))
+
+    def shares() -> DataFrame:
+        scatter = described.agg(F.expr("sum(row_count * (1 - mean))")).first()[0] or 1.0
+        figures = zip(range(1, dimensions + 1), found.variances, np.cumsum(found.variances) * (count - 1) / scatter)
+        return summary_table(spark, figures, "component int, variance double, cumulative_share double")
+
+    workspace.report(f"variance_of_{dimensions}_components", shares)
+    workspace.publish(f"coordinates_on_{dimensions}_components", found.coordinates.write.parquet)
+    loaded = described.join(found.loadings, "index").where(F.lit(len(found.variances) > 0))
+    return loaded.select("feature", "mean", "loadings", constant_array(found.variances).alias("variances"))
+
+
+@job
+def complaint_dispute_effects(spark: SparkSession, data_dir: str, strength: float = 10) -> DataFrame:
+    """Estimate jointly, by ridge regression, how each company, product and place shifts the rate of disputes."""
+    labelled = _outcome(spark, data_dir, "consumer_disputed", "Yes", "No")
+    matrix, features = _one_hot_matrix(spark, data_dir)
+    rows = materialize(matrix.join(labelled.select(*_KEY, "label"), *_KEY))
+    fit = fit_sparse_ridge(rows, _KEY, features.count(), strength)
+    _workspace(spark, data_dir).report_figures(
+        f"dispute_effects_at_{strength}", rmse=fit.rmse, baseline_rmse=fit.baseline_rmse, passes=fit.passes
+    )
+    weights = summary_table(spark, enumerate(fit.function.weights), "index long, weight double")
+    counts = rows.select(F.explode(F.map_keys("vector")).alias("index")).groupBy("index").count()
+    intercept = F.lit(float(fit.function.intercept)).alias("intercept")
+    effects = features.join(counts, "index").join(weights, "index")
+    return effects.select("feature", F.col("count").alias("row_count"), "weight", intercept)
+
+
+@job
+def complaint_delay_boosting(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Predict which complaints are answered late with boosted trees on 50,000 sparse columns, by cross-validation.
+
+    The log loss on the training and the validation folds after every tree is reported.
+    """
+    labelled = _outcome(spark, data_dir, "timely_response", "No", "Yes")
+    hashed = labelled.select(*_KEY, "label", hashed_buckets(COMPLAINT_CATEGORIES, HASH_BUCKETS).alias("buckets"))
+    rows = deal_into_folds(hashed, _KEY, folds, seed).withColumn("vector", indicator_vector("buckets"))
+    subsets = [(DELAY_BOOSTING, F.col("fold") != fold) for fold in range(folds)]
+    models = fit_boosted_trees(rows, _KEY, {"vector": HASH_BUCKETS}, subsets, seed, watch=True)
+    curve = [(number, *losses) for number, losses in enumerate(np.mean([each.curve for each in models], axis=0), 1)]
+    losses = summary_table(spark, curve, "round_no int, train_log_loss double, validation_log_loss double")
+    _workspace(spark, data_dir).report(f"delay_boosting_in_{folds}_folds_by_seed_{seed}", lambda: losses)
+    scored = (
+        rows.where(F.col("fold") == fold).withColumn("probability", model.probability("vector"))
+        for fold, model in enumerate(models)
+    )
+    return reduce(DataFrame.union, scored).select(*_KEY, "fold", F.col("label").alias("is_late"), "probability")
+
+
+def _outcome(spark: SparkSession, data_dir: str, column: str, positive: str, negative: str) -> DataFrame:
+    """The complaints with one of two values in a column, and as `label` whether it is the positive one."""
+    known = read_table(spark, data_dir, "complaints").where(F.col(column).isin(positive, negative))
+    return known.withColumn("label", F.col(column) == positive)
+
+
+def _one_hot_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Each complaint's one-hot `vector`, and per `index` its `feature` and `row_count`."""
+
+    def encode(folder: Workspace) -> None:
+        cells = materialize(one_hot_cells(_categories(spark, data_dir), "complaint_id", COMPLAINT_CATEGORIES)[0])
+        vector = indicator_vector(F.sort_array(F.collect_list("feature_index")))
+        folder.write("rows", spread(cells, *_KEY).groupBy(*_KEY).agg(vector.alias("vector")))
+        features = cells.groupBy(F.col("feature_index").alias("index"), "feature").agg(F.count("*").alias("row_count"))
+        folder.write("features", features)
+
+    stored = _workspace(spark, data_dir).bundle("one_hot_matrix", encode)
+    return stored.read("rows"), stored.read("features")
+
+
 def _workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return Workspace.for_inputs(spark, data_dir, "complaints")
 
@@ -146,9 +230,7 @@ def _reduced(spark: SparkSession, data_dir: str, dimensions: int) -> DataFrame:
     """Each complaint's one-hot `vector` and its `coordinates` on the matrix's leading singular vectors."""
 
     def reduce_rows() -> DataFrame:
-        cells, width = one_hot_cells(_categories(spark, data_dir), "complaint_id", COMPLAINT_CATEGORIES)
-        vector = indicator_vector(F.sort_array(F.collect_list("feature_index")))
-        rows = checkpoint(spread(cells, *_KEY).groupBy(*_KEY).agg(vector.alias("vector")))
-        return fit_svd(rows, _KEY, width, dimensions).project(rows, _KEY, "vector", "coordinates")
+        rows, features = _one_hot_matrix(spark, data_dir)
+        return fit_svd(rows, _KEY, features.count(), dimensions).project(rows, _KEY, "vector", "coordinates")
 
     return _workspace(spark, data_dir).table(f"reduced_to_{dimensions}", reduce_rows)

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlab.functions.expressions import clamp
 from emberlab.functions.randomness import DEFAULT_SEED
 from emberlab.models.boosting import Boosting, fit_boosted_trees
+from emberlab.models.decision_tree import DecisionTree
 from emberlab.models.linear import Objective
 from emberlab.models.scaling import standardise_on_training
 from emberlab.models.selection import compare_linear_classifiers, held_out_margins
 from emberlab.operators.encoding import decode_codes, feature_vector
 from emberlab.operators.metrics import across_folds, auc, binary_metrics, learning_curve, roc_points
-from emberlab.operators.partitioning import spread
+from emberlab.operators.partitioning import spread, spread_files
 from emberlab.operators.splits import Split
 from emberlab.plans import job
 from emberlab.session import concurrently
@@ -41,8 +42,8 @@ MODEL_INPUTS = (*_NUMBERS, *(name for name, _ in _INDICATORS))
 
 CREDIT_SPLIT = Split(test_share=0.2, folds=3)
 LOGISTIC_GRID = tuple(Objective("logistic", c) for c in (0.0001, 0.01, 0.5, 1, 5, 10, 50, 70, 100))
-SELECTION_BOOSTING = Boosting(trees=400, depth=4, max_leaves=10, learning_rate=0.03, row_share=0.7)
-CURVE_BOOSTING = Boosting(trees=1000, depth=3, learning_rate=0.03, row_share=0.6)
+SELECTION_BOOSTING = Boosting(trees=400, depth=4, max_leaves=10, learning_rate=0.03, row_share=0.7, drafts=2)
+CURVE_BOOSTING = Boosting(trees=1000, depth=3, learning_rate=0.03, row_share=0.6, drafts=2)
 
 
 def derive_features(accounts: DataFrame) -> DataFrame:
@@ -119,6 +120,15 @@ def credit_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_table(spark, placed, "feature string, importance double, place int")
 
 
+@job
+def credit_default_tree(spark: SparkSession, data_dir: str, max_leaves: int = 8) -> DataFrame:
+    """Segment the accounts by their risk of default with one exact tree that is limited by its number of leaves."""
+    accounts = derive_features(spread_files(read_table(spark, data_dir, "credit_accounts")))
+    given = {**{name: F.col(name) for name in _NUMBERS}, **_indicators()}
+    inputs = {name: F.coalesce(value.cast("long"), F.lit(0)) for name, value in given.items()}
+    return DecisionTree(accounts, inputs, "target", max_leaves).describe()
+
+
 @job
 def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the used share of the credit limit as a score for default: AUC, log loss and confusion figures."""
@@ -141,10 +151,14 @@ def _utilisation(accounts: DataFrame) -> DataFrame:
     return usable.withColumn("utilisation", clamp(F.try_divide("bill_amt1", "limit_bal"), 0.0, 1.0))
 
 
+def _indicators() -> dict[str, Column]:
+    return {f"{name}={text}": F.col(name) == text for name, text in _INDICATORS}
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """`features`, `label` and `fold` of a random 80% of the labelled accounts; the rest is left untouched."""
     accounts = derive_features(read_table(spark, data_dir, "credit_accounts")).dropna(subset="target")
-    indicators = {f"{name}={text}": F.col(name) == text for name, text in _INDICATORS}
+    indicators = _indicators()
     encoded = accounts.withColumns(indicators)
     features = feature_vector(encoded, [*_NUMBERS, *indicators])
     rows = encoded.select("account_id", features.alias("features"), F.col("target").alias("label"))

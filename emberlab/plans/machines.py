@@ -13,7 +13,7 @@ from emberlab.functions.text import trim_white_space
 from emberlab.functions.vectors import collect_sparse, times_matrix
 from emberlab.models.least_squares import measure_moments
 from emberlab.models.scaling import Scaler
-from emberlab.models.svd import fit_svd
+from emberlab.models.svd import fit_exact_svd
 from emberlab.operators.encoding import category_features, feature_vector, merge_rare_categories
 from emberlab.operators.ordering import number_and_count
 from emberlab.operators.partitioning import fits_broadcast, join_lookup, spread_files
@@ -36,7 +36,10 @@ _ALWAYS_DENSE = 1024
 
 @dataclass(frozen=True)
 class DenseRuns:
-    """`rows` has `run_id`, the run time as `label`, and the array `features`, whose elements are `names`."""
+    """`rows` has `run_id`, the run time as `label`, and the array `features`, whose elements are `names`.
+
+    `categories` numbers, among all indicators, those that are 1.
+    """
 
     rows: DataFrame
     names: list[str]
@@ -75,7 +78,9 @@ def dense_runs(spark: SparkSession, data_dir: str) -> DenseRuns:
     names = sorted(name for (name,) in found.collect())
     known = constant_array(names, "string")
     flags = F.transform(known, lambda name: F.array_contains("indicators", name).cast("double"))
-    rows = runs.select("run_id", F.col("run_seconds").alias("label"), F.concat("numbers", flags).alias("features"))
+    categories = F.transform("indicators", lambda name: F.array_position(known, name) - 1).alias("categories")
+    features = F.concat("numbers", flags).alias("features")
+    rows = runs.select("run_id", F.col("run_seconds").alias("label"), features, categories)
     return DenseRuns(rows, [*NUMBERS, *names])
 
 
@@ -140,7 +145,7 @@ def machine_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 def machine_svd_variance(spark: SparkSession, data_dir: str, dimensions: int = 100) -> DataFrame:
     """Show what share of the unscaled category indicators each leading direction of a truncated SVD keeps."""
     vectors, width = sparse_indicators(_stored_runs(spark, data_dir))
-    basis = fit_svd(vectors, ["run_id"], width, dimensions)
+    basis = fit_exact_svd(vectors, ["run_id"], width, dimensions)
     reduced = basis.project(vectors, ["run_id"], "vector", "coordinates")
     (moments,) = measure_moments(reduced, "coordinates", F.lit(0.0), basis.dimensions, [F.lit(True)])
     # Directions beyond the rank keep nothing, and a run's squared length is its number of categories.

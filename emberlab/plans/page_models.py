@@ -1,24 +1,29 @@
-"""Five kinds of classifier that predict from page and url features whether a hit is on the first result page."""
+"""Six kinds of classifier that predict from page and url features whether a hit is on the first result page."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlab.functions.batches import to_matrix
+from emberlab.functions.batches import slices, to_matrix
 from emberlab.functions.expressions import sigmoid
-from emberlab.models.boosting import BoostedTrees, Boosting, fit_boosted_trees
+from emberlab.models.boosting import Boosting, fit_boosted_trees
 from emberlab.models.forests import UNLIMITED_DEPTH, Forest
 from emberlab.models.kernels import KernelFeatures, gaussian_kernel, polynomial_kernel
 from emberlab.models.layers import Dense
 from emberlab.models.linear import Objective, fit_linear_models
-from emberlab.models.networks import Network, Schedule, predict_with_each
+from emberlab.models.networks import Network, predict_with_each
+from emberlab.models.resilient import train_resiliently
 from emberlab.models.scaling import standardise_on_training
 from emberlab.models.selection import boost_until_stale, compare_linear_classifiers, held_out_predictions
+from emberlab.models.support_sets import fit_support_sets
 from emberlab.models.text_match import TEXT_FEATURES
+from emberlab.models.trees import TreeEnsemble
 from emberlab.operators.encoding import feature_vector
 from emberlab.operators.metrics import across_folds, auc, learning_curve
 from emberlab.operators.splits import Split, sample_rows
@@ -48,7 +53,7 @@ PAGE_BOOSTING = {
     "text": Boosting(trees=18, depth=3, learning_rate=0.01, row_share=0.7, feature_share=0.5),
 }
 PAGE_NETWORK = Network((len(PAGE_FEATURES),), [Dense(30, "sigmoid"), Dense(2)])
-PAGE_SCHEDULE = Schedule(epochs=21, learning_rate=0.05, batch_size=64, epochs_per_average=7)
+NETWORK_EPOCHS, CURVE_EPOCHS = 21, 101
 
 
 @job
@@ -68,8 +73,7 @@ def page_linear_model_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test hits with polynomial and Gaussian support vector classifiers, calibrated by Platt's method."""
     rows, workspace = checkpoint(_standardised(spark, data_dir)), hit_workspace(spark, data_dir)
-    sample = sample_rows(rows.where("is_train"), HIT_KEY, KERNEL_LANDMARKS).select("features").toArrow()
-    landmarks = to_matrix(sample["features"]).reshape(-1, len(PAGE_FEATURES))
+    landmarks = _landmarks(rows, KERNEL_LANDMARKS)
 
     def classify(name: str) -> DataFrame:
         features = KernelFeatures.fit(KERNELS[name], landmarks)
@@ -91,6 +95,41 @@ def page_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, concurrently(spark, *(partial(classify, name) for name in KERNELS)))
 
 
+@job
+def page_support_set(
+    spark: SparkSession, data_dir: str, budget: int = 30, nu: Sequence[float] = (0.3, 0.5, 0.7)
+) -> DataFrame:
+    """Score every hit with a quadratic kernel classifier that at most `budget` training hits define.
+
+    There is one for each `nu`, the average by which training hits may miss the margin. Their AUC over the folds and on
+    the test hits is reported, beside that of a classifier on as many random landmarks.
+    """
+    rows, kernel, width = checkpoint(_standardised(spark, data_dir)), KERNELS["poly2"], len(PAGE_FEATURES)
+    subsets = PAGE_SPLIT.training_subsets()
+    fitted = fit_support_sets(rows, "row_no", width, kernel, [(miss, each) for miss in nu for each in subsets], budget)
+    models = dict(zip(map(float, nu), (fitted[own] for own in slices(len(fitted), len(subsets))), strict=True))
+
+    def of_each_nu(subset: int) -> Column:
+        described = (
+            F.struct(F.lit(miss), own.weight("row_no"), F.lit(own.bias), own.margin(kernel, "features"))
+            for miss, own in ((miss, per_subset[subset]) for miss, per_subset in models.items())
+        )
+        return F.inline(F.array(*described)).alias("nu", "weight", "bias", "margin")
+
+    def compare() -> DataFrame:
+        held_out = (rows.where(PAGE_SPLIT.held_out_from() == subset) for subset in range(len(subsets)))
+        parts = (part.select("fold", "label", of_each_nu(subset)) for subset, part in enumerate(held_out))
+        areas = auc(checkpoint(reduce(DataFrame.union, parts)), "label", "margin", ["nu", "fold"])
+        chosen = across_folds(areas, "auc", ["nu"]).selectExpr("'chosen' AS support", "*")
+        features = KernelFeatures.fit(kernel, _landmarks(rows, budget))
+        _, drawn = compare_linear_classifiers(rows, HIT_KEY, features.width, KERNEL_GRID[-1:], PAGE_SPLIT, features)
+        return chosen.union(drawn.selectExpr("'random'", "NULL", "mean_auc", "sd_auc", "test_auc"))
+
+    hit_workspace(spark, data_dir).report(f"support_set_of_{budget}_nu_{'_'.join(map(str, nu))}", compare)
+    scored = rows.select(*HIT_KEY, "target", "is_train", of_each_nu(PAGE_SPLIT.folds))
+    return scored.select("nu", *HIT_KEY, "target", "is_train", "weight", "bias", "margin")
+
+
 @job
 def page_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test hits with a random forest, and report its AUC in cross-validation and on them."""
@@ -115,7 +154,7 @@ def page_boosted_models(spark: SparkSession, data_dir: str) -> DataFrame:
     subsets = [(settings, F.col(subset)) for settings in PAGE_BOOSTING.values() for subset in ("is_early", "is_train")]
     fitted = fit_boosted_trees(rows, HIT_KEY, len(names), subsets)
 
-    def evaluate(name: str, watched: BoostedTrees, final: BoostedTrees) -> DataFrame:
+    def evaluate(name: str, watched: TreeEnsemble, final: TreeEnsemble) -> DataFrame:
         counts = range(1, PAGE_BOOSTING[name].trees + 1)
         margins = watched.staged_margins("features", counts)
         curve = partial(learning_curve, rows.where("is_train"), margins, counts, "is_early")
@@ -160,21 +199,23 @@ def page_boosting_early_stop(
 
 @job
 def page_neural_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the test hits with a network of 30 sigmoid units, and report a learning curve over 101 epochs."""
+    """Score the test hits with a network of 30 sigmoid units, and report a learning curve over 101 epochs.
+
+    It learns by resilient propagation, from the exact gradient of all training rows.
+    """
     rows = checkpoint(_standardised(spark, data_dir))
     training = rows.where("is_train")
 
     def curve() -> DataFrame:
         marked = training.withColumn("is_early", _leading_share(rows, 0.3))
-        schedule = replace(PAGE_SCHEDULE, epochs=101)
-        stages = list(PAGE_NETWORK.train(marked.where("is_early"), HIT_KEY, schedule, every_epoch=True))
+        stages = list(train_resiliently(PAGE_NETWORK, marked.where("is_early"), HIT_KEY, CURVE_EPOCHS))
         positive = F.filter("chances", lambda _, at: at % 2 == 1)
         scored = predict_with_each(stages, marked, "chances")
         return learning_curve(scored, positive, range(1, len(stages) + 1), "is_early")
 
     network, _ = concurrently(
         spark,
-        lambda: PAGE_NETWORK.fit(training, HIT_KEY, PAGE_SCHEDULE),
+        lambda: list(train_resiliently(PAGE_NETWORK, training, HIT_KEY, NETWORK_EPOCHS))[-1],
         lambda: hit_workspace(spark, data_dir).report("network_curve", curve),
     )
     test = network.predict(rows.where(~F.col("is_train")))
@@ -190,6 +231,11 @@ def _standardised(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardise_on_training(_examples(stored_model_matrix(spark, data_dir)), len(PAGE_FEATURES))
 
 
+def _landmarks(rows: DataFrame, count: int) -> np.ndarray:
+    sample = sample_rows(rows.where("is_train"), HIT_KEY, count).select("features").toArrow()
+    return to_matrix(sample["features"]).reshape(-1, len(PAGE_FEATURES))
+
+
 def _leading_share(rows: DataFrame, held_out: float) -> Column:
     """True for the training rows except their last `held_out` share, on which a learning curve is validated."""
     return F.col("row_no") < Split(held_out).training_size(rows.where("is_train").count())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 
 from emberlab.functions.expressions import constant_array, is_finite
 from emberlab.functions.projection import gaussian_rows
-from emberlab.functions.vectors import distances_to, one_hot, times_matrix
+from emberlab.functions.vectors import distances_to, indicator_vector, one_hot, times_matrix
 from emberlab.models.boosting import Boosting, fit_boosted_trees
-from emberlab.models.forests import Forest
 from emberlab.models.kmeans import fit_kmeans
+from emberlab.models.leaf_forests import LeafLimitedForest
 from emberlab.models.least_squares import LinearFunction, measure_moments
 from emberlab.models.linear import Objective, fit_linear_models
 from emberlab.models.scaling import standardise_on_training
-from emberlab.models.selection import FoldMoments, held_out_margins, held_out_predictions
+from emberlab.models.selection import FoldMoments, held_out_margins
+from emberlab.models.tolerance_bands import fit_tolerance_bands
 from emberlab.operators.metrics import across_folds, rmse
 from emberlab.operators.partitioning import spread
 from emberlab.plans import job
@@ -31,9 +33,7 @@ RUN_KEY = ("run_id",)
 LASSO_STRENGTHS = (0.1, 1, 10, 100, 1000, 5000, 10000, 20000)
 SVR_GRID = tuple(Objective("squared_epsilon", c, epsilon=epsilon) for c in (0.1, 1, 10) for epsilon in (0.001, 0.1))
 REDUCED_DIMENSIONS = 100
-RUN_FOREST = Forest(
-    trees=100, depth=7, features_per_split=15, row_share=0.6, impurity="variance", least_rows_per_leaf=10
-)
+RUN_FOREST = LeafLimitedForest(trees=100, max_leaves=128, features_per_split=15, row_share=0.6, least_rows_per_leaf=10)
 RUN_BOOSTING = Boosting(trees=100, depth=6, learning_rate=0.3, loss="squared")
 
 
@@ -71,6 +71,32 @@ def run_time_svr(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_table(spark, rows, "c double, epsilon double, mean_rmse double, sd_rmse double")
 
 
+@job
+def run_time_tolerance_band(
+    spark: SparkSession, data_dir: str, nu: Sequence[float] = (0.1, 0.5), c: float = 1.0
+) -> DataFrame:
+    """Predict run time with a learned band around it that a chosen share `nu` of the training runs falls outside.
+
+    `c` weighs the errors against the size of the weights. The error and the share outside the band on the held-out
+    runs are reported. Without a training run there are no rows.
+    """
+    runs, width = _examples(spark, data_dir, shuffled=True)
+    training = runs.where("is_train")
+    bands = (
+        F.struct(F.lit(float(share)), band.function("features"), F.lit(band.half_width))
+        for share, band in zip(nu, fit_tolerance_bands(training, RUN_KEY, width, nu, c), strict=True)
+    )
+    predicted = F.inline(F.array(*bands)).alias("nu", "prediction", "half_width")
+    scored = runs.where(F.lit(not training.isEmpty())).select("run_id", "is_train", "label", predicted)
+    figures = (
+        F.expr("sqrt(avg(pow(label - prediction, 2))) AS rmse"),
+        F.expr("avg(int(abs(label - prediction) > half_width)) AS share_outside"),
+    )
+    held_out = scored.where(~F.col("is_train")).groupBy("nu", "half_width").agg(*figures)
+    machine_workspace(spark, data_dir).report(f"tolerance_band_nu_{'_'.join(map(str, nu))}_c_{c}", lambda: held_out)
+    return scored.selectExpr("nu", "run_id", "is_train", "label AS run_seconds", "prediction", "half_width")
+
+
 @job
 def run_time_reduced_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what principal components, truncated SVD and random projection cost least squares in accuracy."""
@@ -97,22 +123,26 @@ def run_time_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
     def boosted() -> dict[str, DataFrame]:
         (moments,) = measure_moments(runs, "features", "label", width, [F.col("is_train")])
         directions = moments.singular_directions().directions[:, :REDUCED_DIMENSIONS]
-        rows = checkpoint(runs.withColumn("features", F.concat("features", times_matrix("features", directions))))
-        full_width, test = width + directions.shape[1], rows.where(~F.col("is_train"))
-        categories_only = replace(RUN_BOOSTING, features=range(len(NUMBERS), width))
+        inputs = {"reduced": times_matrix("features", directions), "categories": indicator_vector("categories")}
+        rows = checkpoint(runs.withColumns(inputs))
+        widths = {"features": width, "reduced": directions.shape[1], "categories": width - len(NUMBERS)}
         models = [
-            (replace(RUN_BOOSTING, trees=50, features=range(width)), F.col("is_train")),
-            (replace(RUN_BOOSTING, features=range(width, full_width)), F.col("is_train")),
-            *((categories_only, subset) for subset in RUN_SPLIT.training_subsets()),
+            (replace(RUN_BOOSTING, trees=50), F.col("is_train")),
+            (replace(RUN_BOOSTING, column="reduced"), F.col("is_train")),
+            *((replace(RUN_BOOSTING, column="categories"), subset) for subset in RUN_SPLIT.training_subsets()),
         ]
-        on_all, on_reduced, *on_categories = fit_boosted_trees(rows, RUN_KEY, full_width, models)
+        on_all, on_reduced, *on_categories = fit_boosted_trees(rows, RUN_KEY, widths, models)
+        test = rows.where(~F.col("is_train"))
         return {
             "boosted": test.withColumn("prediction", on_all.margin("features")),
-            "boosted_svd": test.withColumn("prediction", on_reduced.margin("features")),
-            "boosted_sparse": held_out_margins(on_categories, rows, RUN_SPLIT),
+            "boosted_svd": test.withColumn("prediction", on_reduced.margin("reduced")),
+            "boosted_sparse": held_out_margins(on_categories, rows, RUN_SPLIT, "categories"),
         }
 
-    forest, others = concurrently(spark, lambda: held_out_predictions(RUN_FOREST, runs, RUN_KEY, RUN_SPLIT), boosted)
+    def by_forests() -> DataFrame:
+        return held_out_margins(RUN_FOREST.fit(runs, RUN_KEY, width, RUN_SPLIT.training_subsets()), runs, RUN_SPLIT)
+
+    forest, others = concurrently(spark, by_forests, boosted)
     parts = (
         rows.select(F.lit(name).alias("model"), "run_id", "is_train", "fold", "label", "prediction")
         for name, rows in {"forest": forest, **others}.items()

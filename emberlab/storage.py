@@ -24,6 +24,7 @@ from importlib.resources.abc import Traversable
 from typing import Any
 
 import numpy as np
+from pyspark import RDD, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlab import __version__
@@ -73,8 +74,18 @@ def scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch_tables.reset(outer)
-        for table in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
-            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+        for table in made:
+            _remove(spark.sparkContext, table)
+
+
+def release_checkpoint(blocks: RDD) -> None:
+    """Remove the checkpoint that this run wrote for an RDD on which nothing depends any more."""
+    _remove(blocks.context, blocks.getCheckpointFile())
+
+
+def _remove(context: SparkContext, made_here: str) -> None:
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(made_here)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

@@ -167,3 +167,71 @@ def assert_is_dbscan(ids, points, roles, clusters, radius, min_points):
         reachable = clusters[near(row) & is_core]
         assert roles[row] == ("border" if len(reachable) else "noise")
         assert clusters[row] in reachable if len(reachable) else np.isnan(clusters[row])
+
+
+def best_first_tree(columns: dict, target, max_leaves, least_rows=1):
+    """One split at a time, each the best of all leaves. Gives per path its rows, and its (name, threshold, gain)."""
+
+    def error(rows):
+        return ((target[rows] - target[rows].mean()) ** 2).sum()
+
+    def options(path):
+        rows = members[path]
+        for name, values in columns.items():
+            for cut in np.unique(values[rows]):
+                left, right = rows & (values <= cut), rows & (values > cut)
+                if min(left.sum(), right.sum()) >= least_rows:
+                    gain = error(rows) - error(left) - error(right)
+                    yield -round(gain, 6), path, name, cut, gain
+
+    members, splits = {"T": np.ones(len(target), bool)}, {}
+    best = {"T": min(options("T"), default=(0,))}
+    while len(best) < max_leaves and min(best.values())[0] < 0:
+        _, path, name, cut, gain = best.pop(min(best, key=best.get))
+        splits[path] = name, cut, gain
+        for child, side in ((path + "L", columns[name] <= cut), (path + "R", columns[name] > cut)):
+            members[child] = members[path] & side
+            best[child] = min(options(child), default=(0,))
+    return members, splits
+
+
+def splits_by_path(tree, node=0, path="T"):
+    """The feature of every split of a fitted tree."""
+    if tree.left[node] == node:
+        return {}
+    left, right = (splits_by_path(tree, tree.left[node] + side, path + step) for side, step in enumerate("LR"))
+    return {path: tree.feature[node], **left, **right}
+
+
+def pairwise_derivatives(queries, grades, scores):
+    """Gradient and curvature of the ranking loss, pair by pair."""
+    gradient, curvature = np.zeros((2, len(scores)))
+    for better, worse in np.argwhere((queries[:, None] == queries) & (grades[:, None] > grades)):
+        weight, wrong = 2.0 ** grades[better] - 2.0 ** grades[worse], 1 / (1 + math.exp(scores[better] - scores[worse]))
+        gradient[[better, worse]] += -weight * wrong, weight * wrong
+        curvature[[better, worse]] += weight * wrong * (1 - wrong)
+    return np.array([gradient, curvature])
+
+
+def mean_ndcg(ranked: pd.DataFrame, query, depth=30):
+    """Over the queries with a relevant row; the rows are in the order of the ranking."""
+    lists = [list(grades) for _, grades in ranked.groupby(query, dropna=False).relevance if grades.any()]
+    return np.mean([dcg(grades, depth) / dcg(sorted(grades, reverse=True), depth) for grades in lists])
+
+
+def textbook_tree(features, gradient, curvature, depth, settings):
+    def pull(rows):
+        return -np.sign(gradient[rows].sum()) * max(abs(gradient[rows].sum()) - settings.l1, 0)
+
+    def score(rows):
+        return pull(rows) ** 2 / (curvature[rows].sum() + 1) / 2
+
+    everyone = np.ones(len(features), bool)
+    sides = [features[:, at] <= cut for at in range(features.shape[1]) for cut in np.unique(features[:, at])]
+    allowed = [left for left in sides if min(curvature[left].sum(), curvature[~left].sum()) >= 1]
+    left = max(allowed, key=lambda side: round(score(side) + score(~side), 9), default=None)
+    values = np.full(len(features), pull(everyone) / (curvature.sum() + 1))
+    if depth and left is not None and score(left) + score(~left) > score(everyone) + settings.min_gain:
+        for side in (left, ~left):
+            values[side] = textbook_tree(features[side], gradient[side], curvature[side], depth - 1, settings)
+    return values
