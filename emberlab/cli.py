@@ -1,4 +1,4 @@
-"""The command line: import raw files as tables, run a job, or run the tf-idf chain or a stage of it."""
+"""The command line: import raw files as tables, run a job, or run the tf-idf or crawl chain or a stage of one."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from emberlab.plans import all_jobs, archive
+from emberlab.plans import all_jobs, archive, crawl
 from emberlab.session import create_session
 from emberlab.sources.delimited import write_headerless_tsv
 from emberlab.sources.tables import RAW_READERS
@@ -53,17 +53,24 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("output")
     load.set_defaults(action=_import_files)
 
-    stages = {
+    tfidf_stages = {
         "tfidf": (_run_chain, "all three stages into one folder, resuming behind finished ones", ["records"]),
         "corpus": (_write_corpus, "archive records to lines of url and tokens", ["records"]),
         "dictionary": (_write_dictionary, "a corpus to lines of token and document count", ["corpus"]),
         "weights": (_write_weights, "a corpus and its dictionary to lines of weights", ["corpus", "dictionary"]),
     }
-    for name, (action, purpose, inputs) in stages.items():
-        stage = commands.add_parser(name, help=f"tf-idf chain: {purpose}")
-        for location in (*inputs, "output"):
-            stage.add_argument(location)
-        stage.set_defaults(action=action)
+    crawl_stages = {
+        "crawl": (_run_crawl, "all three stages into one folder, resuming behind finished ones", ["pages", "records"]),
+        "hits": (_write_hits, "archive records to tab-separated hits", ["records"]),
+        "store": (_write_store, "stored pages completed by the fetches of the hits", ["hits", "pages", "records"]),
+        "measures": (_write_measures, "hits and a completed store to JSON lines of measures", ["hits", "store"]),
+    }
+    for chain, stages in {"tf-idf": tfidf_stages, "crawl": crawl_stages}.items():
+        for name, (action, purpose, inputs) in stages.items():
+            stage = commands.add_parser(name, help=f"{chain} chain: {purpose}")
+            for location in (*inputs, "output"):
+                stage.add_argument(location)
+            stage.set_defaults(action=action)
     commands.choices["corpus"].add_argument("--language", help="keep only pages in this language, such as en")
     return parser
 
@@ -125,3 +132,23 @@ def _write_dictionary(options: argparse.Namespace) -> None:
 
 def _write_weights(options: argparse.Namespace) -> None:
     archive.write_weights(_session(options), options.corpus, options.dictionary, options.output)
+
+
+def _run_crawl(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    crawl.run_crawl_chain(*map(spark.read.parquet, (options.pages, options.records)), Workspace(spark, options.output))
+
+
+def _write_hits(options: argparse.Namespace) -> None:
+    crawl.write_hits(_session(options).read.parquet(options.records), options.output)
+
+
+def _write_store(options: argparse.Namespace) -> None:
+    pages, records = map(_session(options).read.parquet, (options.pages, options.records))
+    crawl.write_page_store(options.hits, pages, records, options.output)
+
+
+def _write_measures(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    with scratch(spark):
+        crawl.write_ranked_pages(spark, options.hits, options.store, options.output)

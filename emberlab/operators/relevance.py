@@ -16,14 +16,16 @@ def distinct_hits(results: DataFrame) -> DataFrame:
     return first_per_group(results, ["query_text", "url"], ["result_position", "result_page"])
 
 
-def measure_hits(hits: DataFrame, documents: DataFrame) -> DataFrame:
+def measure_hits(hits: DataFrame, documents: DataFrame, *carried: str) -> DataFrame:
     """The hits that have a document, with its lengths and counts and whether its title holds the query."""
-    pages = documents.select("url", "title", F.length("body_text").alias("body_length"), "header_count", "link_count")
+    body_length = F.length("body_text").alias("body_length")
+    pages = documents.select("url", "title", body_length, "header_count", "link_count", *carried)
     return hits.join(pages, "url").select(
         "query_text",
         "url",
         "result_page",
         "result_position",
+        *carried,
         F.length("title").alias("title_length"),
         "body_length",
         F.contains(F.lower("title"), F.lower("query_text")).alias("query_in_title"),

@@ -1,4 +1,8 @@
-"""The table work around a crawler: what to fetch, what to store, and what the fetched answers hold."""
+"""The table work around a crawler: what to fetch, what to store, and what the fetched answers hold.
+
+The `write_` functions are the stages of the chain from fetched result pages to measured hits. Each reads the files of
+the stages before it, so it can run alone.
+"""
 
 from __future__ import annotations
 
@@ -14,14 +18,67 @@ from emberlab.operators.crawl import (
     successful_fetches,
     unscraped_queries,
 )
+from emberlab.operators.documents import extract_documents
+from emberlab.operators.partitioning import salted_join, spread
+from emberlab.operators.relevance import measure_hits
 from emberlab.plans import job
 from emberlab.sources.delimited import read_headerless_tsv, write_headerless_tsv
 from emberlab.sources.schemas import HITS
 from emberlab.sources.tables import read_table
-from emberlab.storage import Workspace, checkpoint
+from emberlab.storage import Workspace, checkpoint, materialize
 
 RESULT_PAGE_PREFIX = "https://search.example/search?"
 
+_CRAWLED_PAGE = (
+    "query_text string, url string, result_page int, result_position int, is_new boolean, title_length int, "
+    "body_length int, query_in_title boolean, header_count int, link_count int"
+)
+
+
+def write_hits(records: DataFrame, output: str) -> int:
+    """Stage 1: tab-separated hits from the fetched result pages. Returns how many repeated urls were removed."""
+    hits = checkpoint(scrape_hits(records, RESULT_PAGE_PREFIX))
+    write_headerless_tsv(hits.drop("repeats"), output)
+    return hits.agg(F.sum("repeats")).first()[0] or 0
+
+
+def write_page_store(hits: str, pages: DataFrame, records: DataFrame, output: str) -> None:
+    """Stage 2: a `PageStore` of `pages`, completed by the first good fetch of every other url of the hits."""
+    store = PageStore(Workspace(pages.sparkSession, output))
+    store.start(pages)
+    wanted = missing_urls(read_headerless_tsv(pages.sparkSession, hits, HITS), store.pages())
+    store.merge(successful_fetches(records, wanted))
+
+
+def write_ranked_pages(spark: SparkSession, hits: str, store: str, output: str) -> None:
+    """Stage 3: JSON lines of the measured hits under `pages`, and of the others with a `reason` under `dropped`."""
+    listed, stored = read_headerless_tsv(spark, hits, HITS), PageStore(Workspace(spark, store)).pages()
+    wanted = stored.join(listed.select("url").distinct(), "url").withColumn("is_new", F.col("segment") > 0)
+    documents = materialize(extract_documents(spread(wanted, "url"), ["url", "is_new"]))
+    measure_hits(listed, documents, "is_new").write.json(f"{output}/pages")
+    known = stored.select("url", "segment").join(documents.select("url", "is_new"), "url", "left")
+    dropped = salted_join(listed, known, ["url"], ["query_text"], "left").where("is_new IS NULL")
+    reason = F.when(F.col("segment").isNull(), "no_page").otherwise("no_body").alias("reason")
+    dropped.select(*listed.columns, reason).write.json(f"{output}/dropped")
+
+
+def run_crawl_chain(pages: DataFrame, records: DataFrame, folder: Workspace) -> DataFrame:
+    """Run those of the three stages that are not finished in `folder`, and return the measured hits."""
+    spark = folder.spark
+    hits = folder.publish("hits", lambda path: write_hits(records, path))
+    store = folder.publish("page_store", lambda path: write_page_store(hits, pages, records, path))
+    ranked = folder.publish("ranked_pages", lambda path: write_ranked_pages(spark, hits, store, path))
+    folder.report("dropped_hits", spark.read.json(f"{ranked}/dropped", "reason string").groupBy("reason").count)
+    return spark.read.json(f"{ranked}/pages", _CRAWLED_PAGE)
+
+
+@job
+def crawl_to_page_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from fetched result pages over hit lists and the completed page store to measured hits, in stored stages."""
+    tables = "page_store", "archive_records"
+    folder = Workspace.for_inputs(spark, data_dir, *tables).child("crawl")
+    return run_crawl_chain(*(read_table(spark, data_dir, name) for name in tables), folder)
+
 
 @job
 def result_page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +93,8 @@ def result_page_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.for_inputs(spark, data_dir, "archive_records")
 
     def scrape(path: str) -> None:
-        hits = checkpoint(scrape_hits(read_table(spark, data_dir, "archive_records"), RESULT_PAGE_PREFIX))
-        write_headerless_tsv(hits.drop("repeats"), path)
-        workspace.report_figures("repeated_hits", removed=hits.agg(F.sum("repeats")).first()[0] or 0)
+        removed = write_hits(read_table(spark, data_dir, "archive_records"), path)
+        workspace.report_figures("repeated_hits", removed=removed)
 
     return read_headerless_tsv(spark, workspace.publish("scraped_hits", scrape), HITS)
 
