@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import re
 import sys
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emberlab.functions.batches import per_value
-from emberlab.functions.expressions import ColumnLike, column, let
+from emberlab.functions.expressions import ColumnLike, column, constant_array, let
 
 # English words that say nothing about a text's subject.
 STOP_WORDS = tuple(
@@ -57,7 +55,7 @@ _ASCII_FORMS = {
     "}": "⦄",
 }
 
-_ENTITY = re.compile(r"&(?:#0*([0-9]{1,7})|#[xX]0*([0-9a-fA-F]{1,6})|([A-Za-z0-9]+));")
+_ENTITY = r"\A&(#?[A-Za-z0-9]++);"
 
 
 def trim_white_space(text: ColumnLike) -> Column:
@@ -127,22 +125,39 @@ def plain_punctuation(text: ColumnLike) -> Column:
 
 def plain_ascii(text: ColumnLike) -> Column:
     """Typographic, invisible and control signs as ASCII, and named HTML 4 entities decoded; neither twice."""
-    forms = str.maketrans({sign: form for form, signs in _ASCII_FORMS.items() for sign in signs})
-
-    def simplify(value: str) -> str:
-        return _ENTITY.sub(lambda entity: _entity_character(entity) if entity[3] else entity[0], value.translate(forms))
-
-    return per_value(simplify, "string")(text)
+    single = {sign: form for form, signs in _ASCII_FORMS.items() for sign in signs if len(form) == 1}
+    plain = F.translate(text, "".join(single), "".join(single.values()))
+    for form in (form for form in _ASCII_FORMS if len(form) > 1):
+        plain = F.replace(plain, F.lit(_ASCII_FORMS[form]), F.lit(form))
+    return _with_entities_decoded(plain, _named_code)
 
 
 def decode_entities(text: ColumnLike) -> Column:
     """Decode numeric and named HTML 4 entities once; unknown ones stay as they are."""
-    return per_value(lambda value: _ENTITY.sub(_entity_character, value), "string")(text)
 
+    def code(entity: Column) -> Column:
+        decimal = F.regexp_extract(entity, r"\A#0*([0-9]{1,7})\z", 1).try_cast("int")
+        hexadecimal = F.conv(F.regexp_extract(entity, r"\A#[xX]0*([0-9a-fA-F]{1,6})\z", 1), 16, 10).try_cast("int")
+        return F.when(entity.startswith("#"), F.coalesce(decimal, hexadecimal)).otherwise(_named_code(entity))
+
+    return _with_entities_decoded(text, code)
+
+
+def _named_code(entity: Column) -> Column:
+    names, codes = constant_array(name2codepoint, "string"), constant_array(name2codepoint.values(), "int")
+    return F.try_element_at(F.map_from_arrays(names, codes), entity)
+
+
+def _with_entities_decoded(text: ColumnLike, code_of: Callable[[Column], Column]) -> Column:
+    """The text is cut before every ampersand, so that a piece holds one entity at most, at its start."""
+
+    def decoded(piece: Column) -> Column:
+        def replaced(code: Column) -> Column:
+            # The leading byte order mark keeps the decoder from swallowing an entity that stands for one.
+            character = F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32")
+            is_character = (code <= sys.maxunicode) & ~code.between(0xD800, 0xDFFF)
+            return F.when(is_character, F.concat(character, F.substr(piece, F.instr(piece, ";") + 1))).otherwise(piece)
+
+        return let(code_of(F.regexp_extract(piece, _ENTITY, 1)), replaced)
 
-def _entity_character(entity: re.Match) -> str:
-    decimal, hexadecimal, name = entity.groups()
-    code = name2codepoint.get(name) if name else int(decimal) if decimal else int(hexadecimal, 16)
-    if code is None or code > sys.maxunicode or 0xD800 <= code <= 0xDFFF:
-        return entity.group()
-    return chr(code)
+    return F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")
