@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from emberlab.functions.vectors import squared_distance
 from emberlab.operators.neighbours import NeighbourSearch
 from emberlab.operators.ordering import number_rows
-from emberlab.operators.partitioning import join_lookup
+from emberlab.operators.partitioning import join_lookup, salted_join
 from emberlab.storage import materialize, materialize_result
 
 _CLUSTER = ("id", "size", "variance", "mean")
+# So many tables of merges are folded into one, which bounds the plan however many waves there are.
+_TABLES_PER_PLAN = 32
 
 
 def average_linkage(rows: DataFrame) -> DataFrame:
@@ -42,6 +44,8 @@ def _merge_in_waves(rows: DataFrame) -> DataFrame:
             wave, left = _merge_mutual_neighbours(_pair_the_closest(wave)), remaining - 1
         merged = wave.where("right_id IS NOT NULL")
         merges.append(merged.select("id", "right_id", "height", "size"))
+        if len(merges) == _TABLES_PER_PLAN:
+            merges = [materialize(reduce(DataFrame.union, merges))]
         changed = merged.select(F.explode(F.array("id", "right_id")).alias("nearest"), F.lit(True).alias("changed"))
         marked, remaining = join_lookup(wave, changed, ["nearest"], how="left"), left
         clusters = marked.withColumn("nearest", F.when(F.col("changed").isNull(), F.col("nearest")))
@@ -51,7 +55,7 @@ def _merge_in_waves(rows: DataFrame) -> DataFrame:
 def _merges_of_copies(rows: DataFrame, clusters: DataFrame) -> DataFrame:
     """Equal vectors join their smallest id one by one, at height 0."""
     groups = clusters.where(F.col("size") > 1).select(F.col("mean").alias("vector"), F.col("id").alias("left_id"))
-    copies = rows.join(groups, "vector").where(F.col("id") != F.col("left_id")).select("left_id", "id")
+    copies = salted_join(rows, groups, ["vector"], ["id"]).where("id != left_id").select("left_id", "id")
     numbered = number_rows(copies, ["id"], "earlier", within=["left_id"])
     return numbered.select("left_id", "id", F.lit(0.0), F.col("earlier") + 2)
 
