@@ -12,8 +12,8 @@ from emberlab.functions.randomness import DEFAULT_SEED, uniform
 from emberlab.operators.feedback import is_impression, random_arm
 from emberlab.operators.ordering import number_and_count
 from emberlab.storage import Workspace
-from emberlab.streaming.feed import HOUR, HoldingConsumer, State, hour_of, micros
-from emberlab.streaming.tallies import distinct_feedback, new_rewards, tally_lists
+from emberlab.streaming.feed import HOUR, ONE_KEY_PER_LIST, HoldingConsumer, State, hour_of, micros
+from emberlab.streaming.tallies import new_rewards, tally_lists
 
 _REQUESTS = "event_id long, received long"
 _DECISIONS = "event_id long, request_no long, best_ranker string, explores boolean, chosen_ranker string"
@@ -37,18 +37,18 @@ class BanditPolicy(HoldingConsumer):
         warm_up: int = 10_000,
         epsilon: float = 0.1,
         seed: int = DEFAULT_SEED,
+        state_keys: int = ONE_KEY_PER_LIST,
     ):
-        super().__init__(folder)
+        super().__init__(folder, state_keys)
         self.arms, self.warm_up, self.epsilon, self.seed = list(arms), warm_up, epsilon, seed
 
     def prepare(self, events: DataFrame) -> DataFrame:
         requests = events.where(is_impression()).select("event_id", micros("received_at").alias("received"))
-        return distinct_feedback(events).unionByName(requests, allowMissingColumns=True)
+        return tally_lists(events, self.state_key()).unionByName(requests, allowMissingColumns=True)
 
     def advance(self, batch: DataFrame, state: State, commit: Workspace) -> State:
         is_request = F.col("event_id").isNotNull()
-        tallies = tally_lists(batch.where(~is_request), self, commit)
-        earned = new_rewards(tallies).where(F.col("ranker").isin(self.arms))
+        earned = new_rewards(batch.where(~is_request)).where(F.col("ranker").isin(self.arms))
         # Copies of an event share its time of receipt, so they meet here before any of them is decided.
         requests = batch.where(is_request).select("event_id", "received").union(self._waiting(state))
         rewards = [*map(tuple, state.get("rewards", [])), *map(tuple, earned.collect())]

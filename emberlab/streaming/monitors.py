@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberlab.storage import Workspace
 from emberlab.streaming.feed import FeedbackConsumer, State
-from emberlab.streaming.tallies import click_statistic_changes, distinct_feedback, new_rewards, tally_lists
+from emberlab.streaming.tallies import click_statistic_changes, new_rewards, tally_lists
 
 
 class RankerTotals(FeedbackConsumer):
@@ -22,11 +22,11 @@ class RankerTotals(FeedbackConsumer):
         """What a batch adds to each ranker's totals."""
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return distinct_feedback(events)
+        return tally_lists(events, self.state_key())
 
     def advance(self, batch: DataFrame, state: State, commit: Workspace) -> State:
         totals = self.totals(state)
-        both = totals.unionByName(self.changes(tally_lists(batch, self, commit)).select(*totals.columns))
+        both = totals.unionByName(self.changes(batch).select(*totals.columns))
         commit.write("totals", both.groupBy("ranker").sum().toDF(*totals.columns).to(totals.schema))
         return {"totals": [state["commit"]]}
 

@@ -1,39 +1,56 @@
 """Counts per result list, for statistics that must stay right however late an event arrives.
 
-Each batch commits what it adds: plain counts per list, hour of receipt, kind of event and ranker. The clicks of a
-robot are thus added up before any shuffle. A batch then needs its own counts and the earlier ones of the lists it
-touches. Since no lateness is too great, it looks for those in all earlier counts; prefer large batches.
+Spark's state store keeps, for every list, how many clicks and explored impressions of each ranker it has had. A batch
+fetches the totals of just the lists that it touches, so its cost does not grow with the age of the stream. Tasks add
+up their events before those reach the state, which makes the list of a robot no heavier than any other.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from emberlab.operators.feedback import is_click, is_exploration
-from emberlab.operators.partitioning import broadcast_if_small
-from emberlab.storage import Workspace
-from emberlab.streaming.feed import FeedbackConsumer, hour_of, micros
-
-_COUNTS = "search_uuid string, hour long, is_click boolean, ranker string, count long"
+from emberlab.streaming.feed import hour_of, micros
 
+_COUNTED_BY = ["search_uuid", "is_click", "ranker"]
+_TOTAL = "search_uuid string, is_click boolean, ranker string, count long"
+_TALLY = f"{_TOTAL}, hour long"
 
-def distinct_feedback(events: DataFrame) -> DataFrame:
-    """The stream's clicks and explored impressions, each once, as `search_uuid`, `hour`, `is_click` and `ranker`."""
-    columns = "search_uuid", hour_of(micros("received_at")).alias("hour"), is_click().alias("is_click"), "ranker"
-    counted = events.where(is_click() | is_exploration()).select("event_id", *columns)
-    return counted.dropDuplicates(["event_id"]).drop("event_id")
 
-
-def tally_lists(feedback: DataFrame, consumer: FeedbackConsumer, commit: Workspace) -> DataFrame:
-    """Commit the `count`s of a batch, and return them with the earlier totals of their lists, where `hour` is null."""
-    earlier = consumer.committed("counts", _COUNTS)
-    fresh = commit.write("counts", feedback.groupBy("search_uuid", "hour", "is_click", "ranker").count())
-    if not earlier.inputFiles():
-        return fresh
-    touched = broadcast_if_small(fresh.select("search_uuid"), F.octet_length("search_uuid"))
-    totals = earlier.join(touched, "search_uuid", "left_semi").groupBy("search_uuid", "is_click", "ranker")
-    return fresh.unionByName(totals.agg(F.sum("count").alias("count")), allowMissingColumns=True)
+def tally_lists(events: DataFrame, state_key: Column) -> DataFrame:
+    """The stream's distinct clicks and explored impressions as `count`s by list, `is_click`, `ranker` and `hour` of
+    receipt. Each batch also has the earlier totals of its lists, where `hour` is null.
+    """
+    columns = "search_uuid", is_click().alias("is_click"), "ranker", hour_of(micros("received_at")).alias("hour")
+    distinct = events.where(is_click() | is_exploration()).select("event_id", *columns).dropDuplicates(["event_id"])
+    lists = distinct.drop("event_id").mapInArrow(_count_within_task, _TALLY).withColumn("key", state_key).groupBy("key")
+    totals = f"totals array<struct<{_TOTAL}>>"
+    return lists.applyInPandasWithState(_with_earlier_totals, _TALLY, totals, "update", GroupStateTimeout.NoTimeout)
+
+
+def _count_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = pa.table(batch).group_by([*_COUNTED_BY, "hour"], use_threads=False).aggregate([([], "count_all")])
+        yield from counts.rename_columns({"count_all": "count"}).select([*_COUNTED_BY, "count", "hour"]).to_batches()
+
+
+def _with_earlier_totals(_, fresh: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    earlier = list(map(tuple, state.get[0])) if state.exists else []
+    added = [row for part in fresh for row in zip(*(part[name].tolist() for name in (*_COUNTED_BY, "count", "hour")))]
+    totals: Counter = Counter()
+    for row in earlier + added:
+        totals[row[:3]] += row[3]
+    state.update(([(*counted_by, count) for counted_by, count in totals.items()],))
+    touched = {row[0] for row in added}
+    both = added + [(*row, None) for row in earlier if row[0] in touched]
+    yield pd.DataFrame(both, columns=[*_COUNTED_BY, "count", "hour"])
 
 
 def click_statistic_changes(tallies: DataFrame) -> DataFrame:
