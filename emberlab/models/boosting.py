@@ -14,7 +14,7 @@ counted when, and never which tree comes out.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -115,8 +115,8 @@ class _LogisticLoss(Loss):
 _LOSSES = {"squared": _SquaredLoss(), "logistic": _LogisticLoss()}
 # A histogram lists the bins that have curvature, so every row needs some.
 _LEAST_CURVATURE = 1e-16
-# Margins and gradients are stored for every tree of several passes, but only for one in so many drafted ones.
-_DRAFTED_TREES_PER_STORE = 8
+# A new tree's margins and gradients are stored if the stored ones are so many passes old; else each pass derives them.
+_PASSES_PER_STORE = 6
 
 
 def sums_by_side(values: np.ndarray, learns: np.ndarray) -> np.ndarray:
@@ -149,7 +149,8 @@ def fit_boosted_trees(
     def label_sums(block: Block, _) -> list[np.ndarray]:
         return [block["subsets"].sum(0), block["label"] @ block["subsets"]]
 
-    with TrainingRows(rows if watch else used, key, columns, seed) as training:
+    # Every task returns an entry for each column that it meets, so wide rows are worth fewer tasks.
+    with TrainingRows(rows if watch else used, key, columns, seed, 2000 + sum(widths.values()) // 8) as training:
         counts, sums = training.total(label_sums, size=2 * len(models)) or np.zeros((2, len(models)))
         ensembles = []
         for number, (settings, _) in enumerate(models):
@@ -168,8 +169,9 @@ def boost(
     """Grow the ensembles on rows that have their columns, and `subsets` with a flag for each of them."""
     binnings = {each.settings.column: each.binning for each in ensembles}
     training.rewrite(partial(_binned, binnings=binnings, bases=[each.base for each in ensembles]))
-    while training.count and (running := [each for each in ensembles if len(each.trees) < each.settings.trees]):
-        _add_trees(training, running, watch)
+    most = max(each.settings.trees for each in ensembles) if training.count else 0
+    for count in range(1, most + 1) if go_on else [most]:
+        _grow_to(count, training, ensembles, watch)
         if go_on and not go_on([each.fitted() for each in ensembles]):
             break
     if watch and training.count:
@@ -205,16 +207,28 @@ class GrowingEnsemble:
     def next_round(self) -> Round:
         return Round(self.number, self.settings.column, self.trees[self.stored_trees :], self.loss)
 
-    def start_tree(self) -> None:
+    @property
+    def is_between_trees(self) -> bool:
+        return not (self.growing and self.growing[0].counted)
+
+    def start_tree(self, training: TrainingRows) -> None:
         """Make `growing` the next tree, followed by the drafts of those after it."""
+        self.loss = self.loss.before_tree(training, self)
         number, drafts = len(self.trees), self.growing[1:]
         ahead = range(number + len(drafts), min(number + self.settings.drafts + 1, self.settings.trees))
         own, *later = *drafts, *(_GrowingTree(self, each, [Node("T")]) for each in ahead)
         self.growing = [_GrowingTree(self, number, own.growth.explored()), *later]
 
-    def finish_tree(self) -> None:
-        rate = self.settings.learning_rate
-        self.trees.append(Tree.of(self.growing[0].growth.nodes(), lambda sums: rate * self.rule.step(sums)))
+    def unfinished(self) -> list[_GrowingTree]:
+        return [tree for tree in self.growing if tree.counted]
+
+    def deepen(self, answers: Iterator) -> None:
+        """Take the answers to the requests of the `unfinished` trees."""
+        for tree in self.unfinished():
+            tree.deepen(next(answers), next(answers))
+        if self.is_between_trees:
+            rate = self.settings.learning_rate
+            self.trees.append(Tree.of(self.growing[0].growth.nodes(), lambda sums: rate * self.rule.step(sums)))
 
     def note(self, watched: Any) -> None:
         self.watched = watched
@@ -347,28 +361,27 @@ class _GrowingTree:
         self._parents = self.growth.open_splits()
 
 
-def _add_trees(training: TrainingRows, ensembles: list[GrowingEnsemble], watch: bool) -> None:
-    for ensemble in ensembles:
-        ensemble.loss = ensemble.loss.before_tree(training, ensemble)
-        ensemble.start_tree()
-    if not all(each.settings.drafts and len(each.trees) % _DRAFTED_TREES_PER_STORE for each in ensembles):
-        training.advance(partial(_with_progress, rounds={each.number: each.next_round() for each in ensembles}))
-        for ensemble in ensembles:
-            ensemble.stored_trees = len(ensemble.trees)
-    while any(each.growing[0].counted for each in ensembles):
-        asking = {each: [tree for tree in each.growing if tree.counted] for each in ensembles}
-        asking = {each: trees for each, trees in asking.items() if trees}
-        requests = [(each.next_round(), [tree.request() for tree in trees]) for each, trees in asking.items()]
-        size = sum(tree.size for trees in asking.values() for tree in trees)
-        answers = iter(training.total(partial(_measure, watch=watch), requests, size=size))
-        for ensemble, trees in asking.items():
-            if watch:
+def _grow_to(count: int, training: TrainingRows, ensembles: Sequence[GrowingEnsemble], watch: bool) -> None:
+    """An ensemble whose tree is finished starts the next one at once, whatever the others are at."""
+    stored_age = _PASSES_PER_STORE
+    while running := [each for each in ensembles if len(each.trees) < min(count, each.settings.trees)]:
+        starting = [each for each in running if each.is_between_trees]
+        for ensemble in starting:
+            ensemble.start_tree(training)
+        if starting and stored_age >= _PASSES_PER_STORE:
+            training.advance(partial(_with_progress, rounds={each.number: each.next_round() for each in running}))
+            stored_age = 0
+            for ensemble in running:
+                ensemble.stored_trees = len(ensemble.trees)
+        watched = {each.number for each in starting if watch}
+        requests = [(each.next_round(), [tree.request() for tree in each.unfinished()]) for each in running]
+        size = sum(tree.size for each in running for tree in each.unfinished())
+        answers = iter(training.total(partial(_measure, watched=watched), requests, size=size))
+        for ensemble in running:
+            if ensemble.number in watched:
                 ensemble.note(next(answers))
-            for tree in trees:
-                tree.deepen(next(answers), next(answers))
-        watch = False
-    for ensemble in ensembles:
-        ensemble.finish_tree()
+            ensemble.deepen(answers)
+        stored_age += 1
 
 
 def _binned(block: Block, binnings: dict[str, Binning], bases: list[float]) -> Block:
@@ -381,10 +394,10 @@ def _with_progress(block: Block, rounds: dict[int, Round]) -> Block:
     return {**block, "progress": [rounds[model].progress(block) if model in rounds else old for model, old in kept]}
 
 
-def _measure(block: Block, requests: list[tuple[Round, list[_Request]]], watch: bool) -> list:
+def _measure(block: Block, requests: list[tuple[Round, list[_Request]]], watched: set[int]) -> list:
     answers = []
     for start, own in requests:
         margins, weights = start.progress(block)
-        answers += [start.watch(block, margins)] if watch else []
+        answers += [start.watch(block, margins)] if start.model in watched else []
         answers += [part for request in own for part in request.answer(block, start, weights)]
     return answers

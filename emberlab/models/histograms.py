@@ -7,6 +7,7 @@ row, so its size follows the cells of the rows and not the number of columns.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise, starmap
 from typing import NamedTuple
@@ -63,8 +64,9 @@ class Binning:
             return DenseCells(np.ascontiguousarray(np.array(bins, np.uint8).T))
         rows, columns, values = features.cells()
         bins = 1 + (self.edges[columns] < values[:, None]).sum(axis=1)
-        keys = np.sort((rows * self.width + columns) << _BIN_BITS | bins)
-        return SparseCells(self.width, features.offsets - features.offsets[0], np.append(keys, np.iinfo(np.int64).max))
+        keys = (columns << _BIN_BITS | bins).astype(np.min_scalar_type(-self.width << _BIN_BITS))
+        by_key, offsets = np.argsort(keys, kind="stable"), features.offsets - features.offsets[0]
+        return SparseCells(self.width, offsets, keys, keys[by_key], rows[by_key].astype(np.int32))
 
 
 @dataclass(frozen=True)
@@ -93,25 +95,30 @@ class DenseCells:
 
 @dataclass(frozen=True)
 class SparseCells:
-    """Ascending `keys` of row, feature and bin for the cells that are present, and a last one above all."""
+    """The `keys` of feature and bin of the cells that are present, row by row; and sorted, with the row of each."""
 
     width: int
     offsets: np.ndarray
     keys: np.ndarray
+    sorted_keys: np.ndarray
+    sorted_rows: np.ndarray
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def bins_at(self, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
-        wanted = (rows * np.int64(self.width) + features) << _BIN_BITS
-        bins = self.keys.take(np.searchsorted(self.keys, wanted)) - wanted
-        return bins * (bins <= _LAST_BIN)
+    def holders(self, features: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[np.ndarray]:
+        """For each feature, the rows whose bin of it lies from `low` to `high`."""
+        starts, stops = (
+            np.searchsorted(self.sorted_keys, (features << _BIN_BITS | bins).astype(self.keys.dtype), side).tolist()
+            for bins, side in ((low, "left"), (high, "right"))
+        )
+        return (self.sorted_rows[start:stop] for start, stop in zip(starts, stops, strict=True))
 
     def histogram(self, rows: np.ndarray, nodes: np.ndarray, weights: np.ndarray, _: None = None) -> Histogram:
         """The sums of the two `weights` of `rows` by their `nodes`, for all features that they have."""
         counts = self.offsets[rows + 1] - self.offsets[rows]
         cells = np.repeat(self.offsets[rows] + counts - np.cumsum(counts), counts) + np.arange(counts.sum())
-        keys = self.keys.take(cells) + np.repeat((nodes - rows) * np.int64(self.width << _BIN_BITS), counts)
+        keys = self.keys.take(cells) + np.repeat(nodes * np.int64(self.width << _BIN_BITS), counts)
         return Histogram.of(keys, np.repeat(weights, counts, axis=1))
 
 
@@ -205,6 +212,10 @@ class Histogram:
         if not len(self.keys):
             return {}
         starts, lengths = _runs(self.keys >> _BIN_BITS)
+        if sparse and not (heavy := np.add.reduceat(self.sums[1], starts) >= rule.min_child_weight).all():
+            # Most sparse features are too rare in a node to fill a child of it.
+            kept = np.flatnonzero(np.repeat(heavy, lengths))
+            return Histogram(self.keys[kept], self.sums[:, kept]).best_splits(totals, width, rule, allowed, sparse)
         nodes, features = np.divmod(self.keys.take(starts) >> _BIN_BITS, width)
         running, whole = self.sums.cumsum(axis=1), np.repeat(totals.take(nodes, axis=1), lengths, axis=1)
         before = running - self.sums

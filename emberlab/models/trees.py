@@ -14,7 +14,7 @@ from pyspark.sql import Column
 
 from emberlab.functions.batches import SparseRows, from_matrix, per_batch, to_matrix
 from emberlab.functions.expressions import ColumnLike, sigmoid
-from emberlab.models.histograms import Binning, Cells, Split
+from emberlab.models.histograms import Binning, Cells, SparseCells, Split
 from emberlab.storage import Workspace
 
 # No bin lies in this range, so a leaf sends every row "left", to itself.
@@ -106,6 +106,8 @@ class Tree(NamedTuple):
 
     def leaves(self, cells: Cells, rows: np.ndarray) -> np.ndarray:
         """Inside a task: the node that each of the `rows` reaches."""
+        if isinstance(cells, SparseCells):
+            return self._leaves_by_columns(cells).take(rows)
         reached, is_split = np.zeros(len(rows), np.int64), self.low <= self.high
         moving, nodes = np.arange(len(rows) * is_split[0]), reached
         while len(moving):
@@ -120,6 +122,24 @@ class Tree(NamedTuple):
     def predict(self, cells: Cells) -> np.ndarray:
         return self.value.take(self.leaves(cells, np.arange(len(cells))))
 
+    def highest_value(self, least: np.ndarray, greatest: np.ndarray, node: int = 0) -> np.ndarray:
+        """The best leaf that dense rows can reach whose bins, given by [feature, row], lie between the two."""
+        if self.left[node] == node:
+            return self.value[node]
+        left, right = (self.highest_value(least, greatest, self.left[node] + side) for side in (0, 1))
+        some_right, all_right = (bins[self.feature[node]] >= self.low[node] for bins in (greatest, least))
+        return np.where(all_right, right, np.where(some_right, np.maximum(left, right), left))
+
+    def _leaves_by_columns(self, cells: SparseCells) -> np.ndarray:
+        """A split touches only the rows that have its feature. Others keep the mark of their last turn to the right."""
+        marks, mark_of, leaf_of = np.zeros(len(cells), np.int64), {0: 0}, np.arange(len(self.left))
+        nodes = np.flatnonzero(self.low <= self.high)
+        holders = cells.holders(self.feature[nodes], self.low[nodes], self.high[nodes])
+        for node, left, rows in zip(nodes.tolist(), self.left[nodes].tolist(), holders, strict=True):
+            marks[rows.compress(marks.take(rows) == mark_of[node])] = left + 1
+            mark_of[left], mark_of[left + 1], leaf_of[mark_of[node]] = mark_of[node], left + 1, left
+        return leaf_of.take(marks)
+
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -154,6 +174,16 @@ class TreeEnsemble:
     def probability(self, features: ColumnLike) -> Column:
         return sigmoid(self.margin(features))
 
+    def highest_probability(self, one: ColumnLike, other: ColumnLike) -> Column:
+        """A ceiling for the `probability` of all dense rows whose every feature lies between those of the two."""
+
+        def highest_margins(*corners: pa.Array) -> pa.Array:
+            least, greatest = np.sort([self.binning(to_matrix(each)).bins.T for each in corners], axis=0)
+            steps = (tree.highest_value(least, greatest) for tree in self.trees)
+            return pa.array(sum(steps, np.full(len(corners[0]), self.base)))
+
+        return sigmoid(per_batch(highest_margins, "double")(one, other))
+
     def feature_gains(self) -> np.ndarray:
         """By how much the splits on each feature lowered the loss."""
         nodes = self._all_nodes()
