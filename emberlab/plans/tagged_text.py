@@ -38,7 +38,11 @@ _TOKEN_KEY = ["text_id", "sentence_no", "token_no"]
 @job
 def page_token_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stored pages into sentences and tokens with lemma, word class and entity tag, by learned rules."""
-    return _tagger(spark, data_dir).tag(split_tokens(page_documents(spark, data_dir), ["url"], "body_text"))
+
+    def tag() -> DataFrame:
+        return _tagger(spark, data_dir).tag(split_tokens(page_documents(spark, data_dir), ["url"], "body_text"))
+
+    return Workspace.for_inputs(spark, data_dir, "page_store", "tagged_tokens").table("tagged_pages", tag)
 
 
 @job
