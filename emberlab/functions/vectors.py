@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from emberlab.functions.batches import from_matrix, per_batch, to_matrix
-from emberlab.functions.expressions import ColumnLike, column
+from emberlab.functions.expressions import ColumnLike, column, let
 
 SPARSE_VECTOR = "map<bigint,double>"
 
@@ -67,6 +67,30 @@ def distances_to(vector: ColumnLike, points: np.ndarray) -> Column:
     return per_batch(measure_distances, "array<double>")(vector)
 
 
+def reshape(vector: ColumnLike, width: int) -> Column:
+    """The elements as a matrix, row by row; `flatten` undoes it. A length that leaves a short row is refused."""
+    if width < 1:
+        raise ValueError(f"a row holds one element at least, not {width}")
+
+    def rows_of(values: Column) -> Column:
+        starts = F.slice(values, 1, (F.size(values) / width).cast("int"))
+        rows = F.transform(starts, lambda _, row: F.slice(values, row * width + 1, width))
+        return F.when(F.array_size(values) % width != 0, F.raise_error(f"no whole rows of {width}")).otherwise(rows)
+
+    return let(vector, rows_of)
+
+
+def transpose(matrix: ColumnLike) -> Column:
+    """The columns of an array of rows. Where rows differ in length, the short ones are filled up with nulls."""
+
+    def columns_of(rows: Column) -> Column:
+        places = F.array_repeat(F.lit(0), F.coalesce(F.array_max(F.transform(rows, F.array_size)), F.lit(0)))
+        columns = F.transform(places, lambda _, at: F.transform(rows, lambda row: F.get(row, at)))
+        return F.when(rows.isNotNull(), columns)
+
+    return let(matrix, columns_of)
+
+
 def is_zero(vector: ColumnLike) -> Column:
     return ~F.exists(vector, lambda value: value != 0)
 
