@@ -49,27 +49,22 @@ class Network:
     parameters: Sequence[np.ndarray] = ()
     epochs_done: int = 0
 
-    def train(
-        self, rows: DataFrame, key: Sequence[str], schedule: Schedule, every_epoch: bool = False
-    ) -> Iterator[Network]:
+    def train(self, rows: DataFrame, key: Sequence[str], schedule: Schedule) -> Iterator[Network]:
         """Learn `label`, a class number, from the flat array `features`, going on from the epochs done.
 
-        Yields the network whenever the copies are averaged, or as of `every_epoch`.
+        Yields the network whenever the copies are averaged.
         """
         network = self if self.parameters else self.initialised(schedule.seed)
         columns = {"features": F.col("features").cast("array<float>"), "label": F.col("label").cast("int")}
         with TrainingRows(rows, key, columns, schedule.seed, shard_rows=schedule.shard_rows) as training:
             to_do = range(self.epochs_done + 1, schedule.epochs + 1)
             for run in slices(len(to_do), schedule.epochs_per_average):
-                reported = to_do[run] if every_epoch else to_do[run][-1:]
-                stages = [network.parameters] * len(reported)
-                train_shards = partial(_train_shards, schedule=schedule, epochs=to_do[run], reported=reported)
-                size = len(reported) * sum(parameter.size for parameter in network.parameters)
+                train_shards = partial(_train_shards, schedule=schedule, epochs=to_do[run])
+                size = sum(parameter.size for parameter in network.parameters)
                 if totals := training.total_by_task(train_shards, network, size=size):
-                    stages = list(zip(*((total / totals[0]).astype(np.float32) for total in totals[1:]), strict=True))
-                    network = replace(network, parameters=stages[-1])
-                for epoch, parameters in zip(reported, stages, strict=True):
-                    yield replace(network, parameters=parameters, epochs_done=epoch)
+                    averaged = [(total / totals[0]).astype(np.float32) for total in totals[1:]]
+                    network = replace(network, parameters=averaged)
+                yield replace(network, epochs_done=to_do[run][-1])
 
     def fit(self, rows: DataFrame, key: Sequence[str], schedule: Schedule) -> Network:
         """The network after the last epoch of `train`."""
@@ -143,10 +138,8 @@ def predict_with_each(networks: Sequence[Network], rows: DataFrame, name: str) -
     return rows.withColumn(name, per_batch(class_probabilities, "array<double>")("features"))
 
 
-def _train_shards(
-    blocks: Iterator[Block], network: Network, schedule: Schedule, epochs: range, reported: range
-) -> list[np.ndarray]:
-    """A task's row count, then each parameter at the reported epochs, summed over its shards by their row counts."""
+def _train_shards(blocks: Iterator[Block], network: Network, schedule: Schedule, epochs: range) -> list[np.ndarray]:
+    """A task's row count, then each parameter after the epochs, summed over its shards by their row counts."""
     pieces = (
         (shard, block["features"][block["shard"] == shard], block["label"][block["shard"] == shard])
         for block in blocks
@@ -155,25 +148,18 @@ def _train_shards(
     totals = []
     for shard, own in groupby(pieces, key=lambda piece: piece[0]):
         features, labels = map(np.concatenate, zip(*(piece[1:] for piece in own), strict=True))
-        stages = _descend(network, features, labels, shard, schedule, epochs, reported)
-        weighted = [len(labels), *(len(labels) * np.array(each, float) for each in zip(*stages, strict=True))]
+        learned = _descend(network, features, labels, shard, schedule, epochs)
+        weighted = [len(labels), *(len(labels) * each.astype(float) for each in learned)]
         totals = [total + part for total, part in zip(totals, weighted, strict=True)] if totals else weighted
     return totals
 
 
 def _descend(
-    network: Network,
-    features: np.ndarray,
-    labels: np.ndarray,
-    shard: int,
-    schedule: Schedule,
-    epochs: range,
-    reported: range,
-) -> list[list[np.ndarray]]:
-    """Mini-batch gradient descent on one shard. Returns the parameters after each reported epoch."""
+    network: Network, features: np.ndarray, labels: np.ndarray, shard: int, schedule: Schedule, epochs: range
+) -> Sequence[np.ndarray]:
+    """The parameters after mini-batch gradient descent on one shard."""
     network = replace(network, parameters=[parameter.copy() for parameter in network.parameters])
     velocities = [np.zeros_like(parameter) for parameter in network.parameters]
-    stages = []
     for epoch in epochs:
         generator = np.random.default_rng([schedule.seed, epoch, shard])
         order = generator.permutation(len(labels))
@@ -183,6 +169,4 @@ def _descend(
                 velocity *= schedule.momentum
                 velocity += step
                 parameter -= velocity
-        if epoch in reported:
-            stages.append([parameter.copy() for parameter in network.parameters])
-    return stages
+    return network.parameters
