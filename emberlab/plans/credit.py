@@ -43,7 +43,7 @@ MODEL_INPUTS = (*_NUMBERS, *(name for name, _ in _INDICATORS))
 CREDIT_SPLIT = Split(test_share=0.2, folds=3)
 LOGISTIC_GRID = tuple(Objective("logistic", c) for c in (0.0001, 0.01, 0.5, 1, 5, 10, 50, 70, 100))
 SELECTION_BOOSTING = Boosting(trees=400, depth=4, max_leaves=10, learning_rate=0.03, row_share=0.7, drafts=2)
-CURVE_BOOSTING = Boosting(trees=1000, depth=3, learning_rate=0.03, row_share=0.6, drafts=2)
+CURVE_BOOSTING = Boosting(trees=1000, depth=3, max_leaves=8, learning_rate=0.03, row_share=0.6, drafts=2)
 
 
 def derive_features(accounts: DataFrame) -> DataFrame:
@@ -98,18 +98,22 @@ def credit_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def credit_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the training and validation AUC of boosted trees change from 50 to 1,000 trees."""
+def credit_boosting_curve(spark: SparkSession, data_dir: str, depth: int | None = 3) -> DataFrame:
+    """Show how the training and validation AUC of boosted trees change from 50 to 1,000 trees.
+
+    A tree has at most eight leaves. Without a `depth` it may take any shape, at about twice the passes.
+    """
+    settings = replace(CURVE_BOOSTING, depth=depth)
     rows, counts = _curve_examples(spark, data_dir), (50, *range(100, CURVE_BOOSTING.trees + 1, 100))
-    (model,) = fit_boosted_trees(rows, ["account_id"], len(MODEL_INPUTS), [(CURVE_BOOSTING, F.col("is_train"))])
+    (model,) = fit_boosted_trees(rows, ["account_id"], len(MODEL_INPUTS), [(settings, F.col("is_train"))])
     curve = learning_curve(rows, model.staged_margins("features", counts), counts, "is_train")
     return curve.withColumnRenamed("step", "tree_count")
 
 
 @job
-def credit_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the inputs of 200 boosted trees by their share of the gain of all splits."""
-    settings = replace(CURVE_BOOSTING, trees=200)
+def credit_feature_importance(spark: SparkSession, data_dir: str, depth: int | None = 3) -> DataFrame:
+    """Rank the inputs of 200 boosted trees, shaped as for the curve, by their share of the gain of all splits."""
+    settings = replace(CURVE_BOOSTING, trees=200, depth=depth)
     rows = _curve_examples(spark, data_dir)
     (model,) = fit_boosted_trees(rows, ["account_id"], len(MODEL_INPUTS), [(settings, F.col("is_train"))])
     gains, shares = model.feature_gains(), dict.fromkeys(MODEL_INPUTS, 0.0)
