@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlab.functions.expressions import let
 from emberlab.llm.decontamination import find_contamination
 from emberlab.llm.frames import store_result
 from emberlab.llm.jobs import MIXTURE
@@ -26,7 +27,6 @@ from emberlab.sources.tables import read_table
 from emberlab.storage import Workspace, scratch
 
 LEAST_LANGUAGE_SHARE = 0.5
-LEAST_SHARE_LEFT = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,17 +43,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(
-    spark: SparkSession, docs: DataFrame, sf_dir: str, least_share_left: float = LEAST_SHARE_LEFT
+    spark: SparkSession, docs: DataFrame, sf_dir: str, stub_share: float = 0.5, boilerplate_lines: int = 3
 ) -> DataFrame:
     """Take out lines that occurred before, and bring `n_chars` up to date. Null and empty texts stay.
 
-    A document is dropped if no more than `least_share_left` remains of both its lines and its characters. That is the
-    stub of a copy, which the next stage could no longer tell from a short original.
+    A document that loses all its lines is dropped. So is the stub of a near copy, which the next stage could no longer
+    recognise: it has lost more than `boilerplate_lines` different lines, and at most `stub_share` of its text is left.
+    Lines that a document merely repeats itself count once.
     """
-    cleaned = remove_repeated_lines(_wrapped(docs).withColumn("chars_before", F.length("text")))
-    keeps_lines = F.col("n_lines") - F.col("n_removed_lines") > least_share_left * F.col("n_lines")
-    keeps_text = F.length("text") > least_share_left * F.col("chars_before")
-    remaining = cleaned.where((F.col("n_removed_lines") == 0) | keeps_lines | keeps_text)
+    cleaned = remove_repeated_lines(_wrapped(docs).withColumn("before", _different_lines()))
+    before, after = F.col("before"), _different_lines()
+    is_stub = (before["lines"] - after["lines"] > boilerplate_lines) & (after["bytes"] <= stub_share * before["bytes"])
+    remaining = cleaned.where(F.expr("n_removed_lines = 0") | (F.expr("n_removed_lines < n_lines") & ~is_stub))
     return _unwrapped(remaining, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
@@ -115,6 +116,15 @@ def run_resumable(sf_dir: str, folder: Workspace) -> DataFrame:
     return docs
 
 
+def _different_lines() -> Column:
+    """How many different `lines` the text has, and their `bytes`."""
+
+    def measured(lines: Column) -> Column:
+        return F.struct(F.size(lines).alias("lines"), F.octet_length(F.array_join(lines, "")).alias("bytes"))
+
+    return let(F.array_distinct(F.split("text", "\n")), measured)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Id and text for an operator, and the other columns inside `given`, where no result can replace them."""
     return spread_files(docs).select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("given"))
