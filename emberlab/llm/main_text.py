@@ -90,6 +90,7 @@ class _Box:
     points: float = 0.0
     all_points: float = 0.0
     has_headline: bool = False
+    has_heading: bool = False
     has_own_prose: bool = False
 
     @property
@@ -110,6 +111,12 @@ class _Box:
         """Comments and teasers have no paragraph of their own, only items with a link each."""
         return self.links > 1 and not self.has_own_prose
 
+    @property
+    def reads_as_section(self) -> bool:
+        """Unlike a notice or an advert, which is one block of prose without a heading."""
+        is_marked = self.has_heading or self.is_content or self.tag == "section"
+        return self.prose_blocks >= (1 if is_marked else 2) and not self.is_thread
+
     def ancestors(self) -> Iterator[_Box]:
         box = self
         while box := box.parent:
@@ -219,6 +226,7 @@ def _add_up(boxes: list[_Box]) -> None:
         parent.links += box.links
         parent.prose_blocks += box.prose_blocks
         parent.headlines += box.headlines
+        parent.has_heading |= box.tag in HEADINGS
         if box.prose_blocks and (box.text or box.tag == "p"):
             parent.has_own_prose = True
 
@@ -262,7 +270,7 @@ def _weigh_by_structure(boxes: list[_Box]) -> None:
             box.trust = 1.0
         elif box.trust < 1:
             is_story = box.headlines and box.prose_blocks > 1
-            box.trust = _DOUBTFUL if is_story else box.trust * bool(box.prose_blocks and not box.is_thread)
+            box.trust = _DOUBTFUL if is_story else box.trust * box.reads_as_section
     for box in _page_wrappers(boxes):
         box.trust, box.names = 1.0, box.names - _HEADER_WORDS
     _distrust_nested_articles(boxes)
@@ -320,7 +328,7 @@ def _whole_article(best: _Box) -> _Box:
 
 def _continues(sibling: _Box, best: _Box) -> bool:
     """Whether a sibling of the best container belongs to the article too."""
-    if sibling.link_density > _PROSE_LINK_DENSITY:
+    if sibling.link_density > _PROSE_LINK_DENSITY or (sibling.trust < best.trust and sibling.tag != "section"):
         return False
     alike = sibling.tag == best.tag and sibling.names == best.names
     if best.tag in _ARTICLES:
