@@ -29,6 +29,7 @@ from emberlab.functions.randomness import DEFAULT_SEED, uniform_draws
 from emberlab.models.histograms import Binning, Histogram, Penalties
 from emberlab.models.training import Block, TrainingRows
 from emberlab.models.trees import Growth, Node, Tree, TreeEnsemble
+from emberlab.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,7 @@ _LOSSES = {"squared": _SquaredLoss(), "logistic": _LogisticLoss()}
 # A histogram lists the bins that have curvature, so every row needs some.
 _LEAST_CURVATURE = 1e-16
 # A new tree's margins and gradients are stored if the stored ones are so many passes old; else each pass derives them.
-_PASSES_PER_STORE = 6
+_PASSES_PER_STORE = 12
 
 
 def sums_by_side(values: np.ndarray, learns: np.ndarray) -> np.ndarray:
@@ -144,7 +145,8 @@ def fit_boosted_trees(
     subsets = F.array(*(subset for _, subset in models))
     columns = {**{name: name for name in widths}, "label": F.col("label").cast("double"), "subsets": subsets}
     used = rows.where(F.array_contains(subsets, True))
-    binnings = {name: Binning.fit(used, name, count) for name, count in widths.items()}
+    fits = (partial(Binning.fit, used, name, count) for name, count in widths.items())
+    binnings = dict(zip(widths, concurrently(rows.sparkSession, *fits), strict=True))
 
     def label_sums(block: Block, _) -> list[np.ndarray]:
         return [block["subsets"].sum(0), block["label"] @ block["subsets"]]

@@ -165,7 +165,7 @@ class Histogram:
     sums: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, weights: np.ndarray) -> Histogram:
+    def of(cls, keys: np.ndarray, weights: np.ndarray, sorting: str = "quicksort") -> Histogram:
         if not len(keys):
             return cls(keys, weights)
         if keys.max() < _PLACES_PER_CELL * len(keys):
@@ -175,7 +175,11 @@ class Histogram:
             listed = np.flatnonzero(filled)
             return cls(listed, np.array([gradient.take(listed), curvature.take(listed)]))
         counted = np.flatnonzero(keys & _LAST_BIN)
-        return cls._added_up(keys, weights, counted.take(np.argsort(keys.take(counted))))
+        order = counted.take(np.argsort(keys.take(counted), kind=sorting))
+        starts, lengths = _runs(keys.take(order))
+        places = np.repeat(np.arange(len(starts)), lengths)
+        sums = np.array([np.bincount(places, each.take(order)) for each in weights], float)
+        return cls(keys.take(order.take(starts)), sums)
 
     @classmethod
     def side_by_side(cls, nodes: list[Histogram], width: int) -> Histogram:
@@ -191,8 +195,8 @@ class Histogram:
     def __add__(self, other: Histogram) -> Histogram:
         if np.array_equal(self.keys, other.keys):
             return Histogram(self.keys, self.sums + other.sums)
-        keys = np.concatenate([self.keys, other.keys])
-        return self._added_up(keys, np.concatenate([self.sums, other.sums], axis=1), np.argsort(keys, kind="stable"))
+        # A stable sort merges two ascending runs in linear time.
+        return self.of(np.append(self.keys, other.keys), np.hstack([self.sums, other.sums]), "stable")
 
     def __sub__(self, part: Histogram) -> Histogram:
         """The histogram of the other rows, given that of a `part` of them."""
@@ -244,13 +248,6 @@ class Histogram:
         found = zip(nodes.tolist(), gains.tolist(), splits, right[:, best].T, strict=True)
         return {node: (gain, split, sums) for node, gain, split, sums in found if gain > rule.min_gain + 1e-9}
 
-    @classmethod
-    def _added_up(cls, keys: np.ndarray, weights: np.ndarray, order: np.ndarray) -> Histogram:
-        keys = keys.take(order)
-        starts, lengths = _runs(keys)
-        places = np.repeat(np.arange(len(starts)), lengths)
-        return cls(keys.take(starts), np.array([np.bincount(places, each.take(order)) for each in weights], float))
-
 
 Cells = DenseCells | SparseCells
 
