@@ -34,7 +34,7 @@ from emberlab.llm.ragged import CHUNK_BYTES, Ragged, chunks, matrix_rows, starts
 from emberlab.llm.shared_keys import Records, with_shared_key
 from emberlab.llm.suffix_sorting import common_prefixes, multikey_quicksort
 from emberlab.llm.words import spans_from_lists, spans_to_lists, window_hashes
-from emberlab.session import parallelism
+from emberlab.session import default_settings, parallelism
 
 # An anchor serves the windows that start between `far` and `near` bytes before its `place`.
 _ANCHOR = "doc_id long, version int, place int, near short, far short"
@@ -43,6 +43,8 @@ _FOUND = "doc_id long, version int, start long, stop long, undecided binary"
 _RESULT = "n_bytes long, n_removed long, removed_spans array<struct<start:int, stop:int>>, kept_bytes binary"
 _PLACE_BITS = 20
 _SUFFIXES_AT_ONCE = 2**14
+# Spark collects three times so many suffixes per bucket to choose the splitters. Buckets then vary by about a seventh.
+_SPLITTER_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "16"}
 
 
 def remove_repeated_passages(documents: DataFrame, length: int = 100, bucket_size: int = 100_000) -> DataFrame:
@@ -72,7 +74,9 @@ def _later_spans(documents: DataFrame, array: SparseSuffixes, bucket_size: int)
     suffixes = store(anchored.mapInArrow(array.suffixes, f"bytes binary, {_ANCHOR}"))
 
     buckets = max(parallelism(documents.sparkSession), math.ceil(suffixes.count() / bucket_size))
-    found = store(suffixes.repartitionByRange(buckets, "bytes", "doc_id", "place").mapInArrow(array.repeats, _FOUND))
+    ranged = suffixes.repartitionByRange(buckets, "bytes", "doc_id", "place")
+    with default_settings(documents.sparkSession, _SPLITTER_SAMPLE):
+        found = store(ranged.mapInArrow(array.repeats, _FOUND))
 
     turn = F.rank().over(Window.partitionBy("undecided").orderBy("doc_id", "version", "start"))
     across = found.where("undecided IS NOT NULL").withColumn("turn", turn).where("turn > 1").drop("turn")
