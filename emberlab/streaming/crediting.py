@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from emberlab.operators.feedback import is_click, is_impression
+from emberlab.operators.partitioning import broadcast_if_small
+from emberlab.sources.tables import summary_table
 from emberlab.storage import Workspace, materialize
 from emberlab.streaming.attribution import CLICK_WINDOW, LATENESS
+from emberlab.streaming.crowded_lists import settle_crowded
 from emberlab.streaming.feed import ONE_KEY_PER_LIST, HoldingConsumer, State, micros
 
 _MILLISECOND = 1000
@@ -45,31 +48,51 @@ class ClickCrediting(HoldingConsumer):
     id, or else 'unmatched'. Credited clicks go to the table `credited`, the others to `quarantine`.
 
     Batches must follow the order of receipt, but for `disorder_ms`. A click that comes later than that is
-    quarantined as 'overdue', even if it is a copy of a settled one. What one list gets within a batch is settled by
-    one task, so size the batches by the busiest list.
+    quarantined as 'overdue', even if it is a copy of a settled one.
+
+    `crowded_lists` gives the `search_uuid` of lists that are too busy for one task. Those get the same verdicts, but
+    stay out of the state store: all tasks settle them, and each commit hands their last hour on to the next. The
+    choice stays what it was when the stream first started.
     """
 
-    def __init__(self, folder: Workspace, state_keys: int = ONE_KEY_PER_LIST, disorder_ms: int = 0):
+    def __init__(
+        self,
+        folder: Workspace,
+        state_keys: int = ONE_KEY_PER_LIST,
+        disorder_ms: int = 0,
+        crowded_lists: DataFrame | None = None,
+    ):
         super().__init__(folder, state_keys)
         # More events of the very last instant may follow.
         self.delay_ms = disorder_ms + 1
+        if crowded_lists is None:
+            crowded_lists = summary_table(self.spark, [], "search_uuid string")
+        self._crowded_lists = folder.table("crowded_lists", crowded_lists.select("search_uuid").distinct)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         added = {"is_click": is_click(), "time": micros("event_time"), "received": micros("received_at")}
         rows = events.where(is_click() | is_impression()).withColumns({**added, "clicks": F.lit(0).cast("long")})
-        keyed = rows.select(*_HELD, self.state_key().alias("key"), F.timestamp_micros("received").alias("receipt"))
-        lists = keyed.withWatermark("receipt", f"{self.delay_ms} milliseconds").groupBy("key")
+        marks = self._crowded_lists.withColumn("is_crowded", F.lit(True))
+        rows = rows.select(*_HELD).join(broadcast_if_small(marks, F.octet_length("search_uuid")), "search_uuid", "left")
+        timed = rows.withColumn("receipt", F.timestamp_micros("received"))
+        # Crowded lists advance the watermark too. A filter would be moved in front of it, but a generator is not.
+        key = F.explode(F.when(F.col("is_crowded").isNull(), F.array(self.state_key())))
+        lists = timed.withWatermark("receipt", f"{self.delay_ms} milliseconds").withColumn("key", key).groupBy("key")
         held = ", ".join(f"{name} array<{kind}>" for name, kind in _HELD.items())
         credit = partial(_credit, delay_ms=self.delay_ms)
         verdicts = lists.applyInPandasWithState(credit, _VERDICTS, held, "update", GroupStateTimeout.EventTimeTimeout)
         # Spark silently drops what lies behind the watermark, so the arrivals also go around the state.
-        return verdicts.unionByName(rows.select("event_id", "is_click", "received"), allowMissingColumns=True)
+        crowded = F.when(F.col("is_crowded"), F.struct(*_HELD)).alias("crowded")
+        return verdicts.unionByName(rows.select("event_id", "is_click", "received", crowded), allowMissingColumns=True)
 
     def advance(self, batch: DataFrame, state: State, commit: Workspace) -> State:
-        horizon = state.get("horizon", 0)
-        overdue = F.when(F.col("is_click") & (F.col("received") <= horizon), "overdue")
-        _write(batch.withColumn("verdict", F.coalesce("verdict", overdue)).drop("is_click", "received"), commit)
-        return {"horizon": max(horizon, _horizon(batch.agg(F.max("received")).first()[0] or 0, self.delay_ms))}
+        before = state.get("horizon", 0)
+        horizon = max(before, _horizon(batch.agg(F.max("received")).first()[0] or 0, self.delay_ms))
+        overdue = F.when(F.col("is_click") & (F.col("received") <= before), "overdue")
+        verdicts = batch.withColumn("verdict", F.coalesce("verdict", overdue)).drop("is_click", "received", "crowded")
+        arrived = batch.where(F.col("crowded.received") > before).select("crowded.*")
+        self._write(verdicts, self._held_of_crowded(state).union(arrived), horizon, commit)
+        return {"horizon": horizon, "held_in": [state["commit"]]}
 
     def release(self, state: State, commit: Workspace) -> None:
         def settle_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,15 +101,24 @@ class ClickCrediting(HoldingConsumer):
 
         if state:
             stored = self.keyed_state(batchId=len(self.commits.names()) - 1)
-            _write(materialize(stored.mapInPandas(settle_all, _VERDICTS)), commit)
+            verdicts = materialize(stored.mapInPandas(settle_all, _VERDICTS))
+            self._write(verdicts, self._held_of_crowded(state), _END_OF_TIME, commit)
 
     def result(self) -> DataFrame:
         return self.committed("credited", _VERDICTS).union(self.committed("quarantine", _VERDICTS))
 
-
-def _write(verdicts: DataFrame, commit: Workspace) -> None:
-    commit.write("credited", verdicts.where("verdict = 'credited'"))
-    commit.write("quarantine", verdicts.where("verdict != 'credited'").select("event_id", "verdict"))
+    def _held_of_crowded(self, state: State) -> DataFrame:
+        schema = ", ".join(f"{name} {kind}" for name, kind in _HELD.items())
+        return self.committed("held", schema, state.get("held_in", []))
+
+    def _write(self, verdicts: DataFrame, crowded: DataFrame, horizon: int, commit: Workspace) -> None:
+        """Write the `verdicts` of the state store together with those of the `crowded` events."""
+        if not self._crowded_lists.isEmpty():
+            settled, held = settle_crowded(crowded, horizon)
+            commit.write("held", held)
+            verdicts = verdicts.unionByName(settled)
+        commit.write("credited", verdicts.where("verdict = 'credited'"))
+        commit.write("quarantine", verdicts.where("verdict != 'credited'").select("event_id", "verdict"))
 
 
 def _horizon(last_receipt: int, delay_ms: int) -> int:
