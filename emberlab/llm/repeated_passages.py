@@ -7,7 +7,8 @@ times over, so only *anchor* suffixes are sorted, which loses nothing:
    have equal anchors, and a run of about `length / 3` neighbouring windows shares one. An anchor whose head occurs
    once in the corpus belongs to no repeated window and is dropped.
 2. Sampled splitters range-partition the other anchor suffixes by their leading bytes. Each carries the bytes that
-   its windows need before and after it. Text and place break ties, so the buckets are even whatever repeats.
+   its windows need before and after it. Text and place break ties, so the buckets are even whatever repeats. Many
+   buckets are cut in two levels, each with a sample of its own, so that no sample grows with the corpus.
 3. A bucket sorts its suffixes by multikey quicksort. Equal windows are found from the common prefixes of
    neighbours, forwards and backwards from the anchor.
 4. The first and the last head of a bucket may go on in the next one. Those of their windows that are still
@@ -21,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +49,9 @@ _SUFFIXES_AT_ONCE = 2**14
 _SPLITTER_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "16"}
 
 
-def remove_repeated_passages(documents: DataFrame, length: int = 100, bucket_size: int = 100_000) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, length: int = 100, bucket_size: int = 100_000, fan_out: int = 4096
+) -> DataFrame:
     """Add `n_bytes`, `n_removed`, `removed_spans` (the longest removed runs) and `kept_bytes` (what remains).
 
     A byte of the UTF-8 text goes if a string of `length` bytes covers it that also starts earlier: under a smaller
@@ -55,15 +59,17 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100, bucket_siz
     documents. A cut may split a character; `make_valid_utf8` turns `kept_bytes` into text again.
 
     A null text is empty. A row without an id keeps everything, and repeated rows get the same result. A task
-    sorts about `bucket_size` suffixes, which does not change the result.
+    sorts about `bucket_size` suffixes, and one sample yields about `fan_out` splitters at most, for up to the square of
+    that many buckets. Neither changes the result.
     """
-    if not 1 <= length < 2**15 or bucket_size < 1:
-        raise ValueError("the length must be from 1 to 32767, and buckets must not be empty")
-    spans = store_result(documents.sparkSession, lambda: _later_spans(documents, SparseSuffixes(length), bucket_size))
+    if not 1 <= length < 2**15 or min(bucket_size, fan_out) < 1:
+        raise ValueError("the length must be from 1 to 32767, and the sizes positive")
+    find = partial(_later_spans, documents, SparseSuffixes(length), bucket_size, fan_out)
+    spans = store_result(documents.sparkSession, find)
     return with_findings(documents, spans, lambda row: per_chunk(_cut, _RESULT)(text_of(), row["spans"]))
 
 
-def _later_spans(documents: DataFrame, array: SparseSuffixes, bucket_size: int) -> DataFrame:
+def _later_spans(documents: DataFrame, array: SparseSuffixes, bucket_size: int, fan_out: int) -> DataFrame:
     """For each document the `spans`, which may overlap, of the windows that also start earlier."""
     texts = identified_texts(documents).where("doc_id IS NOT NULL")
     expected = 2 * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (array.reach + 2)
@@ -74,9 +80,9 @@ def _later_spans(documents: DataFrame, array: SparseSuffixes, bucket_size: int)
     suffixes = store(anchored.mapInArrow(array.suffixes, f"bytes binary, {_ANCHOR}"))
 
     buckets = max(parallelism(documents.sparkSession), math.ceil(suffixes.count() / bucket_size))
-    ranged = suffixes.repartitionByRange(buckets, "bytes", "doc_id", "place")
     with default_settings(documents.sparkSession, _SPLITTER_SAMPLE):
-        found = store(ranged.mapInArrow(array.repeats, _FOUND))
+        parts = [store(part.mapInArrow(array.repeats, _FOUND)) for part in _in_buckets(suffixes, buckets, fan_out)]
+    found = reduce(DataFrame.union, parts)
 
     turn = F.rank().over(Window.partitionBy("undecided").orderBy("doc_id", "version", "start"))
     across = found.where("undecided IS NOT NULL").withColumn("turn", turn).where("turn > 1").drop("turn")
@@ -84,6 +90,22 @@ def _later_spans(documents: DataFrame, array: SparseSuffixes, bucket_size: int)
     return removed.agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
+def _in_buckets(suffixes: DataFrame, buckets: int, fan_out: int) -> Iterator[DataFrame]:
+    """Consecutive stretches of the suffix array, whose partitions are its buckets."""
+    order = "bytes", "doc_id", "place"
+    if buckets <= fan_out:
+        yield suffixes.repartitionByRange(buckets, *order)
+        return
+    # Each file holds one coarse range, so a stretch reads only its own.
+    coarse = store(suffixes.repartitionByRange(fan_out, *order).withColumn("range_no", F.spark_partition_id()))
+    sizes = dict(coarse.groupBy("range_no").count().collect())
+    bucket_size = max(sum(sizes.values()) / buckets, 1)
+    for ranges in slices(fan_out, max(1, fan_out**2 // buckets)):
+        size = sum(sizes.get(number, 0) for number in range(ranges.start, ranges.stop))
+        stretch = coarse.where(F.col("range_no").between(ranges.start, ranges.stop - 1)).drop("range_no")
+        yield stretch.repartitionByRange(max(1, round(size / bucket_size)), *order)
+
+
 @dataclass(frozen=True)
 class SparseSuffixes:
     """What tasks compute for windows of `length` bytes."""
