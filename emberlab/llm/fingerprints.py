@@ -14,6 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Most sequences are moved by fewer places than this, forwards or backwards.
+_LISTED_POWERS = 32
+
 
 @dataclass(frozen=True)
 class Fingerprints:
@@ -58,9 +61,14 @@ class Fingerprints:
         return F.expr(f"struct(bigint({turns}) AS turns, bigint({chars}) AS chars, {hashes})")
 
     def _moved(self, of: str, lane: int, places: str) -> str:
-        """SQL for a hash times the lane's base to the power `places`, which may be negative, by repeated squaring."""
+        """SQL for a hash times the lane's base to the power `places`, which may be negative.
+
+        Small powers are looked up in compiled code. The others take repeated squaring, which Spark interprets.
+        """
         base = random.Random(f"{self.seed}:{lane}").randrange(2, self.prime)
+        listed = [pow(base, exponent, self.prime) for exponent in range(-_LISTED_POWERS, _LISTED_POWERS)]
+        small = f"get(from_json('{listed}', 'array<long>'), try_cast({places} + {_LISTED_POWERS} AS int))"
         factor = f"if(getbit(abs({places}), digit) = 0, 1, if({places} < 0, {pow(base, -1, self.prime)}, {base}))"
         digits = f"sequence(length(bin(abs({places}))) - 1, 0, -1)"
-        power = f"aggregate({digits}, 1L, (raised, digit) -> raised * raised % {self.prime} * {factor} % {self.prime})"
-        return f"({of}.hash{lane} * {power} % {self.prime})"
+        large = f"aggregate({digits}, 1L, (raised, digit) -> raised * raised % {self.prime} * {factor} % {self.prime})"
+        return f"({of}.hash{lane} * coalesce({small}, {large}) % {self.prime})"
