@@ -9,12 +9,13 @@ prove that its prefixes are equal. The number of Spark jobs does not depend on t
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlab.llm.fingerprints import Fingerprints
-from emberlab.llm.frames import store, text_of
+from emberlab.llm.frames import store, store_result, text_of
 from emberlab.operators.partitioning import salted_join
 
 _ATTEMPTS = 8
@@ -57,7 +58,8 @@ def build_prefix_trie(
     stored = store(_in_order(turns))
     conversations = store(_conversations(stored, branches))
     for attempt in range(_ATTEMPTS):
-        prefixes = store(_prefixes(stored, conversations, replace(prints, seed=prints.seed + attempt)))
+        hashing = replace(prints, seed=prints.seed + attempt)
+        prefixes = store_result(turns.sparkSession, partial(_prefixes, stored, conversations, hashing))
         groups = store(_groups(prefixes))
         if _groups_are_equal(groups, prefixes, stored):
             endings = store(prefixes.groupBy("conv_id").agg(F.max("node").alias("node")))
