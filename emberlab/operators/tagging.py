@@ -7,16 +7,24 @@ an edit of the word's ending, so it carries over to words that were never seen.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from emberlab.functions.batches import to_numbers
 from emberlab.functions.expressions import once
+from emberlab.functions.randomness import random_index
 from emberlab.functions.text import is_blank
-from emberlab.operators.partitioning import is_small, salted_join
+from emberlab.operators.partitioning import is_small
 from emberlab.operators.tagged_text import NO_ENTITY
+from emberlab.session import parallelism
 
 TAGS = ("lemma", "pos_tag", "ner_tag")
 
@@ -39,6 +47,8 @@ _TOKEN = rf"[0-9]+(?:[.,][0-9]+)++|(?:{_ABBREVIATIONS})\.|[\p{{L}}\p{{M}}\p{{N}}
 # A rule is trusted as if it had failed so often beside its record: one about a word, and one about many words.
 _WORD_DOUBT, _PATTERN_DOUBT = 0.2, 1.0
 _RULE_BYTES = 64
+_TOKENS_PER_BLOCK = 250_000
+_BYTES_PER_TOKEN = 5
 
 
 def split_tokens(texts: DataFrame, keep: Sequence[str], text: str) -> DataFrame:
@@ -92,28 +102,77 @@ def learn_rules(tagged: DataFrame, contexts: Sequence[tuple[str, ...]] = SENTENC
 
 @dataclass(frozen=True)
 class Tagger:
-    """Applies the stored `rules` that were learned for `contexts`."""
+    """Applies the stored `rules` that were learned for `contexts`.
+
+    If the rules are too many for a broadcast, the tokens are dealt into blocks of bounded size, and each block is sent
+    the rules for its distinct contexts. A frequent context thus travels once per block and not once per token.
+    """
 
     rules: DataFrame
     contexts: Sequence[tuple[str, ...]] = SENTENCE_CONTEXTS
 
     def tag(self, tokens: DataFrame) -> DataFrame:
         """Replace the neighbours of distinct rows by `TAGS`. Without any rule a word is its own lemma and a noun."""
-        kept, rows = [name for name in tokens.columns if name not in _NEIGHBOURS], _with_traits(tokens)
-        keys = _context_keys(self.contexts)
         if is_small(self.rules, _RULE_BYTES):
-            rules = F.broadcast(self.rules.select("context", F.struct(*TAGS)))
-            names = [f"rule{number}" for number in range(len(keys))]
-            for name, key in zip(names, keys, strict=True):
-                rows = rows.withColumn("context", key).join(rules.toDF("context", name), "context", "left")
-            best = rows.select(*kept, *(F.array_max(F.array(*(f"{name}.{tag}" for name in names))) for tag in TAGS))
-        else:
-            asked = rows.select(*kept, F.explode(F.array(*keys)).alias("context"))
-            best = salted_join(asked, self.rules, ["context"], kept, "left").groupBy(*kept).agg(*map(F.max, TAGS))
-        lemma, word_class, entity = (F.col(f"{tag}.answer") for tag in TAGS)
-        defaults = F.col("token"), F.lit("NN"), F.lit(NO_ENTITY)
-        answers = map(F.coalesce, (_edited(lemma), word_class, entity), defaults)
-        return best.toDF(*kept, *TAGS).withColumns(dict(zip(TAGS, answers, strict=True)))
+            return self._tag_by_broadcast(tokens)
+        return self._tag_in_blocks(tokens, _kept_columns(tokens), tokens.count(), lambda dealt: dealt)
+
+    def tag_texts(self, texts: DataFrame, keep: Sequence[str], text: str) -> DataFrame:
+        """`tag` the `split_tokens` of stored `texts`. Only whole texts are shuffled, never their tokens."""
+        if is_small(self.rules, _RULE_BYTES):
+            return self._tag_by_broadcast(split_tokens(texts, keep, text))
+        count = (texts.agg(F.sum(F.octet_length(text))).first()[0] or 0) // _BYTES_PER_TOKEN
+        columns, carried = [*keep, text], [*keep, "_block"]
+        return self._tag_in_blocks(texts, columns, count, lambda dealt: split_tokens(dealt, carried, text))
+
+    def _tag_by_broadcast(self, tokens: DataFrame) -> DataFrame:
+        kept, rows, keys = _kept_columns(tokens), _with_traits(tokens), _context_keys(self.contexts)
+        rules = F.broadcast(self.rules.select("context", F.struct(*TAGS)))
+        names = [f"rule{number}" for number in range(len(keys))]
+        for name, key in zip(names, keys, strict=True):
+            rows = rows.withColumn("context", key).join(rules.toDF("context", name), "context", "left")
+        best = (F.array_max(F.array(*(f"{name}.{tag}" for name in names))).alias(tag) for tag in TAGS)
+        return _with_answers(rows.select(*kept, *best))
+
+    def _tag_in_blocks(
+        self, rows: DataFrame, key: Sequence[str], token_count: int, to_tokens: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        count = max(parallelism(rows.sparkSession), math.ceil(token_count / _TOKENS_PER_BLOCK))
+        numbered = rows.withColumn("_block", random_index(count, *key, purpose="block").cast("int"))
+        tokens = to_tokens(numbered.repartitionById(count, "_block"))
+        kept, contexts = _kept_columns(tokens.drop("_block")), F.array(*_context_keys(self.contexts))
+        blocks = _with_traits(tokens).select("_block", *kept, contexts.alias("_contexts"))
+        needs = blocks.select(F.col("_block").alias("destination"), F.explode("_contexts").alias("context")).distinct()
+        sent = needs.join(self.rules.hint("merge"), "context").repartitionById(count, "destination")
+        schema = StructType([*tokens.select(kept).schema, *self.rules.select(*TAGS).schema]).toNullable()
+        return _with_answers(blocks.groupBy("_block").cogroup(sent.groupBy("destination")).applyInArrow(_best, schema))
+
+
+def _kept_columns(tokens: DataFrame) -> list[str]:
+    return [name for name in tokens.columns if name not in _NEIGHBOURS]
+
+
+def _best(block: pa.Table, rules: pa.Table) -> pa.Table:
+    """Inside a task: for each token and tag the most trusted of the rules for its contexts."""
+    contexts, chosen = block["_contexts"].combine_chunks(), block.drop_columns(["_block", "_contexts"])
+    fitting = to_numbers(pc.index_in(contexts.flatten(), rules["context"].combine_chunks()).fill_null(-1))
+    starts = to_numbers(contexts.offsets)[:-1] - contexts.offsets[0].as_py()
+    for tag in TAGS:
+        trust, answer = (pc.struct_field(rules[tag], name) for name in ("trust", "answer"))
+        parts = pa.table({"trust": trust.fill_null(-1.0), "answer": answer})
+        order = pc.sort_indices(parts, [(name, "ascending") for name in parts.column_names])
+        ranks = np.append(np.argsort(to_numbers(order)), -1).astype(np.int32)
+        best = np.maximum.reduceat(ranks[fitting], starts)
+        chosen = chosen.append_column(tag, rules[tag].take(order.take(pa.array(best, mask=best < 0))))
+    return chosen
+
+
+def _with_answers(best: DataFrame) -> DataFrame:
+    """Replace the rule that each token follows for each of `TAGS` by what it says."""
+    lemma, word_class, entity = (F.col(f"{tag}.answer") for tag in TAGS)
+    defaults = F.col("token"), F.lit("NN"), F.lit(NO_ENTITY)
+    answers = map(F.coalesce, (_edited(lemma), word_class, entity), defaults)
+    return best.withColumns(dict(zip(TAGS, answers, strict=True)))
 
 
 def _with_traits(tokens: DataFrame) -> DataFrame:
