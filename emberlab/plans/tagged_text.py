@@ -40,7 +40,7 @@ def page_token_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stored pages into sentences and tokens with lemma, word class and entity tag, by learned rules."""
 
     def tag() -> DataFrame:
-        return _tagger(spark, data_dir).tag(split_tokens(page_documents(spark, data_dir), ["url"], "body_text"))
+        return _tagger(spark, data_dir).tag_texts(page_documents(spark, data_dir), ["url"], "body_text")
 
     return Workspace.for_inputs(spark, data_dir, "page_store", "tagged_tokens").table("tagged_pages", tag)
 
@@ -48,7 +48,7 @@ def page_token_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def page_lexicon_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag the stored pages by each word and its ending alone, so that a word has the same tags wherever it stands."""
-    return _tagger(spark, data_dir, "word").tag(split_tokens(page_documents(spark, data_dir), ["url"], "body_text"))
+    return _tagger(spark, data_dir, "word").tag_texts(page_documents(spark, data_dir), ["url"], "body_text")
 
 
 @job
