@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlab.models.boosting import Boosting, fit_boosted_trees
+from emberlab.models.deep_forests import forest_predictions
 from emberlab.models.forests import Forest
 from emberlab.models.least_squares import LinearFunction, Moments, measure_moments
 from emberlab.models.linear import FeatureMap, LinearModels, Objective, fit_linear_models
@@ -18,7 +19,6 @@ from emberlab.models.trees import TreeEnsemble
 from emberlab.operators.metrics import across_folds, auc
 from emberlab.operators.partitioning import spread
 from emberlab.operators.splits import Split
-from emberlab.session import concurrently
 from emberlab.sources.tables import summary_table
 from emberlab.storage import checkpoint
 
@@ -78,13 +78,7 @@ def compare_linear_classifiers(
 
 def held_out_predictions(forest: Forest, rows: DataFrame, key: Sequence[str], split: Split) -> DataFrame:
     """Replace each row's `features` by the `prediction` of a forest that has not seen the row."""
-
-    def predict(number: int) -> DataFrame:
-        fitted = forest.fit(rows.where(split.training_subsets()[number]), key)
-        return checkpoint(fitted.predict(rows.where(split.held_out_from() == number), "prediction").drop("features"))
-
-    steps = (partial(predict, number) for number in range(split.folds + 1))
-    return reduce(DataFrame.union, concurrently(rows.sparkSession, *steps))
+    return forest_predictions(forest, rows, key, split.training_subsets(), split.held_out_from())
 
 
 def held_out_margins(
