@@ -67,7 +67,9 @@ def _with_nearest(clusters: DataFrame) -> DataFrame:
     deviation, zero = F.sqrt("variance"), F.lit(0.0)
     queries = searching.select("id", F.concat("mean", F.array(deviation, zero)).alias("vector"))
     corpus = clusters.select("id", F.concat("mean", F.array(zero, deviation)).alias("vector"))
-    found = searching.join(NeighbourSearch(1, exclude_self=True, decimals=13).among_distinct(queries, corpus), "id")
+    nearest = NeighbourSearch(1, exclude_self=True, decimals=13).among_distinct(queries, corpus)
+    # A broadcast would take the means through the driver in every wave.
+    found = searching.hint("merge").join(nearest, "id")
     known = clusters.where("nearest IS NOT NULL").select(*_CLUSTER, "nearest", "height")
     return known.union(found.select(*_CLUSTER, "neighbour", "squared_distance"))
 

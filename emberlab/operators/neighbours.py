@@ -1,9 +1,9 @@
 """Exact nearest neighbours among dense vectors. Tables have a unique `id` and a `vector`.
 
 Tasks compare bounded blocks by matrix products and emit only each query's best few, never all pairs. A
-corpus too large to broadcast is cut into k-means cells: a query first searches its own cell, and then only
-those cells that the triangle inequality cannot rule out. Vectors without any cluster structure defeat that, and
-the arithmetic then grows with the product of both tables.
+large corpus is cut into k-means cells: a query first searches its own cell, and then only those cells that the
+triangle inequality cannot rule out. Vectors without any cluster structure defeat that; they are compared in large
+tiles like a small corpus, and the arithmetic then grows with the product of both tables.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,10 +25,14 @@ from emberlab.functions.batches import per_batch, slices, squared_distances, to_
 from emberlab.functions.randomness import random_index
 from emberlab.models.kmeans import fit_kmeans, nearest_centres
 from emberlab.operators.ordering import top_per_group
-from emberlab.operators.partitioning import broadcast_if_small, fits_broadcast, spread
+from emberlab.operators.partitioning import broadcast_if_small, cogroup_tiles, fits_broadcast, spread
+from emberlab.session import parallelism
 from emberlab.storage import checkpoint, materialize
 
 _PAIRS_PER_PRODUCT = 2**21
+_LEAST_PAIRS_PER_TASK = 2**26
+# When all queries meet the whole corpus, each side of a tile holds up to so many blocks.
+_BLOCKS_PER_TILE = 8
 
 
 @dataclass(frozen=True)
@@ -49,10 +54,10 @@ class NeighbourSearch:
         # Of many equal vectors only those with the smallest ids can be anybody's neighbours.
         hashed = corpus.withColumn("hash", F.xxhash64("vector"))
         thinned = top_per_group(hashed, ["hash", "vector"], ["id"], self.count + 1).select("id", "vector")
-        return self.among_distinct(queries, checkpoint(thinned))
+        return self.among_distinct(materialize(queries.select("id", "vector")), checkpoint(thinned))
 
     def among_distinct(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
-        """`run` for a corpus that is cheap to read and has no large group of equal vectors."""
+        """`run` for tables that are cheap to read, and a corpus without a large group of equal vectors."""
         id_type, neighbour_type = (table.schema["id"].dataType.simpleString() for table in (queries, corpus))
         measures = "place int, squared_distance double, dot double, cosine double"
         schema = f"id {id_type}, neighbour {neighbour_type}, {measures}"
@@ -60,7 +65,7 @@ class NeighbourSearch:
         rows, size = corpus.agg(F.count("*"), F.sum(row_bytes)).first()
         queries = queries.select("id", "vector")
         if fits_broadcast(corpus, size or 0):
-            found = self._search_everywhere(queries, corpus, schema)
+            found = self._search_everywhere(queries, corpus, rows, schema)
         else:
             found = self._search_by_cells(materialize(queries), corpus, rows, schema)
         return found if self.min_dot is None else found.where(F.col("dot") >= self.min_dot)
@@ -108,14 +113,24 @@ class NeighbourSearch:
             rows, columns = np.divmod(np.flatnonzero(closeness > limit[:, None]), len(targets))
             yield band.start + rows, columns
 
-    def _search_everywhere(self, queries: DataFrame, corpus: DataFrame, schema: str) -> DataFrame:
-        sent = queries.sparkSession.sparkContext.broadcast(corpus.toArrow().sort_by("id").combine_chunks())
+    def _search_tiles(self, tiles: PandasCogroupedOps, schema: str) -> DataFrame:
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+        def search(lane: pa.Table, block: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(self._search_block(lane, block.sort_by("id")), arrow_schema)
+
+        return tiles.applyInArrow(search, schema)
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from self._search_block(pa.table(batch), sent.value)
+    def _search_everywhere(self, queries: DataFrame, corpus: DataFrame, rows: int, schema: str) -> DataFrame:
+        asked, blocks = queries.count(), self._tile_sides(rows)
+        to_fill_cores = min(parallelism(queries.sparkSession), asked * rows // _LEAST_PAIRS_PER_TASK) // blocks
+        lanes = max(self._tile_sides(asked), to_fill_cores)
+        tiles = cogroup_tiles(queries, "id", lanes, corpus.select("id", "vector"), "id", blocks)
+        found = self._search_tiles(tiles, schema)
+        return found if blocks == 1 else self._best(found)
 
-        return spread(queries, "id").mapInArrow(search, schema)
+    def _tile_sides(self, rows: int) -> int:
+        return max(1, math.ceil(rows / (_BLOCKS_PER_TILE * self.block_rows)))
 
     def _search_by_cells(self, queries: DataFrame, corpus: DataFrame, rows: int, schema: str) -> DataFrame:
         # Beyond the square root of the rows, finding a query's cells would cost more than searching them.
@@ -145,8 +160,12 @@ class NeighbourSearch:
         bounds = first.where(F.col("place") == self.count).select("id", "squared_distance")
         furthest = math.inf if self.min_dot is None else 2 - 2 * self.min_dot
         reach = F.sqrt(F.least("squared_distance", F.lit(furthest)) + 4 * 10.0**-self.decimals)
-        elsewhere = F.explode(per_batch(other_cells, "array<int>")("vector", "cell", reach))
-        abroad = at_home.join(bounds, "id", "left").select("id", "vector", elsewhere.alias("cell"))
+        elsewhere = per_batch(other_cells, "array<int>")("vector", "cell", reach)
+        bounded = at_home.join(bounds, "id", "left")
+        # Each visit ships the query once more, which pays only if the bounds rule out most cells.
+        if (bounded.agg(F.avg(F.size(elsewhere))).first()[0] or 0) > max(len(radii) / 2, 4 * self._tile_sides(rows)):
+            return self._search_everywhere(queries, corpus, rows, schema)
+        abroad = bounded.select("id", "vector", F.explode(elsewhere).alias("cell"))
         return self._best(first.unionByName(self._search_cells(abroad, corpus, schema)))
 
     def _search_cells(self, visits: DataFrame, corpus: DataFrame, schema: str) -> DataFrame:
@@ -167,12 +186,7 @@ class NeighbourSearch:
             )
             return spread(tiled, "cell", "lane", "block").groupBy("cell", "lane", "block")
 
-        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-        def search(lane: pa.Table, block: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(self._search_block(lane, block.sort_by("id")), arrow_schema)
-
-        return dealt(visits, "lane", "block").cogroup(dealt(corpus, "block", "lane")).applyInArrow(search, schema)
+        return self._search_tiles(dealt(visits, "lane", "block").cogroup(dealt(corpus, "block", "lane")), schema)
 
     def _best(self, found: DataFrame) -> DataFrame:
         nearness = F.col("squared_distance") if self.min_dot is None else -F.col("dot")
