@@ -1,6 +1,12 @@
 """What Spark counted while it ran a query."""
 
+import threading
+import uuid
 from collections import Counter
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark import RDD, cloudpickle
 
 
 def counted(rows, metric):
@@ -26,3 +32,34 @@ def counted(rows, metric):
 
 def shuffled_rows(rows):
     return counted(rows, "shuffleRecordsWritten").total()
+
+
+@contextmanager
+def collected_bytes():
+    """A list that gets the size of every result which this thread collects from an RDD."""
+
+    def noted(rows):
+        found = collect(rows)
+        if threading.current_thread() is own:
+            sizes.append(len(cloudpickle.dumps(found)))
+        return found
+
+    collect, own, sizes = RDD.collect, threading.current_thread(), []
+    with patch.object(RDD, "collect", noted):
+        yield sizes
+
+
+@contextmanager
+def finished_stages(spark):
+    """A list that holds, after the `with` block, the figures of all stages that ran in it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    ran = (number for number in numbers if (info := tracker.getStageInfo(number)) and info.numCompletedTasks)
+    stages += map(context._jsc.sc().statusStore().lastStageAttempt, ran)
