@@ -2,7 +2,8 @@
 
 Cells are so small that all points of one are near each other. A cell with enough rows therefore holds only
 core points, and dense regions are linked cell by cell without comparing their points. Points are compared
-only around thin cells and across the gaps that remain.
+only around the thin cells that whole neighbours leave in doubt, and across the gaps that remain. There the two sides
+are halved until their boxes are out of reach, and a crowded cell is shared among tasks.
 """
 
 from __future__ import annotations
@@ -10,13 +11,21 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberlab.functions.batches import to_matrix, to_numbers
 from emberlab.operators.graph import connected_components
-from emberlab.operators.partitioning import broadcast_if_small, spread
+from emberlab.operators.partitioning import broadcast_if_small, join_lookup, spread
+from emberlab.session import ship_package
 from emberlab.storage import materialize
 
+_CLUSTERS = ["cluster_id", "other_cluster_id"]
+_POINTS_PER_PIECE = 100_000
+_PAIRS_AT_ONCE = 2**14
+
 
 def dbscan(rows: DataFrame, dimensions: int, radius: float, min_points: int) -> DataFrame:
     """Add `point_role` ('core', 'border' or 'noise') and `cluster_id` to (`id`, `point`) rows.
@@ -29,13 +38,15 @@ def dbscan(rows: DataFrame, dimensions: int, radius: float, min_points: int) ->
     points = materialize(distinct.withColumn("cell", grid.cell("point")))
     cells = materialize(grid.summarise(points))
 
-    thin = points.join(cells.where(F.col("weight") < min_points).select("cell"), "cell")
-    around = grid.near_points(thin, cells, points).groupBy("probe_id", "probe").agg(F.sum("weight").alias("near"))
+    thin = grid.by_cell(points, cells.where(F.col("weight") < min_points).select("cell"))
+    surely_near = grid.visits(thin, cells).groupBy("probe_id", "probe").agg(F.sum(grid.surely_near()).alias("near"))
+    unsure = materialize(surely_near.where(F.col("near") < min_points).toDF("id", "point", "near"))
+    around = grid.near_points(unsure, cells, points).groupBy("probe_id", "probe").agg(F.sum("weight").alias("near"))
     outer = materialize(around.where(F.col("near") < min_points).toDF("id", "point", "near"))
 
-    core = points.join(outer, "id", "left_anti")
+    core = points.join(broadcast_if_small(outer.select("id")), "id", "left_anti")
     core_cells = materialize(_link_cells(grid, core))
-    core = core.join(core_cells.select("cell", "cluster_id"), "cell")
+    core = grid.by_cell(core, core_cells.select("cell", "cluster_id"))
     reached = grid.near_points(outer, core_cells, core).groupBy("probe").agg(F.min("cluster_id"))
     roles = core.select("point", "cluster_id", F.lit("core").alias("point_role"))
     roles = roles.union(reached.withColumn("point_role", F.lit("border")))
@@ -86,11 +97,24 @@ class _Grid:
         homes = broadcast_if_small(cells, 64 * self.dimensions).withColumns(own_tile)
         return boxes.join(homes, tiles).where(self.boxes_near(low, high, "low", "high")).drop(*tiles)
 
+    def visits(self, probes: DataFrame, cells: DataFrame) -> DataFrame:
+        """The cells near each probe, with its `probe_id` and position `probe`."""
+        named = probes.select(F.col("id").alias("probe_id"), F.col("point").alias("probe"))
+        return self.near_cells(named, "probe", "probe", cells)
+
+    def surely_near(self) -> Column:
+        """How many rows of a visited cell are near the probe at least, by the cell's box and first point alone."""
+        is_within = self._within_radius("greatest(probe[#] - low[#], high[#] - probe[#])")
+        return F.when(is_within, F.col("weight")).when(self.are_near("probe", "first"), 1).otherwise(0)
+
     def near_points(self, probes: DataFrame, cells: DataFrame, points: DataFrame) -> DataFrame:
         """The rows of `points` near each probe, with its `probe_id` and position `probe`."""
-        named = probes.select(F.col("id").alias("probe_id"), F.col("point").alias("probe"))
-        visits = self.near_cells(named, "probe", "probe", cells).select("probe_id", "probe", "cell")
-        return visits.join(points, "cell").where(self.are_near("probe", "point"))
+        visits = materialize(self.visits(probes, cells).select("probe_id", "probe", "cell"))
+        return self.by_cell(points, visits).where(self.are_near("probe", "point"))
+
+    def by_cell(self, points: DataFrame, table: DataFrame) -> DataFrame:
+        """Join points with a stored `table` without bringing those of a crowded cell together."""
+        return join_lookup(points, table, ["cell"], 32 * self.dimensions)
 
     def _within_radius(self, gap: str) -> Column:
         return F.sqrt(F.expr(self._each(f"{gap} * {gap}", " + "))) <= self.radius
@@ -102,7 +126,7 @@ class _Grid:
 
 def _link_cells(grid: _Grid, core: DataFrame) -> DataFrame:
     """The cells of the core points with their `cluster_id`."""
-    cells = materialize(grid.summarise(core).withColumnRenamed("first_id", "cluster_id").drop("weight"))
+    cells = materialize(grid.summarise(core).withColumnRenamed("first_id", "cluster_id"))
 
     def as_other(table: DataFrame) -> DataFrame:
         return table.toDF(*(f"other_{name}" for name in table.columns))
@@ -115,20 +139,53 @@ def _link_cells(grid: _Grid, core: DataFrame) -> DataFrame:
 
     apart = grid.near_cells(as_other(cells), "other_low", "other_high", cells)
     apart = materialize(apart.where(F.col("cluster_id") < F.col("other_cluster_id")))
-    clusters = ["cluster_id", "other_cluster_id"]
-    certain = apart.where(grid.are_near("first", "other_first")).select(clusters).distinct()
-    doubtful = apart.join(certain, clusters, "left_anti")
-    points = core.select("cell", "point")
-    facing = doubtful.join(points, "cell").where(grid.boxes_near("point", "point", "other_low", "other_high"))
-    faced = doubtful.join(as_other(points), "other_cell")
-    faced = faced.where(grid.boxes_near("other_point", "other_point", "low", "high"))
-    gap = F.struct("cell", "other_cell")
-    bridged = facing.select(*clusters, "point", gap.alias("gap")).join(
-        faced.select("other_point", gap.alias("other_gap")),
-        (F.col("gap") == F.col("other_gap")) & grid.are_near("point", "other_point"),
-        "left_semi",
-    )
-    return _merge_clusters(cells, certain.union(bridged.select(clusters)).distinct())
+    certain = apart.where(grid.are_near("first", "other_first")).select(_CLUSTERS).distinct()
+    gaps = materialize(apart.join(certain, _CLUSTERS, "left_anti").withColumn("gap", F.monotonically_increasing_id()))
+    return _merge_clusters(cells, certain.union(_bridged(grid, gaps, core.select("cell", "point"))).distinct())
+
+
+def _bridged(grid: _Grid, gaps: DataFrame, points: DataFrame) -> DataFrame:
+    """The clusters of those pairs of cells that hold two near points. Each piece of one cell meets all of the other."""
+
+    def facing(own: str, other: str) -> DataFrame:
+        pieces = (F.ceil(F.col(f"{side}weight") / _POINTS_PER_PIECE).alias(f"{side}pieces") for side in (own, other))
+        box = f"{other}low", f"{other}high"
+        sides = gaps.select("gap", *_CLUSTERS, F.col(f"{own}cell").alias("cell"), *box, *pieces)
+        near_box = grid.by_cell(points, sides).where(grid.boxes_near("point", "point", *box))
+        own_piece = F.pmod(F.xxhash64("point"), F.col(f"{own}pieces")).alias(f"{own}piece")
+        every_piece = F.explode(F.sequence(F.lit(0), F.col(f"{other}pieces") - 1)).alias(f"{other}piece")
+        return near_box.select("gap", *_CLUSTERS, "point", F.lit(bool(own)).alias("is_other"), own_piece, every_piece)
+
+    def bridge(tile: pa.Table) -> pa.Table:
+        both, is_other = to_matrix(tile["point"]).astype(float), to_numbers(tile["is_other"])
+        return tile.select(_CLUSTERS).slice(0, int(_any_near(both[~is_other], both[is_other], grid.radius)))
+
+    ship_package(points.sparkSession)
+    tile, sides = ("gap", "piece", "other_piece"), facing("", "other_").unionByName(facing("other_", ""))
+    return spread(sides, *tile).groupBy(*tile).applyInArrow(bridge, gaps.select(_CLUSTERS).schema)
+
+
+def _any_near(ones: np.ndarray, others: np.ndarray, radius: float) -> bool:
+    """Inside a task: whether a point of one set lies within `radius` of a point of the other."""
+
+    def is_within(gaps: np.ndarray) -> np.ndarray:
+        # Axis by axis, so that the sum is rounded as in `_Grid.are_near`.
+        return np.sqrt(sum(gap * gap for gap in np.moveaxis(gaps, -1, 0))) <= radius
+
+    def facing(points: np.ndarray, box: np.ndarray) -> np.ndarray:
+        return points[is_within(points - points.clip(box.min(axis=0), box.max(axis=0)))] if len(box) else box
+
+    pending = [(ones, others)]
+    while pending:
+        ones, others = pending.pop()
+        others = facing(others, ones)
+        fewer, more = sorted([facing(ones, others), others], key=len)
+        if len(fewer) * len(more) > _PAIRS_AT_ONCE:
+            order = np.argsort(more[:, np.ptp(more, axis=0).argmax()])
+            pending += [(more[half], fewer) for half in np.array_split(order, 2)]
+        elif is_within(fewer[:, None] - more).any():
+            return True
+    return False
 
 
 def _merge_clusters(cells: DataFrame, linked: DataFrame) -> DataFrame:
