@@ -24,7 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -35,7 +35,7 @@ from emberlab.functions.randomness import DEFAULT_SEED, random_index
 from emberlab.functions.vectors import collect_sparse, indicator_vector, times_matrix
 from emberlab.models.least_squares import Components
 from emberlab.models.training import Block, NotConverged, TrainingRows, add_on_executors, in_order, total_in_one_scan
-from emberlab.operators.partitioning import fits_broadcast, spread
+from emberlab.operators.partitioning import fits_broadcast
 from emberlab.session import parallelism
 from emberlab.storage import Workspace, materialize
 
@@ -118,7 +118,8 @@ def fit_svd(
         blocks = _RowBlocks(rows.select(*key, "vector"), key, "vector")
         return _iterate(_JoinedTrials(blocks, trials, seed), dimensions, tolerance, max_iterations)
     # Every task returns a whole basis, so it should have several cells for each column.
-    with TrainingRows(rows, key, {"vector": "vector"}, seed, 8 * width * count // cells + 500) as training:
+    least_rows = 8 * width * count // cells + 500
+    with TrainingRows(rows, key, {"vector": "vector"}, seed, least_rows, few_tasks=True) as training:
         space = _trials_for(rows, 4 * width * trials)(training, width, trials, seed)
         if len(space.used) <= max(_DIRECT_WIDTH, trials):
             return space.exact_basis(dimensions)
@@ -148,7 +149,8 @@ def fit_exact_svd(
         centre = materialize(sums.agg((F.sum("value") / math.sqrt(count)).alias("centre"))) if centred else None
         space = _JoinedTrials(_RowBlocks(rows.select(*key, "vector"), key, "vector"), block, seed, centre)
         return _refine(space, dimensions, tolerance, max_iterations)
-    with TrainingRows(rows, key, {"vector": "vector"}, seed, 8 * width * count // cells + 500) as training:
+    least_rows = 8 * width * count // cells + 500
+    with TrainingRows(rows, key, {"vector": "vector"}, seed, least_rows, few_tasks=True) as training:
         space = _trials_for(rows, 8 * 3 * block * width)(training, width, block, seed, np.float64, centred)
         if len(space.used) <= max(_DIRECT_WIDTH, 3 * block):
             return space.exact_basis(dimensions)
@@ -223,8 +225,14 @@ def _sum_by_index(parts: DataFrame, name: str, count: int) -> DataFrame:
         indices, starts = np.unique(to_numbers(bucket["index"]), return_index=True)
         return pa.table({"index": indices, name: from_matrix(np.add.reduceat(to_matrix(bucket[name]), starts))})
 
-    dealt = parts.withColumn("bucket", random_index(count // _VECTORS_PER_SUM + 1, "index", purpose="sum"))
-    return dealt.groupBy("bucket").applyInArrow(add, f"index long, {name} array<double>")
+    buckets = count // _VECTORS_PER_SUM + 1
+    dealt = parts.withColumn("bucket", random_index(buckets, "index", purpose="sum").cast("int"))
+    return _one_per_task(dealt, "bucket", buckets).applyInArrow(add, f"index long, {name} array<double>")
+
+
+def _one_per_task(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Groups of bounded size, numbered from 0, so that a task's input is bounded whatever the shuffle width."""
+    return rows.repartitionById(max(2, count), number).groupBy(number)
 
 
 def _iterate(space: _BroadcastTrials | _JoinedTrials, dimensions: int, tolerance: float, iterations: int) -> Basis:
@@ -453,8 +461,8 @@ class _RowBlocks:
     def __init__(self, rows: DataFrame, key: Sequence[str], vector: str):
         stored = materialize(rows)
         cells = stored.agg(F.sum(F.size(vector) + 1)).first()[0] or 0
-        count = max(parallelism(rows.sparkSession), math.ceil(cells / _CELLS_PER_BLOCK))
-        self.vector, self.rows = vector, stored.withColumn("block", random_index(count, *key, purpose="block"))
+        self.vector, self.count = vector, max(parallelism(rows.sparkSession), math.ceil(cells / _CELLS_PER_BLOCK))
+        self.rows = stored.withColumn("block", random_index(self.count, *key, purpose="block").cast("int"))
         self.needs = materialize(self.rows.select("block", F.explode(F.map_keys(vector)).alias("index")).distinct())
 
     def times(self, table: DataFrame, dimensions: int, name: str) -> DataFrame:
@@ -486,4 +494,4 @@ class _RowBlocks:
 
     def _with_entries(self, table: DataFrame):
         sent = self.needs.join(table, "index").toDF("index", "destination", "entries")
-        return spread(self.rows, "block").groupBy("block").cogroup(spread(sent, "destination").groupBy("destination"))
+        return _one_per_task(self.rows, "block", self.count).cogroup(_one_per_task(sent, "destination", self.count))
