@@ -25,12 +25,14 @@ from emberlab.functions.batches import per_batch, slices, squared_distances, to_
 from emberlab.functions.randomness import random_index
 from emberlab.models.kmeans import fit_kmeans, nearest_centres
 from emberlab.operators.ordering import top_per_group
-from emberlab.operators.partitioning import broadcast_if_small, cogroup_tiles, fits_broadcast, spread
+from emberlab.operators.partitioning import broadcast_if_small, fits_broadcast, spread, stream_tiles
 from emberlab.session import parallelism
 from emberlab.storage import checkpoint, materialize
 
 _PAIRS_PER_PRODUCT = 2**21
 _LEAST_PAIRS_PER_TASK = 2**26
+# Near ties can shortlist every pair of a product, so their vectors are copied only so many numbers at a time.
+_NUMBERS_PER_CHECK = 2**17
 # When all queries meet the whole corpus, each side of a tile holds up to so many blocks.
 _BLOCKS_PER_TILE = 8
 
@@ -70,24 +72,22 @@ class NeighbourSearch:
             found = self._search_by_cells(materialize(queries), corpus, rows, schema)
         return found if self.min_dot is None else found.where(F.col("dot") >= self.min_dot)
 
-    def _search_block(self, queries: pa.Table, corpus: pa.Table) -> Iterator[pa.RecordBatch]:
-        """Inside a task: the search within one block of the corpus, which is sorted by id."""
-        if not len(corpus):
-            return
-        probes, targets = to_matrix(queries["vector"]), to_matrix(corpus["vector"])
+    def _search_block(
+        self, queries: pa.Table | pa.RecordBatch, ids: pa.Array, targets: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        """Inside a task: the search within one block of the corpus, whose `ids` ascend."""
+        probes = to_matrix(queries["vector"])
         own = np.full(len(probes), -1)
         if self.exclude_self:
-            own = to_numbers(pc.index_in(queries["id"], corpus["id"].combine_chunks()).fill_null(-1))
+            own = to_numbers(pc.index_in(queries["id"], ids).fill_null(-1))
         for rows, columns in self._shortlists(probes, targets, own):
-            left, right = probes[rows], targets[columns]
-            distances, dots = ((left - right) ** 2).sum(axis=1), (left * right).sum(axis=1)
-            lengths = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
+            distances, dots, lengths = _exact_measures(probes, rows, targets, columns)
             order = np.lexsort((columns, np.round(distances if self.min_dot is None else -dots, self.decimals), rows))
             places = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
             best = order[places <= self.count]
             found = {
                 "id": queries["id"].take(rows[best]),
-                "neighbour": corpus["id"].take(columns[best]),
+                "neighbour": ids.take(columns[best]),
                 "place": pa.array(places[places <= self.count], pa.int32()),
                 "squared_distance": distances[best],
                 "dot": dots[best],
@@ -101,8 +101,10 @@ class NeighbourSearch:
         """Band by band, the (probe, target) positions that a fast but less exact matrix product cannot rule out."""
         half_norms = np.einsum("ij,ij->i", targets, targets) / 2
         groups = min(len(targets), 64 * self.count + 1)
-        for band in slices(len(probes), max(64, _PAIRS_PER_PRODUCT // len(targets))):
-            closeness = probes[band] @ targets.T
+        height = max(32, _PAIRS_PER_PRODUCT // len(targets))
+        product = np.empty((min(height, len(probes)), len(targets)), np.result_type(probes, targets))
+        for band in slices(len(probes), height):
+            closeness = np.matmul(probes[band], targets.T, out=product[: band.stop - band.start])
             closeness -= half_norms
             has_own = np.flatnonzero(own[band] >= 0)
             closeness[has_own, own[band][has_own]] = -np.inf
@@ -117,16 +119,35 @@ class NeighbourSearch:
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def search(lane: pa.Table, block: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(self._search_block(lane, block.sort_by("id")), arrow_schema)
+            if not len(block):
+                return arrow_schema.empty_table()
+            block = block.sort_by("id")
+            found = self._search_block(lane, block["id"].combine_chunks(), to_matrix(block["vector"]))
+            return pa.Table.from_batches(found, arrow_schema)
 
         return tiles.applyInArrow(search, schema)
 
+    def _search_stream(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Inside a task: hold the block of a tile once, and answer its lane batch by batch."""
+        ids, targets = [], None
+        for batch in batches:
+            split = batch["in_lane"].false_count
+            if split:
+                piece = to_matrix(batch["vector"][:split])
+                targets = np.empty(0, piece.dtype) if targets is None else targets
+                # Growing in place, and copying the ids out of the batch, leaves no second copy of the vectors.
+                targets.resize((len(targets) + split, piece.shape[1]), refcheck=False)
+                targets[-split:] = piece
+                ids.append(batch["neighbour"].take(np.arange(split)))
+            if ids and split < len(batch):
+                yield from self._search_block(batch[split:], pa.concat_arrays(ids), targets)
+
     def _search_everywhere(self, queries: DataFrame, corpus: DataFrame, rows: int, schema: str) -> DataFrame:
         asked, blocks = queries.count(), self._tile_sides(rows)
         to_fill_cores = min(parallelism(queries.sparkSession), asked * rows // _LEAST_PAIRS_PER_TASK) // blocks
         lanes = max(self._tile_sides(asked), to_fill_cores)
-        tiles = cogroup_tiles(queries, "id", lanes, corpus.select("id", "vector"), "id", blocks)
-        found = self._search_tiles(tiles, schema)
+        targets = corpus.select(F.col("id").alias("neighbour"), "vector")
+        found = stream_tiles(queries, "id", lanes, targets, "neighbour", blocks).mapInArrow(self._search_stream, schema)
         return found if blocks == 1 else self._best(found)
 
     def _tile_sides(self, rows: int) -> int:
@@ -193,6 +214,16 @@ class NeighbourSearch:
         return top_per_group(found, ["id"], [F.round(nearness, self.decimals), "neighbour"], self.count)
 
 
+def _exact_measures(probes: np.ndarray, rows: np.ndarray, targets: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Squared distance, dot product and product of the lengths for each pair of positions, shaped (3, pairs)."""
+    measures = np.empty((3, len(rows)))
+    for part in slices(len(rows), 1 + _NUMBERS_PER_CHECK // max(targets.shape[1], 1)):
+        left, right = probes[rows[part]], targets[columns[part]]
+        lengths = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
+        measures[:, part] = ((left - right) ** 2).sum(axis=1), (left * right).sum(axis=1), lengths
+    return measures
+
+
 def _cells_within(
     probes: np.ndarray, homes: np.ndarray, reaches: np.ndarray, centres: np.ndarray, radii: np.ndarray
 ) -> np.ndarray:
