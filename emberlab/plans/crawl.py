@@ -22,6 +22,7 @@ from emberlab.operators.documents import extract_documents
 from emberlab.operators.partitioning import salted_join, spread
 from emberlab.operators.relevance import measure_hits
 from emberlab.plans import job
+from emberlab.session import small_batches
 from emberlab.sources.delimited import read_headerless_tsv, write_headerless_tsv
 from emberlab.sources.schemas import HITS
 from emberlab.sources.tables import read_table
@@ -54,7 +55,8 @@ def write_ranked_pages(spark: SparkSession, hits: str, store: str, output: str)
     """Stage 3: JSON lines of the measured hits under `pages`, and of the others with a `reason` under `dropped`."""
     listed, stored = read_headerless_tsv(spark, hits, HITS), PageStore(Workspace(spark, store)).pages()
     wanted = stored.join(listed.select("url").distinct(), "url").withColumn("is_new", F.col("segment") > 0)
-    documents = materialize(extract_documents(spread(wanted, "url"), ["url", "is_new"]))
+    with small_batches(wanted.sparkSession):
+        documents = materialize(extract_documents(spread(wanted, "url"), ["url", "is_new"]))
     measure_hits(listed, documents, "is_new").write.json(f"{output}/pages")
     known = stored.select("url", "segment").join(documents.select("url", "is_new"), "url", "left")
     dropped = salted_join(listed, known, ["url"], ["query_text"], "left").where("is_new IS NULL")
