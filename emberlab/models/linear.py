@@ -104,11 +104,12 @@ def fit_linear_models(
         running = searches if training.count else []
         if feature_map:
             training.rewrite(lambda block: {**block, "features": feature_map(block["features"])})
-        for _ in range(max_passes):
+        for passes_left in range(max_passes, 0, -1):
             if not running:
                 break
             trials = [(search.objective, search.subset, search.trial) for search in running]
-            measured = zip(running, *training.total(_measure, trials, size=len(trials) * (width + 2) ** 2), strict=True)
+            totals = training.total(_measure, trials, size=len(trials) * (width + 2) ** 2, repeats=passes_left)
+            measured = zip(running, *totals, strict=True)
             _propose([search for search, *statistics in measured if search.accepts(*statistics)], tolerance)
             running = [search for search in running if not search.done]
     if running:
